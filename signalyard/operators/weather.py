@@ -15,11 +15,12 @@ from signalyard.schemas import MESSAGE_ID
 SEQ = ["key_timestamp", "topic", "partition", "offset"]
 
 
-def latest_weather(readings: DataFrame) -> DataFrame:
-    """Exactly one row: temperature and status of the newest reading by event
-    sequence (late deliveries compete by event time), or 70.0 and sunny when there
-    are none. A global partial aggregate: one candidate per task, then one row."""
-    newest = F.max_by(F.struct("temperature", "status"), F.struct(*[F.col(c) for c in SEQ]))
+def latest_weather(readings: DataFrame, order: Sequence[str] = SEQ) -> DataFrame:
+    """Exactly one row: temperature and status of the newest reading by ``order``
+    (the event sequence, so late deliveries compete by event time), or 70.0 and
+    sunny when there are none. A global partial aggregate: one candidate per
+    task, then one row."""
+    newest = F.max_by(F.struct("temperature", "status"), F.struct(*[F.col(c) for c in order]))
     row = readings.agg(newest.alias("_w"))
     return row.select(
         F.coalesce(F.col("_w.temperature"), F.lit(fx.DEFAULT_TEMPERATURE).cast("float"))

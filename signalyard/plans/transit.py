@@ -341,7 +341,7 @@ _OCCUPANCY_CTE = _REGISTRY_CTE + "," + _ARRIVALS_CTE + """, ab AS (
       ON l.line = s.line AND l.station_id = s.station_id AND l.direction = s.direction
 )"""
 
-_COUNTS_CTE = _READINGS_CTE + """, counts AS (
+COUNTS_CTE = _READINGS_CTE + """, counts AS (
     SELECT station_id, count(*)::BIGINT AS "count" FROM t GROUP BY station_id
 )"""
 
@@ -495,7 +495,7 @@ FROM l WHERE rn > 1
 
 PLATFORM_OCCUPANCY_SQL = "WITH " + _OCCUPANCY_CTE + " SELECT * FROM occupancy"
 
-TURNSTILE_COUNT_SQL = "WITH " + _COUNTS_CTE + " SELECT * FROM counts"
+TURNSTILE_COUNT_SQL = "WITH " + COUNTS_CTE + " SELECT * FROM counts"
 
 TURNSTILE_ENTRIES_SQL = "WITH " + _READINGS_CTE + """
 SELECT station_id, sum(num_entries)::BIGINT AS entries FROM t GROUP BY station_id
@@ -517,7 +517,7 @@ SELECT station_id, station_name, num_entries, key_timestamp FROM latest
 WHERE station_name IS NOT NULL OR num_entries IS NOT NULL
 """
 
-STATION_COUNTS_SQL = "WITH " + _REGISTRY_CTE + "," + _COUNTS_CTE + """
+STATION_COUNTS_SQL = "WITH " + _REGISTRY_CTE + "," + COUNTS_CTE + """
 SELECT r.line, r.station_id, coalesce(c."count", 0)::BIGINT AS turnstile_count
 FROM registry r LEFT JOIN counts c USING (station_id)
 """
@@ -589,7 +589,7 @@ SELECT topic, "partition", "offset", key_timestamp, temperature, status FROM w
 WHERE minute(epoch_ms(key_timestamp)) = 0
 """
 
-STATUS_BOARD_SQL = "WITH " + _OCCUPANCY_CTE + "," + _COUNTS_CTE + """
+STATUS_BOARD_SQL = "WITH " + _OCCUPANCY_CTE + "," + COUNTS_CTE + """
 SELECT r.line, r.station_id, r.station_name, r."order",
        CASE r.line WHEN 'blue' THEN '#1E90FF' WHEN 'red' THEN '#DC143C'
                    WHEN 'green' THEN '#32CD32' ELSE '0xFFFFFF' END AS color_code,
@@ -601,7 +601,7 @@ LEFT JOIN occupancy ob ON ob.line = r.line AND ob.station_id = r.station_id AND
 LEFT JOIN counts c ON c.station_id = r.station_id
 """
 
-MERGE_FEEDS_SQL = "WITH " + _ARRIVALS_CTE + "," + _COUNTS_CTE + f"""
+MERGE_FEEDS_SQL = "WITH " + _ARRIVALS_CTE + "," + COUNTS_CTE + f"""
 SELECT 'station' AS feed, station_id::BIGINT AS station_id, {_LINE_CASE} AS line,
        NULL::VARCHAR AS train_id, NULL::BIGINT AS "count" FROM stops
 UNION ALL

@@ -70,22 +70,54 @@ def offline_topic_stream(spark: SparkSession, path: str, *,
     return reader.parquet(path)
 
 
-def publish_envelope(messages: DataFrame, path: str, *, records_per_file: int | None = None,
-                     mode: str = "append") -> None:
-    """Append messages to a topic-shaped parquet folder in offset order.
-
-    With ``records_per_file`` every file holds at most that many messages, which
-    is what bounds a micro-batch of a file-driven stream.
-    """
-    out = messages.select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
-    out = out.repartitionByRange("topic", "partition", "offset").sortWithinPartitions(
-        "topic", "partition", "offset")
-    writer = out.write.mode(mode)
+def publish_records(records: DataFrame, path: str, order: list[str], *,
+                    records_per_file: int | None = None, num_files: int | None = None,
+                    mode: str = "append") -> None:
+    """Append records to a parquet folder in ``order``, as a producer appends to a
+    topic. With ``records_per_file`` no file holds more than that many records;
+    with ``num_files`` the records are split into that many ranges of about equal
+    size, one file each. A file-driven stream reading one file per trigger then
+    sees micro-batches of that size."""
+    if num_files:
+        out = records.repartitionByRange(num_files, *order)
+    else:
+        out = records.repartitionByRange(*order)
+    writer = out.sortWithinPartitions(*order).write.mode(mode)
     if records_per_file:
         writer = writer.option("maxRecordsPerFile", records_per_file)
     writer.parquet(path)
 
 
+def publish_envelope(messages: DataFrame, path: str, *, records_per_file: int | None = None,
+                     num_files: int | None = None, mode: str = "append") -> None:
+    """Append messages in the envelope layout to a topic-shaped parquet folder in
+    offset order (see :func:`publish_records`)."""
+    out = messages.select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
+    publish_records(out, path, ["topic", "partition", "offset"],
+                    records_per_file=records_per_file, num_files=num_files, mode=mode)
+
+
+def record_stream(spark: SparkSession, path: str, schema, *,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a folder of published records, oldest files first."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def keyed_json(records: DataFrame, key: Column, fields: list[str]) -> DataFrame:
+    """Records as messages: key text and a JSON value of ``fields`` (nulls kept)."""
+    value = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
+    return records.select(key.cast("string").alias("key"), value.alias("value"))
+
+
+def publish_by_topic(messages: DataFrame, path: str, mode: str = "append") -> None:
+    """Write each message under the topic its ``topic`` column names, as a Kafka
+    sink routes rows by that column; offline, one sub-folder per topic."""
+    messages.write.mode(mode).partitionBy("topic").parquet(path)
+
+
 def inspect_messages(feed: DataFrame) -> DataFrame:
     """Every message with key and payload as text, for inspection.
 

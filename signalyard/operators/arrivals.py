@@ -114,8 +114,7 @@ def station_topics(arrivals: DataFrame, names: DataFrame) -> DataFrame:
         "station_id",
         F.concat(F.lit(ARRIVAL_TOPIC_PREFIX), fx.station_slug(F.col("station_name")),
                  F.lit(".v1")).alias("target_topic")))
-    return arrivals.join(topics, "station_id", "inner").select(
-        *MESSAGE_ID, "station_id", "target_topic")
+    return arrivals.join(topics, "station_id", "inner")
 
 
 def platform_events(arrivals: DataFrame) -> DataFrame:

@@ -71,17 +71,14 @@ def quarantine_reason(value: Column) -> Column:
             .when(call_time.isNull(), F.lit("missing_call_time")))
 
 
-def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid calls, quarantined messages with their reason).
-
-    Both outputs come from one tagged frame; write them in one pass with
-    :func:`signalyard.sources.sinks.write_split` or cache the tagged frame.
-    """
+def classify_calls(messages: DataFrame) -> DataFrame:
+    """Every call message with its quarantine ``reason`` (null for a valid call)
+    and its parsed call fields, so valid and quarantined messages can be written
+    in one pass, partitioned by ``outcome``."""
     tagged = messages.withColumn("reason", quarantine_reason(F.col("value")))
-    valid = parse_calls(tagged.where(F.col("reason").isNull()),
-                        keep=("topic", "partition", "offset"))
-    quarantined = tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-    return valid, quarantined
+    parsed = parse_calls(tagged, keep=("topic", "partition", "offset", "reason"))
+    return parsed.withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
 
 
 def count_calls_by_hour(calls: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import calls as ops
 from signalyard.operators.common import distinct_messages
+from signalyard.sources.sinks import write_messages, write_outcomes
 from signalyard.sources.tables import read_table
 from signalyard.sources.topics import (ARRIVAL_TOPIC_PATTERN, CALL_TOPIC, inspect_messages,
                                        pattern_messages, topic_messages)
@@ -57,13 +58,19 @@ def hourly_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.count_outcomes_by_hour(calls, radio_codes(spark, tables_dir))
 
 
-def call_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Call messages set aside with the reason they cannot be used."""
+def call_feed_quarantine(spark: SparkSession, tables_dir: str,
+                         output_path: str | None = None) -> DataFrame:
+    """Call messages set aside with the reason they cannot be used. With
+    ``output_path`` the valid calls and the quarantined messages are written in
+    one pass to ``outcome=valid`` and ``outcome=quarantined``."""
     messages = distinct_messages(
         topic_messages(call_feed(spark, tables_dir), CALL_TOPIC).select(
             "topic", "partition", "offset", "value"))
-    _, quarantined = ops.split_quarantine(messages)
-    return quarantined
+    classified = ops.classify_calls(messages)
+    if output_path:
+        write_outcomes(classified, output_path, ["outcome"])
+        classified = spark.read.parquet(output_path).where(F.col("outcome") == "quarantined")
+    return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
 
 
 def epoch_millis_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,13 +78,18 @@ def epoch_millis_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.epoch_millis_key(distinct_calls(spark, tables_dir, ["call_date_time"]))
 
 
-def call_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def call_publish(spark: SparkSession, tables_dir: str, topic_path: str | None = None,
+                 topic: str = CALL_TOPIC) -> DataFrame:
     """Each call whose payload is a JSON object as one keyless JSON message that
-    reads back equal to the call record."""
+    reads back equal to the call record; with ``topic_path`` the messages are
+    also written to that topic-shaped folder."""
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
     calls = distinct_messages(ops.parse_calls(messages.where(ops.is_json_object(F.col("value")))))
-    return calls.select("partition", "offset", F.lit(None).cast("binary").alias("key"),
-                        ops.call_json(calls).alias("value"))
+    out = calls.select("partition", "offset", F.lit(None).cast("binary").alias("key"),
+                       ops.call_json(calls).alias("value"))
+    if topic_path:
+        write_messages(out.withColumn("topic", F.lit(topic)), topic_path)
+    return out
 
 
 def call_feed_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from signalyard.operators import turnstiles as tur
 from signalyard.operators import weather as wx
 from signalyard.operators.common import distinct_messages
 from signalyard.schemas import MESSAGE_ID
+from signalyard.sources.sinks import capture_once, load_stations, write_messages, write_outcomes
 from signalyard.sources.tables import read_table
+from signalyard.sources.topics import STATIONS_TABLE_TOPIC, keyed_json
 
 
 def _messages(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
@@ -55,9 +57,15 @@ ARRIVAL_COLUMNS = ["key_timestamp", "station_id", "train_id", "direction", "trai
 # ---- stations -------------------------------------------------------------
 
 
-def station_transform(spark, tables_dir):
-    """Stops as transformed station records with one line each, keyed by station id."""
-    return st.transform_stations(stops(spark, tables_dir)).drop("stop_id")
+def station_transform(spark, tables_dir, topic_path: str | None = None):
+    """Stops as transformed station records with one line each, keyed by station
+    id; with ``topic_path`` also published as JSON to the stations table topic."""
+    records = st.transform_stations(stops(spark, tables_dir)).drop("stop_id")
+    if topic_path:
+        messages = keyed_json(records, F.col("station_id"),
+                              ["station_id", "station_name", "order", "line"])
+        write_messages(messages.withColumn("topic", F.lit(STATIONS_TABLE_TOPIC)), topic_path)
+    return records
 
 
 def station_registry(spark, tables_dir):
@@ -92,13 +100,21 @@ def station_slug(spark, tables_dir):
     return names.select("station_name", fx.station_slug(F.col("station_name")).alias("slug"))
 
 
-def station_load(spark, tables_dir):
-    """Rule violations that refuse the bulk load of the stops into the station table."""
+def station_load(spark, tables_dir, target: str | None = None):
+    """Rule violations that refuse the bulk load of the stops into the station
+    table; with ``target`` the typed table is written there when there are none."""
+    if target:
+        return load_stations(stops(spark, tables_dir), target)
     return st.load_violations(stops(spark, tables_dir))
 
 
-def station_capture(spark, tables_dir, mark: int | None = None):
-    """Stop rows above the high-water mark as JSON capture messages."""
+def station_capture(spark, tables_dir, mark: int | None = None,
+                    output_path: str | None = None):
+    """Stop rows above the high-water mark as JSON capture messages. With
+    ``output_path`` the mark is the largest stop_id already committed there and
+    the new rows are appended to it."""
+    if output_path:
+        return capture_once(stops(spark, tables_dir), output_path)
     return st.capture_rows(stops(spark, tables_dir), mark)
 
 
@@ -120,10 +136,16 @@ def departure_events(spark, tables_dir):
     return arr.departures(arrivals(spark, tables_dir, ARRIVAL_COLUMNS))
 
 
-def known_station_events(spark, tables_dir):
-    """Arrival and departure halves tagged known or unknown against the registry."""
+def known_station_events(spark, tables_dir, log_path: str | None = None):
+    """Arrival and departure halves tagged known or unknown against the registry;
+    with ``log_path`` the halves are written in one pass split by ``known``, the
+    unknown ones forming the log."""
     halves = arr.event_halves(arrivals(spark, tables_dir, ARRIVAL_COLUMNS))
-    return arr.mark_known(halves, registry(spark, tables_dir))
+    marked = arr.mark_known(halves, registry(spark, tables_dir))
+    if log_path:
+        write_outcomes(marked.withColumn("outcome", F.when(F.col("known"), "known")
+                                         .otherwise("unknown")), log_path, ["outcome"])
+    return marked
 
 
 def previous_stop(spark, tables_dir):
@@ -141,10 +163,16 @@ def train_id_format(spark, tables_dir):
     return arr.train_id_check(read_table(spark, tables_dir, "arrivals"))
 
 
-def arrival_topic_fanout(spark, tables_dir):
-    """The per-station topic each arrival belongs on."""
+def arrival_topic_fanout(spark, tables_dir, topics_path: str | None = None):
+    """The per-station topic each arrival belongs on; with ``topics_path`` every
+    arrival is also written, as a JSON message keyed by its event time, under its
+    target topic."""
     names = st.station_names(stops(spark, tables_dir))
-    return arr.station_topics(arrivals(spark, tables_dir, ["station_id"]), names)
+    routed = arr.station_topics(arrivals(spark, tables_dir, ARRIVAL_COLUMNS), names)
+    if topics_path:
+        messages = keyed_json(routed, F.col("key_timestamp"), ARRIVAL_COLUMNS[1:])
+        write_messages(messages.withColumn("topic", F.col("target_topic")), topics_path)
+    return routed.select(*MESSAGE_ID, "station_id", "target_topic")
 
 
 def train_headways(spark, tables_dir):

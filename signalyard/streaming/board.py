@@ -55,7 +55,7 @@ def summary_messages(counts: DataFrame) -> DataFrame:
     """Count changes as summary messages: station id as key, JSON value with the
     upper-case fields STATION_ID and COUNT."""
     records = tur.summary_records(counts)
-    return keyed_json(records, F.col("STATION_ID"), ["STATION_ID", "COUNT"])
+    return keyed_json(records, F.col("STATION_ID"), ["STATION_ID", "COUNT"]).select("key", "value")
 
 
 def board_from_state(spark: SparkSession, registry_path: str, platforms_path: str,

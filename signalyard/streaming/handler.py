@@ -40,5 +40,5 @@ def transform_to_topic(records: DataFrame, logic: Callable[[DataFrame], DataFram
     messages. Works on a stream; ``logic`` should use column expressions and
     reach for ``mapInPandas`` only for what columns cannot express."""
     out = records.transform(logic)
-    return keyed_json(out, key, fields)
+    return keyed_json(out, key, fields).select("key", "value")
 

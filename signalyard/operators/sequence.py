@@ -60,28 +60,59 @@ def previous_in_sequence(df: DataFrame, group: Sequence[str], order: Sequence[st
                          *[F.col(f"_prev.{c}").alias(prefix + c) for c in carry])
 
 
-def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str = "rank",
-                      num_partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n by ``order`` (ties in any arrangement).
-
-    Rows are range-partitioned into an explicit number of partitions (which
-    adaptive execution never coalesces, so both uses below see the same
-    partitions) and sorted within them; each row gets its index within its
-    partition, and each partition the count of rows in the partitions before it.
-    Only the per-partition counts (one row per partition) meet in one place.
+def _sort_key(df: DataFrame, order: Sequence[str], nulls_last: Sequence[str]) -> tuple[Column, list]:
+    """A struct whose natural ordering (nulls first) equals ascending ``order``
+    with the ``nulls_last`` columns' nulls moved to the end, and its field types."""
+    types = dict(df.dtypes)
+    parts, kinds = [], []
+    for name in order:
+        if name in nulls_last:
+            parts.append(F.col(name).isNull())
+            kinds.append("boolean")
+        parts.append(F.col(name))
+        kinds.append(types[name])
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)]), kinds
+
+
+def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank",
+                      nulls_last: Sequence[str] = (), num_partitions: int | None = None,
+                      sample_per_bucket: int = 50) -> DataFrame:
+    """Number rows 1..n by ascending ``order`` (nulls first, except for the
+    ``nulls_last`` columns; ties in any arrangement).
+
+    Bucket boundaries come from a bounded sample of the sort keys; each row's
+    bucket is then a pure function of its own key, so the count per bucket and
+    the numbering within buckets always agree, however often either is
+    recomputed. Rows are numbered within their bucket and offset by the sizes of
+    the buckets before it (one row per bucket meets in one place).
     """
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(num_partitions, *_cols(order)).sortWithinPartitions(
-        *_cols(order))
-    tagged = ordered.withColumn("_rid", F.monotonically_increasing_id())
-    tagged = (tagged.withColumn("_part", F.shiftright("_rid", 33))
-              .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    key, types = _sort_key(df, order, nulls_last)
+    keyed = df.withColumn("_key", key)
+    total = keyed.count()
+    fraction = min(1.0, num_partitions * sample_per_bucket / max(total, 1))
+    sample = sorted((tuple(r._key) for r in keyed.select("_key").sample(fraction=fraction, seed=17)
+                     .collect()), key=_tuple_order)
+    bounds = [sample[len(sample) * i // num_partitions] for i in range(1, num_partitions)
+              if sample] if len(sample) >= num_partitions else []
+    bucket = F.lit(0)
+    for bound in sorted(set(bounds), key=_tuple_order):
+        literal = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in
+                             enumerate(zip(bound, types))])
+        bucket = bucket + F.when(F.col("_key") >= literal, 1).otherwise(0)
+    bucketed = keyed.withColumn("_bucket", bucket)
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_start"))
-    numbered = tagged.join(F.broadcast(starts), "_part").withColumn(
-        name, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_idx") + 1).cast("int"))
-    return numbered.drop("_rid", "_part", "_idx", "_start")
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_bucket").orderBy("_key")
+    numbered = bucketed.join(F.broadcast(starts), "_bucket").withColumn(
+        name, (F.col("_start") + F.row_number().over(within)).cast("int"))
+    return numbered.drop("_key", "_bucket", "_start")
+
+
+def _tuple_order(values: tuple):
+    """Python ordering of sort-key tuples that matches Spark's (nulls first)."""
+    return tuple((v is not None, v if v is not None else 0) for v in values)

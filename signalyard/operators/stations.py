@@ -87,8 +87,8 @@ def line_topology(stations: DataFrame) -> DataFrame:
 
 def stops_in_order(stops: DataFrame) -> DataFrame:
     """All stops numbered 1..n by order (nulls last), then stop_id."""
-    return global_row_number(stops.select("stop_id", "order"), route_order(), "rank").select(
-        "rank", "stop_id", "order")
+    return global_row_number(stops.select("stop_id", "order"), ["order", "stop_id"], "rank",
+                             nulls_last=["order"]).select("rank", "stop_id", "order")
 
 
 def board_order(registry: DataFrame) -> DataFrame:

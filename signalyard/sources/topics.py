@@ -108,9 +108,10 @@ def record_stream(spark: SparkSession, path: str, schema, *,
 
 def keyed_json(records: DataFrame, key: Column, fields: list[str]) -> DataFrame:
     """Records as messages: key text and a JSON value of ``fields`` (nulls kept);
-    the record's other columns are kept beside them."""
+    the record's other columns are kept beside them, replacing any earlier key
+    and value."""
     value = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
-    return records.select("*", key.cast("string").alias("key"), value.alias("value"))
+    return records.withColumns({"key": key.cast("string"), "value": value})
 
 
 def publish_by_topic(messages: DataFrame, path: str, mode: str = "append") -> None:

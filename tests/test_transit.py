@@ -188,7 +188,7 @@ def test_global_row_number(spark):
     rng = random.Random(5)
     rows = [(rng.choice([None, 1, 2, 3]), rng.randrange(30)) for _ in range(300)]
     df = spark.createDataFrame(rows, "o int, k int")
-    ranked = global_row_number(df, [F.col("o").asc_nulls_last(), "k"], num_partitions=7).collect()
+    ranked = global_row_number(df, ["o", "k"], nulls_last=["o"], num_partitions=7).collect()
     assert sorted(r["rank"] for r in ranked) == list(range(1, 301))
     by_rank = [(r.o, r.k) for r in sorted(ranked, key=lambda r: r["rank"])]
     assert by_rank == sorted(rows, key=lambda x: (x[0] is None, x[0] or 0, x[1]))

@@ -17,14 +17,20 @@ from signalyard.schemas import MESSAGE_ID
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def distinct_messages(df: DataFrame, id_cols: Sequence[str] = MESSAGE_ID) -> DataFrame:
-    """One row per message: exact copies of a message (same topic, partition and
-    offset) collapse to one.
-
-    Select only the columns a job needs before calling this, so the shuffle on the
-    message id carries narrow rows. Message ids are near-unique, so the shuffle is
-    evenly spread whatever the skew of the payload keys.
+def distinct_messages(df: DataFrame, id_cols: Sequence[str] = MESSAGE_ID,
+                      exact_copies: bool = True) -> DataFrame:
+    """One row per message: copies of a message (same topic, partition and offset)
+    collapse to one.
+
+    When copies are exact (as an at-least-once ingest delivers them), the rows are
+    de-duplicated whole, which plans as a hash aggregate keyed by the row; with
+    ``exact_copies=False`` one arbitrary row per id is kept, which needs a sort.
+    Select only the columns a job needs before calling this, so the shuffle
+    carries narrow rows. Message ids are near-unique, so the shuffle is evenly
+    spread whatever the skew of the payload keys.
     """
+    if exact_copies:
+        return df.distinct()
     return df.dropDuplicates(list(id_cols))
 
 

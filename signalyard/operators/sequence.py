@@ -31,33 +31,31 @@ def previous_in_sequence(df: DataFrame, group: Sequence[str], order: Sequence[st
     of the same group in ``order`` (null on a group's first row).
 
     ``bucket`` must be non-decreasing along ``order`` within a group (for example
-    the event time divided by a fixed width). Group columns compare null-safely,
-    so a null key is a group of its own.
+    the event time divided by a fixed width). Group columns compare null-safely
+    (they travel as one struct), so a null key is a group of its own.
+
+    One shuffle by (group, bucket) feeds a window that gives every row the row
+    before it in its bucket; the last row of each bucket (a partial aggregate,
+    one row per group and bucket) is lagged across buckets and joined back on
+    the same keys, so the large side is not shuffled again.
     """
-    data = df.withColumn("_bucket", bucket)
-    within = Window.partitionBy(*group, "_bucket").orderBy(*_cols(order))
-    row = F.struct(*[F.col(c) for c in carry])
-    windowed = (data.withColumn("_prev", F.lag(row).over(within))
-                .withColumn("_is_last", F.lead(F.lit(1)).over(within).isNull()))
-
-    # Last row of every (group, bucket), then the previous bucket's last row.
-    lasts = windowed.where("_is_last").select(*group, "_bucket", row.alias("_last"))
-    across = Window.partitionBy(*group).orderBy("_bucket")
-    carried = lasts.select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(group)],
-                           F.col("_bucket").alias("_kb"),
-                           F.lag("_last").over(across).alias("_carry"))
-
-    firsts = windowed.where(F.col("_prev").isNull())
-    condition = [firsts[g].eqNullSafe(carried[f"_k{i}"]) for i, g in enumerate(group)]
-    condition.append(firsts["_bucket"].eqNullSafe(carried["_kb"]))
-    patched = (firsts.join(carried, condition, "left")
-               .withColumn("_prev", F.col("_carry"))
-               .drop("_carry", "_kb", *[f"_k{i}" for i in range(len(group))]))
-
-    rest = windowed.where(F.col("_prev").isNotNull())
-    result = rest.unionByName(patched)
-    return result.select(*df.columns,
-                         *[F.col(f"_prev.{c}").alias(prefix + c) for c in carry])
+    data = (df.withColumn("_g", F.struct(*[F.col(g) for g in group]))
+            .withColumn("_bucket", bucket)
+            .withColumn("_row", F.struct(*[F.col(c) for c in carry])))
+    within = Window.partitionBy("_g", "_bucket").orderBy(*_cols(order))
+    windowed = data.withColumn("_lag", F.lag("_row").over(within))
+
+    # Last row of each (group, bucket) as a partial aggregate of the input, so a
+    # hot bucket reaches the reducer as one row per task.
+    lasts = data.groupBy("_g", "_bucket").agg(
+        F.max_by("_row", F.struct(*_cols(order))).alias("_last"))
+    carried = lasts.select("_g", "_bucket", F.lag("_last").over(
+        Window.partitionBy("_g").orderBy("_bucket")).alias("_carry"))
+
+    linked = windowed.join(carried, ["_g", "_bucket"], "left")
+    previous = F.coalesce(F.col("_lag"), F.col("_carry"))
+    return linked.select(*df.columns,
+                         *[previous[c].alias(prefix + c) for c in carry])
 
 
 def _sort_key(df: DataFrame, order: Sequence[str], nulls_last: Sequence[str]) -> tuple[Column, list]:

@@ -133,14 +133,16 @@ def route_by_line(spark, tables_dir):
 
 def departure_events(spark, tables_dir):
     """A departure from every arrival naming its previous station and direction."""
-    return arr.departures(arrivals(spark, tables_dir, ARRIVAL_COLUMNS))
+    return arr.departures(arrivals(spark, tables_dir, ["line", "train_id", "prev_station_id",
+                                                       "prev_direction", "key_timestamp"]))
 
 
 def known_station_events(spark, tables_dir, log_path: str | None = None):
     """Arrival and departure halves tagged known or unknown against the registry;
     with ``log_path`` the halves are written in one pass split by ``known``, the
     unknown ones forming the log."""
-    halves = arr.event_halves(arrivals(spark, tables_dir, ARRIVAL_COLUMNS))
+    halves = arr.event_halves(arrivals(spark, tables_dir, ["line", "station_id", "prev_station_id",
+                                                           "prev_direction"]))
     marked = arr.mark_known(halves, registry(spark, tables_dir))
     if log_path:
         write_outcomes(marked.withColumn("outcome", F.when(F.col("known"), "known")
@@ -150,7 +152,8 @@ def known_station_events(spark, tables_dir, log_path: str | None = None):
 
 def previous_stop(spark, tables_dir):
     """Each sighting with its train's previous station and direction."""
-    return arr.previous_stop(arrivals(spark, tables_dir, ARRIVAL_COLUMNS))
+    return arr.previous_stop(arrivals(spark, tables_dir, ["key_timestamp", "line", "train_id",
+                                                          "station_id", "direction"]))
 
 
 def train_status_label(spark, tables_dir):
@@ -177,7 +180,8 @@ def arrival_topic_fanout(spark, tables_dir, topics_path: str | None = None):
 
 def train_headways(spark, tables_dir):
     """Time between consecutive trains at each platform."""
-    return arr.headways(arrivals(spark, tables_dir, ARRIVAL_COLUMNS))
+    return arr.headways(arrivals(spark, tables_dir, ["key_timestamp", "line", "station_id",
+                                                     "direction", "train_id"]))
 
 
 def platform_occupancy(spark, tables_dir):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
+from signalyard.functions.times import utc_date
 from signalyard.operators.common import bounded_broadcast
 from signalyard.operators.sequence import DEFAULT_BUCKET_MS, previous_in_sequence
 from signalyard.schemas import MESSAGE_ID
@@ -159,3 +160,17 @@ def platform_occupancy(state: DataFrame, registry: DataFrame) -> DataFrame:
     return (sides.join(state, ["line", "station_id", "direction"], "left")
             .select("line", F.col("station_id").cast("int").alias("station_id"), "direction",
                     "train_id", "train_status"))
+
+
+def line_service_status(arrivals: DataFrame) -> DataFrame:
+    """Per board line and UTC day of the event: arrivals, distinct trains, and
+    arrivals whose train was in service, out of service (or without a status)
+    and broken down."""
+    code = F.coalesce(F.col("train_status"), F.lit(0))
+    return (board_lines(arrivals)
+            .groupBy("line", utc_date(F.col("key_timestamp")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("arrivals"),
+                 F.count_distinct("train_id").alias("trains"),
+                 F.count(F.when(code == 1, 1)).alias("in_service"),
+                 F.count(F.when(code == 0, 1)).alias("out_of_service"),
+                 F.count(F.when(code == 2, 1)).alias("broken_down")))

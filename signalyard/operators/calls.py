@@ -144,3 +144,25 @@ def epoch_millis_key(calls: DataFrame) -> DataFrame:
     republishing gives the same keys; null when the call time is null."""
     return calls.select("partition", "offset",
                         F.unix_millis(F.col("call_date_time")).alias("key_ms"))
+
+
+def delivery_lag(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per event-time day (UTC): calls with a usable time, and how late they were
+    delivered (envelope time minus call time, in seconds): approximate median,
+    95th and 99th percentiles (relative rank error 1 / ``accuracy``), the
+    maximum, and calls delivered more than one and more than 24 hours late. The
+    figures to size the watermark of the late-bounded stream."""
+    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("call_date_time"))) / 1e6
+    timed = calls.where(F.col("call_date_time").isNotNull()).select(
+        F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                                     F.col("call_date_time").cast("timestamp_ntz"))).alias("day"),
+        lag.alias("lag_s"))
+    quantiles = F.percentile_approx("lag_s", [0.5, 0.95, 0.99], accuracy)
+    return (timed.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("calls"), quantiles.alias("_q"),
+                 F.max("lag_s").alias("max_lag_s"),
+                 F.count(F.when(F.col("lag_s") > 3600, 1)).alias("late_over_1h"),
+                 F.count(F.when(F.col("lag_s") > 86400, 1)).alias("late_over_24h"))
+            .select("day", "calls", F.col("_q")[0].alias("p50_lag_s"),
+                    F.col("_q")[1].alias("p95_lag_s"), F.col("_q")[2].alias("p99_lag_s"),
+                    "max_lag_s", "late_over_1h", "late_over_24h"))

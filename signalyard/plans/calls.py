@@ -92,6 +92,15 @@ def call_publish(spark: SparkSession, tables_dir: str, topic_path: str | None =
     return out
 
 
+def call_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late calls reach the topic, per event-time day: the input for choosing
+    the watermark of the late-bounded stream."""
+    messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
+    calls = distinct_messages(ops.parse_calls(messages, ["call_date_time"],
+                                              keep=("topic", "partition", "offset", "timestamp")))
+    return ops.delivery_lag(calls)
+
+
 def call_feed_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of the feed, all topics, with key and payload as text."""
     return inspect_messages(distinct_messages(call_feed(spark, tables_dir).select(

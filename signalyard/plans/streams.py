@@ -36,6 +36,15 @@ def call_stream_rate_limited(spark: SparkSession, tables_dir: str,
     return result
 
 
+def call_stream_progress(spark: SparkSession, tables_dir: str,
+                         cap: int = sc.CALL_BATCH_CAP) -> DataFrame:
+    """Per micro-batch of the capped flagship stream over the whole call feed: batch
+    id, input rows, input and processed rows per second."""
+    _, log = run_call_stats(spark, tables_dir, cap)
+    return log.to_frame(spark).select("batch_id", "input_rows", "input_rows_per_second",
+                                      "processed_rows_per_second")
+
+
 def run_call_stats(spark: SparkSession, tables_dir: str, cap: int = sc.CALL_BATCH_CAP):
     """(final table, per-batch progress) of the capped flagship stream."""
     work = fresh_dir(spark, "call-stats")

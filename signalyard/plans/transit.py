@@ -184,6 +184,12 @@ def train_headways(spark, tables_dir):
                                                      "direction", "train_id"]))
 
 
+def line_service_status(spark, tables_dir):
+    """Arrivals, trains and train status counts per line and day."""
+    return arr.line_service_status(arrivals(spark, tables_dir, ["key_timestamp", "line", "train_id",
+                                                                "train_status"]))
+
+
 def platform_occupancy(spark, tables_dir):
     """The train standing at each registered platform after all arrivals."""
     events = arr.platform_events(arrivals(spark, tables_dir, ARRIVAL_COLUMNS))
@@ -525,6 +531,16 @@ SELECT topic, "partition", "offset", line, station_id, direction, train_id, prev
 FROM l WHERE rn > 1
 """
 
+LINE_SERVICE_STATUS_SQL = "WITH " + _ARRIVALS_CTE + """
+SELECT line, CAST(epoch_ms(key_timestamp) AS DATE) AS day, count(*) AS arrivals,
+       count(DISTINCT train_id) AS trains,
+       count(*) FILTER (WHERE coalesce(train_status, 0) = 1) AS in_service,
+       count(*) FILTER (WHERE coalesce(train_status, 0) = 0) AS out_of_service,
+       count(*) FILTER (WHERE coalesce(train_status, 0) = 2) AS broken_down
+FROM a WHERE line IN ('red', 'blue', 'green')
+GROUP BY ALL
+"""
+
 PLATFORM_OCCUPANCY_SQL = "WITH " + _OCCUPANCY_CTE + " SELECT * FROM occupancy"
 
 TURNSTILE_COUNT_SQL = "WITH " + COUNTS_CTE + " SELECT * FROM counts"

@@ -136,3 +136,26 @@ def test_quarantine_writes_both_outcomes(spark, small, tmp_path):
     assert valid.where("call_date_time is null").count() == 0
     distinct = plans.topic_source(spark, small).count()
     assert valid.count() + quarantined.count() == distinct
+
+
+def test_delivery_lag_against_plain_python(spark, small):
+    got = {r.day: r for r in plans.call_delivery_lag(spark, small).collect()}
+    records = plans.distinct_calls(spark, small, ["call_date_time"]).join(
+        spark.read.parquet(f"{small}/call_feed.parquet").select(
+            "topic", "partition", "offset", "timestamp").distinct(),
+        ["topic", "partition", "offset"]).where("call_date_time is not null").collect()
+    by_day = {}
+    for r in records:
+        lag = (r.timestamp - r.call_date_time).total_seconds()
+        by_day.setdefault(r.call_date_time.date(), []).append(lag)
+    assert set(got) == set(by_day)
+    for day, lags in by_day.items():
+        lags.sort()
+        row = got[day]
+        assert row.calls == len(lags)
+        assert row.max_lag_s == pytest.approx(lags[-1])
+        assert row.late_over_1h == sum(1 for x in lags if x > 3600)
+        assert row.late_over_24h == sum(1 for x in lags if x > 86400)
+        assert row.p50_lag_s in lags
+        rank = lags.index(row.p50_lag_s)
+        assert abs(rank - 0.5 * len(lags)) <= max(2, 0.01 * len(lags)) + lags.count(row.p50_lag_s)

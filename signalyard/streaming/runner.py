@@ -31,28 +31,40 @@ class ChangelogSink:
 
 def start(stream: DataFrame, *, checkpoint: str, sink: Callable[[DataFrame, int], None],
           output_mode: str = "update", trigger: dict | None = None,
-          name: str | None = None) -> StreamingQuery:
+          name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``stream`` into a foreachBatch ``sink`` with its own checkpoint.
 
     ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``, for
     example ``{"processingTime": "5 seconds"}`` for a long-running job or
     ``{"availableNow": True}`` to process what is there and stop.
+
+    ``state_partitions`` is the number of shuffle and state-store partitions of
+    the query's stateful operators (default: the context's parallelism). It is
+    fixed by the checkpoint on the first run, so size it for the stream's volume.
     """
+    spark = stream.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_available(stream: DataFrame, *, checkpoint: str, sink: Callable[[DataFrame, int], None],
-                  output_mode: str = "update", name: str | None = None) -> StreamingQuery:
+                  output_mode: str = "update", name: str | None = None,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, respecting the source's batch caps, and
     stop. Returns the finished query (its progress stays readable)."""
     query = start(stream, checkpoint=checkpoint, sink=sink, output_mode=output_mode,
-                  trigger={"availableNow": True}, name=name)
+                  trigger={"availableNow": True}, name=name, state_partitions=state_partitions)
     query.awaitTermination()
     return query
 

@@ -158,3 +158,16 @@ def test_quarantine_classification_is_stateless_on_streams(spark):
                   output_mode="append")
     reasons = sorted((r.reason or "") for r in read_changes(spark, f"{work}/out").collect())
     assert reasons == ["", "missing_call_time"]
+
+
+def test_console_passthrough_starts_and_stops(spark):
+    work = fresh_dir(spark, "console-test")
+    topic = f"{work}/topic"
+    rows = [(None, b'"made-up line"', "sandbox.example.lines", 0, 0,
+             dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), 0)]
+    publish_envelope(spark.createDataFrame(rows, ENVELOPE), topic)
+    query = sc.start_console_passthrough(offline_topic_stream(spark, topic, max_files_per_trigger=1),
+                                         checkpoint=f"{work}/checkpoint",
+                                         trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 1

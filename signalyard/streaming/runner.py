@@ -75,9 +75,33 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_state(spark: SparkSession, path: str, keys: Sequence[str],
-                 values: Sequence[str]) -> DataFrame:
-    """The newest emitted row per key: the state after the last batch."""
-    return latest_by_key(read_changes(spark, path), keys, ["batch_id"], values)
+                 values: Sequence[str], snapshot: str | None = None) -> DataFrame:
+    """The newest emitted row per key: the state after the last batch.
+
+    With ``snapshot`` (written by :func:`compact`), only batches after the one the
+    snapshot covers are read from the changelog, and the snapshot supplies the rest.
+    """
+    changes = read_changes(spark, path)
+    if snapshot:
+        base = spark.read.parquet(snapshot)
+        covered = base.agg(F.max("batch_id")).first()[0]
+        if covered is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(covered))
+        changes = base.unionByName(changes.select(*base.columns))
+    return latest_by_key(changes, keys, ["batch_id"], values)
+
+
+def compact(spark: SparkSession, path: str, snapshot: str, keys: Sequence[str],
+            values: Sequence[str], previous: str | None = None) -> str:
+    """Write the latest row per key, with the batch id it came from, as a new
+    snapshot folder; later reads pass it to :func:`latest_state` and skip the
+    batches it covers. A running stream keeps appending batches meanwhile."""
+    changes = read_changes(spark, path).select(*keys, *values, "batch_id")
+    if previous:
+        changes = spark.read.parquet(previous).unionByName(changes)
+    latest = latest_by_key(changes, keys, ["batch_id"], [*values, "batch_id"])
+    latest.write.mode("errorifexists").parquet(snapshot)
+    return snapshot
 
 
 class ProgressLog(StreamingQueryListener):

@@ -171,3 +171,15 @@ def test_console_passthrough_starts_and_stops(spark):
                                          trigger={"availableNow": True})
     query.awaitTermination()
     assert query.lastProgress["numInputRows"] == 1
+
+
+def test_compacted_state_equals_full_changelog(spark, small):
+    from signalyard.streaming.runner import compact
+    work = fresh_dir(spark, "compact-test")
+    readings = plans._feed_stream(spark, small, "turnstile_readings", work, records_per_file=100)
+    plans.run_summary(readings, work)
+    changes = f"{work}/changes"
+    full = latest_state(spark, changes, ["STATION_ID"], ["COUNT"])
+    snapshot = compact(spark, changes, f"{work}/snapshot", ["STATION_ID"], ["COUNT"])
+    assert spark_rows(latest_state(spark, changes, ["STATION_ID"], ["COUNT"], snapshot=snapshot)) \
+        == spark_rows(full)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import hour_of_day, weekday
+from signalyard.functions.times import weekday
 
 LINES = ["red", "blue", "green"]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from signalyard.operators.calls import disposition_lookup
 from signalyard.operators.sequence import global_row_number
 from signalyard.schemas import RADIO_CODE
+from signalyard.sources.sinks import write_messages
 
 
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:
@@ -55,3 +56,13 @@ def text_line_messages(spark: SparkSession, path: str) -> DataFrame:
     lines = read_lines(spark, path)
     return lines.select("line_no", F.lit(None).cast("binary").alias("key"),
                         json_string(F.col("value")).alias("value"))
+
+
+def publish_text_file(spark: SparkSession, path: str, topic_path: str,
+                      topic: str = "sandbox.example.lines") -> DataFrame:
+    """Publish each line of a text file as a keyless message (value: the line as a
+    JSON string) to a topic-shaped folder; returns the published messages."""
+    messages = text_line_messages(spark, path).withColumn("topic", F.lit(topic))
+    write_messages(messages, topic_path)
+    return spark.read.parquet(topic_path).where(F.col("topic") == topic).select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("string").alias("value"))

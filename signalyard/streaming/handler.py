@@ -6,7 +6,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from signalyard.sources.topics import keyed_json
 from signalyard.streaming.runner import start

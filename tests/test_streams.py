@@ -183,3 +183,32 @@ def test_compacted_state_equals_full_changelog(spark, small):
     snapshot = compact(spark, changes, f"{work}/snapshot", ["STATION_ID"], ["COUNT"])
     assert spark_rows(latest_state(spark, changes, ["STATION_ID"], ["COUNT"], snapshot=snapshot)) \
         == spark_rows(full)
+
+
+def test_board_streams_survive_restart(spark, small):
+    from signalyard.streaming import board as sb
+    from signalyard.sources.topics import publish_records, record_stream
+    work = fresh_dir(spark, "board-restart")
+    tables = {name: spark.read.parquet(f"{small}/{name}.parquet")
+              for name in ("stops", "arrivals", "turnstile_readings", "weather_readings")}
+    order = {"stops": ["stop_id"]}
+    halves = {}
+    for name, table in tables.items():
+        key = order.get(name, ["topic", "partition", "offset"])
+        first = table.where(F.hash(*key) % 2 == 0)
+        halves[name] = (first, table.exceptAll(first))
+
+    def streams_for():
+        return [record_stream(spark, f"{work}/{name}", tables[name].schema, max_files_per_trigger=1)
+                for name in ("stops", "arrivals", "turnstile_readings", "weather_readings")]
+
+    for part in (0, 1):
+        for name, pair in halves.items():
+            publish_records(pair[part], f"{work}/{name}", order.get(name, ["topic", "partition",
+                                                                           "offset"]),
+                            records_per_file=300)
+        paths = plans.run_board_feeds(*streams_for(), work)
+    board = sb.board_from_state(spark, paths["registry"], paths["platforms"], paths["counts"])
+    assert spark_rows(board) == spark_rows(transit_plans.status_board(spark, small))
+    weather = sb.weather_from_state(spark, paths["weather"])
+    assert spark_rows(weather) == spark_rows(transit_plans.latest_weather(spark, small))

@@ -80,8 +80,8 @@ def is_broken_down(code: Column) -> Column:
 def train_id(line: Column, run_number: Column) -> Column:
     """Upper-case line initial, 'L', and the run number padded to at least three
     digits; longer numbers are kept whole (blue, 7 gives BL007)."""
-    return F.concat(F.upper(F.substring(line, 1, 1)), F.lit("L"),
-                    F.format_string("%03d", run_number))
+    return F.when(run_number.isNotNull(), F.concat(
+        F.upper(F.substring(line, 1, 1)), F.lit("L"), F.format_string("%03d", run_number)))
 
 
 def empty_platform_label(train: Column) -> Column:

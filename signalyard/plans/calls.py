@@ -153,6 +153,14 @@ WITH msgs AS (
 )
 """
 
+_TIME_SQL = ("CASE WHEN regexp_full_match(j->>'$.{0}', "
+             "'\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}') "
+             "THEN try_strptime(j->>'$.{0}', '%Y-%m-%dT%H:%M:%S.%g') END AS {0}")
+
+CALL_RECORDS_SQL = _CALLS_CTE + "SELECT \"partition\", \"offset\", " + ", ".join(
+    _TIME_SQL.format(name) if name in ops.TIME_FIELDS else f"j->>'$.{name}' AS {name}"
+    for name in ops.CALL_FIELDS) + " FROM calls"
+
 HOURLY_CALL_COUNTS_SQL = _CALLS_CTE + """
 SELECT original_crime_type_name, disposition,
        date_trunc('hour', call_date_time) AS window_start,

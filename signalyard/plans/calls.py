@@ -30,9 +30,12 @@ def radio_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_calls(spark: SparkSession, tables_dir: str, fields=ops.CALL_FIELDS) -> DataFrame:
     """Parsed calls of the call topic, one per message. Parsing happens before the
-    de-duplicating shuffle so only the needed fields cross it."""
+    de-duplicating shuffle so only the needed fields cross it. Copies are kept
+    apart by message id rather than by whole row: a filter on a parsed field
+    (such as a usable call time) would otherwise be pushed below the
+    de-duplication and through the parse, parsing every payload twice."""
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
-    return distinct_messages(ops.parse_calls(messages, fields))
+    return distinct_messages(ops.parse_calls(messages, fields), exact_copies=False)
 
 
 def call_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +100,8 @@ def call_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     the watermark of the late-bounded stream."""
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
     calls = distinct_messages(ops.parse_calls(messages, ["call_date_time"],
-                                              keep=("topic", "partition", "offset", "timestamp")))
+                                              keep=("topic", "partition", "offset", "timestamp")),
+                              exact_copies=False)
     return ops.delivery_lag(calls)
 
 

@@ -25,7 +25,7 @@ from signalyard.streaming import board as sb
 from signalyard.streaming import calls as sc
 from signalyard.streaming.handler import BatchAppender, start_handler, transform_to_topic
 from signalyard.streaming.runner import (ChangelogSink, ProgressLog, latest_state, read_changes,
-                                         run_available, with_listener)
+                                         run_available, state_partitions_for, with_listener)
 
 
 def call_stream_rate_limited(spark: SparkSession, tables_dir: str,
@@ -49,13 +49,15 @@ def run_call_stats(spark: SparkSession, tables_dir: str, cap: int = sc.CALL_BATC
     """(final table, per-batch progress) of the capped flagship stream."""
     work = fresh_dir(spark, "call-stats")
     topic_dir = f"{work}/topic"
-    publish_envelope(call_feed(spark, tables_dir), topic_dir, records_per_file=cap)
+    feed = call_feed(spark, tables_dir)
+    publish_envelope(feed, topic_dir, records_per_file=cap)
     messages = offline_topic_stream(spark, topic_dir, max_files_per_trigger=1)
     stream = sc.hourly_call_stats(messages, radio_codes(spark, tables_dir))
     log = ProgressLog()
     with_listener(spark, log, lambda: run_available(
         stream, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"),
-        output_mode="update", name="hourly_call_stats"))
+        output_mode="update", name="hourly_call_stats",
+        state_partitions=state_partitions_for(spark, feed.count())))
     log.to_frame(spark).write.mode("overwrite").parquet(f"{work}/progress")
     final = latest_state(spark, f"{work}/changes", sc.STATS_KEYS, sc.STATS_VALUES)
     return final.select(*sc.STATS_KEYS[:2], "window_start", "window_end", "count",
@@ -86,11 +88,13 @@ def call_stats_resume(spark: SparkSession, tables_dir: str,
     early = F.col("timestamp") < F.to_timestamp(F.lit(cutoff))
     topic_dir = f"{work}/topic"
 
+    partitions = state_partitions_for(spark, feed.count())
+
     def run(checkpoint: str, changes: str):
         stream = sc.hourly_call_stats(offline_topic_stream(spark, topic_dir, max_files_per_trigger=4),
                                       codes)
         run_available(stream, checkpoint=checkpoint, sink=ChangelogSink(changes),
-                      output_mode="update", name="hourly_call_stats")
+                      output_mode="update", name="hourly_call_stats", state_partitions=partitions)
 
     publish_envelope(feed.where(early), topic_dir, records_per_file=2000)
     run(f"{work}/checkpoint", f"{work}/changes")

@@ -28,6 +28,15 @@ from signalyard.streaming.runner import (ChangelogSink, ProgressLog, latest_stat
                                          run_available, state_partitions_for, with_listener)
 
 
+def hourly_call_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship stream: the call topic read from the earliest offset with the
+    declared call schema, counted per type, disposition and event-time hour in
+    update mode, at most 200 messages per micro-batch, checkpointed; returns its
+    final table (the latest update of every group)."""
+    result, _ = run_call_stats(spark, tables_dir, sc.CALL_BATCH_CAP)
+    return result
+
+
 def call_stream_rate_limited(spark: SparkSession, tables_dir: str,
                              cap: int = sc.CALL_BATCH_CAP) -> DataFrame:
     """The flagship stream over the whole call feed in micro-batches of at most
@@ -252,6 +261,7 @@ def stream_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB): a stream's final state equals the batch result.
 
 CALL_STREAM_RATE_LIMITED_SQL = HOURLY_CALL_STATS_SQL
+HOURLY_CALL_STATS_STREAM_SQL = HOURLY_CALL_STATS_SQL
 CALL_STATS_RESUME_SQL = HOURLY_CALL_STATS_SQL
 STATUS_BOARD_STREAM_SQL = STATUS_BOARD_SQL
 LATEST_STATION_COUNT_SQL = TURNSTILE_COUNT_SQL

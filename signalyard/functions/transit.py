@@ -24,8 +24,8 @@ BROKEN_DOWN = 2
 # Label shown for a platform without a train.
 EMPTY_PLATFORM = "---"
 
-# Seasons by month with their baseline temperatures (°F). December is not in the
-# winter set, as in the original simulation; the sets are parameters.
+# Seasons by month with their baseline temperatures (°F). By default December is
+# not in the winter set; the sets are parameters.
 WINTER_MONTHS = (1, 2, 3, 10, 11)
 SUMMER_MONTHS = (6, 7, 8)
 WINTER_BASELINE = 40.0

@@ -37,7 +37,7 @@ def expected_entries(ridership: DataFrame, curve: DataFrame,
     """Expected entries per station, hour of day (0-23 present in the curve) and
     step: weekday riders × hourly ratio / divisor, floored and at least 0.
 
-    The divisor is the step length in seconds, as the original model computes it;
+    The divisor is by default the step length in seconds, the ridership model's rule;
     ``per_hour`` divides by the number of steps per hour instead. Each station is
     spread over the 24 hours by an explode, then matched to the curve by hour.
     """

@@ -245,6 +245,13 @@ def expected_ridership(spark, tables_dir, step_seconds: int = rid.DEFAULT_STEP_S
                                 step_seconds, per_hour)
 
 
+def station_hourly_entries(spark, tables_dir):
+    """Riders counted per station and UTC clock hour, copies once."""
+    return tur.hourly_observed(readings(spark, tables_dir, ["key_timestamp", "station_id",
+                                                            "num_entries"])).withColumnRenamed(
+        "observed", "entries")
+
+
 def turnstile_vs_expected(spark, tables_dir):
     """Riders counted per station and hour against the expected riders."""
     observed = tur.hourly_observed(readings(spark, tables_dir, ["key_timestamp", "station_id",
@@ -590,6 +597,12 @@ SELECT r.station_id, c.hour, c.ridership_ratio,
 FROM ridership r JOIN ridership_curve c ON c.hour BETWEEN 0 AND 23
 """
 
+STATION_HOURLY_ENTRIES_SQL = "WITH " + _READINGS_CTE + """
+SELECT station_id, epoch_ms(key_timestamp // 3600000 * 3600000) AS hour_start,
+       sum(num_entries)::BIGINT AS entries
+FROM t GROUP BY ALL
+"""
+
 TURNSTILE_VS_EXPECTED_SQL = "WITH " + _RIDERSHIP_CTE + "," + _READINGS_CTE + """, o AS (
     SELECT station_id, epoch_ms(key_timestamp // 3600000 * 3600000) AS hour_start,
            sum(num_entries)::BIGINT AS observed

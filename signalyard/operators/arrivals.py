@@ -174,3 +174,35 @@ def line_service_status(arrivals: DataFrame) -> DataFrame:
                  F.count(F.when(code == 1, 1)).alias("in_service"),
                  F.count(F.when(code == 0, 1)).alias("out_of_service"),
                  F.count(F.when(code == 2, 1)).alias("broken_down")))
+
+
+def dwell_times(arrivals: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """How long each train stood at a platform: from its arrival (the set of the
+    platform) to its own departure from it (the clear issued by its next
+    arrival), when no other event reached the platform in between.
+
+    Platform events carry the train that caused them; each departure looks up
+    the previous event at its platform (in event sequence, departures before
+    arrivals at the same sequence), computed per time bucket like the other
+    order-dependent jobs.
+    """
+    depart = F.when(
+        F.col("prev_station_id").isNotNull() & F.col("prev_direction").isNotNull(),
+        F.struct(F.lit(0).alias("phase"),
+                 F.col("prev_station_id").cast("long").alias("station_id"),
+                 fx.normalized_direction(F.col("prev_direction")).alias("direction")))
+    arrive = F.struct(F.lit(1).alias("phase"), F.col("station_id").cast("long").alias("station_id"),
+                      fx.normalized_direction(F.col("direction")).alias("direction"))
+    events = (board_lines(arrivals)
+              .select(*SEQ, "line", "train_id", F.explode(F.array(depart, arrive)).alias("_e"))
+              .where(F.col("_e").isNotNull())
+              .select(*SEQ, "line", "train_id", "_e.phase", "_e.station_id", "_e.direction"))
+    linked = previous_in_sequence(events, ["line", "station_id", "direction"], [*SEQ, "phase"],
+                                  ["phase", "train_id", "key_timestamp"],
+                                  F.floor(F.col("key_timestamp") / bucket_ms))
+    stays = linked.where((F.col("phase") == 0) & (F.col("prev_phase") == 1)
+                         & (F.col("prev_train_id") == F.col("train_id")))
+    return stays.select("line", F.col("station_id").cast("int").alias("station_id"), "direction",
+                        "train_id", F.col("prev_key_timestamp").alias("arrival_ms"),
+                        F.col("key_timestamp").alias("departure_ms"),
+                        (F.col("key_timestamp") - F.col("prev_key_timestamp")).alias("dwell_ms"))

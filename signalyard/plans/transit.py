@@ -184,6 +184,13 @@ def train_headways(spark, tables_dir):
                                                      "direction", "train_id"]))
 
 
+def train_dwell(spark, tables_dir):
+    """How long each train stood at each platform before departing it."""
+    return arr.dwell_times(arrivals(spark, tables_dir, ["key_timestamp", "line", "train_id",
+                                                        "station_id", "direction",
+                                                        "prev_station_id", "prev_direction"]))
+
+
 def line_service_status(spark, tables_dir):
     """Arrivals, trains and train status counts per line and day."""
     return arr.line_service_status(arrivals(spark, tables_dir, ["key_timestamp", "line", "train_id",
@@ -538,6 +545,27 @@ SELECT topic, "partition", "offset", line, station_id, direction, train_id, prev
 FROM l WHERE rn > 1
 """
 
+TRAIN_DWELL_SQL = "WITH " + _ARRIVALS_CTE + """, ab AS (
+    SELECT * FROM a WHERE line IN ('red', 'blue', 'green')
+), ev AS (
+    SELECT line, prev_station_id AS station_id,
+           CASE WHEN prev_direction = 'a' THEN 'a' ELSE 'b' END AS direction,
+           train_id, key_timestamp, topic, "partition", "offset", 0 AS phase
+    FROM ab WHERE prev_station_id IS NOT NULL AND prev_direction IS NOT NULL
+    UNION ALL
+    SELECT line, station_id, CASE WHEN direction = 'a' THEN 'a' ELSE 'b' END,
+           train_id, key_timestamp, topic, "partition", "offset", 1 FROM ab
+), linked AS (
+    SELECT *, lag(phase) OVER w AS prev_phase, lag(train_id) OVER w AS prev_train_id,
+           lag(key_timestamp) OVER w AS prev_ts
+    FROM ev WINDOW w AS (PARTITION BY line, station_id, direction
+                         ORDER BY key_timestamp, topic, "partition", "offset", phase)
+)
+SELECT line, station_id::INTEGER AS station_id, direction, train_id, prev_ts AS arrival_ms,
+       key_timestamp AS departure_ms, key_timestamp - prev_ts AS dwell_ms
+FROM linked WHERE phase = 0 AND prev_phase = 1 AND prev_train_id = train_id
+"""
+
 LINE_SERVICE_STATUS_SQL = "WITH " + _ARRIVALS_CTE + """
 SELECT line, CAST(epoch_ms(key_timestamp) AS DATE) AS day, count(*) AS arrivals,
        count(DISTINCT train_id) AS trains,

@@ -238,3 +238,13 @@ def test_jdbc_capture_pushes_mark(spark, tmp_path):
     plan = read_jdbc_table(spark, url, "stations", mark=20, properties=props)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "GreaterThan(stop_id,20)" in plan
+
+
+def test_dwell_golden_cases(spark):
+    arrivals = spark.createDataFrame(
+        [_arrival(1, "blue", "X", 1, "b"), _arrival(5, "blue", "X", 2, "b", 1, "b"),
+         _arrival(6, "blue", "Y", 1, "b"), _arrival(7, "blue", "Z", 1, "b"),
+         _arrival(9, "blue", "Y", 2, "b", 1, "b")], ARRIVAL_SCHEMA)
+    rows = [(r.station_id, r.train_id, r.dwell_ms) for r in arr.dwell_times(arrivals).collect()]
+    # X stood 4 s at 1/b; Y's stay was interrupted by Z's arrival, so it has no row.
+    assert rows == [(1, "X", 4000)]

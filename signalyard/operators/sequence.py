@@ -94,12 +94,10 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank",
                      .collect()), key=_tuple_order)
     bounds = [sample[len(sample) * i // num_partitions] for i in range(1, num_partitions)
               if sample] if len(sample) >= num_partitions else []
-    bucket = F.lit(0)
-    for bound in sorted(set(bounds), key=_tuple_order):
-        literal = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in
-                             enumerate(zip(bound, types))])
-        bucket = bucket + F.when(F.col("_key") >= literal, 1).otherwise(0)
-    bucketed = keyed.withColumn("_bucket", bucket)
+    literals = [F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in
+                           enumerate(zip(bound, types))])
+                for bound in sorted(set(bounds), key=_tuple_order)]
+    bucketed = keyed.withColumn("_bucket", _bucket_of(F.col("_key"), literals, 0, len(literals)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(
         "_bucket",
@@ -111,6 +109,16 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank",
     return numbered.drop("_key", "_bucket", "_start")
 
 
+def _bucket_of(key: Column, bounds: list[Column], low: int, high: int) -> Column:
+    """Number of ``bounds[low:high]`` at or below ``key`` plus ``low``, by a balanced
+    tree of comparisons: log2(k) comparisons per row for k buckets."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    return F.when(key < bounds[middle], _bucket_of(key, bounds, low, middle)).otherwise(
+        _bucket_of(key, bounds, middle + 1, high))
+
+
 def _tuple_order(values: tuple):
     """Python ordering of sort-key tuples that matches Spark's (nulls first)."""
     return tuple((v is not None, v if v is not None else 0) for v in values)

@@ -49,36 +49,60 @@ def parse_calls(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS,
     return parsed.select(*keep, *cols)
 
 
+def payload_map(value: Column) -> Column:
+    """The payload as a map of its top-level keys to their values as text; null
+    when the value is null, not valid UTF-8 or not one JSON object. A repeated
+    key keeps its last value, as the record parser does."""
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), F.from_json(text, T.MapType(T.StringType(),
+                                                                      T.StringType())))
+
+
 def is_json_object(value: Column) -> Column:
     """True when the payload is valid UTF-8 text holding one JSON object."""
-    text = value.cast("string")
-    as_object = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return F.coalesce(F.is_valid_utf8(text) & as_object.isNotNull(), F.lit(False))
+    return payload_map(value).isNotNull()
 
 
-def quarantine_reason(value: Column) -> Column:
-    """Why a call message is unusable, or null for a usable call.
+def reason_from(value: Column, as_object: Column) -> Column:
+    """Why a call message is unusable, or null for a usable call, given its
+    payload and the payload's map (see :func:`payload_map`).
 
     ``null_value``: no payload. ``bad_json``: not valid UTF-8 text holding one JSON
     object. ``missing_call_time``: call_date_time absent, null or not of the form
     ``yyyy-MM-dd'T'HH:mm:ss.SSS``.
     """
-    text = value.cast("string")
-    as_object = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
     call_time = parse_utc_time(F.try_element_at(as_object, F.lit("call_date_time")))
     return (F.when(value.isNull(), F.lit("null_value"))
-            .when(~is_json_object(value), F.lit("bad_json"))
+            .when(as_object.isNull(), F.lit("bad_json"))
             .when(call_time.isNull(), F.lit("missing_call_time")))
 
 
+def quarantine_reason(value: Column) -> Column:
+    """Why a call message is unusable, or null for a usable call (see
+    :func:`reason_from`)."""
+    return reason_from(value, payload_map(value))
+
+
+def with_reason(messages: DataFrame) -> DataFrame:
+    """Messages with their payload parsed once into ``_obj`` and their
+    quarantine ``reason``. The parsed map is its own column, so the reason and
+    the call fields read it without parsing the payload again."""
+    parsed = messages.withColumn("_obj", payload_map(F.col("value")))
+    return parsed.withColumn("reason", reason_from(F.col("value"), F.col("_obj")))
+
+
 def classify_calls(messages: DataFrame) -> DataFrame:
     """Every call message with its quarantine ``reason`` (null for a valid call)
-    and its parsed call fields, so valid and quarantined messages can be written
-    in one pass, partitioned by ``outcome``."""
-    tagged = messages.withColumn("reason", quarantine_reason(F.col("value")))
-    parsed = parse_calls(tagged, keep=("topic", "partition", "offset", "reason"))
-    return parsed.withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
+    and its call fields, so valid and quarantined messages can be written in one
+    pass, partitioned by ``outcome``. The payload is parsed once."""
+    tagged = with_reason(messages)
+    fields = []
+    for name in CALL_FIELDS:
+        raw = F.try_element_at(F.col("_obj"), F.lit(name))
+        fields.append((parse_utc_time(raw) if name in TIME_FIELDS else raw).alias(name))
+    return tagged.select(
+        "topic", "partition", "offset", "reason", *fields,
+        F.when(F.col("reason").isNull(), "valid").otherwise("quarantined").alias("outcome"))
 
 
 def count_calls_by_hour(calls: DataFrame) -> DataFrame:

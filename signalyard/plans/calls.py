@@ -65,15 +65,22 @@ def call_feed_quarantine(spark: SparkSession, tables_dir: str,
                          output_path: str | None = None) -> DataFrame:
     """Call messages set aside with the reason they cannot be used. With
     ``output_path`` the valid calls and the quarantined messages are written in
-    one pass to ``outcome=valid`` and ``outcome=quarantined``."""
-    messages = distinct_messages(
-        topic_messages(call_feed(spark, tables_dir), CALL_TOPIC).select(
-            "topic", "partition", "offset", "value"))
-    classified = ops.classify_calls(messages)
+    one pass to ``outcome=valid`` and ``outcome=quarantined``.
+
+    The reason is computed per message before de-duplication (copies share it),
+    so the de-duplicating shuffle carries ids and reasons, not payloads.
+    """
+    messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
     if output_path:
+        classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
         write_outcomes(classified, output_path, ["outcome"])
-        classified = spark.read.parquet(output_path).where(F.col("outcome") == "quarantined")
-    return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+        quarantined = spark.read.parquet(output_path).where(F.col("outcome") == "quarantined")
+        return quarantined.select("partition", "offset", "reason")
+    # By message id, so the filter on the reason stays above the de-duplication
+    # instead of being pushed into the scan, where it would parse every payload again.
+    reasons = ops.with_reason(messages).select("topic", "partition", "offset", "reason")
+    return distinct_messages(reasons, exact_copies=False).where(
+        F.col("reason").isNotNull()).select("partition", "offset", "reason")
 
 
 def epoch_millis_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +94,9 @@ def call_publish(spark: SparkSession, tables_dir: str, topic_path: str | None =
     reads back equal to the call record; with ``topic_path`` the messages are
     also written to that topic-shaped folder."""
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
-    calls = distinct_messages(ops.parse_calls(messages.where(ops.is_json_object(F.col("value")))))
+    classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
+    calls = classified.where(F.col("reason").isNull()
+                             | (F.col("reason") == F.lit("missing_call_time")))
     out = calls.select("partition", "offset", F.lit(None).cast("binary").alias("key"),
                        ops.call_json(calls).alias("value"))
     if topic_path:

@@ -3,7 +3,7 @@ and topology, the station registry, ordering, and the constrained bulk load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
@@ -128,3 +128,15 @@ def station_names(stops: DataFrame) -> DataFrame:
     """Name of each station id: that of its stop with the smallest stop_id."""
     return stops.groupBy("station_id").agg(
         F.min_by("station_name", F.struct("stop_id", "station_name")).alias("station_name"))
+
+
+def shared_topics(names: DataFrame, topic: Column) -> DataFrame:
+    """Station ids whose per-station topic (``topic``, computed from the name) is
+    shared with at least one other station id: one row per such station, with the
+    number of stations on its topic."""
+    topics = names.select("station_id", topic.alias("target_topic")).where(
+        F.col("target_topic").isNotNull())
+    per_topic = F.count(F.lit(1)).over(Window.partitionBy("target_topic"))
+    return (topics.withColumn("station_count", per_topic)
+            .where(F.col("station_count") > 1)
+            .select("target_topic", "station_id", "station_count"))

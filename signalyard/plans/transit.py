@@ -23,7 +23,7 @@ from signalyard.operators.common import distinct_messages
 from signalyard.schemas import MESSAGE_ID
 from signalyard.sources.sinks import capture_once, load_stations, write_messages, write_outcomes
 from signalyard.sources.tables import read_table
-from signalyard.sources.topics import STATIONS_TABLE_TOPIC, keyed_json
+from signalyard.sources.topics import ARRIVAL_TOPIC_PREFIX, STATIONS_TABLE_TOPIC, keyed_json
 
 
 def _messages(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
@@ -118,6 +118,14 @@ def station_capture(spark, tables_dir, mark: int | None = None,
     return st.capture_rows(stops(spark, tables_dir), mark)
 
 
+def shared_station_topics(spark, tables_dir):
+    """Per-station arrival topics shared by several station ids, with those ids."""
+    names = st.station_names(stops(spark, tables_dir))
+    topic = F.concat(F.lit(ARRIVAL_TOPIC_PREFIX), fx.station_slug(F.col("station_name")),
+                     F.lit(".v1"))
+    return st.shared_topics(names, topic)
+
+
 def board_order(spark, tables_dir):
     """Board rows in display order, numbered within each line."""
     return st.board_order(registry(spark, tables_dir))
@@ -466,6 +474,21 @@ SELECT DISTINCT stop_id, rule FROM (
 )
 """
 
+SHARED_STATION_TOPICS_SQL = f"""
+WITH names AS (
+    SELECT station_id, station_name FROM (
+        SELECT station_id, station_name, row_number() OVER (PARTITION BY station_id
+            ORDER BY stop_id, station_name NULLS FIRST) AS rn FROM stops) WHERE rn = 1
+), topics AS (
+    SELECT station_id,
+           'transit.metro.station.arrivals.' || {_SLUG.format('station_name')} || '.v1'
+               AS target_topic
+    FROM names WHERE station_name IS NOT NULL
+)
+SELECT target_topic, station_id, count(*) OVER (PARTITION BY target_topic) AS station_count
+FROM topics QUALIFY station_count > 1
+"""
+
 BOARD_ORDER_SQL = "WITH " + _REGISTRY_CTE + """
 SELECT line, row_number() OVER (PARTITION BY line ORDER BY "order" ASC NULLS LAST, station_id)
        AS board_position, station_id, "order"

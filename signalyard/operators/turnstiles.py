@@ -37,8 +37,20 @@ def changelog_table(readings: DataFrame) -> DataFrame:
     """The topic read as a table keyed by station: the newest message (by event
     sequence) per station wins, and a winning message without a value (null name
     and null entries) deletes the station."""
-    latest = latest_by_key(readings, ["station_id"], SEQ,
-                           ["station_name", "num_entries", "key_timestamp"])
+    return drop_deletes(changelog_latest(readings))
+
+
+def changelog_latest(readings: DataFrame) -> DataFrame:
+    """Newest message per station by event sequence, delete markers included; as
+    an update-mode stream this is the table's state, since update mode cannot
+    emit a delete."""
+    return latest_by_key(readings, ["station_id"], SEQ,
+                         ["station_name", "num_entries", "key_timestamp"])
+
+
+def drop_deletes(latest: DataFrame) -> DataFrame:
+    """Stations whose newest message carries a value (a message with neither name
+    nor entries deletes its station). Apply only after taking the newest row."""
     return latest.where(F.col("station_name").isNotNull() | F.col("num_entries").isNotNull())
 
 

@@ -212,3 +212,23 @@ def test_board_streams_survive_restart(spark, small):
     assert spark_rows(board) == spark_rows(transit_plans.status_board(spark, small))
     weather = sb.weather_from_state(spark, paths["weather"])
     assert spark_rows(weather) == spark_rows(transit_plans.latest_weather(spark, small))
+
+
+def test_changelog_stream_applies_deletes_across_batches(spark):
+    from signalyard.operators import turnstiles as tur
+    from signalyard.sources.topics import publish_records, record_stream
+    schema = ("topic string, partition int, offset long, key_timestamp long, station_id int, "
+              "station_name string, num_entries long")
+    work = fresh_dir(spark, "changelog-test")
+    first = spark.createDataFrame([("t", 0, 0, 10, 1, "a", 5), ("t", 0, 1, 11, 2, "b", 7)], schema)
+    # Made-up delete marker for station 1 in a later batch: no name and no entries.
+    second = spark.createDataFrame([("t", 0, 2, 12, 1, None, None)], schema)
+    publish_records(first, f"{work}/in", ["offset"])
+    publish_records(second, f"{work}/in", ["offset"])
+    stream = record_stream(spark, f"{work}/in", first.schema, max_files_per_trigger=1)
+    run_available(tur.changelog_latest(stream.dropDuplicates(["topic", "partition", "offset"])),
+                  checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"))
+    state = latest_state(spark, f"{work}/changes", ["station_id"],
+                         ["station_name", "num_entries", "key_timestamp"])
+    rows = [(r.station_id, r.station_name) for r in tur.drop_deletes(state).collect()]
+    assert rows == [(2, "b")]

@@ -113,18 +113,25 @@ def encode(fields: Sequence[tuple], schema_id: int) -> Column:
 
 
 # ---- decoding ------------------------------------------------------------------
-# Fields are read one after another by a single ``aggregate`` over the layout: the
-# accumulator holds the read position and the values read so far (as text), so
-# the expression stays the same size however many fields follow.
+# Fields are read one after another by a single ``aggregate`` over a list of read
+# steps: a union field is two steps (its branch index, then its value). The
+# accumulator holds the read position, whether the next value is absent (null
+# branch) and the values read so far (as text). Every step reads at the
+# accumulator's position, and varints are unrolled over their at most ten bytes,
+# so no expression nests another and no array is built per field.
 
 _KIND_CODES = {"int": 0, "long": 0, "string": 1, "float": 2}
+_BRANCH_STEP = 9
 
 
-def _kind_code(kind) -> int:
-    if isinstance(kind, list):
-        branch = [k for k in kind if k != "null"][0]
-        return 10 + _KIND_CODES[branch]
-    return _KIND_CODES[kind]
+def _steps(fields: Sequence[tuple]) -> list[int]:
+    steps = []
+    for _, kind in fields:
+        if isinstance(kind, list):
+            steps.append(_BRANCH_STEP)
+            kind = [k for k in kind if k != "null"][0]
+        steps.append(_KIND_CODES[kind])
+    return steps
 
 
 def _byte_array(raw: Column) -> Column:
@@ -135,51 +142,49 @@ def _byte_array(raw: Column) -> Column:
 
 def _varint_at(data: Column, pos: Column) -> tuple[Column, Column]:
     """(value, position after it) of the zig-zag varint starting at ``pos``."""
-    end = F.get(F.filter(F.sequence(pos, pos + 9), lambda i: F.get(data, i) < 128), 0)
-    raw = F.aggregate(
-        F.sequence(pos, end), F.lit(0).cast("long"),
-        lambda acc, i: acc.bitwiseOR(F.call_function(
-            "shiftleft", F.get(data, i).bitwiseAND(F.lit(127)).cast("long"),
-            ((i - pos) * 7).cast("int"))))
-    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1)))), end + 1
-
-
-def _value_at(raw: Column, data: Column, pos: Column, code: Column) -> tuple[Column, Column]:
-    """(value as text, next position) of a plain field of kind ``code`` at ``pos``."""
-    number, after_number = _varint_at(data, pos)
-    text = F.decode(F.substring(raw, after_number + 1, number.cast("int")), "UTF-8")
-    bits = F.get(data, pos)
-    for k in range(1, 4):
-        bits = bits.bitwiseOR(F.shiftleft(F.get(data, pos + k), 8 * k))
-    real = F.when(bits.isNotNull(), F.call_function(
-        "reflect", F.lit("java.lang.Float"), F.lit("intBitsToFloat"), bits.cast("int")))
-    value = (F.when(code == 0, number.cast("string")).when(code == 1, text)
-             .when(code == 2, real))
-    after = (F.when(code == 0, after_number).when(code == 1, after_number + number.cast("int"))
-             .when(code == 2, pos + 4))
-    return value, after
+    bytes_ = [F.get(data, pos + k) for k in range(10)]
+    length = None
+    for k, b in enumerate(bytes_):
+        length = (F.when if length is None else length.when)(b < 128, F.lit(k + 1))
+    raw = F.lit(0).cast("long")
+    for k, b in enumerate(bytes_):
+        part = F.shiftleft(b.bitwiseAND(F.lit(127)).cast("long"), 7 * k)
+        raw = raw.bitwiseOR(F.when(length > k, part).otherwise(F.lit(0).cast("long")))
+    value = F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
+    return F.when(length.isNotNull(), value), pos + length
 
 
 def decode(df: DataFrame, raw: str, fields: Sequence[tuple], prefix: str = "_avro") -> DataFrame:
     """Add one column per field, decoded from the wire-format message in ``raw``."""
     raw_col = F.col(raw)
     data = F.col(f"{prefix}_bytes")
-    codes = F.array(*[F.lit(_kind_code(kind)) for _, kind in fields])
-    start = F.struct(F.lit(HEADER_BYTES).alias("pos"),
+    steps = F.array(*[F.lit(code) for code in _steps(fields)])
+    start = F.struct(F.lit(HEADER_BYTES).alias("pos"), F.lit(False).alias("absent"),
                      F.array().cast("array<string>").alias("vals"))
 
     def step(acc: Column, code: Column) -> Column:
-        pos = acc["pos"]
-        branch, after_branch = _varint_at(data, pos)
-        is_union = code >= 10
-        at = F.when(is_union, after_branch).otherwise(pos)
-        value, after = _value_at(raw_col, data, at, code % 10)
-        is_null = is_union & (branch == 0)
-        return F.struct(F.when(is_null, after_branch).otherwise(after).alias("pos"),
-                        F.array_append(acc["vals"], F.when(~is_null, value)).alias("vals"))
+        pos, absent, vals = acc["pos"], acc["absent"], acc["vals"]
+        number, after_number = _varint_at(data, pos)
+        text = F.decode(F.substring(raw_col, after_number + 1, number.cast("int")), "UTF-8")
+        bits = F.get(data, pos)
+        for k in range(1, 4):
+            bits = bits.bitwiseOR(F.shiftleft(F.get(data, pos + k), 8 * k))
+        real = F.when(bits.isNotNull(), F.call_function(
+            "reflect", F.lit("java.lang.Float"), F.lit("intBitsToFloat"), bits.cast("int")))
+        value = (F.when(code == 0, number.cast("string")).when(code == 1, text)
+                 .when(code == 2, real))
+        after = (F.when(code == 0, after_number)
+                 .when(code == 1, after_number + number.cast("int"))
+                 .when(code == 2, pos + 4))
+        is_branch = code == _BRANCH_STEP
+        return F.struct(
+            F.when(is_branch, after_number).when(absent, pos).otherwise(after).alias("pos"),
+            (is_branch & (number == 0)).alias("absent"),
+            F.when(is_branch, vals)
+            .otherwise(F.array_append(vals, F.when(~absent, value))).alias("vals"))
 
     decoded = df.withColumn(f"{prefix}_bytes", _byte_array(raw_col)).withColumn(
-        f"{prefix}_vals", F.aggregate(codes, start, step)["vals"])
+        f"{prefix}_vals", F.aggregate(steps, start, step)["vals"])
     cols = [F.get(F.col(f"{prefix}_vals"), i).cast(
         SPARK_TYPES[[k for k in kind if k != "null"][0]] if isinstance(kind, list)
         else SPARK_TYPES[kind]).alias(name) for i, (name, kind) in enumerate(fields)]

@@ -25,7 +25,8 @@ from signalyard.streaming import board as sb
 from signalyard.streaming import calls as sc
 from signalyard.streaming.handler import BatchAppender, start_handler, transform_to_topic
 from signalyard.streaming.runner import (ChangelogSink, ProgressLog, latest_state, read_changes,
-                                         run_available, state_partitions_for, with_listener)
+                                         run_available, run_available_logged,
+                                         state_partitions_for)
 
 
 def hourly_call_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,10 +64,10 @@ def run_call_stats(spark: SparkSession, tables_dir: str, cap: int = sc.CALL_BATC
     messages = offline_topic_stream(spark, topic_dir, max_files_per_trigger=1)
     stream = sc.hourly_call_stats(messages, radio_codes(spark, tables_dir))
     log = ProgressLog()
-    with_listener(spark, log, lambda: run_available(
-        stream, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"),
-        output_mode="update", name="hourly_call_stats",
-        state_partitions=state_partitions_for(spark, feed.count())))
+    run_available_logged(stream, log, checkpoint=f"{work}/checkpoint",
+                         sink=ChangelogSink(f"{work}/changes"), output_mode="update",
+                         name="hourly_call_stats",
+                         state_partitions=state_partitions_for(spark, feed.count()))
     log.to_frame(spark).write.mode("overwrite").parquet(f"{work}/progress")
     final = latest_state(spark, f"{work}/changes", sc.STATS_KEYS, sc.STATS_VALUES)
     return final.select(*sc.STATS_KEYS[:2], "window_start", "window_end", "count",

@@ -8,12 +8,12 @@ across batches; emitted values are running states and are never summed.
 
 from __future__ import annotations
 
-import threading
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.operators.common import latest_by_key
 
@@ -115,48 +115,51 @@ def compact(spark: SparkSession, path: str, snapshot: str, keys: Sequence[str],
     return snapshot
 
 
-class ProgressLog(StreamingQueryListener):
-    """Collects the progress of every micro-batch of the queries it watches:
-    batch id, input rows, input and processed rows per second."""
+class ProgressLog:
+    """Per-micro-batch progress of streaming queries: batch id, input rows, input
+    and processed rows per second. Filled from each query's own progress reports,
+    so nothing depends on the timing of asynchronous listener events."""
 
     def __init__(self):
-        self._lock = threading.Lock()
-        self.batches: list[dict] = []
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        with self._lock:
-            self.batches.append({
-                "query": p.name, "run_id": str(p.runId), "batch_id": p.batchId,
-                "input_rows": p.numInputRows,
-                "input_rows_per_second": float(p.inputRowsPerSecond or 0.0),
-                "processed_rows_per_second": float(p.processedRowsPerSecond or 0.0),
-            })
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
+        self._rows: dict[tuple, dict] = {}
+
+    @staticmethod
+    def _field(progress, name):
+        return progress[name] if isinstance(progress, dict) else getattr(progress, name)
+
+    def record(self, progresses) -> None:
+        for p in progresses or []:
+            key = (str(self._field(p, "runId")), self._field(p, "batchId"))
+            self._rows[key] = {
+                "query": self._field(p, "name"), "run_id": key[0], "batch_id": key[1],
+                "input_rows": self._field(p, "numInputRows"),
+                "input_rows_per_second": float(self._field(p, "inputRowsPerSecond") or 0.0),
+                "processed_rows_per_second":
+                    float(self._field(p, "processedRowsPerSecond") or 0.0),
+            }
+
+    @property
+    def batches(self) -> list[dict]:
+        return [self._rows[k] for k in sorted(self._rows, key=lambda k: (k[0], k[1]))]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = ("query string, run_id string, batch_id long, input_rows long, "
                   "input_rows_per_second double, processed_rows_per_second double")
-        with self._lock:
-            rows = list(self.batches)
+        rows = self.batches
         return spark.createDataFrame(rows, schema) if rows else spark.createDataFrame([], schema)
 
 
-def with_listener(spark: SparkSession, listener: StreamingQueryListener, fn: Callable[[], object]):
-    """Run ``fn`` with ``listener`` registered, removing it afterwards."""
-    spark.streams.addListener(listener)
-    try:
-        return fn()
-    finally:
-        spark.streams.removeListener(listener)
+def run_available_logged(stream: DataFrame, log: ProgressLog, *, poll_seconds: float = 0.2,
+                         **kwargs) -> StreamingQuery:
+    """:func:`run_available` that records every micro-batch's progress in ``log``.
+    The query keeps its last 100 reports; polling while it runs catches them all."""
+    query = start(stream, trigger={"availableNow": True}, **kwargs)
+    while query.isActive:
+        log.record(query.recentProgress)
+        time.sleep(poll_seconds)
+    query.awaitTermination()
+    log.record(query.recentProgress)
+    return query
 
 
 def tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -232,3 +232,11 @@ def test_changelog_stream_applies_deletes_across_batches(spark):
                          ["station_name", "num_entries", "key_timestamp"])
     rows = [(r.station_id, r.station_name) for r in tur.drop_deletes(state).collect()]
     assert rows == [(2, "b")]
+
+
+def test_progress_lists_every_batch(spark, small):
+    progress = plans.call_stream_progress(spark, small, cap=100).collect()
+    total = spark.read.parquet(f"{small}/call_feed.parquet").count()
+    assert sum(r.input_rows for r in progress) == total
+    assert sorted(r.batch_id for r in progress) == list(range(len(progress)))
+    assert max(r.input_rows for r in progress) <= 100

@@ -32,21 +32,30 @@ def station_ridership(stations: DataFrame, seed: DataFrame) -> DataFrame:
         F.bround("_first.avg_sunday_holiday_rides", 0).cast("long").alias("sunday_rides"))
 
 
+# Ridership figure used for each day class.
+RIDERS_BY_DAY_CLASS = {"weekday": "weekday_rides", "saturday": "saturday_rides",
+                       "sunday": "sunday_rides"}
+
+
 def expected_entries(ridership: DataFrame, curve: DataFrame,
-                     step_seconds: int = DEFAULT_STEP_SECONDS, per_hour: bool = False) -> DataFrame:
+                     step_seconds: int = DEFAULT_STEP_SECONDS, per_hour: bool = False,
+                     day_class: str = "weekday") -> DataFrame:
     """Expected entries per station, hour of day (0-23 present in the curve) and
-    step: weekday riders × hourly ratio / divisor, floored and at least 0.
+    step: riders × hourly ratio / divisor, floored and at least 0.
+
+    Riders are the weekday average by default, as the ridership model applies it
+    to every day; ``day_class`` 'saturday' or 'sunday' uses that day's average.
 
     The divisor is by default the step length in seconds, the ridership model's rule;
     ``per_hour`` divides by the number of steps per hour instead. Each station is
     spread over the 24 hours by an explode, then matched to the curve by hour.
     """
     divisor = (3600.0 / step_seconds) if per_hour else float(step_seconds)
-    hours = ridership.select("station_id", "weekday_rides",
+    hours = ridership.select("station_id", F.col(RIDERS_BY_DAY_CLASS[day_class]).alias("riders"),
                              F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     ratios = bounded_broadcast(curve.where(F.col("hour").between(0, 23))
                                .select("hour", "ridership_ratio"))
     return hours.join(ratios, "hour", "inner").select(
         "station_id", "hour", "ridership_ratio",
-        fx.entries_per_step(F.col("weekday_rides"), F.col("ridership_ratio"),
+        fx.entries_per_step(F.col("riders"), F.col("ridership_ratio"),
                             F.lit(divisor)).alias("expected_entries"))

@@ -253,11 +253,11 @@ def station_ridership(spark, tables_dir):
 
 
 def expected_ridership(spark, tables_dir, step_seconds: int = rid.DEFAULT_STEP_SECONDS,
-                       per_hour: bool = False):
+                       per_hour: bool = False, day_class: str = "weekday"):
     """Expected entries per station, hour and step from averages and the curve."""
     return rid.expected_entries(station_ridership(spark, tables_dir),
                                 read_table(spark, tables_dir, "ridership_curve"),
-                                step_seconds, per_hour)
+                                step_seconds, per_hour, day_class)
 
 
 def station_hourly_entries(spark, tables_dir):

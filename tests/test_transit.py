@@ -98,6 +98,9 @@ def test_ridership_rounding_and_expected(spark):
     per_hour = {(r.station_id, r.hour): r.expected_entries
                 for r in rid.expected_entries(ridership, curve, per_hour=True).collect()}
     assert per_hour[(2, 5)] == 237
+    saturday = {(r.station_id, r.hour): r.expected_entries for r in
+                rid.expected_entries(ridership, curve, day_class="saturday").collect()}
+    assert saturday[(1, 5)] == 0 and saturday[(2, 5)] == 0
     assert len(expected) == 3 * 24
 
 

@@ -229,3 +229,13 @@ SELECT DISTINCT topic, "partition", "offset", key_timestamp FROM (
     UNION ALL SELECT topic, "partition", "offset", key_timestamp FROM weather_readings
 ) WHERE regexp_full_match(topic, '^transit\.metro\.station\.arrivals\..*')
 """
+
+_PUBLISHED_FIELD_SQL = ("CASE WHEN regexp_full_match(j->>'$.{0}', "
+                        "'\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}') "
+                        "THEN strftime(try_strptime(j->>'$.{0}', '%Y-%m-%dT%H:%M:%S.%g'), "
+                        "'%Y-%m-%dT%H:%M:%S.%g') END")
+
+CALL_PUBLISH_SQL = _CALLS_CTE + "SELECT \"partition\", \"offset\", NULL::BLOB AS key, json_object(" + \
+    ", ".join(f"'{name}', " + (_PUBLISHED_FIELD_SQL.format(name) if name in ops.TIME_FIELDS
+                               else f"j->>'$.{name}'") for name in ops.CALL_FIELDS) + \
+    ")::VARCHAR AS value FROM calls WHERE j IS NOT NULL"

@@ -489,6 +489,16 @@ SELECT target_topic, station_id, count(*) OVER (PARTITION BY target_topic) AS st
 FROM topics QUALIFY station_count > 1
 """
 
+STATION_CAPTURE_SQL = """
+SELECT 'CONNECT-stations' AS topic, stop_id,
+       json_object('stop_id', stop_id, 'direction_id', direction_id, 'stop_name', stop_name,
+                   'station_name', station_name,
+                   'station_descriptive_name', station_descriptive_name,
+                   'station_id', station_id, 'order', "order", 'red', red, 'blue', blue,
+                   'green', green)::VARCHAR AS value
+FROM stops
+"""
+
 BOARD_ORDER_SQL = "WITH " + _REGISTRY_CTE + """
 SELECT line, row_number() OVER (PARTITION BY line ORDER BY "order" ASC NULLS LAST, station_id)
        AS board_position, station_id, "order"

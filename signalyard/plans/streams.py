@@ -274,6 +274,14 @@ SELECT decode(value) AS value FROM (
     SELECT DISTINCT ON ("partition", "offset") value FROM call_feed
     WHERE topic = 'sandbox.example.lines')
 """
+STREAM_TRANSFORM_SQL = """
+SELECT 'transit.metro.stations.table.v1' AS topic, CAST(station_id AS VARCHAR) AS key,
+       json_object('station_id', station_id, 'station_name', station_name, 'order', "order",
+                   'line', CASE WHEN red THEN 'red' WHEN blue THEN 'blue' ELSE 'green' END
+                   )::VARCHAR AS value
+FROM stops
+"""
+
 STREAM_HANDLER_SQL = r"""
 SELECT DISTINCT topic, "partition", "offset" FROM arrivals
 WHERE regexp_full_match(topic, '^transit\.metro\.station\.arrivals\..*')

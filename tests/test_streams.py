@@ -240,3 +240,21 @@ def test_progress_lists_every_batch(spark, small):
     assert sum(r.input_rows for r in progress) == total
     assert sorted(r.batch_id for r in progress) == list(range(len(progress)))
     assert max(r.input_rows for r in progress) <= 100
+
+
+def test_long_running_flagship_drains_and_stops(spark, small):
+    work = fresh_dir(spark, "flagship-live")
+    topic = f"{work}/topic"
+    publish_envelope(spark.read.parquet(f"{small}/call_feed.parquet"), topic, records_per_file=200)
+    messages = sc.call_topic_stream(spark, topic_dir=topic)
+    codes = spark.read.parquet(f"{small}/radio_codes.parquet")
+    query = sc.start_hourly_call_stats(messages, codes, checkpoint=f"{work}/checkpoint",
+                                       changes_path=f"{work}/changes",
+                                       trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = latest_state(spark, f"{work}/changes", sc.STATS_KEYS, sc.STATS_VALUES)
+    assert spark_rows(final.select(*call_plans.hourly_call_stats(spark, small).columns)) == \
+        spark_rows(call_plans.hourly_call_stats(spark, small))

@@ -51,9 +51,36 @@ def topic_messages(feed: DataFrame, topic: str) -> DataFrame:
     return feed.where(F.col("topic") == F.lit(topic))
 
 
+def literal_prefix(pattern: str) -> str:
+    """The literal text every match of ``pattern`` starts with, when the pattern
+    opens with plain (or backslash-escaped) characters; empty otherwise."""
+    body = pattern[1:] if pattern.startswith("^") else pattern
+    prefix, i = [], 0
+    while i < len(body):
+        ch = body[i]
+        if ch == "\\" and i + 1 < len(body) and not body[i + 1].isalnum():
+            prefix.append(body[i + 1])
+            i += 2
+            continue
+        if ch in ".^$*+?{}[]()|\\":
+            break
+        prefix.append(ch)
+        i += 1
+    # A quantifier may follow the last literal and make it optional.
+    if i < len(body) and body[i] in "*?{" and prefix:
+        prefix.pop()
+    return "".join(prefix)
+
+
 def pattern_messages(feed: DataFrame, pattern: str) -> DataFrame:
-    """Messages of every topic whose whole name matches ``pattern``."""
-    return feed.where(whole_name_match(F.col("topic"), pattern))
+    """Messages of every topic whose whole name matches ``pattern``. The pattern's
+    literal prefix, if any, is also applied as a ``startswith`` filter, which the
+    parquet scan can use to skip row groups; the regular expression cannot."""
+    condition = whole_name_match(F.col("topic"), pattern)
+    prefix = literal_prefix(pattern)
+    if prefix and "|" not in pattern:
+        condition = F.col("topic").startswith(prefix) & condition
+    return feed.where(condition)
 
 
 def offline_topic_stream(spark: SparkSession, path: str, *,

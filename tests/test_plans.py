@@ -50,3 +50,17 @@ def test_transit_jobs_have_no_python(spark, small, name):
 def test_counts_aggregate_before_shuffle(spark, small):
     plan = _plan(transit.turnstile_count(spark, small))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_topic_pattern_prefix_reaches_scan(spark, small):
+    plan = _plan(calls.topic_pattern_source(spark, small))
+    assert "StringStartsWith(topic,transit.metro.station.arrivals.)" in plan
+
+
+def test_literal_prefix_is_conservative():
+    from signalyard.sources.topics import literal_prefix
+    assert literal_prefix(r"^transit\.metro\.station\.arrivals\..*") == \
+        "transit.metro.station.arrivals."
+    assert literal_prefix(r"^ab?c") == "a"
+    assert literal_prefix(r"^\d+x") == ""
+    assert literal_prefix("(a|b)c") == ""

@@ -7,7 +7,8 @@ bucket looks up the last row of the group's previous non-empty bucket, from a ta
 with one row per (group, bucket). A hot group is thus split across many tasks.
 
 ``global_row_number`` numbers rows 1..n in a total order without sending every row
-through one task: a range-partitioned sort, per-partition counts, and offsets.
+through one task: rows fall into key ranges cut from a bounded sample, each range is
+numbered on its own and offset by the sizes of the ranges before it.
 """
 
 from __future__ import annotations
@@ -39,8 +40,9 @@ def previous_in_sequence(df: DataFrame, group: Sequence[str], order: Sequence[st
     one row per group and bucket) is lagged across buckets and joined back on
     the same keys, so the large side is not shuffled again.
     """
+    # A null bucket (null event time) sorts first, like the null time itself.
     data = (df.withColumn("_g", F.struct(*[F.col(g) for g in group]))
-            .withColumn("_bucket", bucket)
+            .withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(-(2 ** 63))))
             .withColumn("_row", F.struct(*[F.col(c) for c in carry])))
     within = Window.partitionBy("_g", "_bucket").orderBy(*_cols(order))
     windowed = data.withColumn("_lag", F.lag("_row").over(within))
@@ -92,8 +94,9 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank",
     fraction = min(1.0, num_partitions * sample_per_bucket / max(total, 1))
     sample = sorted((tuple(r._key) for r in keyed.select("_key").sample(fraction=fraction, seed=17)
                      .collect()), key=_tuple_order)
-    bounds = [sample[len(sample) * i // num_partitions] for i in range(1, num_partitions)
-              if sample] if len(sample) >= num_partitions else []
+    bounds = []
+    if len(sample) >= num_partitions:
+        bounds = [sample[len(sample) * i // num_partitions] for i in range(1, num_partitions)]
     literals = [F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in
                            enumerate(zip(bound, types))])
                 for bound in sorted(set(bounds), key=_tuple_order)]
@@ -105,7 +108,7 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank",
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
     within = Window.partitionBy("_bucket").orderBy("_key")
     numbered = bucketed.join(F.broadcast(starts), "_bucket").withColumn(
-        name, (F.col("_start") + F.row_number().over(within)).cast("int"))
+        name, F.col("_start") + F.row_number().over(within))
     return numbered.drop("_key", "_bucket", "_start")
 
 

@@ -87,8 +87,9 @@ def line_topology(stations: DataFrame) -> DataFrame:
 
 def stops_in_order(stops: DataFrame) -> DataFrame:
     """All stops numbered 1..n by order (nulls last), then stop_id."""
-    return global_row_number(stops.select("stop_id", "order"), ["order", "stop_id"], "rank",
-                             nulls_last=["order"]).select("rank", "stop_id", "order")
+    numbered = global_row_number(stops.select("stop_id", "order"), ["order", "stop_id"], "rank",
+                                 nulls_last=["order"])
+    return numbered.select(F.col("rank").cast("int").alias("rank"), "stop_id", "order")
 
 
 def board_order(registry: DataFrame) -> DataFrame:

@@ -251,3 +251,12 @@ def test_dwell_golden_cases(spark):
     rows = [(r.station_id, r.train_id, r.dwell_ms) for r in arr.dwell_times(arrivals).collect()]
     # X stood 4 s at 1/b; Y's stay was interrupted by Z's arrival, so it has no row.
     assert rows == [(1, "X", 4000)]
+
+
+def test_previous_in_sequence_with_null_times(spark):
+    rows = [("g", None, 1, 10), ("g", None, 2, 20), ("g", 5, 3, 30), ("g", 100_000, 4, 40),
+            (None, None, 5, 50), (None, 7, 6, 60)]
+    df = spark.createDataFrame(rows, "g string, t long, id long, v int")
+    got = previous_in_sequence(df, ["g"], ["t", "id"], ["v"], F.floor(F.col("t") / 1000))
+    want = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("g").orderBy("t", "id")))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*got.columns).collect()))

@@ -53,16 +53,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return root[len("file:"):].rstrip("/") if root.startswith("file:/") else root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="signalyard-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    use_checkpoint_dir(spark, root)
     return root
 
 
+def use_checkpoint_dir(spark: SparkSession, root: str) -> None:
+    """Register ``root`` as the checkpoint folder: on the context (always allowed)
+    and, where the session permits changing it, as ``spark.checkpoint.dir``."""
+    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set("spark.checkpoint.dir", root)
+    except Exception:
+        pass
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the checkpoint root for one run of one job."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

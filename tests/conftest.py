@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from signalyard.session import build_session
+from signalyard.session import build_session, use_checkpoint_dir
 
 TABLES = ["call_feed", "radio_codes", "stops", "arrivals", "turnstile_readings",
           "weather_readings", "ridership_seed", "ridership_curve"]
@@ -43,8 +43,7 @@ def spark():
     session = build_session("local[4]", "signalyard-tests", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="signalyard-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+        use_checkpoint_dir(session, root)
     yield session
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 from signalyard.plans import avro_feeds
@@ -147,3 +148,21 @@ def test_text_lines_keep_order_across_splits(spark, tmp_path):
 def test_json_string_helper(spark):
     df = spark.createDataFrame([("a\tb",)], "s string")
     assert json.loads(df.select(files.json_string(F.col("s")).alias("j")).first().j) == "a\tb"
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_turnstile_and_weather_round_trip(spark, request, which):
+    from collections import Counter
+    tables = request.getfixturevalue(which)
+    encoded = avro_feeds.encoded_feeds(spark, tables).where("rejected_field is null")
+    for feed, table, fields in avro_feeds.FEEDS[1:]:
+        messages = encoded.where(F.col("feed") == feed)
+        decoded = avro.decode(avro.decode(messages, "value", fields), "key",
+                              avro_feeds.KEY_FIELDS, prefix="_key")
+        names = ["topic", "partition", "offset", "key_timestamp"] + [n for n, _ in fields]
+        source = spark.read.parquet(f"{tables}/{table}.parquet").select(*names).distinct()
+        for name, kind in fields:
+            source = source.where(F.col(name).isNotNull())
+        got = Counter(tuple(r) for r in decoded.select(*names).collect())
+        want = Counter(tuple(r) for r in source.collect())
+        assert got == want, feed

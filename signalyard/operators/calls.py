@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,3 +190,20 @@ def delivery_lag(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select("day", "calls", F.col("_q")[0].alias("p50_lag_s"),
                     F.col("_q")[1].alias("p95_lag_s"), F.col("_q")[2].alias("p99_lag_s"),
                     "max_lag_s", "late_over_1h", "late_over_24h"))
+
+
+def type_key(name: Column) -> Column:
+    """Call type name trimmed, inner runs of white space collapsed and lower-cased,
+    so spelling variants of one type share a key."""
+    return F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
+
+
+def type_variants(calls: DataFrame) -> DataFrame:
+    """Calls per raw type name beside the normalized key it falls under and the
+    number of raw variants sharing that key. Counting happens per raw name first
+    (a partial aggregate), so only the short list of names is regrouped."""
+    per_name = calls.groupBy("original_crime_type_name").agg(F.count(F.lit(1)).alias("calls"))
+    keyed = per_name.withColumn("type_key", type_key(F.col("original_crime_type_name")))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("type_key"))
+    return keyed.select("type_key", "original_crime_type_name", "calls",
+                        variants.alias("variants"))

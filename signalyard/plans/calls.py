@@ -114,6 +114,12 @@ def call_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.delivery_lag(calls)
 
 
+def call_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per raw type name, grouped under a normalized key (trimmed, spaces
+    collapsed, lower case) with the number of variants of each key."""
+    return ops.type_variants(distinct_calls(spark, tables_dir, ["original_crime_type_name"]))
+
+
 def call_feed_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of the feed, all topics, with key and payload as text."""
     return inspect_messages(distinct_messages(call_feed(spark, tables_dir).select(
@@ -211,6 +217,14 @@ SELECT "partition", "offset",
 FROM calls WHERE call_date_time IS NULL
 """
 
+CALL_TYPE_VARIANTS_SQL = _CALLS_CTE + r"""
+SELECT lower(trim(regexp_replace(original_crime_type_name, '\s+', ' ', 'g'))) AS type_key,
+       original_crime_type_name, count(*) AS calls,
+       count(*) OVER (PARTITION BY lower(trim(regexp_replace(original_crime_type_name, '\s+', ' ', 'g'))))
+           AS variants
+FROM calls GROUP BY original_crime_type_name
+"""
+
 EPOCH_MILLIS_KEY_SQL = _CALLS_CTE + """
 SELECT "partition", "offset", epoch_ms(call_date_time) AS key_ms FROM calls
 """

@@ -17,6 +17,7 @@ from tests.conftest import assert_same_rows
 ORACLE_CASES = [
     ("call_records", plans.CALL_RECORDS_SQL),
     ("call_publish", plans.CALL_PUBLISH_SQL),
+    ("call_type_variants", plans.CALL_TYPE_VARIANTS_SQL),
     ("hourly_call_counts", plans.HOURLY_CALL_COUNTS_SQL),
     ("hourly_call_stats", plans.HOURLY_CALL_STATS_SQL),
     ("hourly_outcome_counts", plans.HOURLY_OUTCOME_COUNTS_SQL),

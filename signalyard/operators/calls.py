@@ -38,14 +38,22 @@ def parse_calls(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS,
                 keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
     """Typed call rows, one per message, with the ``keep`` envelope columns.
 
-    Time fields are timestamps read as ``yyyy-MM-dd'T'HH:mm:ss.SSS`` in UTC; other
-    text gives null for that field only. An unparsable payload gives all nulls.
+    Fields take the text of the same-named top-level key (absent keys and JSON
+    null give null). Time fields are timestamps read as
+    ``yyyy-MM-dd'T'HH:mm:ss.SSS`` in UTC; other text gives null for that field
+    only. A payload that is null, not valid UTF-8 or not one JSON object gives all
+    nulls. The payload is read in one streaming pass over the requested keys
+    (``json_tuple``); as a generator it also keeps later filters on the parsed
+    fields from being pushed below the parse and evaluated twice.
     """
-    parsed = messages.select(*keep, payload_object(F.col("value"), fields).alias("_call"))
+    text = F.col("value").cast("string")
+    raw = [f"_raw_{i}" for i in range(len(fields))]
+    parsed = messages.select(*keep, F.json_tuple(F.when(F.is_valid_utf8(text), text),
+                                                 *fields).alias(*raw))
     cols = []
-    for name in fields:
-        raw = F.col(f"_call.{name}")
-        cols.append((parse_utc_time(raw) if name in TIME_FIELDS else raw).alias(name))
+    for name, column in zip(fields, raw):
+        value = F.col(column)
+        cols.append((parse_utc_time(value) if name in TIME_FIELDS else value).alias(name))
     return parsed.select(*keep, *cols)
 
 

@@ -30,10 +30,9 @@ def radio_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_calls(spark: SparkSession, tables_dir: str, fields=ops.CALL_FIELDS) -> DataFrame:
     """Parsed calls of the call topic, one per message. Parsing happens before the
-    de-duplicating shuffle so only the needed fields cross it. Copies are kept
-    apart by message id rather than by whole row: a filter on a parsed field
-    (such as a usable call time) would otherwise be pushed below the
-    de-duplication and through the parse, parsing every payload twice."""
+    de-duplicating shuffle so only the needed fields cross it. Copies are removed
+    by message id: with long text fields that measured faster than hashing whole
+    rows, and it keeps filters on parsed fields above the de-duplication."""
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
     return distinct_messages(ops.parse_calls(messages, fields), exact_copies=False)
 

@@ -23,7 +23,9 @@ from signalyard.operators.common import distinct_messages
 from signalyard.schemas import MESSAGE_ID
 from signalyard.sources.sinks import capture_once, load_stations, write_messages, write_outcomes
 from signalyard.sources.tables import read_table
-from signalyard.sources.topics import ARRIVAL_TOPIC_PREFIX, STATIONS_TABLE_TOPIC, keyed_json
+from signalyard.session import fresh_dir
+from signalyard.sources.topics import (ARRIVAL_TOPIC_PREFIX, STATION_CAPTURE_TOPIC,
+                                       STATIONS_TABLE_TOPIC, keyed_json)
 
 
 def _messages(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
@@ -110,12 +112,16 @@ def station_load(spark, tables_dir, target: str | None = None):
 
 def station_capture(spark, tables_dir, mark: int | None = None,
                     output_path: str | None = None):
-    """Stop rows above the high-water mark as JSON capture messages. With
-    ``output_path`` the mark is the largest stop_id already committed there and
-    the new rows are appended to it."""
-    if output_path:
-        return capture_once(stops(spark, tables_dir), output_path)
-    return st.capture_rows(stops(spark, tables_dir), mark)
+    """Stop rows above the high-water mark as JSON capture messages.
+
+    With an explicit ``mark`` only the rows are computed. Otherwise the capture
+    appends to ``output_path`` (a fresh folder when none is given) and takes its
+    mark from the largest stop_id already committed there, so a second run over
+    the same table captures nothing."""
+    if mark is not None:
+        return st.capture_rows(stops(spark, tables_dir), mark)
+    target = output_path or f"{fresh_dir(spark, 'station-capture')}/{STATION_CAPTURE_TOPIC}"
+    return capture_once(stops(spark, tables_dir), target)
 
 
 def shared_station_topics(spark, tables_dir):

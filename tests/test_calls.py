@@ -85,6 +85,7 @@ def test_parse_edge_payloads(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up payloads, several deliberately corrupted (invalid UTF-8, truncated JSON).
     payloads = [None, b'\xff\xfe', '{"crime_id"', '"text"', _call(None), _call("07/04/2025 17:42"),
                 json.dumps({"crime_id": "1"}), _call("2025-07-04T17:42:00.000")]
     classified = ops.classify_calls(_feed(spark, payloads)).orderBy("offset").collect()

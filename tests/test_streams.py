@@ -258,3 +258,16 @@ def test_long_running_flagship_drains_and_stops(spark, small):
     final = latest_state(spark, f"{work}/changes", sc.STATS_KEYS, sc.STATS_VALUES)
     assert spark_rows(final.select(*call_plans.hourly_call_stats(spark, small).columns)) == \
         spark_rows(call_plans.hourly_call_stats(spark, small))
+
+
+def test_bounded_copy_removal_keeps_counts(spark, small):
+    work = fresh_dir(spark, "bounded-dedup")
+    topic = f"{work}/topic"
+    publish_envelope(spark.read.parquet(f"{small}/call_feed.parquet"), topic, records_per_file=300)
+    stream = sc.hourly_call_stats(offline_topic_stream(spark, topic, max_files_per_trigger=1),
+                                  spark.read.parquet(f"{small}/radio_codes.parquet"),
+                                  dedupe_within="3650 days")
+    run_available(stream, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"))
+    final = latest_state(spark, f"{work}/changes", sc.STATS_KEYS, sc.STATS_VALUES)
+    assert_same_rows(final.select(*call_plans.hourly_call_stats(spark, small).columns),
+                     call_plans.HOURLY_CALL_STATS_SQL, small)

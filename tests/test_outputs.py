@@ -70,3 +70,12 @@ def test_capture_polls_until_caught_up(spark, small, tmp_path):
     # The second poll sees the whole table but only rows above the committed mark.
     mark = halves[0].agg(F.max("stop_id")).first()[0]
     assert written.count() == halves[0].count() + stops.where(F.col("stop_id") > mark).count()
+
+
+def test_counts_from_the_written_call_table(spark, small, tmp_path):
+    from signalyard.operators import calls as ops
+    out = str(tmp_path / "calls")
+    calls.call_feed_quarantine(spark, small, output_path=out)
+    typed = spark.read.parquet(out).where("outcome = 'valid'")
+    from_table = ops.count_calls_by_hour(typed)
+    assert spark_rows(from_table) == spark_rows(calls.hourly_call_counts(spark, small))

@@ -46,3 +46,8 @@ def utc_text(ts: Column, fmt: str = "yyyy-MM-dd'T'HH:mm:ss.SSS") -> Column:
     """A timestamp rendered as UTC wall-clock text, whatever the session zone."""
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
     return F.date_format(wall, fmt)
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar date (UTC) of a timestamp, whatever the session zone."""
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))

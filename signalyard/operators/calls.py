@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalyard.functions.times import parse_utc_time, utc_text
+from signalyard.functions.times import parse_utc_time, utc_day, utc_text
 from signalyard.operators.common import bounded_broadcast
 from signalyard.schemas import CALL
 
@@ -186,9 +186,7 @@ def delivery_lag(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
     figures to size the watermark of the late-bounded stream."""
     lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("call_date_time"))) / 1e6
     timed = calls.where(F.col("call_date_time").isNotNull()).select(
-        F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                     F.col("call_date_time").cast("timestamp_ntz"))).alias("day"),
-        lag.alias("lag_s"))
+        utc_day(F.col("call_date_time")).alias("day"), lag.alias("lag_s"))
     quantiles = F.percentile_approx("lag_s", [0.5, 0.95, 0.99], accuracy)
     return (timed.groupBy("day")
             .agg(F.count(F.lit(1)).alias("calls"), quantiles.alias("_q"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators import calls as ops
+from signalyard.functions.times import utc_day
 from signalyard.operators.common import distinct_messages
 from signalyard.sources.sinks import write_messages, write_outcomes
 from signalyard.sources.tables import read_table
@@ -64,7 +65,9 @@ def call_feed_quarantine(spark: SparkSession, tables_dir: str,
                          output_path: str | None = None) -> DataFrame:
     """Call messages set aside with the reason they cannot be used. With
     ``output_path`` the valid calls and the quarantined messages are written in
-    one pass to ``outcome=valid`` and ``outcome=quarantined``.
+    one pass to ``outcome=valid`` and ``outcome=quarantined``, each partitioned by
+    the UTC ``event_date`` of the call time, so time-range reports read only their
+    days.
 
     The reason is computed per message before de-duplication (copies share it),
     so the de-duplicating shuffle carries ids and reasons, not payloads.
@@ -72,7 +75,8 @@ def call_feed_quarantine(spark: SparkSession, tables_dir: str,
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
     if output_path:
         classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
-        write_outcomes(classified, output_path, ["outcome"])
+        dated = classified.withColumn("event_date", utc_day(F.col("call_date_time")))
+        write_outcomes(dated, output_path, ["outcome", "event_date"])
         quarantined = spark.read.parquet(output_path).where(F.col("outcome") == "quarantined")
         return quarantined.select("partition", "offset", "reason")
     # By message id, so the filter on the reason stays above the de-duplication

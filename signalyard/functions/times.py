@@ -42,12 +42,25 @@ def hour_start(epoch_ms: Column) -> Column:
     return F.timestamp_millis(F.floor(epoch_ms / MS_PER_HOUR) * MS_PER_HOUR)
 
 
-def utc_text(ts: Column, fmt: str = "yyyy-MM-dd'T'HH:mm:ss.SSS") -> Column:
-    """A timestamp rendered as UTC wall-clock text, whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, fmt)
+def utc_text(ts: Column) -> Column:
+    """A timestamp as UTC ``yyyy-MM-dd'T'HH:mm:ss.SSS`` text, whatever the session
+    zone. Built from epoch arithmetic: going through local wall time would be
+    ambiguous in the hour a daylight-saving change repeats."""
+    micros = F.unix_micros(ts)
+    days = F.floor(micros / (MS_PER_DAY * 1000))
+    of_day = micros - days * (MS_PER_DAY * 1000)
+
+    def two(value: Column) -> Column:
+        return F.lpad(value.cast("string"), 2, "0")
+
+    return F.when(ts.isNotNull(), F.concat(
+        F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd"), F.lit("T"),
+        two(F.floor(of_day / 3_600_000_000)), F.lit(":"),
+        two(F.floor(of_day / 60_000_000) % 60), F.lit(":"),
+        two(F.floor(of_day / 1_000_000) % 60), F.lit("."),
+        F.lpad((F.floor(of_day / 1000) % 1000).cast("string"), 3, "0")))
 
 
 def utc_day(ts: Column) -> Column:
     """Calendar date (UTC) of a timestamp, whatever the session zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (MS_PER_DAY * 1000)).cast("int"))

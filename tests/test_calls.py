@@ -163,3 +163,19 @@ def test_delivery_lag_against_plain_python(spark, small):
         assert row.p50_lag_s in lags
         rank = lags.index(row.p50_lag_s)
         assert abs(rank - 0.5 * len(lags)) <= max(2, 0.01 * len(lags)) + lags.count(row.p50_lag_s)
+
+
+def test_utc_rendering_across_a_repeated_local_hour(spark):
+    from signalyard.functions.times import utc_day, utc_text
+    # 09:30 UTC on 2025-11-02 is 01:30 in Los Angeles, an hour that happens twice there.
+    times = ["2025-11-02T08:30:00.000", "2025-11-02T09:30:00.000", "1969-12-31T23:59:59.999"]
+    feed = _feed(spark, [_call(t) for t in times])
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = ops.parse_calls(feed).select(
+            utc_text(F.col("call_date_time")).alias("text"),
+            utc_day(F.col("call_date_time")).cast("string").alias("day")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.text for r in rows] == times
+    assert [r.day for r in rows] == ["2025-11-02", "2025-11-02", "1969-12-31"]

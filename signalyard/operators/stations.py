@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
 from signalyard.operators.sequence import global_row_number
+from signalyard.sources.topics import STATION_CAPTURE_TOPIC
 
 # Limits of the station table's text columns, in characters.
 COLUMN_LIMITS = {"direction_id": 1, "stop_name": 70, "station_name": 70,
@@ -117,7 +118,7 @@ def load_violations(stops: DataFrame) -> DataFrame:
 
 
 def capture_rows(stops: DataFrame, mark: int | None = None,
-                 topic: str = "CONNECT-stations") -> DataFrame:
+                 topic: str = STATION_CAPTURE_TOPIC) -> DataFrame:
     """Rows whose stop_id exceeds ``mark`` (all rows when None) as JSON messages
     with the ten stop columns, nulls written as null."""
     rows = stops if mark is None else stops.where(F.col("stop_id") > F.lit(mark))

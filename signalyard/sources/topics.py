@@ -20,6 +20,7 @@ ARRIVAL_TOPIC_PREFIX = "transit.metro.station.arrivals."
 ARRIVAL_TOPIC_PATTERN = r"^transit\.metro\.station\.arrivals\..*"
 STATIONS_TABLE_TOPIC = "transit.metro.stations.table.v1"
 SUMMARY_TOPIC = "TURNSTILE_SUMMARY"
+# Topic of captured station rows: the capture prefix plus the table name.
 STATION_CAPTURE_TOPIC = "CONNECT-stations"
 
 

@@ -46,3 +46,21 @@ def test_broadcast_only_below_the_bound(spark):
     unhinted = bounded_broadcast(large_side, max_rows=100)
     assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()
     assert unhinted.where(F.col("id") < 5).count() == 5
+
+
+def test_command_line_runs_a_job(small, tmp_path):
+    import subprocess
+    import sys
+
+    import pyarrow.parquet as pq
+
+    out = tmp_path / "board"
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-m", "signalyard", "status_board", small, str(out),
+                           "--master", "local[2]"], cwd=root, capture_output=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    table = pq.read_table(str(out))
+    assert table.num_rows > 0 and "train_a" in table.column_names
+    again = subprocess.run([sys.executable, "-m", "signalyard", "status_board", small, str(out),
+                            "--master", "local[2]"], cwd=root, capture_output=True, timeout=600)
+    assert again.returncode != 0

@@ -24,9 +24,13 @@ PLAN_MODULES = [streams, calls, transit, avro_feeds]
 
 
 def find_job(name: str):
+    """The job function called ``name``; private helpers and the ``run_`` helpers,
+    which return more than a DataFrame, are not jobs."""
+    if name.startswith(("_", "run_")):
+        raise SystemExit(f"not a job: {name}")
     for module in PLAN_MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_") and name.upper() != name:
+        if callable(job) and getattr(job, "__module__", "") == module.__name__:
             return job
     raise SystemExit(f"unknown job: {name}")
 

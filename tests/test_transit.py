@@ -260,3 +260,27 @@ def test_previous_in_sequence_with_null_times(spark):
     got = previous_in_sequence(df, ["g"], ["t", "id"], ["v"], F.floor(F.col("t") / 1000))
     want = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("g").orderBy("t", "id")))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_distinct_stations_by_name_or_id(spark):
+    # Made-up stops: ids 10 and 11 share a name on blue; id 20 has two spellings on red.
+    rows = [(1, "Harbor", 10, 5, False, True), (2, "Harbor", 11, 7, False, True),
+            (3, "Elm St", 20, 1, True, False), (4, "Elm Street", 20, 2, True, False),
+            (5, "Solo", 30, None, False, False)]
+    stops = spark.createDataFrame(rows, "stop_id int, station_name string, station_id int, "
+                                        "order int, red boolean, blue boolean").withColumn(
+        "green", F.col("stop_id") == 5)
+    membership = st.line_membership(stops)
+    by_name = {(r.line, r.station_name): r.station_id
+               for r in st.distinct_stations(membership).collect()}
+    assert by_name == {("blue", "Harbor"): 10, ("red", "Elm St"): 20, ("red", "Elm Street"): 20,
+                       ("green", "Solo"): 30}
+    by_id = {(r.line, r.station_id): r.station_name
+             for r in st.distinct_stations(membership, key="station_id").collect()}
+    assert by_id == {("blue", 10): "Harbor", ("blue", 11): "Harbor", ("red", 20): "Elm St",
+                     ("green", 30): "Solo"}
+    topology = {(r.line, r.position): (r.station_id, r.prev_station_id, r.next_station_id)
+                for r in st.line_topology(st.distinct_stations(membership, key="station_id"))
+                .collect()}
+    assert topology[("blue", 1)] == (10, None, 11) and topology[("blue", 2)] == (11, 10, None)
+    assert topology[("green", 1)] == (30, None, None)

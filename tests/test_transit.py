@@ -284,3 +284,28 @@ def test_distinct_stations_by_name_or_id(spark):
                 .collect()}
     assert topology[("blue", 1)] == (10, None, 11) and topology[("blue", 2)] == (11, 10, None)
     assert topology[("green", 1)] == (30, None, None)
+
+
+def test_registry_tie_rules(spark):
+    # Made-up transformed records for one (line, station).
+    rows = [("blue", 7, "Old Name", 3, 100), ("blue", 7, "Alpha", 1, 200),
+            ("blue", 7, "Beta", None, 200), ("blue", 7, "Beta", 2, 200), ("red", 7, "Red", 9, 50)]
+    records = spark.createDataFrame(rows, "line string, station_id int, station_name string, "
+                                          "order int, stop_id int")
+    got = {(r.line, r.station_id): (r.station_name, r.order)
+           for r in st.station_registry(records).collect()}
+    assert got == {("blue", 7): ("Beta", 2), ("red", 7): ("Red", 9)}
+    shuffled = records.orderBy(F.rand(seed=3)).repartition(3)
+    assert {(r.line, r.station_id): (r.station_name, r.order)
+            for r in st.station_registry(shuffled).collect()} == got
+
+
+def test_upsert_count_keeps_latest_per_key(spark):
+    # Made-up readings: two messages share key 1000; the later position wins.
+    rows = [("t", 0, 1, 1000, 5), ("t", 0, 2, 1000, 6), ("t", 0, 3, 2000, 5), ("t", 0, 4, 3000, 6)]
+    readings = spark.createDataFrame(rows, "topic string, partition int, offset long, "
+                                           "key_timestamp long, station_id int")
+    upserts = {r.station_id: r["count"] for r in tur.upsert_counts(readings).collect()}
+    counts = {r.station_id: r["count"] for r in tur.message_counts(readings).collect()}
+    assert upserts == {5: 1, 6: 2}
+    assert counts == {5: 2, 6: 2}

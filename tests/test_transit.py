@@ -309,3 +309,25 @@ def test_upsert_count_keeps_latest_per_key(spark):
     counts = {r.station_id: r["count"] for r in tur.message_counts(readings).collect()}
     assert upserts == {5: 1, 6: 2}
     assert counts == {5: 2, 6: 2}
+
+
+def test_late_weather_reading_does_not_win(spark):
+    # Made-up readings: offset 2 is delivered last but was taken earliest.
+    rows = [("w", 0, 0, 2000, 50.5, "cloudy"), ("w", 0, 1, 3000, 61.0, "sunny"),
+            ("w", 0, 2, 1000, -4.0, "windy")]
+    readings = spark.createDataFrame(rows, "topic string, partition int, offset long, "
+                                           "key_timestamp long, temperature float, status string")
+    current = wx.latest_weather(readings).collect()
+    assert [(r.temperature, r.status) for r in current] == [(61.0, "sunny")]
+
+
+def test_known_halves_compare_lines_exactly(spark):
+    registry = spark.createDataFrame([("blue", 1, "a", 1)],
+                                     "line string, station_id int, station_name string, order int")
+    arrivals = spark.createDataFrame(
+        [_arrival(1, "blue", "X", 1, "a", 1, "b"), _arrival(2, "Blue", "X", 1, "a"),
+         _arrival(3, None, "X", 1, "a")], ARRIVAL_SCHEMA)
+    got = {(r.offset, r.half): r.known
+           for r in arr.mark_known(arr.event_halves(arrivals), registry).collect()}
+    assert got == {(1, "arrival"): True, (1, "departure"): True, (2, "arrival"): False,
+                   (3, "arrival"): False}

@@ -331,3 +331,18 @@ def test_known_halves_compare_lines_exactly(spark):
            for r in arr.mark_known(arr.event_halves(arrivals), registry).collect()}
     assert got == {(1, "arrival"): True, (1, "departure"): True, (2, "arrival"): False,
                    (3, "arrival"): False}
+
+
+def test_headways_and_previous_stop_golden(spark):
+    arrivals = spark.createDataFrame(
+        [_arrival(1, "red", "X", 1, "b"), _arrival(4, "red", "Y", 1, "A"),
+         _arrival(6, "red", "Z", 1, "a"), _arrival(9, "purple", "W", 1, "b"),
+         _arrival(2, "red", None, 2, "a"), _arrival(3, "red", None, 3, "b")], ARRIVAL_SCHEMA)
+    gaps = {r.offset: (r.direction, r.prev_train_id, r.headway_ms)
+            for r in arr.headways(arrivals).collect()}
+    # 'A' is side b, so Y follows X at 1/b; Z is the first train at 1/a; purple is not a board line.
+    assert gaps == {4: ("b", "X", 3000)}
+    prev = {r.offset: (r.derived_prev_station_id, r.derived_prev_direction)
+            for r in arr.previous_stop(arrivals).collect()}
+    assert prev[2] == (None, None) and prev[3] == (2, "a")
+    assert prev[1] == (None, None) and prev[9] == (None, None)

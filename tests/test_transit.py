@@ -4,6 +4,7 @@ against plain sequential versions."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter
 
@@ -346,3 +347,24 @@ def test_headways_and_previous_stop_golden(spark):
             for r in arr.previous_stop(arrivals).collect()}
     assert prev[2] == (None, None) and prev[3] == (2, "a")
     assert prev[1] == (None, None) and prev[9] == (None, None)
+
+
+def test_counts_shared_across_lines_and_ratio_rules(spark):
+    registry = spark.createDataFrame([("red", 1), ("blue", 1), ("green", 2)],
+                                     "line string, station_id int")
+    counts = spark.createDataFrame([(1, 4), (9, 7)], "station_id int, count long")
+    got = {(r.line, r.station_id): r.turnstile_count
+           for r in tur.station_counts(registry, counts).collect()}
+    assert got == {("red", 1): 4, ("blue", 1): 4, ("green", 2): 0}
+
+    saturday = dt.datetime(2026, 1, 3, 5, 0)  # a Saturday, 05:00 UTC
+    observed = spark.createDataFrame([(1, saturday, 10), (2, saturday, 3), (3, saturday, 8)],
+                                     "station_id int, hour_start timestamp, observed long")
+    ridership = spark.createDataFrame([(1, 1000, 16, 5), (2, 0, 0, 0)],
+                                      "station_id int, weekday_rides long, saturday_rides long, "
+                                      "sunday_rides long")
+    curve = spark.createDataFrame([(5, 0.25)], "hour int, ridership_ratio double")
+    rows = {r.station_id: (r.expected, r.ratio)
+            for r in tur.compare_with_expected(observed, ridership, curve).collect()}
+    # Saturday figure 16 × 0.25 = 4; a zero expectation and a missing station give no ratio.
+    assert rows == {1: (4, 2.5), 2: (0, None), 3: (None, None)}

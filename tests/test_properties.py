@@ -88,3 +88,20 @@ def test_avro_round_trip_and_bytes(spark, rows):
     for got, src in zip(back.collect(), df.collect()):
         assert (got.a, got.b, got.c) == (src.a, src.b, src.c)
         assert got.d == src.d or (math.isnan(got.d) and math.isnan(src.d))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(min_value=1, max_value=5000),
+       st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 20_000)),
+                min_size=1, max_size=80))
+def test_bucketed_lag_matches_window_lag(spark, width, rows):
+    from collections import Counter
+
+    from pyspark.sql import Window
+
+    from signalyard.operators.sequence import previous_in_sequence
+    data = spark.createDataFrame([(g, t, i, i * 10) for i, (g, t) in enumerate(rows)],
+                                 "g string, t long, id long, v long")
+    got = previous_in_sequence(data, ["g"], ["t", "id"], ["v"], F.floor(F.col("t") / width))
+    want = data.withColumn("prev_v", F.lag("v").over(Window.partitionBy("g").orderBy("t", "id")))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*got.columns).collect()))

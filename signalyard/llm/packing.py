@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from signalyard.llm.common import WordTable, document_key, row_slices, staged, whole_text
 
-UNIT = 8
+UNIT = 16
 PART = "\x01"
 WORDS_AT_ONCE = 1024
 

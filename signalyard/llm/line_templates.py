@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from signalyard.llm.common import document_key, row_slices, staged, whole_text
 
 LEADING, FIELDS = 3, 4
+DIGIT = re.compile(rb"[0-9]")
 VARIABLE = re.compile(rb"\S*[0-9]\S*")
 
 
@@ -31,7 +32,7 @@ def _hash(value: bytes) -> int:
 
 def line_signatures(line: bytes) -> tuple[int, int, list[int]]:
     """The leaf, the exact template and the fields of one line."""
-    words = VARIABLE.sub(b"<*>", line).split()
+    words = (VARIABLE.sub(b"<*>", line) if DIGIT.search(line) else line).split()
     rest = words[LEADING:]
     bounds = [len(rest) * i // FIELDS for i in range(FIELDS + 1)]
     leaf = _hash(b"%d %b" % (len(words), b" ".join(words[:LEADING])))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
 from signalyard.functions.times import utc_date
-from signalyard.operators.common import bounded_broadcast
 from signalyard.operators.sequence import DEFAULT_BUCKET_MS, previous_in_sequence
 from signalyard.schemas import MESSAGE_ID
 from signalyard.sources.topics import ARRIVAL_TOPIC_PREFIX
@@ -58,7 +57,7 @@ def registry_pairs(registry: DataFrame) -> DataFrame:
 def mark_known(halves: DataFrame, registry: DataFrame) -> DataFrame:
     """Tag each half as known when its (line, station) pair is registered. Lines
     compare exactly and a null line is never known."""
-    pairs = bounded_broadcast(registry_pairs(registry).withColumn("known", F.lit(True)))
+    pairs = registry_pairs(registry).withColumn("known", F.lit(True))
     return (halves.join(pairs, ["line", "station_id"], "left")
             .select(*MESSAGE_ID, "half", "line", "station_id",
                     F.coalesce(F.col("known"), F.lit(False)).alias("known")))
@@ -111,10 +110,10 @@ def train_id_check(arrivals: DataFrame) -> DataFrame:
 def station_topics(arrivals: DataFrame, names: DataFrame) -> DataFrame:
     """The per-station topic of each arrival, named from its station's slug.
     Stations sharing a name share a topic; arrivals of unknown stations drop out."""
-    topics = bounded_broadcast(names.select(
+    topics = names.select(
         "station_id",
         F.concat(F.lit(ARRIVAL_TOPIC_PREFIX), fx.station_slug(F.col("station_name")),
-                 F.lit(".v1")).alias("target_topic")))
+                 F.lit(".v1")).alias("target_topic"))
     return arrivals.join(topics, "station_id", "inner")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalyard.functions.times import parse_utc_time, utc_day, utc_text
-from signalyard.operators.common import bounded_broadcast
 from signalyard.schemas import CALL
 
 CALL_FIELDS = [f.name for f in CALL.fields]
@@ -42,17 +41,14 @@ def parse_calls(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS,
     null give null). Time fields are timestamps read as
     ``yyyy-MM-dd'T'HH:mm:ss.SSS`` in UTC; other text gives null for that field
     only. A payload that is null, not valid UTF-8 or not one JSON object gives all
-    nulls. The payload is read in one streaming pass over the requested keys
-    (``json_tuple``); as a generator it also keeps later filters on the parsed
-    fields from being pushed below the parse and evaluated twice.
+    nulls (see :func:`payload_map`). The parsed payload comes out of a generator, which
+    keeps later filters on its fields from being pushed below the parse and evaluated
+    twice.
     """
-    text = F.col("value").cast("string")
-    raw = [f"_raw_{i}" for i in range(len(fields))]
-    parsed = messages.select(*keep, F.json_tuple(F.when(F.is_valid_utf8(text), text),
-                                                 *fields).alias(*raw))
+    parsed = messages.select(*keep, F.explode(F.array(payload_map(F.col("value")))).alias("_obj"))
     cols = []
-    for name, column in zip(fields, raw):
-        value = F.col(column)
+    for name in fields:
+        value = F.try_element_at(F.col("_obj"), F.lit(name))
         cols.append((parse_utc_time(value) if name in TIME_FIELDS else value).alias(name))
     return parsed.select(*keep, *cols)
 
@@ -60,15 +56,17 @@ def parse_calls(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS,
 def payload_map(value: Column) -> Column:
     """The payload as a map of its top-level keys to their values as text; null
     when the value is null, not valid UTF-8 or not one JSON object. A repeated
-    key keeps its last value, as the record parser does."""
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, T.MapType(T.StringType(),
-                                                                      T.StringType())))
-
+    key keeps its last value.
 
-def is_json_object(value: Column) -> Column:
-    """True when the payload is valid UTF-8 text holding one JSON object."""
-    return payload_map(value).isNotNull()
+    The parser stops after the first value it finds, so the text is read as the only
+    element of an array: text after the object, or a second one, then breaks the array.
+    """
+    text = value.cast("string")
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                          T.ArrayType(T.MapType(T.StringType(), T.StringType())),
+                          {"allowSingleQuotes": "false"})
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return F.when(F.is_valid_utf8(text) & closed & (F.size(objects) == 1), F.get(objects, F.lit(0)))
 
 
 def reason_from(value: Column, as_object: Column) -> Column:
@@ -140,7 +138,7 @@ def label_counts(counts: DataFrame, codes: DataFrame) -> DataFrame:
     not one per call. Matching is exact (case and spaces matter) and the output
     keeps a single ``disposition`` column.
     """
-    lookup = bounded_broadcast(disposition_lookup(codes).select("disposition", "description"))
+    lookup = disposition_lookup(codes).select("disposition", "description")
     return counts.join(lookup, on="disposition", how="inner").select(
         "original_crime_type_name", "disposition", "window_start", "window_end",
         "count", "description")
@@ -152,7 +150,7 @@ def count_outcomes_by_hour(calls: DataFrame, codes: DataFrame) -> DataFrame:
     per_code = (calls.where(F.col("call_date_time").isNotNull())
                 .groupBy("disposition", F.window("call_date_time", "1 hour").alias("w"))
                 .count())
-    lookup = bounded_broadcast(disposition_lookup(codes).select("disposition", "description"))
+    lookup = disposition_lookup(codes).select("disposition", "description")
     return (per_code.join(lookup, on="disposition", how="inner")
             .groupBy("description", F.col("w.start").alias("window_start"),
                      F.col("w.end").alias("window_end"))

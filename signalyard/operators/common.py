@@ -1,5 +1,5 @@
-"""Building blocks shared by the jobs: message de-duplication, latest value per key
-and a broadcast hint that is only given behind a size check."""
+"""Building blocks shared by the jobs: message de-duplication and the latest value per
+key."""
 
 from __future__ import annotations
 
@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 
 from signalyard.schemas import MESSAGE_ID
 
-# Largest row count of a lookup side that is hinted for broadcast. Lookup tables
-# here (codes, stops, curve, seed, registry) are a few thousand rows at most; a
-# side above the bound is left to the planner (sort-merge join, or a broadcast
-# chosen by adaptive execution from the measured size).
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def distinct_messages(df: DataFrame, id_cols: Sequence[str] = MESSAGE_ID,
                       exact_copies: bool = True) -> DataFrame:
@@ -34,19 +28,6 @@ def distinct_messages(df: DataFrame, id_cols: Sequence[str] = MESSAGE_ID,
     return df.dropDuplicates(list(id_cols))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the side
-    is large; beyond the bound the side is returned unhinted.
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   values: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` per key, keeping ``values``.

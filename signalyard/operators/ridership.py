@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
-from signalyard.operators.common import bounded_broadcast
 
 # Seconds per simulation step.
 DEFAULT_STEP_SECONDS = 300
@@ -25,7 +24,7 @@ def station_ridership(stations: DataFrame, seed: DataFrame) -> DataFrame:
     ).alias("_first")
     firsts = seed.groupBy("station_id").agg(first)
     ids = stations.select("station_id").distinct()
-    return ids.join(bounded_broadcast(firsts), "station_id", "left").select(
+    return ids.join(firsts, "station_id", "left").select(
         "station_id",
         F.bround("_first.avg_weekday_rides", 0).cast("long").alias("weekday_rides"),
         F.bround("_first.avg_saturday_rides", 0).cast("long").alias("saturday_rides"),
@@ -53,8 +52,7 @@ def expected_entries(ridership: DataFrame, curve: DataFrame,
     divisor = (3600.0 / step_seconds) if per_hour else float(step_seconds)
     hours = ridership.select("station_id", F.col(RIDERS_BY_DAY_CLASS[day_class]).alias("riders"),
                              F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    ratios = bounded_broadcast(curve.where(F.col("hour").between(0, 23))
-                               .select("hour", "ridership_ratio"))
+    ratios = curve.where(F.col("hour").between(0, 23)).select("hour", "ridership_ratio")
     return hours.join(ratios, "hour", "inner").select(
         "station_id", "hour", "ridership_ratio",
         fx.entries_per_step(F.col("riders"), F.col("ridership_ratio"),

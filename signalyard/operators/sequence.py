@@ -94,9 +94,7 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank",
     fraction = min(1.0, num_partitions * sample_per_bucket / max(total, 1))
     sample = sorted((tuple(r._key) for r in keyed.select("_key").sample(fraction=fraction, seed=17)
                      .collect()), key=_tuple_order)
-    bounds = []
-    if len(sample) >= num_partitions:
-        bounds = [sample[len(sample) * i // num_partitions] for i in range(1, num_partitions)]
+    bounds = [sample[len(sample) * i // num_partitions] for i in range(1, num_partitions)] if sample else []
     literals = [F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in
                            enumerate(zip(bound, types))])
                 for bound in sorted(set(bounds), key=_tuple_order)]

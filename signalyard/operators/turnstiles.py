@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
 from signalyard.functions.times import hour_of_day, hour_start, weekday
-from signalyard.operators.common import bounded_broadcast, latest_by_key
+from signalyard.operators.common import latest_by_key
 from signalyard.schemas import MESSAGE_ID
 
 SEQ = ["key_timestamp", "topic", "partition", "offset"]
@@ -96,9 +96,9 @@ def compare_with_expected(observed: DataFrame, ridership: DataFrame, curve: Data
     ms = F.unix_millis(F.col("hour_start"))
     with_keys = observed.withColumn("_hour", hour_of_day(ms)).withColumn(
         "_class", fx.calendar_class(ms))
-    rides = bounded_broadcast(ridership.select("station_id", "weekday_rides", "saturday_rides",
-                                               "sunday_rides", F.lit(True).alias("_has_row")))
-    ratios = bounded_broadcast(curve.select(F.col("hour").alias("_hour"), "ridership_ratio"))
+    rides = ridership.select("station_id", "weekday_rides", "saturday_rides", "sunday_rides",
+                             F.lit(True).alias("_has_row"))
+    ratios = curve.select(F.col("hour").alias("_hour"), "ridership_ratio")
     joined = with_keys.join(rides, "station_id", "left").join(ratios, "_hour", "left")
     riders = (F.when(F.col("_class") == "saturday", F.col("saturday_rides"))
               .when(F.col("_class") == "sunday", F.col("sunday_rides"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.common import distinct_messages
 from signalyard.schemas import MESSAGE_ID
+from signalyard.session import fresh_dir
 from signalyard.sources import avro
 from signalyard.sources.sinks import write_outcomes
 from signalyard.sources.tables import read_table
@@ -45,11 +46,13 @@ def encoded_feeds(spark: SparkSession, tables_dir: str, key_schema_id: int = 1,
 
 
 def avro_publish(spark: SparkSession, tables_dir: str, key_schema_id: int = 1,
-                 value_schema_id: int = 1) -> DataFrame:
+                 value_schema_id: int = 1, path: str | None = None) -> DataFrame:
     """Arrival, turnstile and weather records as Avro key and value messages;
-    records breaking their value schema are left out (see :func:`write_feeds`)."""
-    encoded = encoded_feeds(spark, tables_dir, key_schema_id, value_schema_id)
-    return encoded.where(F.col("rejected_field").isNull()).select(
+    records breaking their value schema are set aside. Both are written under ``path``
+    (a fresh folder when none is given, see :func:`write_feeds`)."""
+    path = path or f"{fresh_dir(spark, 'avro-publish')}/messages"
+    write_feeds(encoded_feeds(spark, tables_dir, key_schema_id, value_schema_id), path)
+    return spark.read.parquet(path).where(F.col("outcome") == "published").select(
         "feed", *MESSAGE_ID, "key", "value")
 
 

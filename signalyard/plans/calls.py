@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from signalyard.operators import calls as ops
 from signalyard.functions.times import utc_day
 from signalyard.operators.common import distinct_messages
+from signalyard.session import fresh_dir
 from signalyard.sources.sinks import write_messages, write_outcomes
 from signalyard.sources.tables import read_table
 from signalyard.sources.topics import (ARRIVAL_TOPIC_PATTERN, CALL_TOPIC, inspect_messages,
@@ -63,27 +64,19 @@ def hourly_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def call_feed_quarantine(spark: SparkSession, tables_dir: str,
                          output_path: str | None = None) -> DataFrame:
-    """Call messages set aside with the reason they cannot be used. With
-    ``output_path`` the valid calls and the quarantined messages are written in
-    one pass to ``outcome=valid`` and ``outcome=quarantined``, each partitioned by
+    """Call messages set aside with the reason they cannot be used. The
+    valid calls and the quarantined messages are written in one pass under
+    ``output_path`` (a fresh folder when none is given), to ``outcome=valid`` and ``outcome=quarantined``, each partitioned by
     the UTC ``event_date`` of the call time, so time-range reports read only their
     days.
-
-    The reason is computed per message before de-duplication (copies share it),
-    so the de-duplicating shuffle carries ids and reasons, not payloads.
     """
+    output_path = output_path or f"{fresh_dir(spark, 'call-quarantine')}/calls"
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
-    if output_path:
-        classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
-        dated = classified.withColumn("event_date", utc_day(F.col("call_date_time")))
-        write_outcomes(dated, output_path, ["outcome", "event_date"])
-        quarantined = spark.read.parquet(output_path).where(F.col("outcome") == "quarantined")
-        return quarantined.select("partition", "offset", "reason")
-    # By message id, so the filter on the reason stays above the de-duplication
-    # instead of being pushed into the scan, where it would parse every payload again.
-    reasons = ops.with_reason(messages).select("topic", "partition", "offset", "reason")
-    return distinct_messages(reasons, exact_copies=False).where(
-        F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
+    dated = classified.withColumn("event_date", utc_day(F.col("call_date_time")))
+    write_outcomes(dated, output_path, ["outcome", "event_date"])
+    quarantined = spark.read.parquet(output_path).where(F.col("outcome") == "quarantined")
+    return quarantined.select("partition", "offset", "reason")
 
 
 def epoch_millis_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,16 +87,16 @@ def epoch_millis_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def call_publish(spark: SparkSession, tables_dir: str, topic_path: str | None = None,
                  topic: str = CALL_TOPIC) -> DataFrame:
     """Each call whose payload is a JSON object as one keyless JSON message that
-    reads back equal to the call record; with ``topic_path`` the messages are
-    also written to that topic-shaped folder."""
+    reads back equal to the call record, published to the topic-shaped folder
+    ``topic_path`` (a fresh one when none is given)."""
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
     classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
     calls = classified.where(F.col("reason").isNull()
                              | (F.col("reason") == F.lit("missing_call_time")))
     out = calls.select("partition", "offset", F.lit(None).cast("binary").alias("key"),
                        ops.call_json(calls).alias("value"))
-    if topic_path:
-        write_messages(out.withColumn("topic", F.lit(topic)), topic_path)
+    write_messages(out.withColumn("topic", F.lit(topic)),
+                   topic_path or f"{fresh_dir(spark, 'call-publish')}/messages")
     return out
 
 

@@ -25,8 +25,11 @@ from signalyard.streaming import board as sb
 from signalyard.streaming import calls as sc
 from signalyard.streaming.handler import BatchAppender, start_handler, transform_to_topic
 from signalyard.streaming.runner import (ChangelogSink, ProgressLog, latest_state, read_changes,
-                                         run_available, run_available_logged,
-                                         state_partitions_for)
+                                         run_available, run_available_logged)
+
+# State-store partitions of the jobs here. A checkpoint keeps the number of its first run,
+# so set it for the state that a stream will hold: some million keys per partition.
+STATE_PARTITIONS = 4
 
 
 def hourly_call_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,19 +58,19 @@ def call_stream_progress(spark: SparkSession, tables_dir: str,
                                       "processed_rows_per_second")
 
 
-def run_call_stats(spark: SparkSession, tables_dir: str, cap: int = sc.CALL_BATCH_CAP):
+def run_call_stats(spark: SparkSession, tables_dir: str, cap: int = sc.CALL_BATCH_CAP,
+                   state_partitions: int = STATE_PARTITIONS):
     """(final table, per-batch progress) of the capped flagship stream."""
     work = fresh_dir(spark, "call-stats")
     topic_dir = f"{work}/topic"
-    feed = call_feed(spark, tables_dir)
-    publish_envelope(feed, topic_dir, records_per_file=cap)
+    publish_envelope(call_feed(spark, tables_dir).distinct(), topic_dir, records_per_file=cap)
     messages = offline_topic_stream(spark, topic_dir, max_files_per_trigger=1)
     stream = sc.hourly_call_stats(messages, radio_codes(spark, tables_dir))
     log = ProgressLog()
     run_available_logged(stream, log, checkpoint=f"{work}/checkpoint",
                          sink=ChangelogSink(f"{work}/changes"), output_mode="update",
                          name="hourly_call_stats",
-                         state_partitions=state_partitions_for(spark, feed.count()))
+                         state_partitions=state_partitions)
     log.to_frame(spark).write.mode("overwrite").parquet(f"{work}/progress")
     final = latest_state(spark, f"{work}/changes", sc.STATS_KEYS, sc.STATS_VALUES)
     return final.select(*sc.STATS_KEYS[:2], "window_start", "window_end", "count",
@@ -77,34 +80,35 @@ def run_call_stats(spark: SparkSession, tables_dir: str, cap: int = sc.CALL_BATC
 def _feed_stream(spark: SparkSession, tables_dir: str, name: str, work: str,
                  records_per_file: int | None = None, num_files: int | None = None,
                  order: list[str] | None = None) -> DataFrame:
-    """Publish a stored feed table into a record folder and stream it one file
-    per trigger."""
+    """Publish a stored table into a record folder and stream it one file per
+    trigger. Stored feeds may hold exact copies of a message; a topic holds each
+    once, so feeds are published without them."""
     table = read_table(spark, tables_dir, name)
+    if set(MESSAGE_ID) <= set(table.columns):
+        table = table.distinct()
     path = f"{work}/{name}"
     publish_records(table, path, order or MESSAGE_ID, records_per_file=records_per_file,
                     num_files=num_files)
     return record_stream(spark, path, table.schema, max_files_per_trigger=1)
 
 
-def call_stats_resume(spark: SparkSession, tables_dir: str,
-                      cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
+def call_stats_resume(spark: SparkSession, tables_dir: str, cutoff: str = "2026-01-01T00:00:00Z",
+                      state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Run the flagship over the messages delivered before ``cutoff``, stop, then
     restart it on the same checkpoint once the rest are published; the final
     table equals the batch result. A replay of everything on a fresh checkpoint
     must give the same table, which is checked before returning."""
     work = fresh_dir(spark, "call-resume")
-    feed = call_feed(spark, tables_dir)
+    feed = call_feed(spark, tables_dir).distinct()
     codes = radio_codes(spark, tables_dir)
-    early = F.col("timestamp") < F.to_timestamp(F.lit(cutoff))
+    early = F.col("timestamp") < F.lit(cutoff).cast("timestamp")
     topic_dir = f"{work}/topic"
 
-    partitions = state_partitions_for(spark, feed.count())
-
     def run(checkpoint: str, changes: str):
         stream = sc.hourly_call_stats(offline_topic_stream(spark, topic_dir, max_files_per_trigger=4),
                                       codes)
         run_available(stream, checkpoint=checkpoint, sink=ChangelogSink(changes),
-                      output_mode="update", name="hourly_call_stats", state_partitions=partitions)
+                      output_mode="update", name="hourly_call_stats", state_partitions=state_partitions)
 
     publish_envelope(feed.where(early), topic_dir, records_per_file=2000)
     run(f"{work}/checkpoint", f"{work}/changes")
@@ -123,26 +127,23 @@ def call_stats_resume(spark: SparkSession, tables_dir: str,
 def call_late_watermark(spark: SparkSession, tables_dir: str, watermark: str = "2 hours",
                         slices: int = 10) -> DataFrame:
     """Flagship counts with an event-time watermark in append mode, over the feed
-    published in ``slices`` appends in delivery order: each hour is emitted once
-    when the watermark passes it; calls delivered after that are dropped."""
+    delivered in ``slices`` equal spans of time, one micro-batch each: an hour is
+    emitted once, when the watermark has passed it; calls delivered after that are
+    dropped. Hours that end later than ``watermark`` before the newest call time stay
+    open and are not in the result."""
     work = fresh_dir(spark, "call-watermark")
-    feed = call_feed(spark, tables_dir)
+    feed = call_feed(spark, tables_dir).distinct().withColumn("_at", F.unix_millis("timestamp"))
+    codes = radio_codes(spark, tables_dir)
+    first, last = feed.agg(F.min("_at"), F.max("_at")).first()
     topic_dir = f"{work}/topic"
-    millis = F.unix_millis(F.col("timestamp"))
-    cuts = feed.select(millis.alias("t")).approxQuantile("t", [i / slices for i in range(1, slices)],
-                                                          0.001)
-    bounds = [None, *sorted(set(cuts)), None]
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        part = feed
-        if low is not None:
-            part = part.where(millis >= F.lit(low))
-        if high is not None:
-            part = part.where(millis < F.lit(high))
-        publish_envelope(part, topic_dir)
-    stream = sc.late_bounded_call_stats(offline_topic_stream(spark, topic_dir, max_files_per_trigger=8),
-                                        radio_codes(spark, tables_dir), watermark)
-    run_available(stream, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"),
-                  output_mode="append", name="late_bounded_call_stats")
+    for i in range(slices if first is not None else 0):
+        span = F.floor((F.col("_at") - first) * slices / (last - first + 1))
+        publish_envelope(feed.where(span == i), topic_dir)
+        # Without a cap, all that is new makes one micro-batch, however it was filed.
+        run_available(sc.late_bounded_call_stats(offline_topic_stream(spark, topic_dir), codes, watermark),
+                      checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"),
+                      output_mode="append", name="late_bounded_call_stats",
+                      state_partitions=STATE_PARTITIONS)
     return read_changes(spark, f"{work}/changes").drop("batch_id")
 
 
@@ -152,7 +153,7 @@ def call_console_stream(spark: SparkSession, tables_dir: str, topic: str = EXAMP
     ``topic``, appended in micro-batches of at most ``cap`` messages."""
     work = fresh_dir(spark, "console")
     topic_dir = f"{work}/topic"
-    publish_envelope(topic_messages(call_feed(spark, tables_dir), topic), topic_dir,
+    publish_envelope(topic_messages(call_feed(spark, tables_dir), topic).distinct(), topic_dir,
                      records_per_file=cap)
     stream = sc.payload_passthrough(offline_topic_stream(spark, topic_dir, max_files_per_trigger=1),
                                     topic)
@@ -190,10 +191,14 @@ def latest_station_count(spark: SparkSession, tables_dir: str, batches: int = 10
     """Each station's count as the newest summary record says, from the summary
     stream run over the readings in ``batches`` micro-batches in offset order."""
     work = fresh_dir(spark, "station-count")
-    readings = _feed_stream(spark, tables_dir, "turnstile_readings", work, num_files=batches)
-    run_summary(readings, work)
-    records = read_changes(spark, f"{work}/changes")
-    return latest_summary_counts(records)
+    table = read_table(spark, tables_dir, "turnstile_readings").distinct()
+    cuts = table.approxQuantile("offset", [i / batches for i in range(1, batches)], 0.001)
+    bounds = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        part = table.where((F.col("offset") > F.lit(low)) & (F.col("offset") <= F.lit(high)))
+        publish_records(part, f"{work}/readings", MESSAGE_ID)
+        run_summary(record_stream(spark, f"{work}/readings", table.schema), work)
+    return latest_summary_counts(read_changes(spark, f"{work}/changes"))
 
 
 def status_board_stream(spark: SparkSession, tables_dir: str,
@@ -212,27 +217,42 @@ def status_board_stream(spark: SparkSession, tables_dir: str,
 
 def run_board_feeds(stops: DataFrame, arrivals: DataFrame, readings: DataFrame,
                     weather: DataFrame, work: str) -> dict[str, str]:
-    """Run the four state streams to the end of their input; returns the
-    changelog folder of each."""
-    plans = {
-        "registry": sb.registry_updates(stops),
-        "platforms": sb.platform_updates(arrivals),
-        "counts": sb.count_updates(readings),
-        "weather": sb.weather_updates(weather),
-    }
-    paths = {}
-    for name, stream in plans.items():
-        paths[name] = f"{work}/{name}-changes"
-        run_available(stream, checkpoint=f"{work}/{name}-checkpoint",
-                      sink=ChangelogSink(paths[name]), output_mode="update", name=f"board_{name}")
-    return paths
+    """Run the board's four state streams side by side to the end of their input;
+    returns the changelog folder of each."""
+    queries = sb.start_board(stops, arrivals, readings, weather, work, trigger={"availableNow": True},
+                             state_partitions=STATE_PARTITIONS)
+    for query in queries.values():
+        query.awaitTermination()
+    return {name: sb.changes_path(work, name) for name in queries}
+
+
+def station_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current station list per line, upserted as station records arrive."""
+    work = fresh_dir(spark, "registry")
+    stops = _feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])
+    run_available(sb.registry_updates(stops), checkpoint=f"{work}/checkpoint",
+                  sink=ChangelogSink(f"{work}/changes"), name="station_registry",
+                  state_partitions=STATE_PARTITIONS)
+    return latest_state(spark, f"{work}/changes", sb.REGISTRY_KEYS, ["station_name", "order"])
+
+
+def latest_weather(spark: SparkSession, tables_dir: str, records_per_file: int = 2000) -> DataFrame:
+    """The newest weather reading, kept current as readings arrive in one state row."""
+    work = fresh_dir(spark, "weather")
+    readings = _feed_stream(spark, tables_dir, "weather_readings", work, records_per_file)
+    updates = sb.weather_updates(readings)
+    # The changelog starts empty, so the defaults hold until a reading arrives.
+    ChangelogSink(f"{work}/changes")(spark.createDataFrame([], updates.schema), -1)
+    run_available(updates, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"),
+                  name="latest_weather", state_partitions=1)
+    return sb.weather_from_state(spark, f"{work}/changes")
 
 
 def stream_handler(spark: SparkSession, tables_dir: str, pattern: str = ARRIVAL_TOPIC_PATTERN,
                    records_per_file: int = 1000) -> DataFrame:
     """Arrival messages handed batch by batch to a callback that stores each batch
-    under its number; after removing replays of a batch number, every message of
-    the matching topics is there exactly once."""
+    under its number, so that every message of the matching topics is there
+    exactly once."""
     work = fresh_dir(spark, "handler")
     arrivals = _feed_stream(spark, tables_dir, "arrivals", work, records_per_file)
     matching = pattern_messages(arrivals, pattern).select(*MESSAGE_ID)
@@ -240,8 +260,7 @@ def stream_handler(spark: SparkSession, tables_dir: str, pattern: str = ARRIVAL_
                           checkpoint=f"{work}/checkpoint", trigger={"availableNow": True},
                           name="arrival_handler")
     query.awaitTermination()
-    handled = read_changes(spark, f"{work}/handled")
-    return handled.select(*MESSAGE_ID).distinct()
+    return read_changes(spark, f"{work}/handled").select(*MESSAGE_ID)
 
 
 def stream_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +281,6 @@ def stream_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB): a stream's final state equals the batch result.
 
 CALL_STREAM_RATE_LIMITED_SQL = HOURLY_CALL_STATS_SQL
-HOURLY_CALL_STATS_STREAM_SQL = HOURLY_CALL_STATS_SQL
 CALL_STATS_RESUME_SQL = HOURLY_CALL_STATS_SQL
 STATUS_BOARD_STREAM_SQL = STATUS_BOARD_SQL
 LATEST_STATION_COUNT_SQL = TURNSTILE_COUNT_SQL

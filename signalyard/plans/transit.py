@@ -61,12 +61,12 @@ ARRIVAL_COLUMNS = ["key_timestamp", "station_id", "train_id", "direction", "trai
 
 def station_transform(spark, tables_dir, topic_path: str | None = None):
     """Stops as transformed station records with one line each, keyed by station
-    id; with ``topic_path`` also published as JSON to the stations table topic."""
+    id, published as JSON to the stations table topic under ``topic_path`` (a fresh
+    folder when none is given)."""
     records = st.transform_stations(stops(spark, tables_dir)).drop("stop_id")
-    if topic_path:
-        messages = keyed_json(records, F.col("station_id"),
-                              ["station_id", "station_name", "order", "line"])
-        write_messages(messages.withColumn("topic", F.lit(STATIONS_TABLE_TOPIC)), topic_path)
+    messages = keyed_json(records, F.col("station_id"), ["station_id", "station_name", "order", "line"])
+    write_messages(messages.withColumn("topic", F.lit(STATIONS_TABLE_TOPIC)),
+                   topic_path or f"{fresh_dir(spark, 'station-transform')}/messages")
     return records
 
 
@@ -104,10 +104,9 @@ def station_slug(spark, tables_dir):
 
 def station_load(spark, tables_dir, target: str | None = None):
     """Rule violations that refuse the bulk load of the stops into the station
-    table; with ``target`` the typed table is written there when there are none."""
-    if target:
-        return load_stations(stops(spark, tables_dir), target)
-    return st.load_violations(stops(spark, tables_dir))
+    table; when there are none, the typed table is written to ``target`` (a fresh folder
+    when none is given)."""
+    return load_stations(stops(spark, tables_dir), target or f"{fresh_dir(spark, 'station-load')}/stations")
 
 
 def station_capture(spark, tables_dir, mark: int | None = None,
@@ -153,14 +152,13 @@ def departure_events(spark, tables_dir):
 
 def known_station_events(spark, tables_dir, log_path: str | None = None):
     """Arrival and departure halves tagged known or unknown against the registry;
-    with ``log_path`` the halves are written in one pass split by ``known``, the
-    unknown ones forming the log."""
+    they are written in one pass, split by ``known``, under ``log_path`` (a fresh folder
+    when none is given), the unknown ones forming the log."""
     halves = arr.event_halves(arrivals(spark, tables_dir, ["line", "station_id", "prev_station_id",
                                                            "prev_direction"]))
     marked = arr.mark_known(halves, registry(spark, tables_dir))
-    if log_path:
-        write_outcomes(marked.withColumn("outcome", F.when(F.col("known"), "known")
-                                         .otherwise("unknown")), log_path, ["outcome"])
+    write_outcomes(marked.withColumn("outcome", F.when(F.col("known"), "known").otherwise("unknown")),
+                   log_path or f"{fresh_dir(spark, 'station-events')}/events", ["outcome"])
     return marked
 
 
@@ -181,14 +179,14 @@ def train_id_format(spark, tables_dir):
 
 
 def arrival_topic_fanout(spark, tables_dir, topics_path: str | None = None):
-    """The per-station topic each arrival belongs on; with ``topics_path`` every
-    arrival is also written, as a JSON message keyed by its event time, under its
-    target topic."""
+    """The per-station topic each arrival belongs on. Every arrival is written, as
+    a JSON message keyed by its event time, under its target topic in ``topics_path`` (a
+    fresh folder when none is given)."""
     names = st.station_names(stops(spark, tables_dir))
     routed = arr.station_topics(arrivals(spark, tables_dir, ARRIVAL_COLUMNS), names)
-    if topics_path:
-        messages = keyed_json(routed, F.col("key_timestamp"), ARRIVAL_COLUMNS[1:])
-        write_messages(messages.withColumn("topic", F.col("target_topic")), topics_path)
+    messages = keyed_json(routed, F.col("key_timestamp"), ARRIVAL_COLUMNS[1:])
+    write_messages(messages.withColumn("topic", F.col("target_topic")),
+                   topics_path or f"{fresh_dir(spark, 'arrival-topics')}/messages")
     return routed.select(*MESSAGE_ID, "station_id", "target_topic")
 
 

@@ -12,7 +12,6 @@ give the same record bytes; this module covers the flat field types the feeds us
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,12 +29,6 @@ SPARK_TYPES = {"int": "int", "long": "long", "float": "float", "string": "string
 HEADER_BYTES = 5
 
 
-def schema_json(name: str, fields: Sequence[tuple]) -> str:
-    """The layout as an Avro record schema, for registering it."""
-    return json.dumps({"type": "record", "name": name,
-                       "fields": [{"name": n, "type": t} for n, t in fields]})
-
-
 def header(schema_id: int) -> Column:
     return F.lit(bytes([0]) + int(schema_id).to_bytes(4, "big"))
 

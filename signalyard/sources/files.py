@@ -29,7 +29,7 @@ def read_stations_csv(spark: SparkSession, path: str, infer: bool = True) -> Dat
     production-size loads."""
     reader = (spark.read.option("header", True).option("inferSchema", infer)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", True))
+              .option("multiLine", True).option("escape", '"'))
     return reader.csv(path)
 
 

@@ -13,17 +13,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one table; column pruning and filters reach the parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def stream_table(spark: SparkSession, tables_dir: str, name: str, *,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one stored table, with the schema taken from the files.
-
-    A single parquet file cannot be named as a stream source, so the folder is
-    watched and only the table's own file or folder is admitted.
-    """
-    schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)

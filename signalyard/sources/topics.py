@@ -142,10 +142,26 @@ def keyed_json(records: DataFrame, key: Column, fields: list[str]) -> DataFrame:
     return records.withColumns({"key": key.cast("string"), "value": value})
 
 
-def publish_by_topic(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Write each message under the topic its ``topic`` column names, as a Kafka
-    sink routes rows by that column; offline, one sub-folder per topic."""
-    messages.write.mode(mode).partitionBy("topic").parquet(path)
+def kafka_messages(messages: DataFrame) -> DataFrame:
+    """The columns a Kafka sink takes: key and value as bytes, and the topic that each
+    message goes to. Other columns are left out."""
+    return messages.select(F.col("key").cast("binary").alias("key"),
+                           F.col("value").cast("binary").alias("value"),
+                           F.col("topic").cast("string").alias("topic"))
+
+
+def write_kafka(messages: DataFrame, servers: str, *, checkpoint: str | None = None,
+                trigger: dict | None = None):
+    """Send messages (``key``, ``value``, ``topic``) to a Kafka broker. A batch is sent
+    at once; a stream is started, needs a ``checkpoint``, and its query is returned.
+    Sending is at least once. Needs the Kafka connector jar."""
+    out = kafka_messages(messages)
+    if not messages.isStreaming:
+        out.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        return None
+    writer = (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def inspect_messages(feed: DataFrame) -> DataFrame:

@@ -13,16 +13,12 @@ from signalyard.operators import board as brd
 from signalyard.operators import stations as st
 from signalyard.operators import turnstiles as tur
 from signalyard.operators import weather as wx
-from signalyard.schemas import MESSAGE_ID
 from signalyard.sources.topics import keyed_json
-from signalyard.streaming.runner import latest_state
+from signalyard.streaming.runner import ChangelogSink, latest_state, start
 
 REGISTRY_KEYS = ["line", "station_id"]
 PLATFORM_KEYS = ["line", "station_id", "direction"]
-
-
-def _once(messages: DataFrame) -> DataFrame:
-    return messages.dropDuplicates(MESSAGE_ID)
+BOARD_TRIGGER = {"processingTime": "5 seconds"}
 
 
 def registry_updates(stops: DataFrame) -> DataFrame:
@@ -34,12 +30,12 @@ def platform_updates(arrivals: DataFrame) -> DataFrame:
     """Latest event per platform from arrivals (update mode). A clear in a later
     micro-batch overrides a set from an earlier one, since state keeps the
     latest by event sequence, not by batch."""
-    return arr.latest_platform_state(arr.platform_events(_once(arrivals)))
+    return arr.latest_platform_state(arr.platform_events(arrivals))
 
 
 def count_updates(readings: DataFrame) -> DataFrame:
     """Running message count per station (update mode)."""
-    return tur.message_counts(_once(readings))
+    return tur.message_counts(readings)
 
 
 def weather_updates(readings: DataFrame) -> DataFrame:
@@ -47,7 +43,7 @@ def weather_updates(readings: DataFrame) -> DataFrame:
     applied when the board is read, so no reading yet means no row yet."""
     newest = F.max_by(F.struct("temperature", "status"),
                       F.struct(*[F.col(c) for c in wx.SEQ]))
-    return _once(readings).agg(newest.alias("_w")).select(
+    return readings.agg(newest.alias("_w")).select(
         F.col("_w.temperature").alias("temperature"), F.col("_w.status").alias("status"))
 
 
@@ -58,6 +54,26 @@ def summary_messages(counts: DataFrame) -> DataFrame:
     return keyed_json(records, F.col("STATION_ID"), ["STATION_ID", "COUNT"]).select("key", "value")
 
 
+def start_board(stops: DataFrame, arrivals: DataFrame, readings: DataFrame, weather: DataFrame,
+                work: str, *, trigger: dict | None = None, state_partitions: int | None = None) -> dict:
+    """Start the board's four state streams side by side, each with its checkpoint
+    and changelog under ``work``; returns the running queries by name. Restarted on
+    the same folder they carry on. :func:`board_from_state` and
+    :func:`weather_from_state` read the board at any time meanwhile."""
+    streams = {"registry": registry_updates(stops), "platforms": platform_updates(arrivals),
+               "counts": count_updates(readings), "weather": weather_updates(weather)}
+    return {name: start(stream, checkpoint=f"{work}/{name}-checkpoint",
+                        sink=ChangelogSink(changes_path(work, name)), output_mode="update",
+                        trigger=trigger or BOARD_TRIGGER, name=f"board_{name}",
+                        state_partitions=state_partitions)
+            for name, stream in streams.items()}
+
+
+def changes_path(work: str, name: str) -> str:
+    """Where the named state stream of the board keeps its changelog."""
+    return f"{work}/{name}-changes"
+
+
 def board_from_state(spark: SparkSession, registry_path: str, platforms_path: str,
                      counts_path: str) -> DataFrame:
     """The status board from the latest state per key of the three changelogs."""

@@ -18,17 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.operators.common import latest_by_key
 
 
-# Messages of state per state-store partition when sizing a stream from its input.
-ROWS_PER_STATE_PARTITION = 250_000
-
-
-def state_partitions_for(spark: SparkSession, rows: int) -> int:
-    """State-store partitions for a stream expected to hold about ``rows`` keys:
-    one per ``ROWS_PER_STATE_PARTITION``, at least 2, at most the parallelism."""
-    wanted = -(-rows // ROWS_PER_STATE_PARTITION)
-    return max(2, min(spark.sparkContext.defaultParallelism, wanted))
-
-
 class ChangelogSink:
     """foreachBatch target writing each micro-batch to ``path/batch_id=<n>``."""
 
@@ -160,7 +149,3 @@ def run_available_logged(stream: DataFrame, log: ProgressLog, *, poll_seconds: f
     query.awaitTermination()
     log.record(query.recentProgress)
     return query
-
-
-def tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.withColumn("batch_id", F.lit(batch_id).cast("long"))

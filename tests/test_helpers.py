@@ -1,23 +1,12 @@
-"""Helpers: state partition sizing, record publishing into a given number of
-files, the checkpoint folder, and the size-checked broadcast."""
+"""Helpers: record publishing into a given number of files, the checkpoint folder and
+the command line."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
-from signalyard.operators.common import bounded_broadcast
 from signalyard.session import checkpoint_root, fresh_dir
 from signalyard.sources.topics import publish_records
-from signalyard.streaming.runner import ROWS_PER_STATE_PARTITION, state_partitions_for
-
-
-def test_state_partitions_follow_volume(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    assert state_partitions_for(spark, 10) == 2
-    assert state_partitions_for(spark, 3 * ROWS_PER_STATE_PARTITION) == min(3, parallelism)
-    assert state_partitions_for(spark, 10 ** 12) == parallelism
 
 
 def test_records_split_into_requested_files(spark, small):
@@ -37,17 +26,6 @@ def test_fresh_dirs_live_under_the_checkpoint_root(spark):
     assert first != second and first.startswith(root) and second.startswith(root)
 
 
-def test_broadcast_only_below_the_bound(spark):
-    small_side = spark.range(10)
-    large_side = spark.range(1000)
-    plan = bounded_broadcast(small_side, max_rows=100).join(spark.range(5), "id") \
-        ._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in plan.lower()
-    unhinted = bounded_broadcast(large_side, max_rows=100)
-    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()
-    assert unhinted.where(F.col("id") < 5).count() == 5
-
-
 def test_command_line_runs_a_job(small, tmp_path):
     import subprocess
     import sys

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from signalyard.plans import avro_feeds
 from signalyard.sources import avro, files
+from signalyard.sources.files import read_stations_csv
+from signalyard.sources.sinks import committed_mark
+from signalyard.sources.topics import kafka_messages
 
 
 def _zigzag_varint(n: int) -> bytes:
@@ -166,3 +169,21 @@ def test_turnstile_and_weather_round_trip(spark, request, which):
         got = Counter(tuple(r) for r in decoded.select(*names).collect())
         want = Counter(tuple(r) for r in source.collect())
         assert got == want, feed
+
+
+def test_quoted_csv_field_with_quote_and_comma(spark, tmp_path):
+    path = tmp_path / "stations.csv"
+    path.write_text('stop_id,stop_name\n1,"The ""Loop"", North"\n')
+    assert [tuple(r) for r in read_stations_csv(spark, str(path)).collect()] == [(1, 'The "Loop", North')]
+
+
+def test_unreadable_capture_output_is_an_error(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("made up: not a parquet file")
+    with pytest.raises(Exception):
+        committed_mark(spark, str(tmp_path))
+    assert committed_mark(spark, str(tmp_path / "missing")) is None
+
+
+def test_kafka_messages_have_the_sink_columns(spark):
+    rows = spark.createDataFrame([("7", '{"a":1}', "t", 3)], "key string, value string, topic string, extra int")
+    assert [tuple(r) for r in kafka_messages(rows).collect()] == [(b"7", b'{"a":1}', "t")]

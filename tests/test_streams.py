@@ -15,7 +15,9 @@ from signalyard.plans import transit as transit_plans
 from signalyard.schemas import ENVELOPE
 from signalyard.session import fresh_dir
 from signalyard.sources.topics import offline_topic_stream, publish_envelope
+from signalyard.streaming import board
 from signalyard.streaming import calls as sc
+from signalyard.streaming.handler import start_handler
 from signalyard.streaming.runner import ChangelogSink, latest_state, read_changes, run_available
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -64,7 +66,7 @@ def test_copies_count_once_across_batches(spark):
     publish_envelope(first, topic)
     publish_envelope(first.limit(1), topic)
     stream = sc.hourly_call_stats(offline_topic_stream(spark, topic, max_files_per_trigger=1),
-                                  _codes(spark))
+                                  _codes(spark), dedupe=True)
     run_available(stream, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"))
     final = latest_state(spark, f"{work}/changes", sc.STATS_KEYS, sc.STATS_VALUES).collect()
     assert [r["count"] for r in final] == [2]
@@ -189,7 +191,7 @@ def test_board_streams_survive_restart(spark, small):
     from signalyard.streaming import board as sb
     from signalyard.sources.topics import publish_records, record_stream
     work = fresh_dir(spark, "board-restart")
-    tables = {name: spark.read.parquet(f"{small}/{name}.parquet")
+    tables = {name: spark.read.parquet(f"{small}/{name}.parquet").distinct()
               for name in ("stops", "arrivals", "turnstile_readings", "weather_readings")}
     order = {"stops": ["stop_id"]}
     halves = {}
@@ -236,7 +238,7 @@ def test_changelog_stream_applies_deletes_across_batches(spark):
 
 def test_progress_lists_every_batch(spark, small):
     progress = plans.call_stream_progress(spark, small, cap=100).collect()
-    total = spark.read.parquet(f"{small}/call_feed.parquet").count()
+    total = spark.read.parquet(f"{small}/call_feed.parquet").distinct().count()
     assert sum(r.input_rows for r in progress) == total
     assert sorted(r.batch_id for r in progress) == list(range(len(progress)))
     assert max(r.input_rows for r in progress) <= 100
@@ -245,7 +247,7 @@ def test_progress_lists_every_batch(spark, small):
 def test_long_running_flagship_drains_and_stops(spark, small):
     work = fresh_dir(spark, "flagship-live")
     topic = f"{work}/topic"
-    publish_envelope(spark.read.parquet(f"{small}/call_feed.parquet"), topic, records_per_file=200)
+    publish_envelope(spark.read.parquet(f"{small}/call_feed.parquet").distinct(), topic, records_per_file=200)
     messages = sc.call_topic_stream(spark, topic_dir=topic)
     codes = spark.read.parquet(f"{small}/radio_codes.parquet")
     query = sc.start_hourly_call_stats(messages, codes, checkpoint=f"{work}/checkpoint",
@@ -271,3 +273,70 @@ def test_bounded_copy_removal_keeps_counts(spark, small):
     final = latest_state(spark, f"{work}/changes", sc.STATS_KEYS, sc.STATS_VALUES)
     assert_same_rows(final.select(*call_plans.hourly_call_stats(spark, small).columns),
                      call_plans.HOURLY_CALL_STATS_SQL, small)
+
+
+def test_callback_gets_each_message_once(spark, small):
+    work = fresh_dir(spark, "callback-test")
+    given = []
+
+    def count(batch, batch_id):
+        given.extend((r.topic, r.partition, r.offset) for r in batch.collect())
+
+    arrivals = plans._feed_stream(spark, small, "arrivals", work, 300).select("topic", "partition", "offset")
+    start_handler(arrivals, count, checkpoint=f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    stored = spark.read.parquet(f"{small}/arrivals.parquet").select("topic", "partition", "offset").distinct()
+    assert sorted(given) == sorted(map(tuple, stored.collect()))
+
+
+def test_console_stream_keeps_no_state(spark, small):
+    stream = sc.payload_passthrough(plans._feed_stream(spark, small, "call_feed", fresh_dir(spark, "console-plan")))
+    assert "Deduplicate" not in stream._jdf.queryExecution().analyzed().toString()
+
+
+def test_late_calls_do_not_depend_on_partitions(spark, small):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("4", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(spark_rows(plans.call_late_watermark(spark, small)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] and results[0] == results[1]
+
+
+def test_offsets_rise_from_batch_to_batch(spark, small, monkeypatch):
+    seen = []
+
+    def summarise(readings, work):
+        def note(batch, batch_id):
+            seen.append((batch_id, *batch.agg(F.min("offset"), F.max("offset")).first()))
+        return run_available(readings, checkpoint=f"{work}/offsets", sink=note, output_mode="append")
+
+    monkeypatch.setattr(plans, "run_summary", summarise)
+    monkeypatch.setattr(plans, "latest_summary_counts", lambda records: records)
+    monkeypatch.setattr(plans, "read_changes", lambda *_: None)
+    plans.latest_station_count(spark, small)
+    assert len(seen) == 10
+    assert all(before[2] < after[1] for before, after in zip(seen, seen[1:]))
+
+
+def test_board_streams_run_side_by_side(spark, small):
+    work = fresh_dir(spark, "live-board")
+    feeds = [plans._feed_stream(spark, small, name, work, 2000) for name in ("arrivals", "turnstile_readings", "weather_readings")]
+    stops = plans._feed_stream(spark, small, "stops", work, num_files=2, order=["stop_id"])
+    queries = board.start_board(stops, *feeds, work, trigger={"processingTime": "1 second"}, state_partitions=2)
+    try:
+        assert all(query.isActive for query in queries.values()) and len(queries) == 4
+        for query in queries.values():
+            query.processAllAvailable()
+    finally:
+        for query in queries.values():
+            query.stop()
+    paths = [board.changes_path(work, name) for name in ("registry", "platforms", "counts")]
+    assert spark_rows(board.board_from_state(spark, *paths)) == spark_rows(transit_plans.status_board(spark, small))
+
+
+def test_registry_and_weather_as_streams(spark, small):
+    assert spark_rows(plans.station_registry(spark, small)) == spark_rows(transit_plans.station_registry(spark, small))
+    assert spark_rows(plans.latest_weather(spark, small)) == spark_rows(transit_plans.latest_weather(spark, small))

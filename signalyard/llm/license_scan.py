@@ -48,7 +48,7 @@ KNOWN = [
 def canonical(text: Column) -> Column:
     """The text in lower case without copyright lines, punctuation and extra space, with
     one spelling for equivalent words."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©)(?: |\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\W*(?:\(c\)|©|[0-9]{4})|\(c\) *[0-9]{4}|© *[0-9]{4})[^\n]*$", " ")
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for word, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(f" {word} "), F.lit(f" {usual} "))

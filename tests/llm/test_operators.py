@@ -112,7 +112,7 @@ def test_licenses_by_canonical_text(spark):
     texts = [changed, license_scan.MIT_GRANT + " and more", "text\nReleased under the MIT Licence!\nmore", None, "", "copyright"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = _rows(license_scan.scan_licenses(docs, license_scan.known_licenses(spark)))
-    assert found == {0: ("MIT", []), 1: (None, []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
+    assert found == {0: ("MIT", ["MIT"]), 1: (None, []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
 def test_near_duplicates_equal_all_pairs(spark, docs):

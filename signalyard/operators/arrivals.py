@@ -90,6 +90,24 @@ def headways(arrivals: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFra
         (F.col("key_timestamp") - F.col("prev_key_timestamp")).alias("headway_ms"))
 
 
+def section_times(arrivals: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Typical and slow running times between successive stations: per line, station
+    left, side and station reached, the number of trips and the durations that half and
+    nine tenths of them do not exceed. An arrival is a trip if the station it names as
+    the previous one is where its train was last seen."""
+    base = board_lines(arrivals).select(*MESSAGE_ID, "key_timestamp", "line", "train_id", "station_id",
+                                        "direction", "prev_station_id")
+    seen = previous_in_sequence(base, ["line", "train_id"], SEQ, ["station_id", "direction", "key_timestamp"],
+                                F.floor(F.col("key_timestamp") / bucket_ms), prefix="seen_")
+    trips = seen.where(F.col("prev_station_id") == F.col("seen_station_id")).select(
+        "line", F.col("seen_station_id").alias("from_station_id"),
+        F.when(F.col("seen_direction") == "a", "a").otherwise("b").alias("from_direction"),
+        F.col("station_id").alias("to_station_id"), (F.col("key_timestamp") - F.col("seen_key_timestamp")).alias("ms"))
+    exceeded = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY ms)").cast("long")
+    return trips.groupBy("line", "from_station_id", "from_direction", "to_station_id").agg(
+        F.count(F.lit(1)).alias("trips"), exceeded(0.5).alias("median_ms"), exceeded(0.9).alias("p90_ms"))
+
+
 def status_labels(arrivals: DataFrame) -> DataFrame:
     return arrivals.select(*MESSAGE_ID, "train_status",
                            fx.train_status_label(F.col("train_status")).alias("status_label"),

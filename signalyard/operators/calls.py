@@ -211,3 +211,21 @@ def type_variants(calls: DataFrame) -> DataFrame:
     variants = F.count(F.lit(1)).over(Window.partitionBy("type_key"))
     return keyed.select("type_key", "original_crime_type_name", "calls",
                         variants.alias("variants"))
+
+
+def surges(calls: DataFrame, days: int = 28, least_variance: int = 784) -> DataFrame:
+    """Days on which a call type came in far more often than in the ``days`` before:
+    more than three standard deviations above their mean, a deviation below 1 counting
+    as 1. Days without calls count as 0; a day is judged once the feed covers the days
+    before it. Compared in whole numbers, so no rounding decides."""
+    daily = (calls.where(F.col("call_date_time").isNotNull())
+             .groupBy("original_crime_type_name", utc_day(F.col("call_date_time")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("calls")).withColumn("_n", F.unix_date("day")))
+    first = F.lit(daily.agg(F.min("_n")).first()[0]).cast("int")
+    before = Window.partitionBy("original_crime_type_name").orderBy("_n").rangeBetween(-days, -1)
+    usual = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
+    judged = daily.withColumns({"_s": usual(F.col("calls")), "_q": usual(F.col("calls") * F.col("calls"))})
+    above = days * F.col("calls") - F.col("_s")
+    spread = F.greatest(days * F.col("_q") - F.col("_s") * F.col("_s"), F.lit(least_variance))
+    return judged.where((F.col("_n") - days >= first) & (above > 0) & (above * above > 9 * spread)).select(
+        "original_crime_type_name", "day", "calls", (F.col("_s") / days).alias("usual"))

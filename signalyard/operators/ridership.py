@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
+from signalyard.functions.times import hour_of_day, utc_date
 
 # Seconds per simulation step.
 DEFAULT_STEP_SECONDS = 300
@@ -57,3 +58,30 @@ def expected_entries(ridership: DataFrame, curve: DataFrame,
         "station_id", "hour", "ridership_ratio",
         fx.entries_per_step(F.col("riders"), F.col("ridership_ratio"),
                             F.lit(divisor)).alias("expected_entries"))
+
+
+def observed_seed(readings: DataFrame, names: DataFrame) -> DataFrame:
+    """Monthly ridership per station in the form of the ridership seed, from what the
+    turnstiles counted. Averages are over all weekdays, Saturdays and Sundays of the
+    calendar month, with or without readings. ``names`` has ``station_id, station_name``."""
+    day = utc_date(F.col("key_timestamp"))
+    daily = readings.select("station_id", "num_entries", F.trunc(day, "month").alias("_month"),
+                            F.weekday(day).alias("_weekday"))
+    classes = {"avg_weekday_rides": (0, 4), "avg_saturday_rides": (5, 5), "avg_sunday_holiday_rides": (6, 6)}
+    sums = daily.groupBy("station_id", "_month").agg(
+        F.sum("num_entries").alias("month_total"),
+        *(F.sum(F.when(F.col("_weekday").between(*days), F.col("num_entries")).otherwise(0)).alias(name)
+          for name, days in classes.items()))
+    dates = F.sequence("_month", F.last_day("_month"))
+    average = lambda name, days: (F.col(name) / F.size(F.filter(dates, lambda d: F.weekday(d).between(*days)))).alias(name)
+    return sums.join(names, "station_id", "left").select(
+        "station_id", "station_name", F.date_format("_month", "MM/'01'/yyyy").alias("month_beginning"),
+        *(average(name, days) for name, days in classes.items()), "month_total")
+
+
+def observed_curve(readings: DataFrame) -> DataFrame:
+    """Each hour's share of all entries, ``hour, ridership_ratio`` for the hours 0 to 23."""
+    hours = readings.groupBy(hour_of_day(F.col("key_timestamp")).alias("hour")).agg(F.sum("num_entries").alias("n"))
+    total = F.lit(hours.agg(F.sum("n")).first()[0])
+    return readings.sparkSession.range(24).select(F.col("id").cast("int").alias("hour")).join(hours, "hour", "left").select(
+        "hour", F.coalesce(F.col("n") / total, F.lit(0.0)).alias("ridership_ratio"))

@@ -67,9 +67,9 @@ def write_feeds(encoded: DataFrame, path: str) -> None:
 
 
 def decode_arrivals(messages: DataFrame) -> DataFrame:
-    """Typed arrival rows from Avro arrival messages (5-byte header skipped)."""
+    """Typed arrival rows from Avro arrival messages."""
     values = avro.decode(messages, "value", avro.ARRIVAL_VALUE)
-    keyed = avro.decode(values, "key", KEY_FIELDS, prefix="_key")
+    keyed = avro.decode(values, "key", KEY_FIELDS)
     return keyed.select(*MESSAGE_ID, "key_timestamp",
                         *[name for name, _ in avro.ARRIVAL_VALUE])
 
@@ -80,6 +80,35 @@ def avro_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_arrivals(messages)
 
 
+def ingest_feeds(messages: DataFrame, path: str, value_schema_id: int = 1) -> DataFrame:
+    """Decode the messages of all feeds. Good ones go to one typed table per feed,
+    ``path/<feed>``; those that do not fit their feed's schema go to ``path/set-aside``,
+    bytes unchanged, with ``reason`` and ``schema_id``. Returns what was set aside."""
+    bad = None
+    for feed, _, fields in FEEDS:
+        own = avro.decode(messages.where(F.col("feed") == feed), "value", fields, schema_id=value_schema_id, reason="reason")
+        good = avro.decode(own.where(F.col("reason").isNull()), "key", KEY_FIELDS)
+        good.select(*MESSAGE_ID, "key_timestamp", *(name for name, _ in fields)).write.parquet(f"{path}/{feed}")
+        faulty = own.where(F.col("reason").isNotNull()).select(
+            "feed", *MESSAGE_ID, "key", "value", "reason", F.col("reason_schema_id").alias("schema_id"))
+        bad = faulty if bad is None else bad.unionByName(faulty)
+    bad.write.parquet(f"{path}/set-aside")
+    return messages.sparkSession.read.parquet(f"{path}/set-aside")
+
+
+def avro_ingest_all_feeds(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The published Avro messages of all feeds decoded back into typed tables under
+    ``path`` (a fresh folder when none is given); returns their rows together, null in
+    the columns that a feed lacks."""
+    path = path or f"{fresh_dir(spark, 'avro-ingest')}/feeds"
+    ingest_feeds(avro_publish(spark, tables_dir), path)
+    rows = None
+    for feed, _, _ in FEEDS:
+        own = spark.read.parquet(f"{path}/{feed}").select(F.lit(feed).alias("feed"), "*")
+        rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
+    return rows
+
+
 AVRO_INGEST_SQL = """
 SELECT topic, "partition", "offset", key_timestamp, station_id, train_id, direction,
        train_status, prev_station_id, prev_direction

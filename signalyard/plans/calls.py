@@ -116,6 +116,11 @@ def call_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.type_variants(distinct_calls(spark, tables_dir, ["original_crime_type_name"]))
 
 
+def call_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a call type came in far more often than in the four weeks before."""
+    return ops.surges(distinct_calls(spark, tables_dir, ["original_crime_type_name", "call_date_time"]))
+
+
 def call_feed_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of the feed, all topics, with key and payload as text."""
     return inspect_messages(distinct_messages(call_feed(spark, tables_dir).select(

@@ -168,6 +168,20 @@ def previous_stop(spark, tables_dir):
                                                           "station_id", "direction"]))
 
 
+def section_travel_times(spark, tables_dir):
+    """Typical and slow running times between successive stations on each line."""
+    return arr.section_times(arrivals(spark, tables_dir, ["key_timestamp", "line", "train_id", "station_id",
+                                                          "direction", "prev_station_id"]))
+
+
+def ridership_seed_refresh(spark, tables_dir, curve_path: str | None = None):
+    """The ridership seed rebuilt from the turnstile readings; the hourly curve is written
+    to ``curve_path`` (a fresh folder when none is given)."""
+    counted = readings(spark, tables_dir, ["key_timestamp", "station_id", "num_entries"])
+    rid.observed_curve(counted).write.parquet(curve_path or f"{fresh_dir(spark, 'ridership')}/ridership_curve")
+    return rid.observed_seed(counted, st.station_names(stops(spark, tables_dir)))
+
+
 def train_status_label(spark, tables_dir):
     """Train status codes decoded into labels and a broken-down flag."""
     return arr.status_labels(arrivals(spark, tables_dir, ["train_status"]))

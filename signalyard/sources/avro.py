@@ -1,5 +1,5 @@
-"""Schema-registry Avro messages for flat records, encoded and decoded with
-built-in column expressions, so the work stays in the JVM and needs no extra jar.
+"""Schema-registry Avro messages for flat records, without an extra jar: encoded with
+built-in column expressions, decoded in Arrow batches.
 
 Wire format: byte 0, the schema id as 4 bytes big-endian, then the Avro binary
 encoding of the record: int and long as zig-zag varints, string as a varint byte
@@ -12,10 +12,13 @@ give the same record bytes; this module covers the flat field types the feeds us
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import struct
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Record layouts as (field, type); a list type is a union with null.
 TIMESTAMP_KEY = [("timestamp", "long")]
@@ -25,7 +28,8 @@ ARRIVAL_VALUE = [("station_id", "int"), ("train_id", "string"), ("direction", "s
 TURNSTILE_VALUE = [("station_id", "int"), ("station_name", "string"), ("num_entries", "long")]
 WEATHER_VALUE = [("temperature", "float"), ("status", "string")]
 
-SPARK_TYPES = {"int": "int", "long": "long", "float": "float", "string": "string"}
+SPARK_TYPES = {"int": T.IntegerType, "long": T.LongType, "float": T.FloatType, "string": T.StringType}
+ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "float": pa.float32(), "string": pa.string()}
 HEADER_BYTES = 5
 
 
@@ -106,79 +110,88 @@ def encode(fields: Sequence[tuple], schema_id: int) -> Column:
 
 
 # ---- decoding ------------------------------------------------------------------
-# Fields are read one after another by a single ``aggregate`` over a list of read
-# steps: a union field is two steps (its branch index, then its value). The
-# accumulator holds the read position, whether the next value is absent (null
-# branch) and the values read so far (as text). Every step reads at the
-# accumulator's position, and varints are unrolled over their at most ten bytes,
-# so no expression nests another and no array is built per field.
 
-_KIND_CODES = {"int": 0, "long": 0, "string": 1, "float": 2}
-_BRANCH_STEP = 9
 
+def _varint_at(data: bytes, at: int) -> tuple[int, int]:
+    """(value, position after it) of the zig-zag varint that starts at ``at``."""
+    raw = shift = 0
+    while True:
+        byte = data[at]
+        at += 1
+        raw |= (byte & 127) << shift
+        if byte < 128:
+            return (raw >> 1) ^ -(raw & 1), at
+        shift += 7
 
-def _steps(fields: Sequence[tuple]) -> list[int]:
-    steps = []
+
+def _record(data: bytes, fields: Sequence[tuple]) -> list:
+    """The values of one message's fields; an IndexError if it ends too early."""
+    values, at = [], HEADER_BYTES
     for _, kind in fields:
         if isinstance(kind, list):
-            steps.append(_BRANCH_STEP)
-            kind = [k for k in kind if k != "null"][0]
-        steps.append(_KIND_CODES[kind])
-    return steps
-
-
-def _byte_array(raw: Column) -> Column:
-    hexed = F.hex(raw)
-    return F.transform(F.sequence(F.lit(0), F.greatest(F.octet_length(raw) - 1, F.lit(0))),
-                       lambda i: F.conv(F.substring(hexed, i * 2 + 1, 2), 16, 10).cast("int"))
-
-
-def _varint_at(data: Column, pos: Column) -> tuple[Column, Column]:
-    """(value, position after it) of the zig-zag varint starting at ``pos``."""
-    bytes_ = [F.get(data, pos + k) for k in range(10)]
-    length = None
-    for k, b in enumerate(bytes_):
-        length = (F.when if length is None else length.when)(b < 128, F.lit(k + 1))
-    raw = F.lit(0).cast("long")
-    for k, b in enumerate(bytes_):
-        part = F.shiftleft(b.bitwiseAND(F.lit(127)).cast("long"), 7 * k)
-        raw = raw.bitwiseOR(F.when(length > k, part).otherwise(F.lit(0).cast("long")))
-    value = F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
-    return F.when(length.isNotNull(), value), pos + length
-
-
-def decode(df: DataFrame, raw: str, fields: Sequence[tuple], prefix: str = "_avro") -> DataFrame:
-    """Add one column per field, decoded from the wire-format message in ``raw``."""
-    raw_col = F.col(raw)
-    data = F.col(f"{prefix}_bytes")
-    steps = F.array(*[F.lit(code) for code in _steps(fields)])
-    start = F.struct(F.lit(HEADER_BYTES).alias("pos"), F.lit(False).alias("absent"),
-                     F.array().cast("array<string>").alias("vals"))
-
-    def step(acc: Column, code: Column) -> Column:
-        pos, absent, vals = acc["pos"], acc["absent"], acc["vals"]
-        number, after_number = _varint_at(data, pos)
-        text = F.decode(F.substring(raw_col, after_number + 1, number.cast("int")), "UTF-8")
-        bits = F.get(data, pos)
-        for k in range(1, 4):
-            bits = bits.bitwiseOR(F.shiftleft(F.get(data, pos + k), 8 * k))
-        real = F.when(bits.isNotNull(), F.call_function(
-            "reflect", F.lit("java.lang.Float"), F.lit("intBitsToFloat"), bits.cast("int")))
-        value = (F.when(code == 0, number.cast("string")).when(code == 1, text)
-                 .when(code == 2, real))
-        after = (F.when(code == 0, after_number)
-                 .when(code == 1, after_number + number.cast("int"))
-                 .when(code == 2, pos + 4))
-        is_branch = code == _BRANCH_STEP
-        return F.struct(
-            F.when(is_branch, after_number).when(absent, pos).otherwise(after).alias("pos"),
-            (is_branch & (number == 0)).alias("absent"),
-            F.when(is_branch, vals)
-            .otherwise(F.array_append(vals, F.when(~absent, value))).alias("vals"))
-
-    decoded = df.withColumn(f"{prefix}_bytes", _byte_array(raw_col)).withColumn(
-        f"{prefix}_vals", F.aggregate(steps, start, step)["vals"])
-    cols = [F.get(F.col(f"{prefix}_vals"), i).cast(
-        SPARK_TYPES[[k for k in kind if k != "null"][0]] if isinstance(kind, list)
-        else SPARK_TYPES[kind]).alias(name) for i, (name, kind) in enumerate(fields)]
-    return decoded.select(*[c for c in df.columns], *cols)
+            branch, at = _varint_at(data, at)
+            kind = kind[branch]
+        if kind == "null":
+            values.append(None)
+            continue
+        if kind == "float":
+            size, end = 4, at + 4
+        else:
+            size, at = _varint_at(data, at)
+            end = at + size if kind == "string" else at
+        if end > len(data) or end < at:
+            raise IndexError("the message ends inside a field")
+        values.append(struct.unpack_from("<f", data, at)[0] if kind == "float"
+                      else data[at:end].decode() if kind == "string" else size)
+        at = end
+    return values
+
+
+def header_fault(data: bytes, schema_id: int | None) -> tuple[str | None, int | None]:
+    """What is wrong with a message's header, if anything, and the schema id in it."""
+    if len(data) < HEADER_BYTES or data[0]:
+        return "bad_header", None
+    found = int.from_bytes(data[1:HEADER_BYTES], "big", signed=True)
+    return ("unknown_schema" if schema_id not in (None, found) else None), found
+
+
+def decode(df: DataFrame, raw: str, fields: Sequence[tuple], *, schema_id: int | None = None,
+           reason: str | None = None) -> DataFrame:
+    """Add one column per field, decoded from the wire-format message in ``raw``.
+
+    A message that does not fit has null fields. With ``reason`` that column says why:
+    ``bad_header`` (shorter than the header, or its first byte is not 0),
+    ``unknown_schema`` (not ``schema_id``, if one is given) or ``bad_body`` (it ends
+    before the record does, or holds text that is not UTF-8), null for a good message;
+    ``<reason>_schema_id`` is the schema id found. A null message stays null throughout.
+    Whole Arrow batches are decoded at once.
+    """
+    kinds = [next(k for k in kind if k != "null") if isinstance(kind, list) else kind for _, kind in fields]
+    added = [T.StructField(name, SPARK_TYPES[kind]()) for (name, _), kind in zip(fields, kinds)]
+    if reason:
+        added += [T.StructField(reason, T.StringType()), T.StructField(f"{reason}_schema_id", T.IntegerType())]
+    kept = [f for f in df.schema.fields if f.name not in {x.name for x in added}]
+    types = [ARROW_TYPES[kind] for kind in kinds]
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, faults, ids = [], [], []
+            for data in batch.column(batch.schema.get_field_index(raw)).to_pylist():
+                fault, found = (None, None) if data is None else header_fault(data, schema_id)
+                values = [None] * len(fields)
+                if data is not None and fault is None:
+                    try:
+                        values = _record(data, fields)
+                    except (IndexError, UnicodeDecodeError):
+                        fault = "bad_body"
+                rows.append(values)
+                faults.append(fault)
+                ids.append(found)
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(types)]
+            if reason:
+                columns += [pa.array(faults, pa.string()), pa.array(ids, pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(batch.schema.get_field_index(f.name)) for f in kept), *columns],
+                names=[f.name for f in kept + added])
+
+    return df.mapInArrow(decoded, T.StructType(kept + added))

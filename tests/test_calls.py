@@ -192,3 +192,14 @@ def test_only_one_json_object_counts_as_a_call(spark):
     assert {r.offset for r in ops.parse_calls(messages).where("disposition = 'ADV'").collect()} == good
     assert {r.offset for r in ops.with_reason(messages).where("reason = 'bad_json'").collect()} == set(range(8)) - good
     assert [r["count"] for r in ops.count_calls_by_hour(ops.parse_calls(messages)).collect()] == [2]
+
+
+def test_surge_is_judged_against_the_four_weeks_before(spark):
+    start = dt.date(2025, 7, 1)
+    days = {0: 1, 10: 2, 27: 4, 28: 4, 29: 9}
+    rows = [("Noise", f"{start + dt.timedelta(days=d)} 12:00:00") for d, n in days.items() for _ in range(n)]
+    calls = spark.createDataFrame(rows, "original_crime_type_name string, t string").withColumn("call_date_time", F.to_timestamp("t"))
+    # Day 28: 4 calls after 7 in 28 days, of which the sum of squares is 21: (112 - 7)^2 > 9 * 784.
+    # Day 29: 9 calls after 2 + 4 + 4: (252 - 10)^2 > 9 * (28 * 36 - 100).
+    found = [(r.day, r.calls, r.usual) for r in ops.surges(calls).orderBy("day").collect()]
+    assert found == [(start + dt.timedelta(days=28), 4, 0.25), (start + dt.timedelta(days=29), 9, 10 / 28)]

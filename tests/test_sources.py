@@ -187,3 +187,23 @@ def test_unreadable_capture_output_is_an_error(spark, tmp_path):
 def test_kafka_messages_have_the_sink_columns(spark):
     rows = spark.createDataFrame([("7", '{"a":1}', "t", 3)], "key string, value string, topic string, extra int")
     assert [tuple(r) for r in kafka_messages(rows).collect()] == [(b"7", b'{"a":1}', "t")]
+
+
+def test_messages_that_do_not_fit_are_set_aside(spark):
+    # Made-up damage to a good message.
+    good = _brute_avro((7, "é", 300), avro.TURNSTILE_VALUE, 1)
+    cases = [good, b"\x01" + good[1:], b"\x00\x00\x00\x03\xe7" + good[5:], good[:-1], good[:3], None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(cases)], "i int, v binary")
+    rows = avro.decode(df, "v", avro.TURNSTILE_VALUE, schema_id=1, reason="reason").orderBy("i").collect()
+    assert [(r.reason, r.reason_schema_id) for r in rows] == [
+        (None, 1), ("bad_header", None), ("unknown_schema", 999), ("bad_body", 1), ("bad_header", None), (None, None)]
+    assert (rows[0].station_id, rows[0].station_name, rows[0].num_entries) == (7, "é", 300)
+    assert all(r.station_id is None for r in rows[1:])
+
+
+def test_all_feeds_come_back(spark, small):
+    rows = avro_feeds.avro_ingest_all_feeds(spark, small)
+    turnstiles = spark.read.parquet(f"{small}/turnstile_readings.parquet").distinct().where("station_name is not null")
+    names = ["topic", "partition", "offset", "key_timestamp", "station_id", "station_name", "num_entries"]
+    back = rows.where("feed = 'turnstile'").select(names)
+    assert back.count() == turnstiles.count() and back.exceptAll(turnstiles.select(names)).isEmpty()

@@ -368,3 +368,31 @@ def test_counts_shared_across_lines_and_ratio_rules(spark):
             for r in tur.compare_with_expected(observed, ridership, curve).collect()}
     # Saturday figure 16 × 0.25 = 4; a zero expectation and a missing station give no ratio.
     assert rows == {1: (4, 2.5), 2: (0, None), 3: (None, None)}
+
+
+def test_running_times_between_stations(spark):
+    from signalyard.operators import arrivals as arr
+
+    rows, offset = [], 0
+    for run, ms in enumerate((100, 200, 300, 1000)):
+        for station, at, previous in ((1, 0, None), (2, ms, 1), (4, ms + 50, 3)):
+            rows.append(("t", 0, offset, at, "red", f"RL00{run}", station, "a" if run else "A", previous))
+            offset += 1
+    table = spark.createDataFrame(rows, "topic string, partition int, offset long, key_timestamp long, line string, "
+                                        "train_id string, station_id int, direction string, prev_station_id long")
+    found = {tuple(r) for r in arr.section_times(table).collect()}
+    assert found == {("red", 1, "a", 2, 3, 300, 1000), ("red", 1, "b", 2, 1, 100, 100)}
+
+
+def test_seed_rebuilt_from_readings(spark):
+    from signalyard.operators import ridership as rid
+
+    day = 86_400_000
+    first = 20_270 * day  # Tuesday, 2025-07-01
+    rows = [(7, first, 46), (7, first + 4 * day + 3_600_000, 8), (7, first + 5 * day, 6), (8, first, 0)]
+    readings = spark.createDataFrame(rows, "station_id int, key_timestamp long, num_entries long")
+    names = spark.createDataFrame([(7, "Loop")], "station_id int, station_name string")
+    found = {tuple(r) for r in rid.observed_seed(readings, names).collect()}
+    assert found == {(7, "Loop", "07/01/2025", 2.0, 2.0, 1.5, 60), (8, None, "07/01/2025", 0.0, 0.0, 0.0, 0)}
+    curve = {r.hour: r.ridership_ratio for r in rid.observed_curve(readings).collect()}
+    assert len(curve) == 24 and curve[0] == 52 / 60 and curve[1] == 8 / 60

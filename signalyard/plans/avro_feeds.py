@@ -57,13 +57,13 @@ def avro_publish(spark: SparkSession, tables_dir: str, key_schema_id: int = 1,
 
 
 def write_feeds(encoded: DataFrame, path: str) -> None:
-    """Write, in one pass, the messages under ``path/outcome=published/topic=...``
+    """Write, in one pass, the messages under ``path/outcome=published/feed=...``
     and the rejected records with their offending field under
     ``path/outcome=rejected``."""
     write_outcomes(encoded.select(
         "feed", *MESSAGE_ID, "key", "value", "rejected_field",
         F.when(F.col("rejected_field").isNull(), "published").otherwise("rejected")
-        .alias("outcome")), path, ["outcome", "topic"])
+        .alias("outcome")), path, ["outcome", "feed"])
 
 
 def decode_arrivals(messages: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def decode_arrivals(messages: DataFrame) -> DataFrame:
 
 def avro_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The arrival messages of the Avro publisher decoded back into arrivals."""
-    messages = avro_publish(spark, tables_dir).where(F.col("feed") == "arrival")
+    messages = encoded_feeds(spark, tables_dir).where((F.col("feed") == "arrival") & F.col("rejected_field").isNull())
     return decode_arrivals(messages)
 
 

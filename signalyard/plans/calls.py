@@ -64,17 +64,16 @@ def hourly_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def call_feed_quarantine(spark: SparkSession, tables_dir: str,
                          output_path: str | None = None) -> DataFrame:
-    """Call messages set aside with the reason they cannot be used. The
-    valid calls and the quarantined messages are written in one pass under
-    ``output_path`` (a fresh folder when none is given), to ``outcome=valid`` and ``outcome=quarantined``, each partitioned by
-    the UTC ``event_date`` of the call time, so time-range reports read only their
-    days.
-    """
+    """Call messages set aside with the reason they cannot be used. The valid calls and
+    the quarantined messages are written in one pass under ``output_path`` (a fresh
+    folder when none is given), to ``outcome=valid`` and ``outcome=quarantined``, each
+    partitioned by the UTC ``event_month`` of the call time, so time-range reports read
+    only their months."""
     output_path = output_path or f"{fresh_dir(spark, 'call-quarantine')}/calls"
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
     classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
-    dated = classified.withColumn("event_date", utc_day(F.col("call_date_time")))
-    write_outcomes(dated, output_path, ["outcome", "event_date"])
+    dated = classified.withColumn("event_month", F.trunc(utc_day(F.col("call_date_time")), "month"))
+    write_outcomes(dated, output_path, ["outcome", "event_month"])
     quarantined = spark.read.parquet(output_path).where(F.col("outcome") == "quarantined")
     return quarantined.select("partition", "offset", "reason")
 

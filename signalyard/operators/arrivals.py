@@ -179,6 +179,23 @@ def platform_occupancy(state: DataFrame, registry: DataFrame) -> DataFrame:
                     "train_id", "train_status"))
 
 
+def platform_periods(arrivals: DataFrame, registry: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """The periods in which trains stood at registered platforms, each named by the
+    message of its arrival: from the arrival to the platform's next event, whichever
+    train causes it. ``to_ms`` is null while no event has followed."""
+    platform = ["line", "station_id", "direction"]
+    stay = [*MESSAGE_ID, "key_timestamp", "phase", "train_id", "train_status"]
+    events = platform_events(arrivals).join(registry_pairs(registry), ["line", "station_id"], "left_semi")
+    followed = previous_in_sequence(events, platform, [*SEQ, "phase"], stay,
+                                    F.floor(F.col("key_timestamp") / bucket_ms))
+    closed = followed.select(*platform, *[F.col(f"prev_{c}").alias(c) for c in stay], F.col("key_timestamp").alias("to_ms"))
+    last = F.max_by(F.struct(*stay), F.struct(*SEQ, "phase")).alias("_last")
+    still = events.groupBy(*platform).agg(last).select(*platform, "_last.*", F.lit(None).cast("long").alias("to_ms"))
+    return closed.unionByName(still).where(F.col("phase") == 1).select(
+        *MESSAGE_ID, "line", F.col("station_id").cast("int").alias("station_id"), "direction", "train_id", "train_status",
+        F.col("key_timestamp").alias("from_ms"), "to_ms")
+
+
 def line_service_status(arrivals: DataFrame) -> DataFrame:
     """Per board line and UTC day of the event: arrivals, distinct trains, and
     arrivals whose train was in service, out of service (or without a status)

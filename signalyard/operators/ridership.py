@@ -3,11 +3,13 @@ hour from the hourly curve, without the simulation's random noise."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
 from signalyard.functions.times import hour_of_day, utc_date
+from signalyard.operators.sequence import latest_before
+from signalyard.schemas import MESSAGE_ID
 
 # Seconds per simulation step.
 DEFAULT_STEP_SECONDS = 300
@@ -85,3 +87,38 @@ def observed_curve(readings: DataFrame) -> DataFrame:
     total = F.lit(hours.agg(F.sum("n")).first()[0])
     return readings.sparkSession.range(24).select(F.col("id").cast("int").alias("hour")).join(hours, "hour", "left").select(
         "hour", F.coalesce(F.col("n") / total, F.lit(0.0)).alias("ridership_ratio"))
+
+
+def weather_effect(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per station and weather status: its readings, their entries, and the entries
+    usual for the station at the same hours of the day. A reading's weather is the latest
+    one reported by then, or the default before any report."""
+    matched = latest_before(readings.select("station_id", "key_timestamp", "num_entries"), weather,
+                            "key_timestamp", MESSAGE_ID, "status")
+    hours = matched.groupBy("station_id", F.coalesce("status", F.lit(fx.DEFAULT_STATUS)).alias("status"),
+                            hour_of_day(F.col("key_timestamp")).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("num_entries").alias("entries"))
+    same_hour = Window.partitionBy("station_id", "_hour")
+    usual = F.col("n") * F.sum("entries").over(same_hour) / F.sum("n").over(same_hour)
+    return (hours.withColumn("usual", usual).groupBy("station_id", "status")
+            .agg(F.sum("n").alias("readings"), F.sum("entries").cast("long").alias("entries"),
+                 F.sum("usual").alias("usual_entries"))
+            .withColumn("ratio", F.when(F.col("usual_entries") != 0, F.col("entries") / F.col("usual_entries"))))
+
+
+def forecast(readings: DataFrame, split_ms: int) -> DataFrame:
+    """Each reading from ``split_ms`` on with the entries forecast for it from earlier
+    readings: its station's mean, scaled by how busy that hour of the day is.
+
+    An unknown station gets the overall mean, an unknown hour no scaling; without
+    earlier readings the forecast is null.
+    """
+    timed = readings.withColumn("hour", hour_of_day(F.col("key_timestamp")))
+    past, later = timed.where(F.col("key_timestamp") < split_ms), timed.where(F.col("key_timestamp") >= split_ms)
+    overall = F.lit(past.agg(F.avg("num_entries")).first()[0]).cast("double")
+    stations = past.groupBy("station_id").agg(F.avg("num_entries").alias("station_mean"))
+    hours = past.groupBy("hour").agg(F.avg("num_entries").alias("hour_mean"))
+    busy = F.when(overall == 0, F.lit(1.0)).otherwise(F.coalesce("hour_mean", overall) / overall)
+    return later.join(stations, "station_id", "left").join(hours, "hour", "left").select(
+        *MESSAGE_ID, "station_id", "key_timestamp", F.col("num_entries").cast("long").alias("observed"),
+        F.greatest(F.coalesce("station_mean", overall) * busy, F.when(overall.isNotNull(), F.lit(0.0))).alias("predicted"))

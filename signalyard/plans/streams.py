@@ -77,6 +77,17 @@ def run_call_stats(spark: SparkSession, tables_dir: str, cap: int = sc.CALL_BATC
                         "description"), log
 
 
+def current_calls(spark: SparkSession, tables_dir: str, records_per_file: int = 10_000) -> DataFrame:
+    """The current record of every call, kept up to date as messages arrive: a call
+    that is sent again replaces its earlier message."""
+    work = fresh_dir(spark, "current-calls")
+    publish_envelope(call_feed(spark, tables_dir).distinct(), f"{work}/topic", records_per_file=records_per_file)
+    updates = sc.current_calls(offline_topic_stream(spark, f"{work}/topic", max_files_per_trigger=1))
+    run_available(updates, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"),
+                  name="current_calls", state_partitions=STATE_PARTITIONS)
+    return latest_state(spark, f"{work}/changes", ["crime_id"], [c for c in updates.columns if c != "crime_id"])
+
+
 def _feed_stream(spark: SparkSession, tables_dir: str, name: str, work: str,
                  records_per_file: int | None = None, num_files: int | None = None,
                  order: list[str] | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ selecting only the columns a job needs.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,6 +231,11 @@ def platform_occupancy(spark, tables_dir):
     return arr.platform_occupancy(arr.latest_platform_state(events), registry(spark, tables_dir))
 
 
+def platform_history(spark, tables_dir):
+    """The periods in which each train stood at a registered platform."""
+    return arr.platform_periods(arrivals(spark, tables_dir, ARRIVAL_COLUMNS), registry(spark, tables_dir))
+
+
 # ---- turnstiles and ridership -----------------------------------------------
 
 
@@ -293,6 +300,18 @@ def turnstile_vs_expected(spark, tables_dir):
                                      read_table(spark, tables_dir, "ridership_curve"))
 
 
+def ridership_by_weather(spark, tables_dir):
+    """How each station's entries differ from the usual in each kind of weather."""
+    return rid.weather_effect(readings(spark, tables_dir, ["key_timestamp", "station_id", "num_entries"]),
+                              weather(spark, tables_dir, ["key_timestamp", "status"]))
+
+
+def ridership_forecast(spark, tables_dir, split: str = "2026-06-01T00:00:00+00:00"):
+    """Entries forecast for the readings from ``split`` on, learned from those before."""
+    return rid.forecast(readings(spark, tables_dir, ["key_timestamp", "station_id", "num_entries"]),
+                        int(datetime.fromisoformat(split).timestamp() * 1000))
+
+
 # ---- weather --------------------------------------------------------------
 
 WEATHER_COLUMNS = ["key_timestamp", "temperature", "status"]
@@ -629,6 +648,37 @@ GROUP BY ALL
 
 PLATFORM_OCCUPANCY_SQL = "WITH " + _OCCUPANCY_CTE + " SELECT * FROM occupancy"
 
+PLATFORM_HISTORY_SQL = "WITH " + _REGISTRY_CTE + "," + _ARRIVALS_CTE + """, ab AS (
+    SELECT * FROM a WHERE line IN ('red', 'blue', 'green')
+), ev AS (
+    SELECT line, prev_station_id AS station_id, CASE WHEN prev_direction = 'a' THEN 'a' ELSE 'b' END AS direction,
+           train_id, train_status, key_timestamp, topic, "partition", "offset", 0 AS phase
+    FROM ab WHERE prev_station_id IS NOT NULL AND prev_direction IS NOT NULL
+    UNION ALL
+    SELECT line, station_id, CASE WHEN direction = 'a' THEN 'a' ELSE 'b' END,
+           train_id, train_status, key_timestamp, topic, "partition", "offset", 1 FROM ab
+), followed AS (
+    SELECT *, lead(key_timestamp) OVER (PARTITION BY line, station_id, direction
+                                        ORDER BY key_timestamp, topic, "partition", "offset", phase) AS to_ms
+    FROM ev SEMI JOIN registry USING (line, station_id)
+)
+SELECT topic, "partition", "offset", line, station_id::INTEGER AS station_id, direction, train_id, train_status,
+       key_timestamp AS from_ms, to_ms
+FROM followed WHERE phase = 1
+"""
+
+RIDERSHIP_BY_WEATHER_SQL = "WITH " + _READINGS_CTE + "," + _WEATHER_CTE + """, reported AS (
+    SELECT key_timestamp AS since, arg_max(status, (topic, "partition", "offset")) AS status FROM w GROUP BY ALL
+), matched AS (
+    SELECT station_id, coalesce(status, 'sunny') AS status, num_entries,
+           avg(num_entries) OVER (PARTITION BY station_id, key_timestamp // 3600000 % 24) AS usual
+    FROM t ASOF LEFT JOIN reported ON t.key_timestamp >= reported.since
+)
+SELECT station_id, status, count(*) AS readings, sum(num_entries)::BIGINT AS entries, sum(usual) AS usual_entries,
+       CASE WHEN sum(usual) <> 0 THEN sum(num_entries) / sum(usual) END AS ratio
+FROM matched GROUP BY ALL
+"""
+
 TURNSTILE_COUNT_SQL = "WITH " + COUNTS_CTE + " SELECT * FROM counts"
 
 TURNSTILE_ENTRIES_SQL = "WITH " + _READINGS_CTE + """

@@ -79,12 +79,13 @@ def spanning_links(grouped: DataFrame, keys: list[str], node: str, close: Callab
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (``a, b``): the smallest node that it
     can reach. Nodes move to smaller neighbours in alternating large-star and
-    small-star steps; each round is written to the shared folder, and none collects a
-    node's neighbours."""
+    small-star steps; each step is written to the shared folder, and none collects a
+    node's neighbours. What a step joins is written too, so that the join can split a node
+    with very many neighbours."""
 
     def smallest(pairs: DataFrame) -> DataFrame:
         least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-        return pairs.join(least.select("u", F.least("u", "m").alias("m")), "u")
+        return pairs.join(staged(least.select("u", F.least("u", "m").alias("m")), "smallest"), "u")
 
     def large_star(edges: DataFrame) -> DataFrame:
         both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
@@ -105,6 +106,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (now := state(edges)) != before:
         before = now
-        edges = staged(small_star(large_star(edges)), "links")
+        edges = staged(small_star(staged(large_star(edges), "links")), "links")
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.union(edges.select(F.col("b"), F.col("b")).dropDuplicates())

@@ -71,14 +71,16 @@ def recurring_lines(docs: DataFrame, places: int) -> DataFrame:
                                         *(F.max(f).alias(f"{f}_max") for f in fields))
               .where(F.col("n") >= places))
     agree = sum((F.col(f"{f}_min") == F.col(f"{f}_max")).cast("int") for f in fields)
-    leaves = leaves.select("leaf", (agree * 2 > FIELDS).alias("general"))
+    # Written before it is joined: a join of two plain tables can split a leaf or template
+    # that holds very many lines, one with an aggregate cannot.
+    leaves = staged(leaves.select("leaf", (agree * 2 > FIELDS).alias("general")), "leaves")
     shared = staged(lines.join(leaves, "leaf").select(
         "doc", "doc_id", "line", "between", F.when(F.col("general"), F.col("leaf")).otherwise(F.col("template")).alias("template")),
         "shared-lines")
     found = (shared.groupBy("template", "between").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "doc", "line")).alias("first"))
              .groupBy("template").agg(F.count(F.lit(1)).alias("places"), F.sum("n").alias("n"), F.min("first").alias("first"))
              .where((F.col("places") >= places) & (2 * F.col("places") >= F.col("n"))))
-    return (shared.join(found.select("template", "first"), "template")
+    return (shared.join(staged(found.select("template", "first"), "templates"), "template")
             .where((F.col("doc") != F.col("first.doc")) | (F.col("line") != F.col("first.line")))
             .groupBy("doc").agg(F.collect_set("line").alias("lines")))
 

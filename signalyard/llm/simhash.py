@@ -104,7 +104,7 @@ def close_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     if not 0 <= distance <= 3:
         raise ValueError("the meeting keys hold for up to 3 differing bits")
     keyed = prints.select("bits", F.explode(_meeting_keys("bits")).alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    sizes = staged(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "meeting-keys")
     block = F.pmod(F.xxhash64("bits"), F.col("blocks"))
     grouped = (keyed.join(sizes.withColumn("blocks", F.ceil(F.col("size") / GROUP_BLOCK)), "key")
                .withColumn("own", block)
@@ -126,9 +126,9 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
                  "fingerprints")
     distinct = own.groupBy("bits").agg(F.min("doc_id").alias("least"))
     roots = connected_components(close_links(distinct.select("bits"), distance))
-    labelled = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "least", F.coalesce("root", "bits").alias("root"))
-    names = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
+    labelled = staged(distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "least", F.coalesce("root", "bits").alias("root")), "roots")
+    names = staged(labelled.groupBy("root").agg(F.min("least").alias("component_id")), "components")
     named = labelled.join(names, "root").select("bits", "component_id")
     return own.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")

@@ -139,7 +139,7 @@ def _opened(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """``doc, first, n`` of runs of strings that also stand in another stretch with the
     same anchor. The strings of an anchor with very many stretches are shared out among
     several tasks by their hash."""
-    shares = mixed.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares"))
+    shares = staged(mixed.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares")), "anchors")
     wanted = mixed.join(shares, "anchor").groupBy("doc").agg(
         F.collect_list(F.struct("anchor", "first", "n", "shares")).alias("wanted"))
     cuts = (docs.join(wanted, "doc").select("doc", "text", F.inline("wanted"))

@@ -4,8 +4,9 @@ Lines descend a tree of fixed depth: first by their number of words, then by the
 leading words, words with digits counting as a variable field. The remaining words of the
 lines that reach the same leaf are compared in a few fields. Where most fields agree, the
 leaf is one template and its other fields are variable; elsewhere a line's template is
-its own wording, digits aside. A template recurs if it stands between different
-neighbours in enough places, so copies of a whole document do not make its lines recur.
+its own wording, digits aside. A template recurs if it stands in enough documents that
+are unlike each other by their fingerprints, so copies and near copies of a document count
+once and do not make its lines recur.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.common import document_key, row_slices, staged, whole_text
+from signalyard.llm.simhash import fingerprint
 
 LEADING, FIELDS = 3, 4
+# Fingerprints of near copies differ in at most so many bits, those of unrelated texts in about 32.
+NEAR_BITS = 12
+PARTS = 1024
 DIGIT = re.compile(rb"[0-9]")
 VARIABLE = re.compile(rb"\S*[0-9]\S*")
 
@@ -40,18 +45,17 @@ def line_signatures(line: bytes) -> tuple[int, int, list[int]]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with words: its document, number, signatures and neighbours."""
-    names = ["doc", "doc_id", "line", "leaf", "template", "between", *(f"f{i}" for i in range(FIELDS))]
+    """One row per line with words: its document with its fingerprint, number and signatures."""
+    names = ["doc", "doc_id", "line", "leaf", "template", "bits", *(f"f{i}" for i in range(FIELDS))]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             at, rows = [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
                 own = [(n, *line_signatures(line)) for n, line in enumerate(text.split(b"\n")) if line.strip()]
-                around = [0, *(x[2] for x in own), 0]
+                bits = fingerprint(text) - 2**63
                 at += [i] * len(own)
-                rows += [(n, leaf, template, hash((a, b)), *fields) for (n, leaf, template, fields), a, b
-                         in zip(own, around, around[2:])]
+                rows += [(n, leaf, template, bits, *fields) for n, leaf, template, fields in own]
             table = np.array(rows, np.int64).reshape(len(rows), FIELDS + 4)
             at = pa.array(at, pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, table.T)],
@@ -62,6 +66,13 @@ def _lines(docs: DataFrame) -> DataFrame:
         signed, ", ".join(f"{n} {kind if n == 'doc_id' else 'long'}" for n in names))
 
 
+def _unlike(prints: Column, most: int) -> Column:
+    """Up to ``most`` of the fingerprints, none of which is a near copy of another."""
+    return F.aggregate(F.array_sort(prints), F.array().cast("array<bigint>"), lambda kept, x: F.when(
+        (F.size(kept) >= most) | F.exists(kept, lambda y: F.bit_count(x.bitwiseXOR(y)) <= NEAR_BITS), kept)
+        .otherwise(F.concat(kept, F.array(x))))
+
+
 def recurring_lines(docs: DataFrame, places: int) -> DataFrame:
     """``doc, lines``: the numbers of each document's lines to drop. A template's first
     occurrence, by document id and line, stays."""
@@ -75,11 +86,14 @@ def recurring_lines(docs: DataFrame, places: int) -> DataFrame:
     # that holds very many lines, one with an aggregate cannot.
     leaves = staged(leaves.select("leaf", (agree * 2 > FIELDS).alias("general")), "leaves")
     shared = staged(lines.join(leaves, "leaf").select(
-        "doc", "doc_id", "line", "between", F.when(F.col("general"), F.col("leaf")).otherwise(F.col("template")).alias("template")),
+        "doc", "doc_id", "line", "bits", F.when(F.col("general"), F.col("leaf")).otherwise(F.col("template")).alias("template")),
         "shared-lines")
-    found = (shared.groupBy("template", "between").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "doc", "line")).alias("first"))
-             .groupBy("template").agg(F.count(F.lit(1)).alias("places"), F.sum("n").alias("n"), F.min("first").alias("first"))
-             .where((F.col("places") >= places) & (2 * F.col("places") >= F.col("n"))))
+    # In parts by fingerprint, so that no task holds all documents of a very common line.
+    found = (shared.groupBy("template", F.pmod(F.xxhash64("bits"), F.lit(PARTS)).alias("part"))
+             .agg(F.collect_set("bits").alias("prints"), F.min(F.struct("doc_id", "doc", "line")).alias("first"))
+             .select("template", _unlike(F.col("prints"), places).alias("prints"), "first")
+             .groupBy("template").agg(F.flatten(F.collect_list("prints")).alias("prints"), F.min("first").alias("first"))
+             .where(F.size(_unlike(F.col("prints"), places)) >= places))
     return (shared.join(staged(found.select("template", "first"), "templates"), "template")
             .where((F.col("doc") != F.col("first.doc")) | (F.col("line") != F.col("first.line")))
             .groupBy("doc").agg(F.collect_set("line").alias("lines")))

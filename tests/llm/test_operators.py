@@ -93,6 +93,21 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def _kept_lines(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in line_templates.drop_recurring_lines(docs).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_copies_neither_hide_nor_make_recurring_lines(spark):
+    footer, passage = "More stories from our readers every week", _words(70, 200).split()
+    copied = f"{_words(60, 30)}\n{footer}\n{_words(61, 30)}"
+    near = [" ".join(passage[:i * 9] + ["changed"] + passage[i * 9 + 1:]) + "\nA line that only near copies hold" for i in range(9)]
+    kept = _kept_lines(spark, [f"{_words(i, 30)}\n{footer}\n{_words(100 + i, 30)}" for i in range(6)] + [copied] * 20 + near)
+    assert [footer in lines for lines in kept[:26]] == [True] + [False] * 25
+    assert all(len(lines) == 2 for lines in kept[6:])
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up words stand for insults.
     bad = ["grobnik", "zlorp", "fnarg"]

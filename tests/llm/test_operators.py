@@ -108,6 +108,14 @@ def test_copies_neither_hide_nor_make_recurring_lines(spark):
     assert all(len(lines) == 2 for lines in kept[6:])
 
 
+def test_inner_lines_of_boilerplate_and_long_lines_recur(spark):
+    footer = ["Subscribe to our letter for free", "Our offices are closed on public holidays", "All opinions are those of their authors"]
+    kept = _kept_lines(spark, ["\n".join([_words(i, 80), *footer]) for i in range(6)]
+                       + [f"{_words(20 + i, 90)}\n{PASSAGE}\n{_words(30 + i, 90)}\nA short line in two documents" for i in range(2)])
+    assert [len(lines) for lines in kept] == [4, 1, 1, 1, 1, 1, 4, 3]
+    assert PASSAGE in kept[6] and PASSAGE not in kept[7]
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up words stand for insults.
     bad = ["grobnik", "zlorp", "fnarg"]

@@ -2,11 +2,11 @@
 
 Lines descend a tree of fixed depth: first by their number of words, then by their
 leading words, words with digits counting as a variable field. The remaining words of the
-lines that reach the same leaf are compared in a few fields. Where most fields agree, the
-leaf is one template and its other fields are variable; elsewhere a line's template is
-its own wording, digits aside. A template recurs if it stands in enough documents that
-are unlike each other by their fingerprints, so copies and near copies of a document count
-once and do not make its lines recur. For long lines, two such documents are enough.
+lines that reach the same leaf are compared in four fields. Lines that agree in three of
+them share a template, whose fourth field is variable, whatever else reaches the leaf. A
+template recurs if it stands in enough documents that are unlike each other by their
+fingerprints, so copies and near copies of a document count once and do not make its lines
+recur. For long lines, two such documents are enough.
 """
 
 from __future__ import annotations
@@ -37,18 +37,18 @@ def _hash(value: bytes) -> int:
     return xxhash.xxh3_64_intdigest(value) - 2**63
 
 
-def line_signatures(line: bytes) -> tuple[int, int, int, list[int]]:
-    """The number of words, the leaf, the exact template and the fields of one line."""
+def line_signatures(line: bytes) -> tuple[int, int, list[int]]:
+    """The number of words, the leaf and the fields of one line."""
     words = (VARIABLE.sub(b"<*>", line) if DIGIT.search(line) else line).split()
     rest = words[LEADING:]
     bounds = [len(rest) * i // FIELDS for i in range(FIELDS + 1)]
     leaf = _hash(b"%d %b" % (len(words), b" ".join(words[:LEADING])))
-    return len(words), leaf, _hash(b" ".join(words)), [_hash(b" ".join(rest[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
+    return len(words), leaf, [_hash(b" ".join(rest[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with words: its document with its fingerprint, number and signatures."""
-    names = ["doc", "doc_id", "line", "words", "leaf", "template", "bits", *(f"f{i}" for i in range(FIELDS))]
+    names = ["doc", "doc_id", "line", "words", "leaf", "bits", *(f"f{i}" for i in range(FIELDS))]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
@@ -57,8 +57,8 @@ def _lines(docs: DataFrame) -> DataFrame:
                 own = [(n, *line_signatures(line)) for n, line in enumerate(text.split(b"\n")) if line.strip()]
                 bits = fingerprint(text) - 2**63
                 at += [i] * len(own)
-                rows += [(n, words, leaf, template, bits, *fields) for n, words, leaf, template, fields in own]
-            table = np.array(rows, np.int64).reshape(len(rows), FIELDS + 5)
+                rows += [(n, words, leaf, bits, *fields) for n, words, leaf, fields in own]
+            table = np.array(rows, np.int64).reshape(len(rows), FIELDS + 4)
             at = pa.array(at, pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, table.T)],
                                              names=names)
@@ -77,27 +77,27 @@ def _unlike(prints: Column, most: int) -> Column:
 
 def recurring_lines(docs: DataFrame, places: int) -> DataFrame:
     """``doc, lines``: the numbers of each document's lines to drop. A template's first
-    occurrence, by document id and line, stays."""
+    occurrence, by document id and line, stays. A line of several recurring templates
+    belongs to the most frequent one."""
     lines = staged(_lines(docs), "lines")
-    fields = [f"f{i}" for i in range(FIELDS)]
     needed = F.when(F.col("words") >= LONG_WORDS, min(places, 2)).otherwise(places)
-    leaves = (lines.groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("n"), *(F.min(f).alias(f"{f}_min") for f in fields),
-                                                 *(F.max(f).alias(f"{f}_max") for f in fields))
-              .where(F.col("n") >= needed))
-    agree = sum((F.col(f"{f}_min") == F.col(f"{f}_max")).cast("int") for f in fields)
+    leaves = lines.groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
+    templates = F.array(*(F.xxhash64("leaf", F.lit(i), *(f"f{j}" for j in range(FIELDS) if j != i)) for i in range(FIELDS)))
     # Written before it is joined: a join of two plain tables can split a leaf or template
     # that holds very many lines, one with an aggregate cannot.
-    leaves = staged(leaves.select("leaf", (agree * 2 > FIELDS).alias("general")), "leaves")
-    shared = staged(lines.join(leaves, "leaf").select(
-        "doc", "doc_id", "line", "words", "bits", F.when(F.col("general"), F.col("leaf")).otherwise(F.col("template")).alias("template")),
-        "shared-lines")
+    shared = staged(lines.join(staged(leaves.select("leaf"), "leaves"), "leaf").select(
+        "doc", "doc_id", "line", "words", "bits", F.explode(templates).alias("template")), "shared-lines")
     # In parts by fingerprint, so that no task holds all documents of a very common line.
     found = (shared.groupBy("template", "words", F.pmod(F.xxhash64("bits"), F.lit(PARTS)).alias("part"))
-             .agg(F.collect_set("bits").alias("prints"), F.min(F.struct("doc_id", "doc", "line")).alias("first"))
-             .select("template", "words", _unlike(F.col("prints"), places).alias("prints"), "first")
-             .groupBy("template", "words").agg(F.flatten(F.collect_list("prints")).alias("prints"), F.min("first").alias("first"))
+             .agg(F.collect_set("bits").alias("prints"), F.count(F.lit(1)).alias("n"))
+             .select("template", "words", _unlike(F.col("prints"), places).alias("prints"), "n")
+             .groupBy("template", "words").agg(F.flatten(F.collect_list("prints")).alias("prints"), F.sum("n").alias("n"))
              .where(F.size(_unlike(F.col("prints"), places)) >= needed))
-    return (shared.join(staged(found.select("template", "first"), "templates"), "template")
+    own = staged(shared.join(staged(found.select("template", "n"), "templates"), "template")
+                 .groupBy("doc", "doc_id", "line").agg(F.max(F.struct("n", "template")).alias("most"))
+                 .select("doc", "doc_id", "line", "most.template"), "recurring-lines")
+    first = own.groupBy("template").agg(F.min(F.struct("doc_id", "doc", "line")).alias("first"))
+    return (own.join(staged(first, "first-lines"), "template")
             .where((F.col("doc") != F.col("first.doc")) | (F.col("line") != F.col("first.line")))
             .groupBy("doc").agg(F.collect_set("line").alias("lines")))
 

@@ -116,6 +116,14 @@ def test_inner_lines_of_boilerplate_and_long_lines_recur(spark):
     assert PASSAGE in kept[6] and PASSAGE not in kept[7]
 
 
+def test_other_lines_of_a_leaf_do_not_hide_its_templates(spark):
+    names = ["Ada", "Ben", "Cleo", "Dan", "Eve", "Finn"]
+    lines = [f"This article was written by {name} for our readers" for name in names]
+    lines += [f"This article was first published in the {name} times" for name in names] + ["This article was not very good at all today"]
+    kept = _kept_lines(spark, [f"{_words(i, 40)}\n{line}" for i, line in enumerate(lines)])
+    assert [len(x) for x in kept] == [2, 1, 1, 1, 1, 1] * 2 + [2]
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up words stand for insults.
     bad = ["grobnik", "zlorp", "fnarg"]

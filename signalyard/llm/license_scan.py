@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,14 @@ EQUIVALENT = {"licence": "license", "licenced": "licensed", "sub licensed": "sub
               "organisation": "organization", "authorisation": "authorization", "authorised": "authorized",
               "favour": "favor", "fulfil": "fulfill", "judgement": "judgment", "noncommercial": "non commercial",
               "per cent": "percent", "whilst": "while", "wilful": "willful", "copyright holder": "copyright owner",
-              "copyright holders": "copyright owners"}
+              "copyright holders": "copyright owners", "https": "http"}
+# Parts of canonical texts that differ between copies of a licence: the names of holders
+# and the addresses of the Free Software Foundation.
+REPLACEABLE = {
+    " neither the names? of .{1,200}? nor the names of (?:its|the|their|other|any) ": " neither name nor ",
+    " software is provided by .{1,200}? as is and any express ": " software is provided as is and any express ",
+    " in no event shall .{1,200}? be liable for any direct ": " in no event shall be liable for any direct ",
+    " (?:51 franklin st(?:reet)?|59 temple place|675 mass ave) .{1,40}? usa | http fsf org ": " "}
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -32,7 +42,7 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-# Whole licence texts and the one-line notices that stand for a licence, by SPDX id.
+# Short licence texts and the one-line notices that stand for a licence, by SPDX id.
 KNOWN = [
     ("MIT", MIT_GRANT), ("MIT", f"MIT License\n{MIT_GRANT}"), ("MIT", f"The MIT License (MIT)\n{MIT_GRANT}"),
     ("ISC", f"{ISC_GRANT}\n{ISC_TERMS}"), ("ISC", f"ISC License\n{ISC_GRANT}\n{ISC_TERMS}"),
@@ -43,6 +53,12 @@ KNOWN = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
 ]
+# Titles that often precede the texts in the folder licenses, which have none of their own.
+TITLES = {"BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+          "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'],
+          "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"], "Zlib": ["zlib License", "The zlib/libpng License"],
+          "Unlicense": ["The Unlicense"]}
+TERMS_END = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
@@ -52,6 +68,8 @@ def canonical(text: Column) -> Column:
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for word, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(f" {word} "), F.lit(f" {usual} "))
+    for part, usual in REPLACEABLE.items():
+        text = F.regexp_replace(text, part, usual)
     return F.trim(F.regexp_replace(text, " +", " "))
 
 
@@ -59,9 +77,22 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """``KNOWN`` and every text of the folder licenses by SPDX id: as it is, without the
+    appendix on how to apply it, without numbers before its clauses, and with its titles."""
+    found = list(KNOWN)
+    for file in resources.files(__package__).joinpath("licenses").iterdir():
+        name, whole = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms = whole.partition(TERMS_END)[0]
+        texts = [whole, terms, f"{terms}\n{TERMS_END}"]
+        texts += [re.sub(r"(?m)^ *[0-9]+\. ", "", text) for text in texts]
+        found += [(name, f"{title}\n{text}") for title in ["", *TITLES.get(name, [])] for text in texts]
+    return found
+
+
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``license, digest`` of the given (id, text) pairs, by default of ``KNOWN``."""
-    table = spark.createDataFrame(texts or KNOWN, "license string, known string")
+    """``license, digest`` of the given (id, text) pairs, by default of ``license_texts()``."""
+    table = spark.createDataFrame(texts or license_texts(), "license string, known string")
     return table.groupBy(digest(F.col("known")).alias("digest")).agg(F.min("license").alias("license"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -146,6 +148,26 @@ def test_licenses_by_canonical_text(spark):
     assert found == {0: ("MIT", ["MIT"]), 1: (None, []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def _licenses(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _rows(license_scan.scan_licenses(docs, license_scan.known_licenses(spark)))
+    return [found[i][0] for i in range(len(texts))]
+
+
+def test_whole_texts_of_common_licenses(spark):
+    files = sorted((Path(license_scan.__file__).parent / "licenses").iterdir())
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} < set(texts)
+    # Other line breaks, but for the notices, which are lines of their own.
+    wrapped = ["\n\n".join(part if "(c)" in part.lower() else textwrap.fill(part, width) for part in text.split("\n\n"))
+               for width in (50, 71, 100) for text in texts.values()]
+    assert _licenses(spark, [*texts.values(), *wrapped]) == list(texts) * 4
+    bsd = texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Company nor").replace("THE COPYRIGHT HOLDERS AND", "SOME COMPANY AND")
+    gpl = texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA")
+    assert _licenses(spark, ["BSD 3-Clause License\n\nCopyright (c) 2020, Some Company\n\n" + bsd, gpl, texts["Apache-2.0"].split("APPENDIX")[0],
+                             bsd + "No commercial use."]) == ["BSD-3-Clause", "GPL-2.0", "Apache-2.0", None]
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs):
     prints = {i: brute.fingerprint(t) for i, t in enumerate(TEXTS)}
     groups = brute.components(prints)

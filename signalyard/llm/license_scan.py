@@ -58,13 +58,21 @@ TITLES = {"BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", '
           "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'],
           "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"], "Zlib": ["zlib License", "The zlib/libpng License"],
           "Unlicense": ["The Unlicense"]}
+# What follows the word copyright in licence terms; elsewhere it names a holder. A line of
+# terms can start with the word, wherever its text is wrapped.
+AFTER_COPYRIGHT = ("holders?|owners?|ownership|notices?|laws?|lines?|licen[cs]es?|interests?|disclaimers?|statements?|permissions?|"
+                   "treaty|treaties|doctrines|patents?|trademarks?|protection|rights?|claims?|act|acts|infringement|information|"
+                   "status|works?|and|or|in|on|of|to|is|are|as|at|if|for|from|with|under|that|which|also|like|those|resulting|"
+                   "may|shall|will|can|has|have|does|not|the (?:software|library|program|work|document)")
+NOTICE = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*+(?:copyright[^\p{{L}}\p{{N}}\n]++(?!(?:{AFTER_COPYRIGHT})(?![\p{{L}}\p{{N}}]))[^\n]+|"
+          r"(?<=\()c\) *[0-9]{4}[^\n]*|(?<=© {0,9})[^\n]+|all rights reserved[^\p{L}\p{N}\n]*)$")
 TERMS_END = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
-    """The text in lower case without copyright lines, punctuation and extra space, with
+    """The text in lower case without copyright notices, punctuation and extra space, with
     one spelling for equivalent words."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\W*(?:\(c\)|©|[0-9]{4})|\(c\) *[0-9]{4}|© *[0-9]{4})[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), NOTICE, " ")
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for word, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(f" {word} "), F.lit(f" {usual} "))

@@ -168,6 +168,14 @@ def test_whole_texts_of_common_licenses(spark):
                              bsd + "No commercial use."]) == ["BSD-3-Clause", "GPL-2.0", "Apache-2.0", None]
 
 
+def test_copyright_notices_are_no_part_of_a_license(spark):
+    notices = ["Copyright The Project Authors", "Copyright Jane Doe 2020", "Copyright (c) 2020 Jane Doe\nAll rights reserved.", "© Jane Doe",
+               "(c) 2020 Jane Doe", "# Copyright: Élan", "COPYRIGHT 2020 JANE DOE", "Copyright © 2020 Jane Doe. All Rights Reserved."]
+    terms = license_scan.MIT_GRANT.replace(" COPYRIGHT", "\nCOPYRIGHT").replace(" copyright", "\ncopyright")
+    assert _licenses(spark, [f"{notice}\n\n{terms}" for notice in notices]) == ["MIT"] * len(notices)
+    assert _licenses(spark, [terms.replace("COPYRIGHT HOLDERS BE LIABLE", "COPYRIGHT HOLDERS BE GLAD")]) == [None]
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs):
     prints = {i: brute.fingerprint(t) for i, t in enumerate(TEXTS)}
     groups = brute.components(prints)

@@ -8,19 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm import decontaminate, jobs, line_templates, packing, simhash
-from signalyard.llm.common import staged
+from signalyard.llm.common import document_key, staged
 from signalyard.sources.tables import read_table
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``verdicts``."""
-    return docs.join(verdicts.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+KEY = "__document_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key by which verdicts find their rows, also where ids are null or
+    repeated."""
+    return docs.withColumn(KEY, document_key())
+
+
+def _kept(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is a ``doc_id`` of ``verdicts``."""
+    return keyed.join(verdicts.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scores = jobs.toxicity_scores(docs, read_table(spark, tables_dir, "labels"))
-    return _kept(docs, scores.where(F.col("score") < jobs.TOXIC_FROM))
+    keyed = _keyed(docs)
+    scores = jobs.toxicity_scores(keyed, read_table(spark, tables_dir, "labels"), key=KEY)
+    return _kept(keyed, scores.where(F.col("score") < jobs.TOXIC_FROM)).select(*docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,15 +40,19 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return _kept(docs, groups.where("doc_id = component_id"))
+    """One row of each group of near duplicates: that with the smallest id, a null id last."""
+    keyed = _keyed(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(KEY).alias("key"))
+    groups = simhash.near_duplicates(keyed.withColumn("doc_id", order))
+    first = groups.where("doc_id.key = component_id.key").select("doc_id.key").toDF("doc_id")
+    return _kept(keyed, first).dropDuplicates([KEY]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without much benchmark text."""
-    hits = decontaminate.benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"))
-    return _kept(docs, hits.where(~decontaminate.contaminated()))
+    keyed = _keyed(docs)
+    hits = decontaminate.benchmark_hits(keyed, read_table(spark, tables_dir, "benchmark"), doc_id=KEY)
+    return _kept(keyed, hits.where(~decontaminate.contaminated())).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

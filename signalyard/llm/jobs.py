@@ -49,10 +49,11 @@ def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_dropped")
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, score`` of ``docs`` by a model that saw no held-out label."""
+def toxicity_scores(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id") -> DataFrame:
+    """``doc_id, score`` of ``docs`` by a model that saw no held-out label; ``doc_id`` holds
+    the column ``key``."""
     seen = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.score(docs, toxicity.train(docs, seen))
+    return toxicity.score(docs, toxicity.train(docs, seen), doc_id=key)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from signalyard.llm import (decontaminate, license_scan, line_templates, packing, secret_scan, simhash, suffix_dedup,
                             token_counts, top_k, toxicity)
 from tests.llm import brute
@@ -226,3 +227,12 @@ def test_contamination_equals_brute_force(spark, docs, items):
     hits = decontaminate.benchmark_hits(docs, table).select(
         "doc_id", "n_words", "n_hit", F.size("item_ids"), F.sha2(F.array_join("item_ids", ","), 256), decontaminate.contaminated())
     assert _rows(hits) == dict(enumerate(brute.contamination(TEXTS, items)))
+
+
+def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark, small):
+    rows = [(None, _words(1, 80)), (1, _words(2, 80)), (1, _words(2, 80)), (2, _words(2, 80)), (1, _words(3, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_contaminated):
+        assert sorted(map(str, stage(spark, docs, small).collect())) == sorted(map(str, docs.collect()))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text form of call times: 2025-07-04T17:42:00.000, read as UTC.
-CALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
+CALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z"
 CALL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 MS_PER_HOUR = 3_600_000

@@ -16,7 +16,7 @@ from signalyard.sources.topics import ARRIVAL_TOPIC_PREFIX
 # across topics, so the event time leads and the message position breaks ties.
 SEQ = ["key_timestamp", "topic", "partition", "offset"]
 
-TRAIN_ID_PATTERN = r"^\p{L}L[0-9]+$"
+TRAIN_ID_PATTERN = r"^\p{L}L[0-9]+\z"
 
 
 def board_lines(arrivals: DataFrame) -> DataFrame:

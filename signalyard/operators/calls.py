@@ -16,21 +16,39 @@ CALL_FIELDS = [f.name for f in CALL.fields]
 TIME_FIELDS = [f.name for f in CALL.fields if isinstance(f.dataType, T.TimestampType)]
 
 
-def _wire_schema(fields: Sequence[str]) -> T.StructType:
-    """The JSON layout of the requested call fields: every field travels as text;
-    time fields are converted after parsing so their layout is checked strictly."""
-    return T.StructType([T.StructField(name, T.StringType()) for name in fields])
+# Strict JSON: no quotes other than double ones, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
-def payload_object(value: Column, fields: Sequence[str] = CALL_FIELDS) -> Column:
-    """Struct of the requested fields from a JSON object payload.
+def single_object(value: Column, object_type: str) -> Column:
+    """A payload parsed as ``object_type``, a map or a struct with a field ``_seal``; null when the value is null, not valid UTF-8 or
+    not one JSON object and nothing else.
 
-    Null for a null value or bytes that are not valid UTF-8; all fields null for
-    text that is not one JSON object (truncated, an array, a bare string).
-    Parsing only the needed fields keeps the parser from materialising the rest.
+    The parser stops after the first value it finds, so the text is read as the first of
+    two elements of an array. The second names the hash of the text, which the text itself
+    cannot hold: whatever follows the object keeps it from being found in its place.
     """
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, _wire_schema(fields)))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<{object_type}>", STRICT_JSON)
+    found = F.get(parsed, F.lit(1))[_SEAL].cast("string")
+    return F.when(F.is_valid_utf8(text) & (F.size(parsed) == 2) & (found == seal), F.get(parsed, F.lit(0)))
+
+
+def payload_object(value: Column, fields: Sequence[str] = CALL_FIELDS) -> Column:
+    """Struct of the requested fields, as text, from a JSON object payload; null when the
+    value is no such payload (see :func:`single_object`). Only the needed fields are
+    materialised; every field travels as text, so that time layouts can be checked
+    strictly afterwards. A repeated key gives its last value."""
+    return single_object(value, f"struct<{', '.join(f'`{name}` string' for name in [*fields, _SEAL])}>").dropFields(_SEAL)
+
+
+def _typed(fields: Sequence[str]) -> list[Column]:
+    """The call fields of a parsed payload ``_obj``, times as timestamps."""
+    return [(parse_utc_time(F.col("_obj")[name]) if name in TIME_FIELDS else F.col("_obj")[name]).alias(name)
+            for name in fields]
 
 
 def parse_calls(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS,
@@ -41,73 +59,34 @@ def parse_calls(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS,
     null give null). Time fields are timestamps read as
     ``yyyy-MM-dd'T'HH:mm:ss.SSS`` in UTC; other text gives null for that field
     only. A payload that is null, not valid UTF-8 or not one JSON object gives all
-    nulls (see :func:`payload_map`). The parsed payload comes out of a generator, which
+    nulls (see :func:`payload_object`). The parsed payload comes out of a generator, which
     keeps later filters on its fields from being pushed below the parse and evaluated
     twice.
     """
-    parsed = messages.select(*keep, F.explode(F.array(payload_map(F.col("value")))).alias("_obj"))
-    cols = []
-    for name in fields:
-        value = F.try_element_at(F.col("_obj"), F.lit(name))
-        cols.append((parse_utc_time(value) if name in TIME_FIELDS else value).alias(name))
-    return parsed.select(*keep, *cols)
-
+    parsed = messages.select(*keep, F.explode(F.array(payload_object(F.col("value"), fields))).alias("_obj"))
+    return parsed.select(*keep, *_typed(fields))
 
-def payload_map(value: Column) -> Column:
-    """The payload as a map of its top-level keys to their values as text; null
-    when the value is null, not valid UTF-8 or not one JSON object. A repeated
-    key keeps its last value.
 
-    The parser stops after the first value it finds, so the text is read as the only
-    element of an array: text after the object, or a second one, then breaks the array.
-    """
-    text = value.cast("string")
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
-                          T.ArrayType(T.MapType(T.StringType(), T.StringType())),
-                          {"allowSingleQuotes": "false"})
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.when(F.is_valid_utf8(text) & closed & (F.size(objects) == 1), F.get(objects, F.lit(0)))
-
-
-def reason_from(value: Column, as_object: Column) -> Column:
-    """Why a call message is unusable, or null for a usable call, given its
-    payload and the payload's map (see :func:`payload_map`).
+def with_reason(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS) -> DataFrame:
+    """Messages with their payload parsed once into ``_obj`` and the ``reason`` why they
+    are unusable, null for a usable call.
 
     ``null_value``: no payload. ``bad_json``: not valid UTF-8 text holding one JSON
     object. ``missing_call_time``: call_date_time absent, null or not of the form
-    ``yyyy-MM-dd'T'HH:mm:ss.SSS``.
+    ``yyyy-MM-dd'T'HH:mm:ss.SSS``. ``fields`` must name call_date_time.
     """
-    call_time = parse_utc_time(F.try_element_at(as_object, F.lit("call_date_time")))
-    return (F.when(value.isNull(), F.lit("null_value"))
-            .when(as_object.isNull(), F.lit("bad_json"))
-            .when(call_time.isNull(), F.lit("missing_call_time")))
-
-
-def quarantine_reason(value: Column) -> Column:
-    """Why a call message is unusable, or null for a usable call (see
-    :func:`reason_from`)."""
-    return reason_from(value, payload_map(value))
-
-
-def with_reason(messages: DataFrame) -> DataFrame:
-    """Messages with their payload parsed once into ``_obj`` and their
-    quarantine ``reason``. The parsed map is its own column, so the reason and
-    the call fields read it without parsing the payload again."""
-    parsed = messages.withColumn("_obj", payload_map(F.col("value")))
-    return parsed.withColumn("reason", reason_from(F.col("value"), F.col("_obj")))
+    parsed = messages.withColumn("_obj", payload_object(F.col("value"), fields))
+    return parsed.withColumn("reason", F.when(F.col("value").isNull(), F.lit("null_value"))
+                             .when(F.col("_obj").isNull(), F.lit("bad_json"))
+                             .when(parse_utc_time(F.col("_obj.call_date_time")).isNull(), F.lit("missing_call_time")))
 
 
 def classify_calls(messages: DataFrame) -> DataFrame:
     """Every call message with its quarantine ``reason`` (null for a valid call)
     and its call fields, so valid and quarantined messages can be written in one
     pass, partitioned by ``outcome``. The payload is parsed once."""
-    tagged = with_reason(messages)
-    fields = []
-    for name in CALL_FIELDS:
-        raw = F.try_element_at(F.col("_obj"), F.lit(name))
-        fields.append((parse_utc_time(raw) if name in TIME_FIELDS else raw).alias(name))
-    return tagged.select(
-        "topic", "partition", "offset", "reason", *fields,
+    return with_reason(messages).select(
+        "topic", "partition", "offset", "reason", *_typed(CALL_FIELDS),
         F.when(F.col("reason").isNull(), "valid").otherwise("quarantined").alias("outcome"))
 
 

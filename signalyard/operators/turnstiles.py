@@ -91,23 +91,18 @@ def hourly_observed(readings: DataFrame) -> DataFrame:
 def compare_with_expected(observed: DataFrame, ridership: DataFrame, curve: DataFrame) -> DataFrame:
     """Observed riders per station and hour beside the hour's expected riders: the
     station's average for the calendar day class of the hour spread by the hourly
-    curve. expected is null when the station has no ridership row; ratio is
+    curve. expected is null when that average or the hour's share is unknown; ratio is
     observed / expected, null when expected is null or 0."""
     ms = F.unix_millis(F.col("hour_start"))
     with_keys = observed.withColumn("_hour", hour_of_day(ms)).withColumn(
         "_class", fx.calendar_class(ms))
-    rides = ridership.select("station_id", "weekday_rides", "saturday_rides", "sunday_rides",
-                             F.lit(True).alias("_has_row"))
+    rides = ridership.select("station_id", "weekday_rides", "saturday_rides", "sunday_rides")
     ratios = curve.select(F.col("hour").alias("_hour"), "ridership_ratio")
     joined = with_keys.join(rides, "station_id", "left").join(ratios, "_hour", "left")
     riders = (F.when(F.col("_class") == "saturday", F.col("saturday_rides"))
               .when(F.col("_class") == "sunday", F.col("sunday_rides"))
               .otherwise(F.col("weekday_rides")))
-    # Null only without a ridership row or curve hour; a row whose figure is
-    # missing counts as no riders, so max(..., 0) gives 0.
-    expected = F.when(F.col("_has_row") & F.col("ridership_ratio").isNotNull(),
-                      F.greatest(F.floor(riders.cast("double") * F.col("ridership_ratio")),
-                                 F.lit(0))).cast("long")
+    expected = fx.entries_per_step(riders, F.col("ridership_ratio"), F.lit(1.0))
     out = joined.select("station_id", "hour_start", "observed", expected.alias("expected"))
     return out.withColumn(
         "ratio", F.when(F.col("expected") != 0, F.col("observed") / F.col("expected")))

@@ -51,19 +51,17 @@ def avro_publish(spark: SparkSession, tables_dir: str, key_schema_id: int = 1,
     records breaking their value schema are set aside. Both are written under ``path``
     (a fresh folder when none is given, see :func:`write_feeds`)."""
     path = path or f"{fresh_dir(spark, 'avro-publish')}/messages"
-    write_feeds(encoded_feeds(spark, tables_dir, key_schema_id, value_schema_id), path)
-    return spark.read.parquet(path).where(F.col("outcome") == "published").select(
-        "feed", *MESSAGE_ID, "key", "value")
+    written = write_feeds(encoded_feeds(spark, tables_dir, key_schema_id, value_schema_id), path)
+    return written.where(F.col("outcome") == "published").select("feed", *MESSAGE_ID, "key", "value")
 
 
-def write_feeds(encoded: DataFrame, path: str) -> None:
-    """Write, in one pass, the messages under ``path/outcome=published/feed=...``
-    and the rejected records with their offending field under
-    ``path/outcome=rejected``."""
-    write_outcomes(encoded.select(
+def write_feeds(encoded: DataFrame, path: str) -> DataFrame:
+    """Write, in one pass, the messages to their topics, ``path/outcome=published/topic=...``,
+    and the rejected records with their offending field under ``path/outcome=rejected``."""
+    return write_outcomes(encoded.select(
         "feed", *MESSAGE_ID, "key", "value", "rejected_field",
         F.when(F.col("rejected_field").isNull(), "published").otherwise("rejected")
-        .alias("outcome")), path, ["outcome", "feed"])
+        .alias("outcome")), path, ["outcome", "topic"])
 
 
 def decode_arrivals(messages: DataFrame) -> DataFrame:
@@ -93,7 +91,14 @@ def ingest_feeds(messages: DataFrame, path: str, value_schema_id: int = 1) -> Da
             "feed", *MESSAGE_ID, "key", "value", "reason", F.col("reason_schema_id").alias("schema_id"))
         bad = faulty if bad is None else bad.unionByName(faulty)
     bad.write.parquet(f"{path}/set-aside")
-    return messages.sparkSession.read.parquet(f"{path}/set-aside")
+    return messages.sparkSession.read.schema(bad.schema).parquet(f"{path}/set-aside")
+
+
+def table_schema(fields) -> str:
+    """The columns of the typed table that messages with these value fields give."""
+    named = [(name, kind[-1] if isinstance(kind, list) else kind) for name, kind in fields]
+    return ", ".join(f"`{name}` {kind}" for name, kind in [
+        ("topic", "string"), ("partition", "int"), ("offset", "long"), *KEY_FIELDS, *named])
 
 
 def avro_ingest_all_feeds(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -103,8 +108,8 @@ def avro_ingest_all_feeds(spark: SparkSession, tables_dir: str, path: str | None
     path = path or f"{fresh_dir(spark, 'avro-ingest')}/feeds"
     ingest_feeds(avro_publish(spark, tables_dir), path)
     rows = None
-    for feed, _, _ in FEEDS:
-        own = spark.read.parquet(f"{path}/{feed}").select(F.lit(feed).alias("feed"), "*")
+    for feed, _, fields in FEEDS:
+        own = spark.read.schema(table_schema(fields)).parquet(f"{path}/{feed}").select(F.lit(feed).alias("feed"), "*")
         rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
     return rows
 

@@ -73,9 +73,8 @@ def call_feed_quarantine(spark: SparkSession, tables_dir: str,
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
     classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
     dated = classified.withColumn("event_month", F.trunc(utc_day(F.col("call_date_time")), "month"))
-    write_outcomes(dated, output_path, ["outcome", "event_month"])
-    quarantined = spark.read.parquet(output_path).where(F.col("outcome") == "quarantined")
-    return quarantined.select("partition", "offset", "reason")
+    written = write_outcomes(dated, output_path, ["outcome", "event_month"])
+    return written.where(F.col("outcome") == "quarantined").select("partition", "offset", "reason")
 
 
 def epoch_millis_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,14 +88,13 @@ def call_publish(spark: SparkSession, tables_dir: str, topic_path: str | None =
     reads back equal to the call record, published to the topic-shaped folder
     ``topic_path`` (a fresh one when none is given)."""
     messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
-    classified = distinct_messages(ops.classify_calls(messages), exact_copies=False)
-    calls = classified.where(F.col("reason").isNull()
-                             | (F.col("reason") == F.lit("missing_call_time")))
-    out = calls.select("partition", "offset", F.lit(None).cast("binary").alias("key"),
+    calls = distinct_messages(ops.classify_calls(messages), exact_copies=False).where(
+        "reason is null or reason = 'missing_call_time'")
+    out = calls.select("partition", "offset", F.lit(topic).alias("topic"), F.lit(None).alias("key"),
                        ops.call_json(calls).alias("value"))
-    write_messages(out.withColumn("topic", F.lit(topic)),
-                   topic_path or f"{fresh_dir(spark, 'call-publish')}/messages")
-    return out
+    published = write_messages(out, topic_path or f"{fresh_dir(spark, 'call-publish')}/messages",
+                               ["partition", "offset"])
+    return published.select("partition", "offset", "key", F.col("value").cast("string").alias("value"))
 
 
 def call_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

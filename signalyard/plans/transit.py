@@ -66,10 +66,10 @@ def station_transform(spark, tables_dir, topic_path: str | None = None):
     id, published as JSON to the stations table topic under ``topic_path`` (a fresh
     folder when none is given)."""
     records = st.transform_stations(stops(spark, tables_dir)).drop("stop_id")
-    messages = keyed_json(records, F.col("station_id"), ["station_id", "station_name", "order", "line"])
-    write_messages(messages.withColumn("topic", F.lit(STATIONS_TABLE_TOPIC)),
-                   topic_path or f"{fresh_dir(spark, 'station-transform')}/messages")
-    return records
+    fields = ["station_id", "station_name", "order", "line"]
+    messages = keyed_json(records, F.col("station_id"), fields).withColumn("topic", F.lit(STATIONS_TABLE_TOPIC))
+    published = write_messages(messages, topic_path or f"{fresh_dir(spark, 'station-transform')}/messages", fields)
+    return published.select(F.col("key").cast("string").alias("key"), *fields)
 
 
 def station_registry(spark, tables_dir):
@@ -159,9 +159,9 @@ def known_station_events(spark, tables_dir, log_path: str | None = None):
     halves = arr.event_halves(arrivals(spark, tables_dir, ["line", "station_id", "prev_station_id",
                                                            "prev_direction"]))
     marked = arr.mark_known(halves, registry(spark, tables_dir))
-    write_outcomes(marked.withColumn("outcome", F.when(F.col("known"), "known").otherwise("unknown")),
-                   log_path or f"{fresh_dir(spark, 'station-events')}/events", ["outcome"])
-    return marked
+    outcome = F.when(F.col("known"), "known").otherwise("unknown").alias("outcome")
+    return write_outcomes(marked.select("*", outcome), log_path or f"{fresh_dir(spark, 'station-events')}/events",
+                          ["outcome"]).select(*marked.columns)
 
 
 def previous_stop(spark, tables_dir):
@@ -200,10 +200,12 @@ def arrival_topic_fanout(spark, tables_dir, topics_path: str | None = None):
     fresh folder when none is given)."""
     names = st.station_names(stops(spark, tables_dir))
     routed = arr.station_topics(arrivals(spark, tables_dir, ARRIVAL_COLUMNS), names)
-    messages = keyed_json(routed, F.col("key_timestamp"), ARRIVAL_COLUMNS[1:])
-    write_messages(messages.withColumn("topic", F.col("target_topic")),
-                   topics_path or f"{fresh_dir(spark, 'arrival-topics')}/messages")
-    return routed.select(*MESSAGE_ID, "station_id", "target_topic")
+    messages = keyed_json(routed, F.col("key_timestamp"), ARRIVAL_COLUMNS[1:]).withColumns(
+        {"source_topic": F.col("topic"), "topic": F.col("target_topic")})
+    published = write_messages(messages, topics_path or f"{fresh_dir(spark, 'arrival-topics')}/messages",
+                               ["source_topic", "partition", "offset", "station_id"])
+    return published.select(F.col("source_topic").alias("topic"), "partition", "offset", "station_id",
+                            F.col("topic").alias("target_topic"))
 
 
 def train_headways(spark, tables_dir):
@@ -356,7 +358,7 @@ def status_board(spark, tables_dir):
 
 def merge_feeds(spark, tables_dir):
     """Station, arrival and summary records as one feed."""
-    return brd.merge_feeds(station_transform(spark, tables_dir),
+    return brd.merge_feeds(st.transform_stations(stops(spark, tables_dir)),
                            arrivals(spark, tables_dir, ["station_id", "line", "train_id"]),
                            turnstile_count(spark, tables_dir))
 
@@ -737,10 +739,10 @@ TURNSTILE_VS_EXPECTED_SQL = "WITH " + _RIDERSHIP_CTE + "," + _READINGS_CTE + """
            sum(num_entries)::BIGINT AS observed
     FROM t GROUP BY ALL
 ), e AS (
-    SELECT o.*, CASE WHEN r.station_id IS NULL OR c.hour IS NULL THEN NULL
-        ELSE greatest(floor(CASE isodow(o.hour_start) WHEN 6 THEN r.saturday_rides
-                                 WHEN 7 THEN r.sunday_rides ELSE r.weekday_rides END
-                            * c.ridership_ratio), 0)::BIGINT END AS expected
+    SELECT o.*, floor(CASE isodow(o.hour_start) WHEN 6 THEN r.saturday_rides
+                           WHEN 7 THEN r.sunday_rides ELSE r.weekday_rides END
+                      * c.ridership_ratio) AS riders,
+           CASE WHEN riders < 0 THEN 0 ELSE riders END::BIGINT AS expected
     FROM o LEFT JOIN ridership r USING (station_id)
            LEFT JOIN ridership_curve c ON c.hour = hour(o.hour_start)
 )

@@ -112,24 +112,30 @@ def encode(fields: Sequence[tuple], schema_id: int) -> Column:
 # ---- decoding ------------------------------------------------------------------
 
 
-def _varint_at(data: bytes, at: int) -> tuple[int, int]:
-    """(value, position after it) of the zig-zag varint that starts at ``at``."""
+def _varint_at(data: bytes, at: int, bits: int = 64) -> tuple[int, int]:
+    """(value, position after it) of the zig-zag varint that starts at ``at``; a
+    ValueError if it does not fit ``bits`` bits."""
     raw = shift = 0
     while True:
         byte = data[at]
         at += 1
         raw |= (byte & 127) << shift
+        if raw >> bits or shift > 63:
+            raise ValueError("the number is too large for its field")
         if byte < 128:
             return (raw >> 1) ^ -(raw & 1), at
         shift += 7
 
 
 def _record(data: bytes, fields: Sequence[tuple]) -> list:
-    """The values of one message's fields; an IndexError if it ends too early."""
+    """The values of one message's fields; an IndexError if it ends too early, a
+    ValueError if it holds what its fields cannot."""
     values, at = [], HEADER_BYTES
     for _, kind in fields:
         if isinstance(kind, list):
             branch, at = _varint_at(data, at)
+            if not 0 <= branch < len(kind):
+                raise ValueError("the union has no such branch")
             kind = kind[branch]
         if kind == "null":
             values.append(None)
@@ -137,7 +143,7 @@ def _record(data: bytes, fields: Sequence[tuple]) -> list:
         if kind == "float":
             size, end = 4, at + 4
         else:
-            size, at = _varint_at(data, at)
+            size, at = _varint_at(data, at, 32 if kind == "int" else 64)
             end = at + size if kind == "string" else at
         if end > len(data) or end < at:
             raise IndexError("the message ends inside a field")
@@ -162,7 +168,8 @@ def decode(df: DataFrame, raw: str, fields: Sequence[tuple], *, schema_id: int |
     A message that does not fit has null fields. With ``reason`` that column says why:
     ``bad_header`` (shorter than the header, or its first byte is not 0),
     ``unknown_schema`` (not ``schema_id``, if one is given) or ``bad_body`` (it ends
-    before the record does, or holds text that is not UTF-8), null for a good message;
+    before the record does, or holds text that is not UTF-8, a number too large for its
+    field or an unknown union branch), null for a good message;
     ``<reason>_schema_id`` is the schema id found. A null message stays null throughout.
     Whole Arrow batches are decoded at once.
     """
@@ -182,7 +189,7 @@ def decode(df: DataFrame, raw: str, fields: Sequence[tuple], *, schema_id: int |
                 if data is not None and fault is None:
                     try:
                         values = _record(data, fields)
-                    except (IndexError, UnicodeDecodeError):
+                    except (IndexError, ValueError):
                         fault = "bad_body"
                 rows.append(values)
                 faults.append(fault)

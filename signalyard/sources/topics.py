@@ -27,7 +27,7 @@ STATION_CAPTURE_TOPIC = "CONNECT-stations"
 def whole_name_match(topic: Column, pattern: str) -> Column:
     """True when the whole topic name matches ``pattern``, as a Kafka pattern
     subscription does (``rlike`` alone would accept a match anywhere in the name)."""
-    return topic.rlike(f"^(?:{pattern})$")
+    return topic.rlike(rf"^(?:{pattern})\z")
 
 
 def kafka_reader(spark: SparkSession, servers: str, *, topic: str | None = None,

@@ -184,13 +184,14 @@ def test_utc_rendering_across_a_repeated_local_hour(spark):
 def test_only_one_json_object_counts_as_a_call(spark):
     # Made-up payloads, most of them not one JSON object.
     call = '{"call_date_time": "2025-07-01T10:00:00.000", "disposition": "ADV"}'
-    texts = [call, f" {call}\n", f"{call} xyz", call + call, f"{call},{call}", call.replace('"', "'"), f"[{call}]", call[:-1]]
+    texts = [call, f" {call}\n", f"{call} xyz", call + call, f"{call},{call}", call.replace('"', "'"), f"[{call}]", call[:-1],
+             call[:-1] + ', "x": NaN}', call[:-1] + ', "x": -Infinity}', f"{call}] [{{}}"]
     messages = spark.createDataFrame(
         [(t.encode(), "dispatch.service-calls.v1", 0, i) for i, t in enumerate(texts)],
         "value binary, topic string, partition int, offset long")
     good = {0, 1}
     assert {r.offset for r in ops.parse_calls(messages).where("disposition = 'ADV'").collect()} == good
-    assert {r.offset for r in ops.with_reason(messages).where("reason = 'bad_json'").collect()} == set(range(8)) - good
+    assert {r.offset for r in ops.with_reason(messages).where("reason = 'bad_json'").collect()} == set(range(len(texts))) - good
     assert [r["count"] for r in ops.count_calls_by_hour(ops.parse_calls(messages)).collect()] == [2]
 
 

@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from signalyard.plans import calls, transit
+from signalyard.plans import avro_feeds, calls, transit
 from signalyard.sources.sinks import poll_capture
 from tests.conftest import spark_rows
 
@@ -79,3 +79,18 @@ def test_counts_from_the_written_call_table(spark, small, tmp_path):
     typed = spark.read.parquet(out).where("outcome = 'valid'")
     from_table = ops.count_calls_by_hour(typed)
     assert spark_rows(from_table) == spark_rows(calls.hourly_call_counts(spark, small))
+
+
+def test_feed_jobs_on_empty_tables(spark, small, tmp_path):
+    for name in ("call_feed", "arrivals", "turnstile_readings", "weather_readings", "stops"):
+        spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    tables = str(tmp_path)
+    for job in (calls.call_feed_quarantine, calls.call_publish, avro_feeds.avro_publish, avro_feeds.avro_ingest_all_feeds,
+                transit.arrival_topic_fanout, transit.known_station_events, transit.station_transform):
+        assert job(spark, tables).count() == 0, job.__name__
+
+
+def test_avro_messages_lie_by_topic(spark, small, tmp_path):
+    published = avro_feeds.avro_publish(spark, small, path=str(tmp_path / "out"))
+    topics = {p.name.removeprefix("topic=") for p in (tmp_path / "out" / "outcome=published").iterdir() if p.is_dir()}
+    assert topics == {r.topic for r in published.select("topic").distinct().collect()}

@@ -160,8 +160,7 @@ def test_turnstile_and_weather_round_trip(spark, request, which):
     encoded = avro_feeds.encoded_feeds(spark, tables).where("rejected_field is null")
     for feed, table, fields in avro_feeds.FEEDS[1:]:
         messages = encoded.where(F.col("feed") == feed)
-        decoded = avro.decode(avro.decode(messages, "value", fields), "key",
-                              avro_feeds.KEY_FIELDS, prefix="_key")
+        decoded = avro.decode(avro.decode(messages, "value", fields), "key", avro_feeds.KEY_FIELDS)
         names = ["topic", "partition", "offset", "key_timestamp"] + [n for n, _ in fields]
         source = spark.read.parquet(f"{tables}/{table}.parquet").select(*names).distinct()
         for name, kind in fields:
@@ -192,15 +191,25 @@ def test_kafka_messages_have_the_sink_columns(spark):
 def test_messages_that_do_not_fit_are_set_aside(spark):
     # Made-up damage to a good message.
     good = _brute_avro((7, "é", 300), avro.TURNSTILE_VALUE, 1)
-    cases = [good, b"\x01" + good[1:], b"\x00\x00\x00\x03\xe7" + good[5:], good[:-1], good[:3], None]
+    large_int, large_long = good[:5] + b"\xfe\xff\xff\xff\x7f" + good[6:], good[:-2] + b"\xff" * 10 + b"\x01"
+    cases = [good, b"\x01" + good[1:], b"\x00\x00\x00\x03\xe7" + good[5:], good[:-1], good[:3], None, large_int, large_long]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(cases)], "i int, v binary")
     rows = avro.decode(df, "v", avro.TURNSTILE_VALUE, schema_id=1, reason="reason").orderBy("i").collect()
     assert [(r.reason, r.reason_schema_id) for r in rows] == [
-        (None, 1), ("bad_header", None), ("unknown_schema", 999), ("bad_body", 1), ("bad_header", None), (None, None)]
+        (None, 1), ("bad_header", None), ("unknown_schema", 999), ("bad_body", 1), ("bad_header", None), (None, None),
+        ("bad_body", 1), ("bad_body", 1)]
     assert (rows[0].station_id, rows[0].station_name, rows[0].num_entries) == (7, "é", 300)
     assert all(r.station_id is None for r in rows[1:])
 
 
+def test_unknown_union_branches_are_set_aside(spark):
+    # Made-up damage: branch -1, then 2, of the union in front of the previous station.
+    good = _brute_avro((7, "RL007", "a", 1, None, None), avro.ARRIVAL_VALUE, 1)
+    df = spark.createDataFrame([(i, good[:-2] + b + good[-1:]) for i, b in enumerate([b"\x00", b"\x01", b"\x04"])], "i int, v binary")
+    rows = avro.decode(df, "v", avro.ARRIVAL_VALUE, schema_id=1, reason="reason").orderBy("i").collect()
+    assert [r.reason for r in rows] == [None, "bad_body", "bad_body"]
+
+
 def test_all_feeds_come_back(spark, small):
     rows = avro_feeds.avro_ingest_all_feeds(spark, small)
     turnstiles = spark.read.parquet(f"{small}/turnstile_readings.parquet").distinct().where("station_name is not null")

@@ -358,16 +358,22 @@ def test_counts_shared_across_lines_and_ratio_rules(spark):
     assert got == {("red", 1): 4, ("blue", 1): 4, ("green", 2): 0}
 
     saturday = dt.datetime(2026, 1, 3, 5, 0)  # a Saturday, 05:00 UTC
-    observed = spark.createDataFrame([(1, saturday, 10), (2, saturday, 3), (3, saturday, 8)],
+    observed = spark.createDataFrame([(1, saturday, 10), (2, saturday, 3), (3, saturday, 8), (4, saturday, 8)],
                                      "station_id int, hour_start timestamp, observed long")
-    ridership = spark.createDataFrame([(1, 1000, 16, 5), (2, 0, 0, 0)],
+    ridership = spark.createDataFrame([(1, 1000, 16, 5), (2, 0, 0, 0), (4, 9, None, 9)],
                                       "station_id int, weekday_rides long, saturday_rides long, "
                                       "sunday_rides long")
     curve = spark.createDataFrame([(5, 0.25)], "hour int, ridership_ratio double")
     rows = {r.station_id: (r.expected, r.ratio)
             for r in tur.compare_with_expected(observed, ridership, curve).collect()}
-    # Saturday figure 16 × 0.25 = 4; a zero expectation and a missing station give no ratio.
-    assert rows == {1: (4, 2.5), 2: (0, None), 3: (None, None)}
+    # Saturday figure 16 × 0.25 = 4; a zero expectation, a missing station and a missing
+    # average give no ratio.
+    assert rows == {1: (4, 2.5), 2: (0, None), 3: (None, None), 4: (None, None)}
+
+
+def test_train_id_is_the_whole_text(spark):
+    pairs = spark.createDataFrame([("blue", "BL007"), ("blue", "BL007\n"), ("blue", "BL7x")], "line string, train_id string")
+    assert [r.formatted for r in arr.train_id_check(pairs).collect()] == ["BL007"]
 
 
 def test_running_times_between_stations(spark):

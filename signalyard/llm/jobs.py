@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm import (decontaminate, license_scan, line_templates, packing, secret_scan, simhash, suffix_dedup,
-                            token_counts, top_k, toxicity)
+                            token_counts, top_k, toxicity, whitening)
 from signalyard.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
@@ -88,3 +88,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = decontaminate.benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     return hits.select("doc_id", "n_words", "n_hit", F.array_size("item_ids").cast("long").alias("n_items"),
                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), decontaminate.contaminated().alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's whitened shares in the eight components with the most variance."""
+    rows = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=8)
+    return rows.withColumn("deviation", F.col("deviation").cast("long"))

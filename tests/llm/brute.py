@@ -109,3 +109,15 @@ def packed(texts, tokenizer, end_id=2, size=4096):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
         out.append([np.array(ids, "<u4")[i:i + size].tobytes() for i in range(0, len(ids), size)])
     return [[(i * size, len(p) // 4, zlib.crc32(p)) for i, p in enumerate(doc)] for doc in out]
+
+
+def whitened(rows, components=8):
+    """Deviation and the whitened values, up to their signs, of each usable vector, and each component's share."""
+    usable = [(i, [math.floor(1024 * x) + 100_000 for x in v]) for i, v in rows if v and all(x is not None and math.isfinite(x) for x in v)]
+    n, sums = len(usable), [sum(column) for column in zip(*(v for _, v in usable))]
+    deviation = [sum((n * x - s) ** 2 for x, s in zip(v, sums)) for _, v in usable]
+    centred = np.array([[(n * x - s) / n for x, s in zip(v, sums)] for _, v in usable])
+    values, vectors = np.linalg.eigh(centred.T @ centred / n)
+    values, vectors = values[::-1], vectors[:, ::-1]
+    found = centred @ vectors[:, :components] / np.sqrt(values[:components])
+    return n, {i: (d, np.abs(f)) for (i, _), d, f in zip(usable, deviation, found)}, values[:components] / values.sum()

@@ -7,6 +7,7 @@ import random
 import textwrap
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from signalyard.llm import (decontaminate, license_scan, line_templates, packing, secret_scan, simhash, suffix_dedup,
-                            token_counts, top_k, toxicity)
+                            token_counts, top_k, toxicity, whitening)
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row long, doc long, n_dropped int"
@@ -52,7 +53,6 @@ def test_top_k_equals_brute_force(spark):
     rows += [(300, rows[50][1]), (301, rows[50][1]), (302, None), (303, [None] * 12), (350, [float("nan")] * 12), (400, [float("inf")] * 12), (450, [0.0] * 12)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").select("vec_id", top_k.quantized("embedding").alias("terms"))
     found = top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors.union(vectors.limit(3)), 5)
-    import numpy as np
     plain = [(i, None if v is None else [None if x is None else float(np.float32(x)) for x in v]) for i, v in rows]
     assert {tuple(r) for r in found.collect()} == brute.top_k(plain)
     assert top_k.top_k(vectors.limit(0), vectors, 5).count() == 0 == top_k.top_k(vectors, vectors.limit(0), 5).count()
@@ -229,6 +229,36 @@ def test_contamination_equals_brute_force(spark, docs, items):
     assert _rows(hits) == dict(enumerate(brute.contamination(TEXTS, items)))
 
 
+def test_eigenvalues_are_counted_and_found(spark):
+    source = np.random.default_rng(1)
+    for size in (1, 2, 5, 23, 40):
+        turn = np.linalg.qr(source.standard_normal((size, size)))[0]
+        # Equal, nearly equal and vanishing eigenvalues among them.
+        values = np.sort(source.exponential(size=size))[::-1]
+        values[2:4], values[5:6], values[10:] = values[1:2], values[4:5] * (1 - 1e-11), 0
+        matrix = turn * values @ turn.T
+        assert whitening.eigenvalues_above(matrix, values.mean() * 1.01) == (values > values.mean() * 1.01).sum()
+        found, vectors = whitening.leading_components(matrix, 8)
+        assert np.allclose(found, values[:8]) and np.allclose(vectors.T @ vectors, np.eye(len(found)))
+        assert np.abs(matrix @ vectors - vectors * found).max() < 1e-10 * values[0]
+
+
+def test_whitening_equals_a_plain_version(spark):
+    source = random.Random(3)
+    rows = [(i, [100 * source.gauss(0, 1 + j) + (900 if j == 2 else 0) for j in range(10)]) for i in range(120)]
+    rows += [(7, rows[7][1]), (None, rows[8][1]), (200, None), (201, [None] * 10), (202, [float("nan")] * 10), (203, [float("inf")] + [0.0] * 9), (204, [])]
+    table = spark.createDataFrame([(i, v, 1.5) for i, v in rows], "vec_id long, embedding array<double>, whitened double").repartition(3)
+    n, expected, shares = brute.whitened(rows)
+    found = whitening.whiten(table).collect()
+    assert len(found) == 8 * n and {r.n for r in found} == {n} and max(r.identity_error for r in found) < 1e-9
+    for r in found:
+        deviation, values = expected[r.vec_id]
+        assert r.deviation == deviation and abs(r.explained - shares[r.component - 1]) < 1e-9
+        assert abs(abs(r.whitened) - values[r.component - 1]) < 1e-6
+    for few in (table.limit(0), table.where("vec_id > 199"), table.where("vec_id = 7")):
+        assert whitening.whiten(few).count() == 0
+
+
 def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark, small):
     rows = [(None, _words(1, 80)), (1, _words(2, 80)), (1, _words(2, 80)), (2, _words(2, 80)), (1, _words(3, 80))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

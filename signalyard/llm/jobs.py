@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.llm import (decontaminate, license_scan, line_templates, packing, secret_scan, simhash, suffix_dedup,
-                            token_counts, top_k, toxicity, whitening)
+from signalyard.llm import (collocations, decontaminate, license_scan, line_templates, packing, secret_scan, simhash,
+                            suffix_dedup, token_counts, top_k, toxicity, whitening)
 from signalyard.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
@@ -94,3 +94,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's whitened shares in the eight components with the most variance."""
     rows = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=8)
     return rows.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), least=30, most=2000)

@@ -6,7 +6,7 @@ import hashlib
 import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -121,3 +121,33 @@ def whitened(rows, components=8):
     values, vectors = values[::-1], vectors[:, ::-1]
     found = centred @ vectors[:, :components] / np.sqrt(values[:components])
     return n, {i: (d, np.abs(f)) for (i, _), d, f in zip(usable, deviation, found)}, values[:components] / values.sum()
+
+
+def phrase_counts(rows):
+    """Occurrences of each phrase of one to four words, by language, and those of all words."""
+    counts, totals = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(rb"[.,;:!?\x0A-\x0D]", (text or "").encode().translate(LOWER)):
+            words = re.findall(rb"[^\x20\x09]+", piece)
+            totals[lang] += len(words)
+            for width in range(1, 5):
+                counts[lang].update(tuple(words[i:i + width]) for i in range(len(words) - width + 1))
+    return counts, totals
+
+
+def collocations(rows, least=30, most=2000):
+    (counts, totals), out = phrase_counts(rows), set()
+    for lang, f in counts.items():
+        candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        inside = defaultdict(int)
+        for p, a in candidates.items():
+            for part in {p[i:j] for i in range(len(p)) for j in range(i + 2, len(p) + 1)} - {p}:
+                inside[part] = max(inside[part], a)
+        scored = []
+        for p, a in candidates.items():
+            if 100 * inside[p] < 80 * a:
+                score, k = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, b" ".join(p), f[p[:k]], f[p[k:]]))
+        out |= {(lang, rank, p.decode(), -a, l, r, totals[lang], -score) for rank, (score, a, p, l, r) in enumerate(sorted(scored)[:most], 1)}
+    return out

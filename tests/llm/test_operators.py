@@ -14,8 +14,8 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from signalyard.llm import (decontaminate, license_scan, line_templates, packing, secret_scan, simhash, suffix_dedup,
-                            token_counts, top_k, toxicity, whitening)
+from signalyard.llm import (collocations, decontaminate, license_scan, line_templates, packing, secret_scan, simhash,
+                            suffix_dedup, token_counts, top_k, toxicity, whitening)
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row long, doc long, n_dropped int"
@@ -259,6 +259,25 @@ def test_whitening_equals_a_plain_version(spark):
         assert whitening.whiten(few).count() == 0
 
 
+@pytest.mark.parametrize("one_in", [1, 4, 1_000_000])
+def test_phrases_equal_brute_force(spark, monkeypatch, one_in):
+    """Also where the sample proposes nothing, so that every frequent phrase is missed at first."""
+    monkeypatch.setattr(collocations, "TOKENS_AT_ONCE", 50)
+    source = random.Random(4)
+    words = ["Über", "of", "the", "New", "York", "x/y", "\x1c", "'s"]
+    texts = ["".join(source.choice(words) + source.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\r\n"]) for _ in range(60)) for _ in range(150)]
+    texts = [t + " in new york city it rains" * (i % 3) for i, t in enumerate(texts)]
+    rows = [(source.choice(["en", None, "und", ""]), t) for t in texts] + [("en", None), ("de", ""), ("fr", "one"), ("en", " ".join(["aa"] * 99))]
+    docs = spark.createDataFrame([(lang, t, 7) for lang, t in rows], "lang string, text string, width int").repartition(3)
+    expected = brute.collocations(rows, 9, 40)
+    phrases = collocations.frequent_phrases(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")), 9, one_in=one_in)
+    counts, totals = brute.phrase_counts(rows)
+    frequent = [(lang, len(p), b" ".join(p).decode(), n) for lang, f in counts.items() for p, n in f.items() if n >= 9]
+    assert sorted(map(tuple, phrases.collect())) == sorted(frequent + [(lang, 0, "", n) for lang, n in totals.items() if n >= 9])
+    assert len(expected) > 100 and {tuple(r) for r in collocations.collocations(docs, least=9, most=40).collect()} == expected
+    assert collocations.collocations(docs.limit(0)).count() == 0
+
+
 def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark, small):
     rows = [(None, _words(1, 80)), (1, _words(2, 80)), (1, _words(2, 80)), (2, _words(2, 80)), (1, _words(3, 80))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

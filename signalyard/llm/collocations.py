@@ -3,8 +3,9 @@
 A phrase can only be frequent if its parts are. A sample proposes phrases that are likely
 frequent. One pass over all texts then counts exactly the proposed phrases and their
 negative border, which are the phrases that are not proposed though their parts are. If none
-of the border proves frequent, no frequent phrase was missed. Otherwise further passes count
-what the missed phrases can be part of, until nothing new turns up.
+of the border proves frequent, no frequent phrase was missed. Otherwise one more pass counts
+everything that holds a missed phrase. Any frequent phrase not counted before holds one, so
+nothing is left after that.
 
 The proposals reach the tasks as a filter of fixed size. A phrase that the filter holds by
 mistake is counted in vain and changes no result, so a full filter costs time only.
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +60,24 @@ def _holds(known: np.ndarray | None, places: np.ndarray) -> np.ndarray:
     return (known[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def _distinct(words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct phrase of ``width`` words first begins among the positions
+    ``at``, and how often it does. A list of tokens has fewer than 2^21 different words."""
+    def packed(first: int, end: int) -> np.ndarray:
+        key = np.zeros(len(at), np.int64)
+        for i in range(first, end):
+            key = key << 21 | words[at + i]
+        return key
+
+    if width < 4:
+        key = packed(0, width)
+    else:
+        key, rest = (np.unique(packed(a, a + 2), return_inverse=True)[1] for a in (0, 2))
+        key = key << 31 | rest
+    _, first, counts = np.unique(key, return_index=True, return_counts=True)
+    return at[first], counts
+
+
 def _rows(lang: str, width: int, phrases: list[bytes], places: np.ndarray, proposed: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(width, pa.int32()), len(phrases)),
@@ -65,53 +85,47 @@ def _rows(lang: str, width: int, phrases: list[bytes], places: np.ndarray, propo
         names=["lang", "width", "phrase", "place", "proposed", "f"])
 
 
-def _counted(lang: str, tokens: list[bytes], starts: int, known: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that begin at the first ``starts`` tokens, if both of a
-    phrase's longest parts are in ``known`` and not both in ``before``. The empty phrase
-    stands for every word."""
+def _counted(lang: str, tokens: list[bytes], starts: int, known: np.ndarray | None, missed: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that begin at the first ``starts`` tokens (see
+    :func:`phrase_counts`)."""
     numbers = defaultdict(count().__next__, {})
     numbers[BREAK]
-    last = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+    words = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
     seed = xxhash.xxh64_intdigest(lang.encode())
-    word_hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in numbers], np.uint64)
-
-    phrase, hashes = last, word_hashes
-    inside = last > 0
-    if before is None:
-        yield _rows(lang, 0, [b""], np.zeros(1, np.int64), np.ones(1, bool), inside[:starts].sum(keepdims=True))
-    parts_known, parts_before = inside, np.zeros(len(last), bool)
+    word_hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in numbers], np.uint64)[words]
+    hashes, is_word = word_hashes, words > 0
+    if missed is None:
+        yield _rows(lang, 0, [b""], np.zeros(1, np.int64), np.ones(1, bool), is_word[:starts].sum(keepdims=True))
+
+    # For the phrase at each token: is it one, are its parts proposed, is it proposed
+    # itself, and does it hold a missed phrase?
+    phrase = parts_proposed = is_word
+    around = np.zeros(len(words), bool)
     for width in range(1, LONGEST + 1):
-        if width == 1:
-            at = np.flatnonzero(inside)
-            ids, first, inverse, counts = np.unique(last[at], return_index=True, return_inverse=True, return_counts=True)
-            hashes = word_hashes[ids]
-        else:
-            # A phrase is its first words, numbered already, and its last word.
-            at = np.flatnonzero(parts_known[:-1] & parts_known[1:])
-            pairs = phrase[at] << 31 | last[at + width - 1]
-            ids, first, inverse, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-            hashes = mixed(hashes[ids >> 31] * MULTIPLIER + word_hashes[ids & (2 ** 31 - 1)])
-        if starts < len(tokens):
-            counts = np.bincount(inverse[at < starts], minlength=len(ids))
+        if width > 1:
+            phrase = phrase[:-1] & is_word[width - 1:]
+            parts_proposed = proposed[:-1] & proposed[1:]
+            around = (around[:-1] | around[1:]) & phrase
+            hashes = mixed(hashes[:-1] * MULTIPLIER + word_hashes[width - 1:])
         places = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
-        proposed, earlier = _holds(known, places), _holds(before, places) if before is not None else np.zeros(len(ids), bool)
-        done = parts_before[at[first]] & parts_before[at[first] + 1] if width > 1 else np.full(len(ids), before is not None)
-        chosen = np.flatnonzero((counts > 0) & ~done)
-        if len(chosen):
-            texts = [b" ".join(tokens[i:i + width]) for i in at[first[chosen]].tolist()]
-            yield _rows(lang, width, texts, places[chosen], proposed[chosen], counts[chosen])
-        phrase = np.zeros(len(tokens), np.int64)
-        phrase[at] = inverse
-        parts_known, parts_before = np.zeros(len(tokens), bool), np.zeros(len(tokens), bool)
-        parts_known[at], parts_before[at] = proposed[inverse], (earlier & done)[inverse]
-
-
-def phrase_counts(docs: DataFrame, known: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+        proposed = parts_proposed & _holds(known, places)
+        chosen = parts_proposed if missed is None else around & ~parts_proposed
+        at, counts = _distinct(words, np.flatnonzero(chosen[:starts]), width)
+        if len(at):
+            texts = [b" ".join(tokens[i:i + width]) for i in at.tolist()]
+            yield _rows(lang, width, texts, places[at], proposed[at], counts)
+        if missed is not None:
+            around |= phrase & _holds(missed, places)
+
+
+def phrase_counts(docs: DataFrame, known: np.ndarray | None = None, missed: np.ndarray | None = None) -> DataFrame:
     """``lang, width, phrase, place, proposed, f`` of phrases of up to four words of the
-    columns ``lang, text``: all phrases, or those whose parts the filter ``known`` holds
-    but the filter ``before`` did not. ``place`` is the phrase's place in the filters."""
-    context = docs.sparkSession.sparkContext
-    filters = context.broadcast((known, before))
+    columns ``lang, text``, and of the empty phrase, which stands for every word.
+
+    Counted are all phrases; with a filter ``known`` of proposed phrases, those and their
+    negative border; with a filter ``missed`` too, instead the other phrases that hold one
+    of it. ``place`` is the phrase's place in filters."""
+    filters = docs.sparkSession.sparkContext.broadcast((known, missed))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = defaultdict(list)
@@ -125,8 +139,9 @@ def phrase_counts(docs: DataFrame, known: np.ndarray | None = None, before: np.n
                     if held >= TOKENS_AT_ONCE:
                         for key, own in waiting.items():
                             # The last words may begin phrases that go on in the next list.
-                            yield from _counted(key, own, max(0, len(own) - LONGEST + 1), *filters.value)
-                            waiting[key] = own[max(0, len(own) - LONGEST + 1):]
+                            starts = max(0, len(own) - LONGEST + 1)
+                            yield from _counted(key, own, starts, *filters.value)
+                            waiting[key] = own[starts:]
                         held = 0
         for key, own in waiting.items():
             yield from _counted(key, own, len(own), *filters.value)
@@ -135,34 +150,31 @@ def phrase_counts(docs: DataFrame, known: np.ndarray | None = None, before: np.n
         "lang", "width", "phrase", "place", "proposed").agg(F.sum("f").alias("f"))
 
 
-def _filter(phrases: DataFrame, known: np.ndarray | None = None) -> np.ndarray:
-    """A filter of the phrases' places, added to those of ``known``. The driver gets one
-    bit for each place, whatever the number of phrases."""
-    phrases = phrases.where("width > 0")
+def _filter(phrases: DataFrame) -> np.ndarray:
+    """A filter of the phrases' places. The driver gets one bit for each place, whatever the
+    number of phrases."""
     place = F.col("place") + 1
-    buckets = phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+    buckets = phrases.where("width > 0").groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros(FILTER_BITS // 8, np.uint8) if known is None else known.copy()
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in buckets.toLocalIterator():
         start = (row.bucket - 1) * BUCKET_BITS // 8
-        out[start:start + len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
+        out[start:start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return out
 
 
 def frequent_phrases(docs: DataFrame, least: int, *, one_in: int = 8) -> DataFrame:
     """``lang, width, phrase, f`` of every phrase of one to four words that occurs at least
     ``least`` times in the texts of its language, and of the empty phrase, whose ``f``
-    counts all words. One text in ``one_in`` is the sample; its
-    phrases are proposed from half the occurrences on that a frequent one would have there."""
+    counts all words. One text in ``one_in`` is the sample; its phrases are proposed from
+    half the occurrences on that a frequent one would have there, but from two at least."""
     sample = docs.where(F.pmod(document_key("lang"), F.lit(one_in)) == 0)
-    known, before, found = _filter(phrase_counts(sample).where(F.col("f") >= max(1, least // (2 * one_in)))), None, None
-    while True:
-        new = staged(phrase_counts(docs, known, before).where(F.col("f") >= least), "phrases")
-        found = new if found is None else found.union(new)
-        missed = new.where((F.col("width") < LONGEST) & ~F.col("proposed"))
-        if missed.isEmpty():
-            return found.select("lang", "width", "phrase", "f")
-        known, before = _filter(missed, known), known
+    known = _filter(phrase_counts(sample).where(F.col("f") >= max(2, ceil(least / (2 * one_in)))))
+    found = staged(phrase_counts(docs, known).where(F.col("f") >= least), "phrases")
+    missed = found.where((F.col("width") < LONGEST) & ~F.col("proposed"))
+    if not missed.isEmpty():
+        found = found.union(phrase_counts(docs, known, _filter(missed)).where(F.col("f") >= least))
+    return found.select("lang", "width", "phrase", "f")
 
 
 # ---- scores ------------------------------------------------------------------------

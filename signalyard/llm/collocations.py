@@ -14,7 +14,7 @@ mistake is counted in vain and changes no result, so a full filter costs time on
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 from math import ceil
 
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.llm.common import document_key, staged, whole_text
+from signalyard.llm.common import document_key, row_slices, staged, whole_text
 from signalyard.llm.words import mixed
 
 LONGEST = 4
@@ -35,10 +35,9 @@ TOKENS_AT_ONCE = 1_000_000
 BYTES_AT_ONCE = 1 << 20
 FILTER_BITS = 1 << 27
 BUCKET_BITS = 1 << 15
+BUCKET_BYTES = 1 << 21
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-COUNTS = "lang string, width int, phrase string, place long, proposed boolean, f long"
-
 
 def _tokens(text: bytes) -> Iterator[list[bytes]]:
     """The words of a text and the breaks between its pieces, in bounded lists."""
@@ -78,24 +77,31 @@ def _distinct(words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray
     return at[first], counts
 
 
-def _rows(lang: str, width: int, phrases: list[bytes], places: np.ndarray, proposed: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(width, pa.int32()), len(phrases)),
-         pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(places), pa.array(proposed), pa.array(counts)],
-        names=["lang", "width", "phrase", "place", "proposed", "f"])
+def _hashes(lang: str, words: Iterable[bytes]) -> np.ndarray:
+    seed = xxhash.xxh64_intdigest(lang.encode())
+    return np.array([xxhash.xxh64_intdigest(word, seed) for word in words], np.uint64)
+
+
+def _longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of phrases that go on with one more word each."""
+    return mixed(hashes * MULTIPLIER + words)
+
 
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
 
-def _counted(lang: str, tokens: list[bytes], starts: int, known: np.ndarray | None, missed: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+
+def _counted(lang: str, tokens: list[bytes], starts: int, buckets: int, known: np.ndarray | None,
+             missed: np.ndarray | None) -> pa.RecordBatch:
     """Counts of the phrases that begin at the first ``starts`` tokens (see
-    :func:`phrase_counts`)."""
+    :func:`phrase_counts`), one row for each bucket."""
     numbers = defaultdict(count().__next__, {})
     numbers[BREAK]
     words = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-    seed = xxhash.xxh64_intdigest(lang.encode())
-    word_hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in numbers], np.uint64)[words]
-    hashes, is_word = word_hashes, words > 0
-    if missed is None:
-        yield _rows(lang, 0, [b""], np.zeros(1, np.int64), np.ones(1, bool), is_word[:starts].sum(keepdims=True))
+    word_hashes, is_word = _hashes(lang, numbers)[words], words > 0
+    hashes = word_hashes
+    # The empty phrase first.
+    found = [(np.zeros(1, np.int64), np.zeros(1, np.int64), is_word[:starts].sum(keepdims=True), np.zeros(1, np.uint64))]
 
     # For the phrase at each token: is it one, are its parts proposed, is it proposed
     # itself, and does it hold a missed phrase?
@@ -106,26 +112,56 @@ def _counted(lang: str, tokens: list[bytes], starts: int, known: np.ndarray | No
             phrase = phrase[:-1] & is_word[width - 1:]
             parts_proposed = proposed[:-1] & proposed[1:]
             around = (around[:-1] | around[1:]) & phrase
-            hashes = mixed(hashes[:-1] * MULTIPLIER + word_hashes[width - 1:])
-        places = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
-        proposed = parts_proposed & _holds(known, places)
+            hashes = _longer(hashes[:-1], word_hashes[width - 1:])
+        proposed = parts_proposed & _holds(known, _places(hashes))
         chosen = parts_proposed if missed is None else around & ~parts_proposed
         at, counts = _distinct(words, np.flatnonzero(chosen[:starts]), width)
-        if len(at):
-            texts = [b" ".join(tokens[i:i + width]) for i in at.tolist()]
-            yield _rows(lang, width, texts, places[at], proposed[at], counts)
+        found.append((at, at + width, counts, hashes[at]))
         if missed is not None:
-            around |= phrase & _holds(missed, places)
-
-
-def phrase_counts(docs: DataFrame, known: np.ndarray | None = None, missed: np.ndarray | None = None) -> DataFrame:
-    """``lang, width, phrase, place, proposed, f`` of phrases of up to four words of the
-    columns ``lang, text``, and of the empty phrase, which stands for every word.
+            around |= phrase & _holds(missed, _places(hashes))
+
+    first, end, counts, hashes = map(np.concatenate, zip(*found))
+    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bucket, counts = bucket[order], counts[order].astype("<u4")
+    texts = [b" ".join(tokens[a:b]) for a, b in zip(first[order].tolist(), end[order].tolist())]
+    bounds = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
+    parts = list(zip(bounds[:-1], bounds[1:]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[bounds[:-1]]), pa.repeat(lang, len(parts)), pa.array([b"\n".join(texts[a:b]) for a, b in parts], pa.binary()),
+         pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())], names=["bucket", "lang", "phrases", "counts"])
+
+
+def _frequent(totals: dict[str, dict[bytes, int]], least: int, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """The phrases of one bucket that occur often enough."""
+    for lang, counts in totals.items():
+        by_width: dict[int, list[bytes]] = defaultdict(list)
+        for phrase, f in counts.items():
+            if f >= least:
+                by_width[phrase.count(b" ") + 1 if phrase else 0].append(phrase)
+        for width, phrases in by_width.items():
+            hashes, *words = [_hashes(lang, column) for column in zip(*(p.split(b" ") for p in phrases))]
+            for more in words:
+                hashes = _longer(hashes, more)
+            places = _places(hashes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(width, pa.int32()), len(phrases)),
+                 pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(places), pa.array(_holds(known, places)),
+                 pa.array([counts[p] for p in phrases], pa.int64())], names=["lang", "width", "phrase", "place", "proposed", "f"])
+
+
+def phrase_counts(docs: DataFrame, least: int, known: np.ndarray | None = None, missed: np.ndarray | None = None) -> DataFrame:
+    """``lang, width, phrase, place, proposed, f`` of phrases of up to four words that occur
+    at least ``least`` times in the columns ``lang, text``, and of the empty phrase, which
+    stands for every word.
 
     Counted are all phrases; with a filter ``known`` of proposed phrases, those and their
     negative border; with a filter ``missed`` too, instead the other phrases that hold one
-    of it. ``place`` is the phrase's place in filters."""
+    of it. ``place`` is the phrase's place in filters. Each task adds up what it finds and
+    sends the phrases in buckets, whose number grows with the texts."""
     filters = docs.sparkSession.sparkContext.broadcast((known, missed))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = defaultdict(list)
@@ -140,14 +176,29 @@ def phrase_counts(docs: DataFrame, known: np.ndarray | None = None, missed: np.n
                         for key, own in waiting.items():
                             # The last words may begin phrases that go on in the next list.
                             starts = max(0, len(own) - LONGEST + 1)
-                            yield from _counted(key, own, starts, *filters.value)
+                            yield _counted(key, own, starts, buckets, *filters.value)
                             waiting[key] = own[starts:]
                         held = 0
         for key, own in waiting.items():
-            yield from _counted(key, own, len(own), *filters.value)
-
-    return docs.select("lang", F.col("text").cast("binary")).mapInArrow(counted, COUNTS).groupBy(
-        "lang", "width", "phrase", "place", "proposed").agg(F.sum("f").alias("f"))
+            yield _counted(key, own, len(own), buckets, *filters.value)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, dict[bytes, int]] = {}
+        last = None
+        for batch in row_slices(batches, 16):
+            for bucket, lang, phrases, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if bucket != last:
+                    yield from _frequent(totals, least, known=filters.value[0])
+                    totals, last = {}, bucket
+                own = totals.setdefault(lang, {})
+                for phrase, f in zip(phrases.split(b"\n"), np.frombuffer(counts, "<u4").tolist()):
+                    own[phrase] = own.get(phrase, 0) + f
+        yield from _frequent(totals, least, known=filters.value[0])
+
+    parts = docs.select("lang", F.col("text").cast("binary")).mapInArrow(
+        counted, "bucket long, lang string, phrases binary, counts binary")
+    return parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        added, "lang string, width int, phrase string, place long, proposed boolean, f long")
 
 
 def _filter(phrases: DataFrame) -> np.ndarray:
@@ -167,13 +218,14 @@ def frequent_phrases(docs: DataFrame, least: int, *, one_in: int = 8) -> DataFra
     """``lang, width, phrase, f`` of every phrase of one to four words that occurs at least
     ``least`` times in the texts of its language, and of the empty phrase, whose ``f``
     counts all words. One text in ``one_in`` is the sample; its phrases are proposed from
-    half the occurrences on that a frequent one would have there, but from two at least."""
+    three quarters of the occurrences on that a frequent one would have there."""
     sample = docs.where(F.pmod(document_key("lang"), F.lit(one_in)) == 0)
-    known = _filter(phrase_counts(sample).where(F.col("f") >= max(2, ceil(least / (2 * one_in)))))
-    found = staged(phrase_counts(docs, known).where(F.col("f") >= least), "phrases")
+    known = _filter(phrase_counts(sample, max(2, ceil(0.75 * least / one_in))))
+    found = staged(phrase_counts(docs, least, known), "phrases")
     missed = found.where((F.col("width") < LONGEST) & ~F.col("proposed"))
     if not missed.isEmpty():
-        found = found.union(phrase_counts(docs, known, _filter(missed)).where(F.col("f") >= least))
+        more = phrase_counts(docs, least, known, _filter(missed)).where("width > 0")
+        found = found.union(more)
     return found.select("lang", "width", "phrase", "f")
 
 

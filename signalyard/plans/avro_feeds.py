@@ -12,6 +12,7 @@ from signalyard.session import fresh_dir
 from signalyard.sources import avro
 from signalyard.sources.sinks import write_outcomes
 from signalyard.sources.tables import read_table
+from signalyard.sources.topics import replay, write_kafka
 
 # Feed name, stored table and value layout of each published feed.
 FEEDS = [("arrival", "arrivals", avro.ARRIVAL_VALUE),
@@ -64,6 +65,19 @@ def write_feeds(encoded: DataFrame, path: str) -> DataFrame:
         .alias("outcome")), path, ["outcome", "topic"])
 
 
+def feed_replay(spark: SparkSession, tables_dir: str, prefix: str = "", servers: str | None = None) -> DataFrame:
+    """Every stored message of all feeds once, as it is to be sent again to ``prefix`` plus
+    its topic: the service calls' bytes as stored, damaged ones too, and the Avro messages
+    of arrivals, turnstiles and weather. With ``servers`` they are sent to that broker."""
+    columns = [*MESSAGE_ID, "key", "value"]
+    calls = distinct_messages(read_table(spark, tables_dir, "call_feed").select(*columns))
+    others = encoded_feeds(spark, tables_dir).where(F.col("rejected_field").isNull())
+    messages = calls.unionByName(others.select(*columns)).withColumn("topic", F.concat(F.lit(prefix), "topic"))
+    if servers:
+        replay(messages, lambda batch: write_kafka(batch, servers))
+    return messages
+
+
 def decode_arrivals(messages: DataFrame) -> DataFrame:
     """Typed arrival rows from Avro arrival messages."""
     values = avro.decode(messages, "value", avro.ARRIVAL_VALUE)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from signalyard.operators.stations import transform_stations
 from signalyard.operators.turnstiles import latest_summary_counts, summary_records
 from signalyard.plans.calls import HOURLY_CALL_STATS_SQL, call_feed, radio_codes
-from signalyard.plans.transit import COUNTS_CTE, STATUS_BOARD_SQL, TURNSTILE_COUNT_SQL
+from signalyard.plans.transit import BOARD_ORDER_SQL, BOARD_WEATHER_SQL, COUNTS_CTE, STATUS_BOARD_SQL, TURNSTILE_COUNT_SQL
 from signalyard.schemas import MESSAGE_ID
 from signalyard.session import fresh_dir
 from signalyard.sources.tables import read_table
@@ -68,7 +68,7 @@ def run_call_stats(spark: SparkSession, tables_dir: str, cap: int = sc.CALL_BATC
     stream = sc.hourly_call_stats(messages, radio_codes(spark, tables_dir))
     log = ProgressLog()
     run_available_logged(stream, log, checkpoint=f"{work}/checkpoint",
-                         sink=ChangelogSink(f"{work}/changes"), output_mode="update",
+                         sink=ChangelogSink(f"{work}/changes", sc.STATS_KEYS), output_mode="update",
                          name="hourly_call_stats",
                          state_partitions=state_partitions)
     log.to_frame(spark).write.mode("overwrite").parquet(f"{work}/progress")
@@ -83,7 +83,7 @@ def current_calls(spark: SparkSession, tables_dir: str, records_per_file: int =
     work = fresh_dir(spark, "current-calls")
     publish_envelope(call_feed(spark, tables_dir).distinct(), f"{work}/topic", records_per_file=records_per_file)
     updates = sc.current_calls(offline_topic_stream(spark, f"{work}/topic", max_files_per_trigger=1))
-    run_available(updates, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"),
+    run_available(updates, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes", ["crime_id"]),
                   name="current_calls", state_partitions=STATE_PARTITIONS)
     return latest_state(spark, f"{work}/changes", ["crime_id"], [c for c in updates.columns if c != "crime_id"])
 
@@ -118,7 +118,7 @@ def call_stats_resume(spark: SparkSession, tables_dir: str, cutoff: str = "2026-
     def run(checkpoint: str, changes: str):
         stream = sc.hourly_call_stats(offline_topic_stream(spark, topic_dir, max_files_per_trigger=4),
                                       codes)
-        run_available(stream, checkpoint=checkpoint, sink=ChangelogSink(changes),
+        run_available(stream, checkpoint=checkpoint, sink=ChangelogSink(changes, sc.STATS_KEYS),
                       output_mode="update", name="hourly_call_stats", state_partitions=state_partitions)
 
     publish_envelope(feed.where(early), topic_dir, records_per_file=2000)
@@ -186,7 +186,7 @@ def turnstile_summary_stream(spark: SparkSession, tables_dir: str,
 def run_summary(readings: DataFrame, work: str):
     """Run the summary stream: changed counts go to the changelog and, as JSON
     messages keyed by station, to the summary topic folder."""
-    changes = ChangelogSink(f"{work}/changes")
+    changes = ChangelogSink(f"{work}/changes", ["STATION_ID"])
     topic = f"{work}/summary-topic"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -226,6 +226,17 @@ def status_board_stream(spark: SparkSession, tables_dir: str,
     return sb.board_from_state(spark, paths["registry"], paths["platforms"], paths["counts"])
 
 
+def live_board(spark: SparkSession, tables_dir: str, records_per_file: int = 2000) -> DataFrame:
+    """The whole status page, weather line and ordered board, kept by one service that runs
+    all four feeds side by side until everything stored is processed."""
+    work = fresh_dir(spark, "live-board")
+    feeds = [_feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])]
+    feeds += [_feed_stream(spark, tables_dir, name, work, records_per_file)
+              for name in ("arrivals", "turnstile_readings", "weather_readings")]
+    sb.LiveBoard(*feeds, work, trigger={"availableNow": True}, state_partitions=STATE_PARTITIONS).run()
+    return sb.current_page(spark, work)
+
+
 def run_board_feeds(stops: DataFrame, arrivals: DataFrame, readings: DataFrame,
                     weather: DataFrame, work: str) -> dict[str, str]:
     """Run the board's four state streams side by side to the end of their input;
@@ -242,7 +253,7 @@ def station_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "registry")
     stops = _feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])
     run_available(sb.registry_updates(stops), checkpoint=f"{work}/checkpoint",
-                  sink=ChangelogSink(f"{work}/changes"), name="station_registry",
+                  sink=ChangelogSink(f"{work}/changes", sb.REGISTRY_KEYS), name="station_registry",
                   state_partitions=STATE_PARTITIONS)
     return latest_state(spark, f"{work}/changes", sb.REGISTRY_KEYS, ["station_name", "order"])
 
@@ -253,8 +264,9 @@ def latest_weather(spark: SparkSession, tables_dir: str, records_per_file: int =
     readings = _feed_stream(spark, tables_dir, "weather_readings", work, records_per_file)
     updates = sb.weather_updates(readings)
     # The changelog starts empty, so the defaults hold until a reading arrives.
-    ChangelogSink(f"{work}/changes")(spark.createDataFrame([], updates.schema), -1)
-    run_available(updates, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes"),
+    changes = ChangelogSink(f"{work}/changes", [])
+    changes.create(spark, updates.schema)
+    run_available(updates, checkpoint=f"{work}/checkpoint", sink=changes,
                   name="latest_weather", state_partitions=1)
     return sb.weather_from_state(spark, f"{work}/changes")
 
@@ -303,6 +315,11 @@ SELECT decode(value) AS value FROM (
     SELECT DISTINCT ON ("partition", "offset") value FROM call_feed
     WHERE topic = 'sandbox.example.lines')
 """
+LIVE_BOARD_SQL = f"""
+SELECT b.line, o.board_position, b.station_id, b.station_name, b."order", b.color_code, b.train_a, b.train_b,
+       b.turnstile_count, w.temperature_label, w.status_label
+FROM ({STATUS_BOARD_SQL}) b JOIN ({BOARD_ORDER_SQL}) o USING (line, station_id) CROSS JOIN ({BOARD_WEATHER_SQL}) w
+"""
 STREAM_TRANSFORM_SQL = """
 SELECT 'transit.metro.stations.table.v1' AS topic, CAST(station_id AS VARCHAR) AS key,
        json_object('station_id', station_id, 'station_name', station_name, 'order', "order",

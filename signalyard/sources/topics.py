@@ -8,6 +8,8 @@ the same DataFrame, so every job downstream is the same.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,11 +145,35 @@ def keyed_json(records: DataFrame, key: Column, fields: list[str]) -> DataFrame:
 
 
 def kafka_messages(messages: DataFrame) -> DataFrame:
-    """The columns a Kafka sink takes: key and value as bytes, and the topic that each
-    message goes to. Other columns are left out."""
-    return messages.select(F.col("key").cast("binary").alias("key"),
-                           F.col("value").cast("binary").alias("value"),
-                           F.col("topic").cast("string").alias("topic"))
+    """The columns a Kafka sink takes: key and value as bytes, the topic that each message
+    goes to and, where it is given, the partition. Other columns are left out."""
+    kinds = {"key": "binary", "value": "binary", "topic": "string", "partition": "int"}
+    return messages.select(*[F.col(name).cast(kind).alias(name) for name, kind in kinds.items()
+                             if name != "partition" or name in messages.columns])
+
+
+def in_send_order(messages: DataFrame) -> DataFrame:
+    """Messages laid out so that one task sends all of a topic's partition, in ascending
+    offset. A single sender is what keeps a partition's order."""
+    return messages.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+
+
+def replay(messages: DataFrame, send: Callable[[DataFrame], None], *, checkpoint: str | None = None,
+           trigger: dict | None = None):
+    """Send stored messages (``topic, partition, offset, key, value``) again, each to its
+    own partition number and in the order of its offsets. ``send`` takes a batch, for
+    example ``lambda batch: write_kafka(batch, "broker:9092")``.
+
+    A table is sent at once. A stream is sent batch by batch, needs a ``checkpoint``, and
+    its query is returned; started again, it goes on with the first batch that was not
+    sent whole. That batch may be repeated, but none is lost.
+    """
+    if not messages.isStreaming:
+        send(in_send_order(messages))
+        return None
+    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: send(in_send_order(batch))))
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def write_kafka(messages: DataFrame, servers: str, *, checkpoint: str | None = None,
@@ -157,7 +183,9 @@ def write_kafka(messages: DataFrame, servers: str, *, checkpoint: str | None = N
     Sending is at least once. Needs the Kafka connector jar."""
     out = kafka_messages(messages)
     if not messages.isStreaming:
-        out.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        # Without idempotence, a retried request could overtake a later one.
+        (out.write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("kafka.enable.idempotence", "true").save())
         return None
     writer = (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("checkpointLocation", checkpoint))

@@ -19,14 +19,47 @@ from signalyard.operators.common import latest_by_key
 
 
 class ChangelogSink:
-    """foreachBatch target writing each micro-batch to ``path/batch_id=<n>``."""
+    """foreachBatch target writing each micro-batch to ``path/batch_id=<n>``.
 
-    def __init__(self, path: str, fmt: str = "parquet"):
+    With ``keys``, the changelog stays as small as the state it describes: after every
+    ``compact_every`` batches the latest row per key is written once more, and the batches
+    that it covers are removed at the next such occasion, when no reader uses them any
+    longer. Only folders that this sink wrote itself are removed.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str] | None = None, compact_every: int = 100):
         self.path = path.rstrip("/")
-        self.fmt = fmt
+        self.keys, self.compact_every = keys, compact_every
+        self.written: list[str] = []
+        self.covered: list[str] = []
+
+    def create(self, spark: SparkSession, schema) -> None:
+        """An empty changelog, so that it can be read before the first batch."""
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
+        if self.keys is not None and len(self.written) >= self.compact_every:
+            self._compact(batch.sparkSession, batch_id - 1)
+        folder = f"{self.path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        self.written.append(folder)
+
+    def _compact(self, spark: SparkSession, last: int) -> None:
+        """Batches up to ``last`` are committed, so none of them is written again."""
+        changes = read_changes(spark, self.path).where(F.col("batch_id") <= last)
+        values = [c for c in changes.columns if c not in (*self.keys, "batch_id")]
+        # The leading zero keeps the number and tells the folder from the batch's own.
+        folder = f"{self.path}/batch_id=0{last}"
+        latest_by_key(changes, self.keys, ["batch_id"], values).write.mode("overwrite").parquet(folder)
+        for old in self.covered:
+            remove_folder(spark, old)
+        self.covered, self.written = self.written, [folder]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder, on whichever file system it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def start(stream: DataFrame, *, checkpoint: str, sink: Callable[[DataFrame, int], None],
@@ -75,33 +108,9 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_state(spark: SparkSession, path: str, keys: Sequence[str],
-                 values: Sequence[str], snapshot: str | None = None) -> DataFrame:
-    """The newest emitted row per key: the state after the last batch.
-
-    With ``snapshot`` (written by :func:`compact`), only batches after the one the
-    snapshot covers are read from the changelog, and the snapshot supplies the rest.
-    """
-    changes = read_changes(spark, path)
-    if snapshot:
-        base = spark.read.parquet(snapshot)
-        covered = base.agg(F.max("batch_id")).first()[0]
-        if covered is not None:
-            changes = changes.where(F.col("batch_id") > F.lit(covered))
-        changes = base.unionByName(changes.select(*base.columns))
-    return latest_by_key(changes, keys, ["batch_id"], values)
-
-
-def compact(spark: SparkSession, path: str, snapshot: str, keys: Sequence[str],
-            values: Sequence[str], previous: str | None = None) -> str:
-    """Write the latest row per key, with the batch id it came from, as a new
-    snapshot folder; later reads pass it to :func:`latest_state` and skip the
-    batches it covers. A running stream keeps appending batches meanwhile."""
-    changes = read_changes(spark, path).select(*keys, *values, "batch_id")
-    if previous:
-        changes = spark.read.parquet(previous).unionByName(changes)
-    latest = latest_by_key(changes, keys, ["batch_id"], [*values, "batch_id"])
-    latest.write.mode("errorifexists").parquet(snapshot)
-    return snapshot
+                 values: Sequence[str]) -> DataFrame:
+    """The newest emitted row per key: the state after the last batch."""
+    return latest_by_key(read_changes(spark, path), keys, ["batch_id"], values)
 
 
 class ProgressLog:

@@ -6,17 +6,21 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from signalyard.operators import calls as ops
 from signalyard.plans import calls as call_plans
 from signalyard.plans import streams as plans
 from signalyard.plans import transit as transit_plans
-from signalyard.schemas import ENVELOPE
+from signalyard.plans.avro_feeds import feed_replay
+from signalyard.schemas import ENVELOPE, MESSAGE_ID
 from signalyard.session import fresh_dir
-from signalyard.sources.topics import offline_topic_stream, publish_envelope
+from signalyard.sources.topics import (kafka_messages, offline_topic_stream, publish_envelope, publish_records, record_stream,
+                                       replay)
 from signalyard.streaming import board
 from signalyard.streaming import calls as sc
+from signalyard.streaming.board import FeedFailure, LiveBoard, current_page
 from signalyard.streaming.handler import start_handler
 from signalyard.streaming.runner import ChangelogSink, latest_state, read_changes, run_available
 from tests.conftest import assert_same_rows, spark_rows
@@ -175,16 +179,17 @@ def test_console_passthrough_starts_and_stops(spark):
     assert query.lastProgress["numInputRows"] == 1
 
 
-def test_compacted_state_equals_full_changelog(spark, small):
-    from signalyard.streaming.runner import compact
+def test_compacted_changelog_keeps_the_state(spark):
     work = fresh_dir(spark, "compact-test")
-    readings = plans._feed_stream(spark, small, "turnstile_readings", work, records_per_file=100)
-    plans.run_summary(readings, work)
-    changes = f"{work}/changes"
-    full = latest_state(spark, changes, ["STATION_ID"], ["COUNT"])
-    snapshot = compact(spark, changes, f"{work}/snapshot", ["STATION_ID"], ["COUNT"])
-    assert spark_rows(latest_state(spark, changes, ["STATION_ID"], ["COUNT"], snapshot=snapshot)) \
-        == spark_rows(full)
+    whole, compacted = ChangelogSink(f"{work}/whole"), ChangelogSink(f"{work}/compacted", ["k"], compact_every=3)
+    for batch_id in range(12):
+        batch = spark.createDataFrame([(batch_id % 5, batch_id), (100 + batch_id, 0)], "k int, v int")
+        whole(batch, batch_id)
+        compacted(batch, batch_id)
+    states = [latest_state(spark, f"{work}/{name}", ["k"], ["v"]) for name in ("whole", "compacted")]
+    assert spark_rows(states[0]) == spark_rows(states[1])
+    left = {r.batch_id for r in read_changes(spark, f"{work}/compacted").select("batch_id").distinct().collect()}
+    assert min(left) >= 5 and max(left) == 11
 
 
 def test_board_streams_survive_restart(spark, small):
@@ -340,3 +345,83 @@ def test_board_streams_run_side_by_side(spark, small):
 def test_registry_and_weather_as_streams(spark, small):
     assert spark_rows(plans.station_registry(spark, small)) == spark_rows(transit_plans.station_registry(spark, small))
     assert spark_rows(plans.latest_weather(spark, small)) == spark_rows(transit_plans.latest_weather(spark, small))
+
+
+def _board_feeds(spark, tables, work):
+    names = [("stops", ["stop_id"]), ("arrivals", MESSAGE_ID), ("turnstile_readings", MESSAGE_ID), ("weather_readings", MESSAGE_ID)]
+    feeds = []
+    for name, order in names:
+        table = spark.read.parquet(f"{tables}/{name}.parquet").distinct()
+        feeds.append((table, f"{work}/{name}", order))
+    return feeds
+
+
+def test_live_board_resumes_after_a_stop_midway(spark, small):
+    work = fresh_dir(spark, "live-board-test")
+    feeds = _board_feeds(spark, small, work)
+    for half in (0, 1):
+        for table, path, order in feeds:
+            publish_records(table.where(F.pmod(F.hash(*table.columns), F.lit(2)) == half), path, order)
+        streams = [record_stream(spark, path, table.schema) for table, path, _ in feeds]
+        board = LiveBoard(*streams, work, refresh_seconds=1, trigger={"processingTime": "1 second"}, state_partitions=2)
+        board.start()
+        for query in board.queries.values():
+            query.processAllAvailable()
+        board.run(seconds=2)
+        assert not any(query.isActive for query in board.queries.values())
+    assert_same_rows(current_page(spark, work), plans.LIVE_BOARD_SQL, small)
+
+
+def test_live_board_shows_defaults_and_reports_a_failed_feed(spark, small):
+    work = fresh_dir(spark, "live-board-empty")
+    feeds = _board_feeds(spark, small, work)
+    for i, (table, path, order) in enumerate(feeds):
+        publish_records(table if i == 0 else table.limit(0), path, order)
+    streams = [record_stream(spark, path, table.schema) for table, path, _ in feeds]
+    LiveBoard(*streams, work, trigger={"availableNow": True}, state_partitions=1).run()
+    page = current_page(spark, work)
+    assert page.count() > 0
+    shown = page.select("train_a", "train_b", "turnstile_count", "temperature_label", "status_label").distinct().collect()
+    assert [tuple(r) for r in shown] == [("---", "---", 0, 70, "Sunny")]
+
+    broken = streams[2].withColumn("station_id", F.raise_error(F.lit("made up for the test")).cast("int"))
+    publish_records(feeds[2][0], feeds[2][1], feeds[2][2])
+    board = LiveBoard(streams[0], streams[1], broken, streams[3], fresh_dir(spark, "live-board-broken"), state_partitions=1,
+                      refresh_seconds=1)
+    with pytest.raises(FeedFailure, match="counts"):
+        board.run(seconds=60)
+    assert not any(query.isActive for query in board.queries.values())
+
+
+def test_replay_keeps_partitions_and_order(spark, small):
+    messages = feed_replay(spark, small, prefix="again.")
+    stored = spark.read.parquet(f"{small}/call_feed.parquet").select(F.concat(F.lit("again."), "topic"), "partition", "offset", "key", "value")
+    calls = messages.where("topic not like '%transit%'")
+    assert spark_rows(calls) == spark_rows(stored.distinct())
+    sent = []
+
+    def send(batch):
+        # What each task would hand to the broker, in its order.
+        sent.extend(batch.withColumns({"task": F.spark_partition_id(), "at": F.monotonically_increasing_id()}).collect())
+
+    def check():
+        by_partition = {}
+        for r in sorted(sent, key=lambda r: r["at"]):
+            by_partition.setdefault((r.topic, r.partition), []).append((r.task, r.offset))
+        for rows in by_partition.values():
+            assert len({task for task, _ in rows}) == 1 and [o for _, o in rows] == sorted(o for _, o in rows)
+
+    replay(messages, send)
+    check()
+    assert len(sent) == messages.count()
+    assert set(kafka_messages(messages).columns) == {"key", "value", "topic", "partition"}
+
+    sent.clear()
+    work = fresh_dir(spark, "replay-test")
+    for part in (0, 1):
+        publish_records(messages.where(F.col("offset") % 2 == part), f"{work}/stored", MESSAGE_ID)
+        replay(record_stream(spark, f"{work}/stored", messages.schema), send, checkpoint=f"{work}/checkpoint",
+               trigger={"availableNow": True}).awaitTermination()
+        if part == 0:
+            check()
+    assert len(sent) == messages.count() == len({(r.topic, r.partition, r.offset) for r in sent})

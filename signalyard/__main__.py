@@ -15,12 +15,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from signalyard.plans import avro_feeds, calls, streams, transit
+from signalyard.plans import avro_feeds, calls, network, streams, transit
 from signalyard.session import build_session
 
 # Where job names are looked up, in order: a stream job shadows the batch job of
 # the same name (the flagship), as the stream is the job's own form.
-PLAN_MODULES = [streams, calls, transit, avro_feeds]
+PLAN_MODULES = [streams, calls, transit, network, avro_feeds]
 
 
 def find_job(name: str):

@@ -90,21 +90,31 @@ def headways(arrivals: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFra
         (F.col("key_timestamp") - F.col("prev_key_timestamp")).alias("headway_ms"))
 
 
-def section_times(arrivals: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Typical and slow running times between successive stations: per line, station
-    left, side and station reached, the number of trips and the durations that half and
-    nine tenths of them do not exceed. An arrival is a trip if the station it names as
-    the previous one is where its train was last seen."""
+SECTION = ["line", "from_station_id", "from_direction", "to_station_id"]
+
+
+def trips(arrivals: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Trips between successive stations: the section (line, station left, side and station
+    reached), when the trip began and ended, and the message of the sighting that it began
+    with (``seen_...``). An arrival is a trip if the station it names as the previous one is
+    where its train was last seen."""
     base = board_lines(arrivals).select(*MESSAGE_ID, "key_timestamp", "line", "train_id", "station_id",
                                         "direction", "prev_station_id")
-    seen = previous_in_sequence(base, ["line", "train_id"], SEQ, ["station_id", "direction", "key_timestamp"],
+    seen = previous_in_sequence(base, ["line", "train_id"], SEQ, [*MESSAGE_ID, "station_id", "direction", "key_timestamp"],
                                 F.floor(F.col("key_timestamp") / bucket_ms), prefix="seen_")
-    trips = seen.where(F.col("prev_station_id") == F.col("seen_station_id")).select(
+    return seen.where(F.col("prev_station_id") == F.col("seen_station_id")).select(
         "line", F.col("seen_station_id").alias("from_station_id"),
-        F.when(F.col("seen_direction") == "a", "a").otherwise("b").alias("from_direction"),
-        F.col("station_id").alias("to_station_id"), (F.col("key_timestamp") - F.col("seen_key_timestamp")).alias("ms"))
+        fx.normalized_direction(F.col("seen_direction")).alias("from_direction"),
+        F.col("station_id").alias("to_station_id"), F.col("seen_key_timestamp").alias("start_ms"),
+        F.col("key_timestamp").alias("end_ms"), *[f"seen_{c}" for c in MESSAGE_ID])
+
+
+def section_times(arrivals: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Typical and slow running times between successive stations: per section, the number
+    of trips and the durations that half and nine tenths of them do not exceed."""
+    timed = trips(arrivals, bucket_ms).select(*SECTION, (F.col("end_ms") - F.col("start_ms")).alias("ms"))
     exceeded = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY ms)").cast("long")
-    return trips.groupBy("line", "from_station_id", "from_direction", "to_station_id").agg(
+    return timed.groupBy(*SECTION).agg(
         F.count(F.lit(1)).alias("trips"), exceeded(0.5).alias("median_ms"), exceeded(0.9).alias("p90_ms"))
 
 
@@ -240,3 +250,27 @@ def dwell_times(arrivals: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Data
                         "train_id", F.col("prev_key_timestamp").alias("arrival_ms"),
                         F.col("key_timestamp").alias("departure_ms"),
                         (F.col("key_timestamp") - F.col("prev_key_timestamp")).alias("dwell_ms"))
+
+
+def arrival_forecast(arrivals: DataFrame, split_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Where and when each train that arrives from ``split_ms`` on arrives next, learned
+    from the trips that ended before.
+
+    The next station is where most trips from the platform led, and the time to it the
+    median of theirs; platforms without a trip take the median of all. ``observed_ms`` is
+    how long the trip from there really took, null if none followed.
+    """
+    every = trips(arrivals, bucket_ms).withColumn("ms", F.col("end_ms") - F.col("start_ms"))
+    learned = every.where(F.col("end_ms") < split_ms)
+    platform = ["line", "from_station_id", "from_direction"]
+    led = learned.groupBy(*platform, "to_station_id").agg(F.count(F.lit(1)).alias("n")).groupBy(*platform).agg(
+        F.min_by("to_station_id", F.struct(-F.col("n"), "to_station_id")).alias("next_station_id"))
+    usual = learned.groupBy(*platform).agg(F.median("ms").alias("usual_ms")).join(led, platform)
+    overall = F.lit(learned.agg(F.median("ms")).first()[0]).cast("double")
+    followed = every.select(*[F.col(f"seen_{c}").alias(c) for c in MESSAGE_ID], F.col("ms").alias("observed_ms"))
+    later = board_lines(arrivals).where(F.col("key_timestamp") >= split_ms).select(
+        *MESSAGE_ID, "line", "station_id", "train_id", F.col("station_id").alias("from_station_id"),
+        fx.normalized_direction(F.col("direction")).alias("from_direction"))
+    return later.join(usual, platform, "left").join(followed, MESSAGE_ID, "left").select(
+        *MESSAGE_ID, "line", "station_id", "train_id", "next_station_id",
+        F.coalesce("usual_ms", overall).alias("predicted_ms"), "observed_ms")

@@ -208,3 +208,53 @@ def surges(calls: DataFrame, days: int = 28, least_variance: int = 784) -> DataF
     spread = F.greatest(days * F.col("_q") - F.col("_s") * F.col("_s"), F.lit(least_variance))
     return judged.where((F.col("_n") - days >= first) & (above > 0) & (above * above > 9 * spread)).select(
         "original_crime_type_name", "day", "calls", (F.col("_s") / days).alias("usual"))
+
+
+def daily_summary(calls: DataFrame) -> DataFrame:
+    """Calls per UTC day and type with a sketch of their addresses. Summaries of further
+    calls can be stored beside earlier ones, also for the same days."""
+    timed = calls.where(F.col("call_date_time").isNotNull())
+    # 2^16 registers: a standard error of 0.4 %.
+    return timed.groupBy(utc_day(F.col("call_date_time")).alias("day"), "original_crime_type_name").agg(
+        F.count(F.lit(1)).alias("calls"), F.hll_sketch_agg("address", F.lit(16)).alias("address_sketch"))
+
+
+def type_spread(summaries: DataFrame) -> DataFrame:
+    """Call types ranked by their calls per day and month, with the number of different
+    addresses, from daily summaries alone."""
+    periods = F.inline(F.array(F.struct(F.lit("day").alias("period"), F.col("day").alias("period_start")),
+                               F.struct(F.lit("month").alias("period"), F.trunc("day", "month").alias("period_start"))))
+    added = summaries.select("*", periods).groupBy("period", "period_start", "original_crime_type_name").agg(
+        F.sum("calls").alias("calls"), F.hll_sketch_estimate(F.hll_union_agg("address_sketch")).cast("double").alias("addresses"))
+    rank = F.rank().over(Window.partitionBy("period", "period_start").orderBy(F.desc("calls")))
+    return added.select("period", "period_start", "original_crime_type_name", "calls", rank.alias("rank"), "addresses")
+
+
+# JSON types by the first letters of the type that a value is read as.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """The fields of each message whose payload is one JSON object, as an array of
+    ``field, json_type``, with the UTC ``month`` of its delivery."""
+    payload = F.col("_payload")
+    kind = lambda value: F.coalesce(*[F.when(F.schema_of_variant(value).startswith(name), F.lit(json)) for name, json in JSON_TYPES.items()],
+                                    F.lit("number"))
+    fields = F.transform(F.array_distinct(F.map_keys(payload)), lambda name: F.struct(
+        name.alias("field"), kind(F.try_element_at(payload, name)).alias("json_type")))
+    return (messages.withColumn("_payload", single_object(F.col("value"), "map<string, variant>")).where(payload.isNotNull())
+            .select("topic", "partition", "offset", F.trunc(utc_day(F.col("timestamp")), "month").alias("month"), fields.alias("fields")))
+
+
+def payload_drift(counts: DataFrame) -> DataFrame:
+    """Messages per month, field and type of value; ``absent`` counts those that lack a field
+    which any message has. ``counts`` has ``month, field, json_type, messages``, with the null
+    field for all messages of the month."""
+    months = counts.where("field is null").select("month", F.col("messages").alias("all"))
+    present = counts.where("field is not null")
+    fields = present.select("field").distinct()
+    having = present.groupBy("month", "field").agg(F.sum("messages").alias("having"))
+    # A row for each month and field: a few hundred, whatever the number of messages.
+    absent = months.crossJoin(fields).join(having, ["month", "field"], "left").select(
+        "month", "field", F.lit("absent").alias("json_type"), (F.col("all") - F.coalesce("having", F.lit(0))).alias("messages"))
+    return present.unionByName(absent.where("messages > 0"))

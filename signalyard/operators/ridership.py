@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
-from signalyard.functions.times import hour_of_day, utc_date
-from signalyard.operators.sequence import latest_before
+from signalyard.functions.times import MS_PER_HOUR, hour_of_day, utc_date
+from signalyard.operators.weather import status_periods
 from signalyard.schemas import MESSAGE_ID
 
 # Seconds per simulation step.
@@ -93,10 +93,11 @@ def weather_effect(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per station and weather status: its readings, their entries, and the entries
     usual for the station at the same hours of the day. A reading's weather is the latest
     one reported by then, or the default before any report."""
-    matched = latest_before(readings.select("station_id", "key_timestamp", "num_entries"), weather,
-                            "key_timestamp", MESSAGE_ID, "status")
-    hours = matched.groupBy("station_id", F.coalesce("status", F.lit(fx.DEFAULT_STATUS)).alias("status"),
-                            hour_of_day(F.col("key_timestamp")).alias("_hour")).agg(
+    first, last = readings.agg(F.min("key_timestamp"), F.max("key_timestamp")).first()
+    timed = readings.select("station_id", "key_timestamp", "num_entries", F.floor(F.col("key_timestamp") / MS_PER_HOUR).alias("hour"))
+    matched = timed.join(status_periods(weather, first or 0, last or 0), "hour").where(
+        "key_timestamp >= from_ms and key_timestamp < to_ms")
+    hours = matched.groupBy("station_id", "status", hour_of_day(F.col("key_timestamp")).alias("_hour")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("num_entries").alias("entries"))
     same_hour = Window.partitionBy("station_id", "_hour")
     usual = F.col("n") * F.sum("entries").over(same_hour) / F.sum("n").over(same_hour)

@@ -60,29 +60,6 @@ def previous_in_sequence(df: DataFrame, group: Sequence[str], order: Sequence[st
                          *[previous[c].alias(prefix + c) for c in carry])
 
 
-def latest_before(rows: DataFrame, facts: DataFrame, time: str, order: Sequence[str], value: str,
-                  width: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """``rows`` with ``value`` of the latest of ``facts`` at or before their ``time``, by
-    ``order`` among equal times; null without one.
-
-    Both sides are cut into time buckets of ``width``. A bucket finds its own facts in
-    one window and takes the last earlier fact from a table with one row per bucket.
-    """
-    bucket = F.floor(F.col(time) / width).alias("_bucket")
-    fact = F.struct(F.col(time).alias("_time"), *[F.col(c) for c in order], F.col(value).alias("_value"))
-    known = facts.select(bucket, F.col(time).alias("_time"), fact.alias("_fact"))
-    both = rows.select(bucket, F.col(time).alias("_time"), F.struct(*rows.columns).alias("_row")).unionByName(
-        known, allowMissingColumns=True)
-    # At the same time, facts (without a row) come first.
-    so_far = (Window.partitionBy("_bucket").orderBy("_time", F.col("_row").isNotNull(), "_fact")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = both.groupBy("_bucket").agg(F.max("_fact").alias("_last")).select(
-        "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    found = both.withColumn("_own", F.last("_fact", ignorenulls=True).over(so_far)).where(F.col("_row").isNotNull())
-    return found.join(carried, "_bucket").select("_row.*", F.coalesce("_own", "_carry")["_value"].alias(value))
-
-
 def _sort_key(df: DataFrame, order: Sequence[str], nulls_last: Sequence[str]) -> tuple[Column, list]:
     """A struct whose natural ordering (nulls first) equals ascending ``order``
     with the ``nulls_last`` columns' nulls moved to the end, and its field types."""

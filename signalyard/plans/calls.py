@@ -15,7 +15,7 @@ from signalyard.functions.times import utc_day
 from signalyard.operators.common import distinct_messages
 from signalyard.session import fresh_dir
 from signalyard.sources.sinks import write_messages, write_outcomes
-from signalyard.sources.tables import read_table
+from signalyard.sources.tables import read_table, stored
 from signalyard.sources.topics import (ARRIVAL_TOPIC_PATTERN, CALL_TOPIC, inspect_messages,
                                        pattern_messages, topic_messages)
 
@@ -118,6 +118,33 @@ def call_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.surges(distinct_calls(spark, tables_dir, ["original_crime_type_name", "call_date_time"]))
 
 
+def call_type_spread(spark: SparkSession, tables_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Call types ranked per day and month, and from how many addresses their calls came.
+    A summary per day and type is added to ``summaries_path`` (a fresh folder when none is
+    given); everything else comes from the summaries stored there."""
+    path = summaries_path or f"{fresh_dir(spark, 'call-spread')}/summaries"
+    summaries = ops.daily_summary(distinct_calls(spark, tables_dir, ["original_crime_type_name", "call_date_time", "address"]))
+    summaries.write.mode("append").parquet(path)
+    return ops.type_spread(spark.read.schema(summaries.schema).parquet(path))
+
+
+def call_payload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the call messages carry and of what type, month by month."""
+    messages = topic_messages(call_feed(spark, tables_dir), CALL_TOPIC)
+    fields = distinct_messages(ops.payload_fields(messages), exact_copies=False)
+    everyone = F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type"))
+    counts = fields.select("month", F.inline(F.array_append("fields", everyone))).groupBy("month", "field", "json_type").agg(
+        F.count(F.lit(1)).alias("messages"))
+    # Objects that repeat a name count like others.
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return ops.payload_drift(stored(counts, "payload-fields"))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def call_feed_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of the feed, all topics, with key and payload as text."""
     return inspect_messages(distinct_messages(call_feed(spark, tables_dir).select(

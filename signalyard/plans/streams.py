@@ -88,7 +88,7 @@ def current_calls(spark: SparkSession, tables_dir: str, records_per_file: int =
     return latest_state(spark, f"{work}/changes", ["crime_id"], [c for c in updates.columns if c != "crime_id"])
 
 
-def _feed_stream(spark: SparkSession, tables_dir: str, name: str, work: str,
+def feed_stream(spark: SparkSession, tables_dir: str, name: str, work: str,
                  records_per_file: int | None = None, num_files: int | None = None,
                  order: list[str] | None = None) -> DataFrame:
     """Publish a stored table into a record folder and stream it one file per
@@ -178,7 +178,7 @@ def turnstile_summary_stream(spark: SparkSession, tables_dir: str,
     """Running message count per station from the earliest offset, each change
     published as a JSON summary record; returns the final record per station."""
     work = fresh_dir(spark, "summary")
-    readings = _feed_stream(spark, tables_dir, "turnstile_readings", work, records_per_file)
+    readings = feed_stream(spark, tables_dir, "turnstile_readings", work, records_per_file)
     run_summary(readings, work)
     return latest_state(spark, f"{work}/changes", ["STATION_ID"], ["COUNT"])
 
@@ -218,10 +218,10 @@ def status_board_stream(spark: SparkSession, tables_dir: str,
     readings, weather), each with its own checkpoint and changelog, rebuilt from
     the latest state per key once every feed is processed."""
     work = fresh_dir(spark, "board")
-    stops = _feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])
-    arrivals = _feed_stream(spark, tables_dir, "arrivals", work, records_per_file)
-    readings = _feed_stream(spark, tables_dir, "turnstile_readings", work, records_per_file)
-    weather = _feed_stream(spark, tables_dir, "weather_readings", work, records_per_file)
+    stops = feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])
+    arrivals = feed_stream(spark, tables_dir, "arrivals", work, records_per_file)
+    readings = feed_stream(spark, tables_dir, "turnstile_readings", work, records_per_file)
+    weather = feed_stream(spark, tables_dir, "weather_readings", work, records_per_file)
     paths = run_board_feeds(stops, arrivals, readings, weather, work)
     return sb.board_from_state(spark, paths["registry"], paths["platforms"], paths["counts"])
 
@@ -230,8 +230,8 @@ def live_board(spark: SparkSession, tables_dir: str, records_per_file: int = 200
     """The whole status page, weather line and ordered board, kept by one service that runs
     all four feeds side by side until everything stored is processed."""
     work = fresh_dir(spark, "live-board")
-    feeds = [_feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])]
-    feeds += [_feed_stream(spark, tables_dir, name, work, records_per_file)
+    feeds = [feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])]
+    feeds += [feed_stream(spark, tables_dir, name, work, records_per_file)
               for name in ("arrivals", "turnstile_readings", "weather_readings")]
     sb.LiveBoard(*feeds, work, trigger={"availableNow": True}, state_partitions=STATE_PARTITIONS).run()
     return sb.current_page(spark, work)
@@ -251,7 +251,7 @@ def run_board_feeds(stops: DataFrame, arrivals: DataFrame, readings: DataFrame,
 def station_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current station list per line, upserted as station records arrive."""
     work = fresh_dir(spark, "registry")
-    stops = _feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])
+    stops = feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])
     run_available(sb.registry_updates(stops), checkpoint=f"{work}/checkpoint",
                   sink=ChangelogSink(f"{work}/changes", sb.REGISTRY_KEYS), name="station_registry",
                   state_partitions=STATE_PARTITIONS)
@@ -261,7 +261,7 @@ def station_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_weather(spark: SparkSession, tables_dir: str, records_per_file: int = 2000) -> DataFrame:
     """The newest weather reading, kept current as readings arrive in one state row."""
     work = fresh_dir(spark, "weather")
-    readings = _feed_stream(spark, tables_dir, "weather_readings", work, records_per_file)
+    readings = feed_stream(spark, tables_dir, "weather_readings", work, records_per_file)
     updates = sb.weather_updates(readings)
     # The changelog starts empty, so the defaults hold until a reading arrives.
     changes = ChangelogSink(f"{work}/changes", [])
@@ -277,7 +277,7 @@ def stream_handler(spark: SparkSession, tables_dir: str, pattern: str = ARRIVAL_
     under its number, so that every message of the matching topics is there
     exactly once."""
     work = fresh_dir(spark, "handler")
-    arrivals = _feed_stream(spark, tables_dir, "arrivals", work, records_per_file)
+    arrivals = feed_stream(spark, tables_dir, "arrivals", work, records_per_file)
     matching = pattern_messages(arrivals, pattern).select(*MESSAGE_ID)
     query = start_handler(matching, BatchAppender(f"{work}/handled"),
                           checkpoint=f"{work}/checkpoint", trigger={"availableNow": True},
@@ -291,7 +291,7 @@ def stream_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     records out as JSON keyed by station id, published to the stations table
     topic; returns the published messages."""
     work = fresh_dir(spark, "transform")
-    stops = _feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])
+    stops = feed_stream(spark, tables_dir, "stops", work, num_files=4, order=["stop_id"])
     messages = transform_to_topic(stops, transform_stations, F.col("station_id"),
                                   ["station_id", "station_name", "order", "line"])
     out = f"{work}/{STATIONS_TABLE_TOPIC}"

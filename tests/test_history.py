@@ -8,7 +8,6 @@ import json
 import pytest
 
 from signalyard.operators import ridership as rid
-from signalyard.operators.sequence import latest_before
 from signalyard.plans import calls, streams, transit
 from signalyard.sources.topics import CALL_TOPIC
 from signalyard.streaming import calls as sc
@@ -29,13 +28,6 @@ def test_open_periods_are_the_occupied_platforms(spark, small):
     assert sorted(standing.select(columns).collect()) == sorted(occupied.select(columns).collect())
 
 
-def test_latest_fact_is_found_across_buckets(spark):
-    rows = spark.createDataFrame([(1, 4), (2, 5), (3, 5), (4, 99)], "id int, at long")
-    facts = spark.createDataFrame([(5, 0, "first"), (5, 1, "second"), (12, 0, "third")], "at long, n int, word string")
-    found = {r.id: r.word for r in latest_before(rows, facts, "at", ["n"], "word", width=10).collect()}
-    assert found == {1: None, 2: "second", 3: "second", 4: "third"}
-
-
 def test_forecast_learns_from_the_past_only(spark):
     hour = 3_600_000
     schema = "topic string, partition int, offset long, station_id int, key_timestamp long, num_entries int"

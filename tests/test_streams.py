@@ -287,14 +287,14 @@ def test_callback_gets_each_message_once(spark, small):
     def count(batch, batch_id):
         given.extend((r.topic, r.partition, r.offset) for r in batch.collect())
 
-    arrivals = plans._feed_stream(spark, small, "arrivals", work, 300).select("topic", "partition", "offset")
+    arrivals = plans.feed_stream(spark, small, "arrivals", work, 300).select("topic", "partition", "offset")
     start_handler(arrivals, count, checkpoint=f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     stored = spark.read.parquet(f"{small}/arrivals.parquet").select("topic", "partition", "offset").distinct()
     assert sorted(given) == sorted(map(tuple, stored.collect()))
 
 
 def test_console_stream_keeps_no_state(spark, small):
-    stream = sc.payload_passthrough(plans._feed_stream(spark, small, "call_feed", fresh_dir(spark, "console-plan")))
+    stream = sc.payload_passthrough(plans.feed_stream(spark, small, "call_feed", fresh_dir(spark, "console-plan")))
     assert "Deduplicate" not in stream._jdf.queryExecution().analyzed().toString()
 
 
@@ -328,8 +328,8 @@ def test_offsets_rise_from_batch_to_batch(spark, small, monkeypatch):
 
 def test_board_streams_run_side_by_side(spark, small):
     work = fresh_dir(spark, "live-board")
-    feeds = [plans._feed_stream(spark, small, name, work, 2000) for name in ("arrivals", "turnstile_readings", "weather_readings")]
-    stops = plans._feed_stream(spark, small, "stops", work, num_files=2, order=["stop_id"])
+    feeds = [plans.feed_stream(spark, small, name, work, 2000) for name in ("arrivals", "turnstile_readings", "weather_readings")]
+    stops = plans.feed_stream(spark, small, "stops", work, num_files=2, order=["stop_id"])
     queries = board.start_board(stops, *feeds, work, trigger={"processingTime": "1 second"}, state_partitions=2)
     try:
         assert all(query.isActive for query in queries.values()) and len(queries) == 4

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.llm import (collocations, decontaminate, license_scan, line_templates, packing, secret_scan, simhash,
-                            suffix_dedup, token_counts, top_k, toxicity, whitening)
+from signalyard.llm import (collocations, decontaminate, jaccard, license_scan, line_templates, packing, secret_scan,
+                            simhash, suffix_dedup, token_counts, top_k, toxicity, whitening)
 from signalyard.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
@@ -99,3 +99,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"), least=30, most=2000)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard.similar_documents(read_table(spark, tables_dir, "documents"), width=5)

@@ -151,3 +151,27 @@ def collocations(rows, least=30, most=2000):
                 scored.append((-score, -a, b" ".join(p), f[p[:k]], f[p[k:]]))
         out |= {(lang, rank, p.decode(), -a, l, r, totals[lang], -score) for rank, (score, a, p, l, r) in enumerate(sorted(scored)[:most], 1)}
     return out
+
+
+def similar(rows, width=5):
+    """Set size and smallest reachable id of each document."""
+    sets = {}
+    for i, text in rows:
+        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().translate(LOWER))
+        sets[i] = frozenset(tuple(words[j:j + width]) for j in range(max(1, len(words) - width + 1))) if words else frozenset()
+    root = {i: i for i in sets}
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    holders = defaultdict(list)
+    for i, own in sets.items():
+        for other, both in Counter(j for s in own for j in holders[s]).items():
+            if 100 * both >= 80 * (len(own) + len(sets[other]) - both):
+                a, b = sorted((top(i), top(other)))
+                root[b] = a
+        for s in own:
+            holders[s].append(i)
+    return {i: (len(s), top(i)) for i, s in sets.items()}

@@ -14,8 +14,8 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from signalyard.llm import (collocations, decontaminate, license_scan, line_templates, packing, secret_scan, simhash,
-                            suffix_dedup, token_counts, top_k, toxicity, whitening)
+from signalyard.llm import (collocations, decontaminate, jaccard, license_scan, line_templates, packing, secret_scan,
+                            simhash, suffix_dedup, token_counts, top_k, toxicity, whitening)
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row long, doc long, n_dropped int"
@@ -278,6 +278,52 @@ def test_phrases_equal_brute_force(spark, monkeypatch, one_in):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_similar_sets_share_a_key_that_one_asks_for():
+    source = np.random.default_rng(6)
+    for size in [*range(5, 40), 100, 390, 410, 1500]:
+        for _ in range(20):
+            pool = source.integers(0, 2**64, 3 * size, dtype=np.uint64)
+            one = np.sort(pool[:size])
+            # As different as similar sets may be, by leaving out, adding and exchanging.
+            lost = int(source.integers(0, size // 5 + 1))
+            added = max(0, (5 * (size - lost) - 4 * size) // 4)
+            other = np.sort(np.concatenate((source.permutation(one)[lost:], pool[size:size + int(source.integers(0, added + 1))])))
+            both = len(np.intersect1d(one, other))
+            assert 100 * both >= 80 * (len(one) + len(other) - both)
+            if both == len(one) == len(other):
+                continue
+            keys = []
+            for hashes in (one, other):
+                number, largest = jaccard.band(len(hashes))
+                keys.append(np.concatenate((jaccard.signature(hashes, number, largest, True),
+                                            jaccard.signature(hashes, number + 1, jaccard.band(largest + 1)[1], False))))
+            shared = np.intersect1d(keys[0] >> np.uint64(1), keys[1] >> np.uint64(1))
+            asking = np.concatenate(keys)
+            assert np.isin(shared, asking[asking % 2 == 1] >> np.uint64(1)).any(), (size, lost, len(other))
+
+
+@pytest.mark.parametrize("block", [1 << 20, 300])
+def test_similar_documents_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
+    source = random.Random(12)
+    texts = TEXTS + [_words(40, n) for n in (3, 4, 5, 6, 7, 8, 9, 10, 11)]
+    for seed, copies, most in ((50, 60, 12), (51, 40, 4), (52, 10, 20)):
+        words = _words(seed, 150).split()
+        for _ in range(copies):
+            changed = list(words)
+            for _ in range(source.randint(0, most)):
+                changed[source.randrange(len(changed))] = "changed"
+            texts.append(" ".join(changed[source.randint(0, 9):]))
+    # Many different texts around one passage.
+    texts += [f"{_words(100 + i, 20)} {PASSAGE} {_words(200 + i, 20)}" for i in range(30)]
+    rows = [(i * 7 % 1000, t) for i, t in enumerate(texts)]
+    table = spark.createDataFrame([(i, t, 3, "x") for i, t in rows], "doc_id long, text string, n int, sid string").repartition(5)
+    expected = brute.similar(rows)
+    assert len({c for _, c in expected.values()}) > 60
+    assert _rows(jaccard.similar_documents(table)) == expected
+    assert jaccard.similar_documents(table.limit(0)).count() == 0
+
+
 def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark, small):
     rows = [(None, _words(1, 80)), (1, _words(2, 80)), (1, _words(2, 80)), (2, _words(2, 80)), (1, _words(3, 80))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -15,7 +15,7 @@ meet, all of them are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.common import row_slices, staged, whole_text
+from signalyard.llm.common import document_key, row_slices, staged, whole_text
 from signalyard.llm.components import connected_components
 from signalyard.llm.words import mixed, run_hashes, word_hashes
 
@@ -31,7 +31,6 @@ from signalyard.llm.words import mixed, run_hashes, word_hashes
 WIDE_SHARE = 8
 ENTRIES_AT_ONCE = 1 << 20
 BLOCK_SHINGLES = 1 << 20
-SKETCH_WORDS_MOST = 512
 # Lower case for A-Z and one space for all white space.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
@@ -43,21 +42,26 @@ def shingles(text: bytes, width: int = 5) -> np.ndarray:
     return np.unique(run_hashes(words, min(width, max(len(words), 1))))
 
 
-def shingle_sets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5) -> DataFrame:
-    """``doc_id, n, sid, shingles`` of every row: the size of its set, the set's 64-bit
-    digest, and its hashes as bytes. The digest is null for an empty set."""
+def digest(hashes: np.ndarray) -> int | None:
+    """A signed 64-bit number for a set, null for an empty one."""
+    total = mixed(hashes).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(hashes))
+    return int(mixed(total).view(np.int64)[0]) if len(hashes) else None
+
+
+def shingle_sets(texts: DataFrame, width: int = 5) -> DataFrame:
+    """``n, sid`` beside the columns of ``texts`` but ``text``: the size of each text's set
+    and its digest."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            sets = [shingles(t, width) for t in batch.column(1).to_pylist()]
-            digests = [int(mixed(mixed(s).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets]
+            sets = [shingles(t, width) for t in batch.column(batch.num_columns - 1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "n", "sid", "shingles"])
+                [*batch.columns[:-1], pa.array([len(s) for s in sets], pa.int64()), pa.array([digest(s) for s in sets], pa.int64())],
+                names=[*batch.schema.names[:-1], "n", "sid"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).cast("binary").alias("text")).mapInArrow(
-        hashed, f"doc_id {kind}, n long, sid long, shingles binary")
+    others = texts.drop("text").schema
+    return texts.select(*others.names, "text").mapInArrow(
+        hashed, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "n long", "sid long"]))
 
 
 # ---- signatures ---------------------------------------------------------------------
@@ -103,10 +107,9 @@ def signature(hashes: np.ndarray, number: int, largest: int, probes: bool) -> np
     return keys & ~np.uint64(1) | asks.astype(np.uint64)
 
 
-def meetings(sets: DataFrame) -> DataFrame:
+def meetings(texts: DataFrame, total: int, width: int = 5) -> DataFrame:
     """``key, sid``: the different sets that meet on a key, if any of them asks for it. Keys
-    travel in buckets, whose number grows with the texts."""
-    total = sets.agg(F.sum("n")).first()[0] or 0
+    travel in buckets, whose number grows with the ``total`` size of all sets."""
     buckets = 1 + total // ENTRIES_AT_ONCE
 
     def packed(keys: list[np.ndarray], sids: list[int]) -> pa.RecordBatch:
@@ -124,11 +127,12 @@ def meetings(sets: DataFrame) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sids, held, seen = [], [], 0, set()
         for batch in row_slices(batches):
-            for sid, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if sid in seen:
+            for text in batch.column(0).to_pylist():
+                hashes = shingles(text, width)
+                sid = digest(hashes)
+                if sid is None or sid in seen:
                     continue
                 seen.add(sid)
-                hashes = np.frombuffer(data, np.uint64)
                 number, largest = band(len(hashes))
                 own = signature(hashes, number, largest, True)
                 larger = signature(hashes, number + 1, band(largest + 1)[1], False)
@@ -164,35 +168,42 @@ def meetings(sets: DataFrame) -> DataFrame:
         if parts:
             yield shared(parts)
 
-    return (sets.where("sid is not null").select("sid", "shingles").mapInArrow(signed, "bucket long, keys binary, sids binary")
+    return (texts.select("text").mapInArrow(signed, "bucket long, keys binary, sids binary")
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(met, "key long, sid long"))
 
 
 # ---- verification -------------------------------------------------------------------
 
 
-def _sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """One bit vector for each set, in which every shingle flips one bit. Two vectors never
-    differ in more bits than their sets differ in shingles."""
-    words = 4
-    while words < SKETCH_WORDS_MOST and 16 * words < max(map(len, sets)):
-        words *= 2
-    out = np.zeros((len(sets), words), np.uint64)
-    for row, hashes in zip(out, sets):
-        bits = np.bincount((hashes % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
-        row[:] = np.packbits(bits.astype(np.uint8)).view(np.uint64)
-    return out
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """A vector with about one bit for each member of a set, in which every member flips one.
+    Two vectors never differ in more bits than their sets differ in members. Its length is a
+    power of two, so that a longer one can be folded to the length of a shorter one."""
+    bits = 64 << max(0, int(len(hashes) - 1) // 64).bit_length()
+    flips = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64)
+
+
+def _folded(sketches: list[np.ndarray]) -> np.ndarray:
+    """The sketches at the length of the shortest."""
+    words = min(map(len, sketches))
+    return np.array([np.bitwise_xor.reduce(s.reshape(-1, words), axis=0) for s in sketches])
+
+
+def _possible(sketches: np.ndarray, sizes: np.ndarray, group: np.ndarray, i: int) -> np.ndarray:
+    """The sets after the ``i``-th, of other groups, that may be similar to it."""
+    others = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+    differ = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+    return others[9 * differ <= sizes[others] + sizes[i]]
 
 
 def _similar_links(sids: list[int], groups: list[int], data: list[bytes]) -> Iterator[tuple[int, int]]:
     """Links that connect all similar sets of those given, but for sets whose ``groups`` are
     connected already."""
     sets = [np.frombuffer(d, np.uint64) for d in data]
-    sizes, sketches, group = np.array([len(s) for s in sets]), _sketches(sets), np.array(groups)
+    sizes, sketches, group = np.array([len(s) for s in sets]), _folded([sketch(s) for s in sets]), np.array(groups)
     for i in range(len(sets) - 1):
-        others = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
-        differ = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        others = others[9 * differ <= sizes[others] + sizes[i]]
+        others = _possible(sketches, sizes, group, i)
         while len(others):
             j, others = int(others[0]), others[1:]
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -202,46 +213,84 @@ def _similar_links(sids: list[int], groups: list[int], data: list[bytes]) -> Ite
                 others = others[group[others] != group[i]]
 
 
-def verified_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``a, b`` between similar sets of the same group. ``groups`` has ``key, part, sid,
-    root``; sets with the same root are known to be connected. Groups must be bounded."""
+def _by_group(groups: DataFrame, data: DataFrame, judge: Callable[[tuple, dict], list[tuple]], schema: str) -> DataFrame:
+    """Rows that ``judge`` makes of each group of ``key, part, sid, root``; it gets the
+    group and its members' root and ``data`` by ``sid``. Groups must be bounded."""
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, last, found = {}, None, []
+        for batch in row_slices(batches):
+            for key, part, sid, root, own in zip(*(column.to_pylist() for column in batch.columns)):
+                if (key, part) != last:
+                    found += judge(last, members) if len(members) > 1 else []
+                    members, last = {}, (key, part)
+                members[sid] = root, own
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], pa.int64()) for i in range(len(names))], names=names)
+            found = []
+        found = judge(last, members) if len(members) > 1 else []
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], pa.int64()) for i in range(len(names))], names=names)
+
+    return (groups.join(data.toDF("sid", "data"), "sid").select("key", "part", "sid", "root", "data").repartition("key", "part")
+            .sortWithinPartitions("key", "part").mapInArrow(judged, schema))
+
+
+def verified_links(groups: DataFrame, met: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect the similar sets of each group. Sets with the same ``root``
+    are known to be connected. Sketches tell first which sets may be similar to another of
+    the group; only those are sent whole."""
+
+    def hopeful(group: tuple, members: dict) -> list[tuple]:
+        sids, roots = list(members), np.array([root for root, _ in members.values()])
+        sizes = np.array([int.from_bytes(data[:8], "little") for _, data in members.values()])
+        sketches = _folded([np.frombuffer(data[8:], np.uint64) for _, data in members.values()])
+        kept = np.zeros(len(sids), bool)
+        for i in range(len(sids) - 1):
+            others = _possible(sketches, sizes, roots, i)
+            kept[others] = True
+            kept[i] |= len(others) > 0
+        return [(*group, sids[i], int(roots[i])) for i in np.flatnonzero(kept).tolist()]
+
+    def linked(group: tuple, members: dict) -> list[tuple]:
+        return list(_similar_links(list(members), [root for root, _ in members.values()], [data for _, data in members.values()]))
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, last = {}, None
+    left = staged(_by_group(groups, met.select("sid", "sketch"), hopeful, "key long, part long, sid long, root long"), "possible-links")
+    return _by_group(left, met.select("sid", "shingles"), linked, "a long, b long").dropDuplicates()
 
-        def flush() -> pa.RecordBatch:
-            links = list(_similar_links(list(rows), [r for r, _ in rows.values()], [d for _, d in rows.values()])) if len(rows) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
+def met_sets(texts: DataFrame, width: int = 5) -> DataFrame:
+    """``sid, sketch, shingles`` of each text's set; the sketch begins with the set's size."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            for key, part, sid, root, data in zip(*(column.to_pylist() for column in batch.columns)):
-                if (key, part) != last:
-                    yield flush()
-                    rows, last = {}, (key, part)
-                rows[sid] = root, data
-        yield flush()
+            sets = [shingles(t, width) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([digest(s) for s in sets], pa.int64()),
+                 pa.array([len(s).to_bytes(8, "little") + sketch(s).tobytes() for s in sets], pa.binary()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["sid", "sketch", "shingles"])
 
-    return (groups.join(sets, "sid").select("key", "part", "sid", "root", "shingles").repartition("key", "part")
-            .sortWithinPartitions("key", "part").mapInArrow(linked, "a long, b long").dropDuplicates())
+    return texts.select("text").mapInArrow(hashed, "sid long, sketch binary, shingles binary")
 
 
-def similar_sets(sets: DataFrame) -> DataFrame:
-    """``node, root`` for every set that is similar to another, directly or through others."""
-    met = staged(meetings(sets), "meetings")
-    wanted = met.select("sid").distinct()
-    texts = staged(sets.join(wanted, "sid", "left_semi").groupBy("sid").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles")), "met-sets")
-    shingles_of = texts.select("sid", "shingles")
+def similar_sets(texts: DataFrame, own: DataFrame, width: int = 5) -> DataFrame:
+    """``node, root`` for every set that is similar to another, directly or through others.
+    ``texts`` has ``row, text``, and ``own`` the ``row, n, sid`` of each."""
+    met = staged(meetings(texts, own.agg(F.sum("n")).first()[0] or 0, width), "meetings")
+    # One text for each set that meets another.
+    chosen = own.join(met.select("sid").distinct(), "sid", "left_semi").groupBy("sid").agg(F.min("row").alias("row"), F.first("n").alias("n"))
+    chosen = staged(chosen, "met-rows")
+    sets = staged(met_sets(texts.join(chosen.select("row"), "row", "left_semi"), width), "met-sets")
 
     # Each set with the one that it meets most often among those that stand for a key.
     stands = met.groupBy("key").agg(F.min_by("sid", F.xxhash64("key", "sid")).alias("other"))
     often = met.join(stands, "key").where("sid != other").groupBy("sid", "other").agg(F.count(F.lit(1)).alias("times"))
     pairs = often.groupBy("sid").agg(F.max_by("other", F.struct("times", "other")).alias("other"))
-    first = pairs.select(F.xxhash64("sid", "other").alias("key"), F.lit(0).alias("part"), F.explode(F.array("sid", "other")).alias("sid"))
-    links = staged(verified_links(first.withColumn("root", F.col("sid")), shingles_of), "first-links")
+    first = pairs.select(F.xxhash64("sid", "other").alias("key"), F.lit(0).cast("long").alias("part"), F.explode(F.array("sid", "other")).alias("sid"))
+    links = staged(verified_links(first.withColumn("root", F.col("sid")), sets), "first-links")
     roots = connected_components(links)
 
     # Keys on which different groups still meet; those with the same members count once.
-    known = met.join(texts.select("sid", "n"), "sid").join(roots.withColumnRenamed("node", "sid"), "sid", "left").select(
+    known = met.join(chosen.select("sid", "n"), "sid").join(roots.withColumnRenamed("node", "sid"), "sid", "left").select(
         "key", "sid", "n", F.coalesce("root", "sid").alias("root"))
     known = staged(known, "open-meetings")
     open_keys = known.groupBy("key").agg(
@@ -250,11 +299,11 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         "members", "x", "y").agg(F.min("key").alias("key"), F.first("size").alias("size"))
     # Large groups are compared block against block, in separate tasks.
     blocks = F.ceil(F.col("size") / BLOCK_SHINGLES)
-    own = F.pmod(F.xxhash64("sid"), F.col("blocks"))
-    rest = known.join(open_keys.select("key", blocks.alias("blocks")), "key").withColumn("own", own).withColumn(
+    block = F.pmod(F.xxhash64("sid"), F.col("blocks"))
+    rest = known.join(open_keys.select("key", blocks.alias("blocks")), "key").withColumn("own", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "key", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"), "sid", "root")
-    return connected_components(links.union(verified_links(rest, shingles_of)))
+    return connected_components(links.union(verified_links(rest, sets)))
 
 
 def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5) -> DataFrame:
@@ -267,10 +316,10 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     compared together. A null id keeps its row but never names a component of others. Sets are told
     apart by 64-bit digests: among a billion different texts, one pair may be confused.
     """
-    sets = staged(shingle_sets(docs, doc_id=doc_id, text=text, width=width), "shingle-sets")
-    own = sets.select("doc_id", "n", "sid")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), document_key(doc_id, text).alias("row"), whole_text(text).cast("binary").alias("text"))
+    own = staged(shingle_sets(texts, width), "shingle-sets")
     distinct = own.where("sid is not null").groupBy("sid").agg(F.min("doc_id").alias("least"))
-    labelled = distinct.join(similar_sets(sets).withColumnRenamed("node", "sid"), "sid", "left").select(
+    labelled = distinct.join(similar_sets(texts, own, width).withColumnRenamed("node", "sid"), "sid", "left").select(
         "sid", "least", F.coalesce("root", "sid").alias("root"))
     names = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
     named = staged(labelled.join(names, "root").select("sid", "component_id"), "components")

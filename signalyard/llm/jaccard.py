@@ -31,6 +31,8 @@ from signalyard.llm.words import mixed, run_hashes, word_hashes
 WIDE_SHARE = 8
 ENTRIES_AT_ONCE = 1 << 20
 BLOCK_SHINGLES = 1 << 20
+KEY_BYTES = 6
+PAIRS_PER_SET = 4
 # Lower case for A-Z and one space for all white space.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
@@ -119,10 +121,15 @@ def meetings(texts: DataFrame, total: int, width: int = 5) -> DataFrame:
         order = np.argsort(bucket, kind="stable")
         bucket, joined, owners = bucket[order], joined[order], owners[order]
         bounds = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
-        parts = list(zip(bounds[:-1], bounds[1:]))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[bounds[:-1]]), pa.array([joined[a:b].tobytes() for a, b in parts], pa.binary()),
-             pa.array([owners[a:b].tobytes() for a, b in parts], pa.binary())], names=["bucket", "keys", "sids"])
+        # Six bytes of each key, and each set once with the number of its keys.
+        short = joined.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        columns = [], [], []
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            starts = np.flatnonzero(np.diff(owners[a:b], prepend=~owners[a]))
+            for column, values in zip(columns, (short[a:b], owners[a:b][starts], np.diff(starts, append=b - a).astype("<u4"))):
+                column.append(values.tobytes())
+        return pa.RecordBatch.from_arrays([pa.array(bucket[bounds[:-1]]), *(pa.array(c, pa.binary()) for c in columns)],
+                                          names=["bucket", "keys", "sids", "counts"])
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sids, held, seen = [], [], 0, set()
@@ -145,9 +152,11 @@ def meetings(texts: DataFrame, total: int, width: int = 5) -> DataFrame:
         if held:
             yield packed(keys, sids)
 
-    def shared(parts: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        keys = np.frombuffer(b"".join(k for k, _ in parts), np.uint64)
-        sids = np.frombuffer(b"".join(s for _, s in parts), np.int64)
+    def shared(parts: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
+        short, sids, counts = (np.frombuffer(b"".join(column), kind) for column, kind in zip(zip(*parts), (np.uint8, np.int64, "<u4")))
+        keys, sids = np.zeros((len(short) // KEY_BYTES, 8), np.uint8), np.repeat(sids, counts)
+        keys[:, :KEY_BYTES] = short.reshape(-1, KEY_BYTES)
+        keys = keys.view(np.uint64).ravel()
         order = np.lexsort((sids, keys >> np.uint64(1)))
         asks, keys, sids = (keys[order] & np.uint64(1)).astype(np.int64), keys[order] >> np.uint64(1), sids[order]
         starts = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
@@ -159,16 +168,16 @@ def meetings(texts: DataFrame, total: int, width: int = 5) -> DataFrame:
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, last = [], None
         for batch in row_slices(batches, 16):
-            for bucket, keys, sids in zip(*(column.to_pylist() for column in batch.columns)):
+            for bucket, *part in zip(*(column.to_pylist() for column in batch.columns)):
                 if bucket != last and parts:
                     yield shared(parts)
                     parts = []
                 last = bucket
-                parts.append((keys, sids))
+                parts.append(part)
         if parts:
             yield shared(parts)
 
-    return (texts.select("text").mapInArrow(signed, "bucket long, keys binary, sids binary")
+    return (texts.select("text").mapInArrow(signed, "bucket long, keys binary, sids binary, counts binary")
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(met, "key long, sid long"))
 
 
@@ -176,10 +185,12 @@ def meetings(texts: DataFrame, total: int, width: int = 5) -> DataFrame:
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    """A vector with about one bit for each member of a set, in which every member flips one.
+    """A vector with over a bit for each member of a set, in which every member flips one.
     Two vectors never differ in more bits than their sets differ in members. Its length is a
     power of two, so that a longer one can be folded to the length of a shorter one."""
-    bits = 64 << max(0, int(len(hashes) - 1) // 64).bit_length()
+    bits = 128
+    while 5 * bits < 6 * len(hashes):
+        bits *= 2
     flips = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
 
@@ -238,23 +249,28 @@ def _by_group(groups: DataFrame, data: DataFrame, judge: Callable[[tuple, dict],
 def verified_links(groups: DataFrame, met: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect the similar sets of each group. Sets with the same ``root``
     are known to be connected. Sketches tell first which sets may be similar to another of
-    the group; only those are sent whole."""
+    the group; only those are sent whole. Where that leaves few pairs, each of them becomes a
+    group of its own, so that it is compared once, on however many keys it meets."""
 
     def hopeful(group: tuple, members: dict) -> list[tuple]:
         sids, roots = list(members), np.array([root for root, _ in members.values()])
         sizes = np.array([int.from_bytes(data[:8], "little") for _, data in members.values()])
         sketches = _folded([np.frombuffer(data[8:], np.uint64) for _, data in members.values()])
-        kept = np.zeros(len(sids), bool)
+        kept, pairs = np.zeros(len(sids), bool), []
         for i in range(len(sids) - 1):
             others = _possible(sketches, sizes, roots, i)
             kept[others] = True
             kept[i] |= len(others) > 0
-        return [(*group, sids[i], int(roots[i])) for i in np.flatnonzero(kept).tolist()]
+            if len(pairs) <= PAIRS_PER_SET * len(sids):
+                pairs += [(i, j) for j in others[:PAIRS_PER_SET * len(sids) + 1].tolist()]
+        if len(pairs) > PAIRS_PER_SET * len(sids):
+            return [(*group, sids[i], int(roots[i])) for i in np.flatnonzero(kept).tolist()]
+        return [(sids[i] ^ sids[j], -1, sids[k], int(roots[k])) for i, j in pairs for k in (i, j)]
 
     def linked(group: tuple, members: dict) -> list[tuple]:
         return list(_similar_links(list(members), [root for root, _ in members.values()], [data for _, data in members.values()]))
 
-    left = staged(_by_group(groups, met.select("sid", "sketch"), hopeful, "key long, part long, sid long, root long"), "possible-links")
+    left = staged(_by_group(groups, met.select("sid", "sketch"), hopeful, "key long, part long, sid long, root long").dropDuplicates(), "possible-links")
     return _by_group(left, met.select("sid", "shingles"), linked, "a long, b long").dropDuplicates()
 
 

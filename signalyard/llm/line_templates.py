@@ -7,6 +7,9 @@ them share a template, whose fourth field is variable, whatever else reaches the
 template recurs if it stands in enough documents that are unlike each other by their
 fingerprints, so copies and near copies of a document count once and do not make its lines
 recur. For long lines, two such documents are enough.
+
+A template says something only by its fixed words. Numbers, lone brackets and short lines never
+recur, and short sentences only word for word.
 """
 
 from __future__ import annotations
@@ -27,8 +30,9 @@ LEADING, FIELDS = 3, 4
 # Fingerprints of near copies differ in at most so many bits, those of unrelated texts in about 32.
 NEAR_BITS = 12
 PARTS = 1024
-# Lines of so many words recur from two documents on.
-LONG_WORDS = 50
+# Least bytes of fixed words of a template with a variable field, and of one without.
+FIXED_BYTES, WHOLE_BYTES = 32, 20
+WORDLESS = re.compile(rb"[^A-Za-z\x80-\xff]*")
 DIGIT = re.compile(rb"[0-9]")
 VARIABLE = re.compile(rb"\S*[0-9]\S*")
 
@@ -37,18 +41,27 @@ def _hash(value: bytes) -> int:
     return xxhash.xxh3_64_intdigest(value) - 2**63
 
 
-def line_signatures(line: bytes) -> tuple[int, int, list[int]]:
-    """The number of words, the leaf and the fields of one line."""
+def _fixed(words: list[bytes]) -> int:
+    """Bytes of the words that hold letters and are not variable."""
+    return sum(len(w) for w in words if w != b"<*>" and not WORDLESS.fullmatch(w))
+
+
+def line_signatures(line: bytes) -> tuple[int, int, int, list[int]]:
+    """The number of words, the leaf, the usable templates and the fields of one line. Bit i
+    stands for the template whose i-th field is variable, the last one for the whole line."""
     words = (VARIABLE.sub(b"<*>", line) if DIGIT.search(line) else line).split()
     rest = words[LEADING:]
     bounds = [len(rest) * i // FIELDS for i in range(FIELDS + 1)]
     leaf = _hash(b"%d %b" % (len(words), b" ".join(words[:LEADING])))
-    return len(words), leaf, [_hash(b" ".join(rest[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
+    fixed = _fixed(words)
+    usable = sum(1 << i for i in range(FIELDS) if fixed - _fixed(rest[bounds[i]:bounds[i + 1]]) >= FIXED_BYTES) if fixed >= FIXED_BYTES else 0
+    usable = usable or (fixed >= WHOLE_BYTES) << FIELDS
+    return len(words), leaf, usable, [_hash(b" ".join(rest[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with words: its document with its fingerprint, number and signatures."""
-    names = ["doc", "doc_id", "line", "words", "leaf", "bits", *(f"f{i}" for i in range(FIELDS))]
+    """One row per line that may recur: its document with its fingerprint, number and signatures."""
+    names = ["doc", "doc_id", "line", "words", "leaf", "usable", "bits", *(f"f{i}" for i in range(FIELDS))]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
@@ -56,9 +69,10 @@ def _lines(docs: DataFrame) -> DataFrame:
             for i, text in enumerate(batch.column(2).to_pylist()):
                 own = [(n, *line_signatures(line)) for n, line in enumerate(text.split(b"\n")) if line.strip()]
                 bits = fingerprint(text) - 2**63
+                own = [signed for signed in own if signed[3]]
+                rows += [(n, words, leaf, usable, bits, *fields) for n, words, leaf, usable, fields in own]
                 at += [i] * len(own)
-                rows += [(n, words, leaf, bits, *fields) for n, words, leaf, fields in own]
-            table = np.array(rows, np.int64).reshape(len(rows), FIELDS + 4)
+            table = np.array(rows, np.int64).reshape(len(rows), FIELDS + 5)
             at = pa.array(at, pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, table.T)],
                                              names=names)
@@ -75,14 +89,16 @@ def _unlike(prints: Column, most: int) -> Column:
         .otherwise(F.concat(kept, F.array(x))))
 
 
-def recurring_lines(docs: DataFrame, places: int) -> DataFrame:
+def recurring_lines(docs: DataFrame, places: int, long_words: int) -> DataFrame:
     """``doc, lines``: the numbers of each document's lines to drop. A template's first
     occurrence, by document id and line, stays. A line of several recurring templates
     belongs to the most frequent one."""
     lines = staged(_lines(docs), "lines")
-    needed = F.when(F.col("words") >= LONG_WORDS, min(places, 2)).otherwise(places)
+    needed = F.when(F.col("words") >= long_words, min(places, 2)).otherwise(places)
     leaves = lines.groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
-    templates = F.array(*(F.xxhash64("leaf", F.lit(i), *(f"f{j}" for j in range(FIELDS) if j != i)) for i in range(FIELDS)))
+    templates = F.array_compact(F.array(*(
+        F.when(F.col("usable").bitwiseAND(1 << i) != 0, F.xxhash64("leaf", F.lit(i), *(f"f{j}" for j in range(FIELDS) if j != i)))
+        for i in range(FIELDS + 1))))
     # Written before it is joined: a join of two plain tables can split a leaf or template
     # that holds very many lines, one with an aggregate cannot.
     shared = staged(lines.join(staged(leaves.select("leaf"), "leaves"), "leaf").select(
@@ -102,9 +118,13 @@ def recurring_lines(docs: DataFrame, places: int) -> DataFrame:
             .groupBy("doc").agg(F.collect_set("line").alias("lines")))
 
 
-def drop_recurring_lines(docs: DataFrame, *, places: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, *, places: int = 5, long_words: int = 50, doc_id: str = "doc_id",
+                         text: str = "text") -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_dropped``, their number.
 
+    A line recurs from ``places`` unlike documents on. Chance doesn't repeat long passages, so
+    lines of ``long_words`` words or more recur from two on; a high number switches that off.
+
     Every row stays, also one that loses all its lines; a null text stays null. Empty
     lines are kept and never recur. Repeated rows lose the same lines. All other columns
     pass through, but for one already called ``n_dropped``, which is replaced.
@@ -112,10 +132,13 @@ def drop_recurring_lines(docs: DataFrame, *, places: int = 5, doc_id: str = "doc
     own = "__document_key"
     keyed = docs.drop("n_dropped").withColumn(own, document_key(doc_id, text))
     drops = recurring_lines(keyed.select(F.col(own).alias("doc"), F.col(doc_id).alias("doc_id"),
-                                         whole_text(text).cast("binary").alias("text")), places)
+                                         whole_text(text).cast("binary").alias("text")), places, long_words)
     drops = drops.select(F.col("doc").alias(own), F.col("lines").alias("__lines"))
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("__lines", i.cast("long"))), "\n")
-    return (keyed.join(drops, own, "left")
-            .withColumns({text: F.when(F.col("__lines").isNull(), F.col(text)).otherwise(kept),
-                          "n_dropped": F.coalesce(F.array_size("__lines"), F.lit(0))})
-            .drop(own, "__lines"))
+    # The generator splits a text once, not once for each of its lines.
+    parted = keyed.join(drops, own, "left").withColumn("__parts", F.explode(F.array(
+        F.when(F.col("__lines").isNotNull(), F.split(F.col(text), "\n")))))
+    numbers = F.sequence(F.lit(0).cast("long"), F.array_size("__parts").cast("long") - 1)
+    kept = F.array_join(F.transform(F.array_except(numbers, "__lines"), lambda i: F.get("__parts", i.cast("int"))), "\n")
+    return (parted.withColumns({text: F.when(F.col("__lines").isNull(), F.col(text)).otherwise(kept),
+                                "n_dropped": F.coalesce(F.array_size("__lines"), F.lit(0))})
+            .drop(own, "__lines", "__parts").select(*docs.drop("n_dropped").columns, "n_dropped"))

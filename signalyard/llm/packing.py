@@ -87,9 +87,10 @@ def worker_encoder(tokenizer: str) -> Encoder:
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, *, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", with_ids: bool = False) -> DataFrame:
     """``doc_id, start, length, ids_crc32, doc_tokens, row`` of every document's pieces:
-    as many whole sequences as it fills, and the rest."""
+    as many whole sequences as it fills, and the rest; with ``with_ids`` also their
+    ``token_ids``, little-endian 32-bit numbers."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = int(end_id).to_bytes(4, "little")
     names = ["doc_id", "row", "start", "length", "ids_crc32", "doc_tokens"]
@@ -97,7 +98,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, *,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(shared.value)
         for batch in row_slices(batches):
-            at, columns = [], [[] for _ in names[2:]]
+            at, columns, ids_of = [], [[] for _ in names[2:]], []
             for i, value in enumerate(batch.column(2).to_pylist()):
                 ids = memoryview(encoder.encode(value) + end)
                 total = len(ids) // 4
@@ -106,13 +107,18 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, *,
                     at.append(i)
                     for column, x in zip(columns, (start, len(piece) // 4, zlib.crc32(piece), total)):
                         column.append(x)
+                    if with_ids:
+                        ids_of.append(bytes(piece))
             at = pa.array(at, pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at),
-                                              *(pa.array(c, pa.int64()) for c in columns)], names=names)
+            own = [batch.column(0).take(at), batch.column(1).take(at), *(pa.array(c, pa.int64()) for c in columns)]
+            if with_ids:
+                own.append(pa.array(ids_of, pa.binary()))
+            yield pa.RecordBatch.from_arrays(own, names=names + ["token_ids"] * with_ids)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return (docs.select(F.col(doc_id).alias("doc_id"), document_key(doc_id, text).alias("row"), whole_text(text).alias("text"))
-            .mapInArrow(cut, f"doc_id {kind}, row long, start long, length long, ids_crc32 long, doc_tokens long"))
+            .mapInArrow(cut, f"doc_id {kind}, row long, start long, length long, ids_crc32 long, doc_tokens long"
+                        + ", token_ids binary" * with_ids))
 
 
 def best_pattern(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -191,15 +197,16 @@ def sequence_plan(histogram: dict[int, int], capacity: int, gap: float = 0.001)
 
 
 def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, size: int = 4096, doc_id: str = "doc_id",
-         text: str = "text") -> DataFrame:
+         text: str = "text", with_ids: bool = False) -> DataFrame:
     """Every document's pieces with their place: ``doc_id, start, length, ids_crc32,
-    doc_tokens, sequence_id, offset``, offsets without gaps from 0.
+    doc_tokens, sequence_id, offset``, offsets without gaps from 0; with ``with_ids`` also
+    their ``token_ids``, little-endian 32-bit numbers, to train on.
 
     ``tokenizer`` is the JSON of a tokenizer. A null or empty text is its end id alone;
     repeated rows are packed each; other columns are ignored.
     """
     spark = docs.sparkSession
-    pieces = staged(document_pieces(docs, tokenizer, end_id, size, doc_id=doc_id, text=text), "pieces")
+    pieces = staged(document_pieces(docs, tokenizer, end_id, size, doc_id=doc_id, text=text, with_ids=with_ids), "pieces")
     pieces = pieces.withColumn("class", F.ceil(F.col("length") / UNIT).cast("long"))
     histogram = {r["class"]: r["count"] for r in pieces.groupBy("class").count().collect()}
     plan = sequence_plan(histogram, size // UNIT)
@@ -224,4 +231,5 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, size: int = 4096,
     order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "row", "start")
     return (ranked.withColumn("sequence_id", sequence("class", F.col("before") + F.col("within")))
             .withColumn("offset", F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"))
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
+            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
+                    *(["token_ids"] * with_ids)))

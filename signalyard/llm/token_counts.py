@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.common import WordTable, row_slices, whole_text
 
-SPACED = re.compile(r" *[^ ]+(?: +$)?| +$")
+SPACED = re.compile(r" *[^ ]+(?: +\Z)?| +\Z")
 
 
 @lru_cache(maxsize=2)

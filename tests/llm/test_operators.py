@@ -29,7 +29,7 @@ def _words(seed, n):
 PASSAGE = _words(1, 60)
 TEXTS = [None, "", " ", "\n\n", "one", "One  two \t three\n", _words(2, 300), _words(2, 300), _words(2, 299) + " other", _words(3, 9000),
          f"{_words(4, 40)} {PASSAGE} {_words(5, 40)}", f"{_words(6, 40)} {PASSAGE} {_words(7, 40)}", PASSAGE, "ab" * 400, "x" * 201, "é" * 150,
-         "<s> </s> <|endoftext|> ▁ a▁b  c ", "Don't STOP, it's 12:30... ΟΔΟΣ οδος İi K!", "\x01 \x01a b\x01"]
+         "<s> </s> <|endoftext|> ▁ a▁b  c ", "Two  spaces here. \n", "Don't STOP, it's 12:30... ΟΔΟΣ οδος İi K!", "\x01 \x01a b\x01"]
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +119,29 @@ def test_inner_lines_of_boilerplate_and_long_lines_recur(spark):
     assert PASSAGE in kept[6] and PASSAGE not in kept[7]
 
 
+def test_ordinary_short_lines_stay(spark):
+    """Numbers, brackets, code and short sentences that differ in a word are no boilerplate."""
+    cities = ["Paris", "Rome", "Oslo", "Bern", "Lima", "Cairo", "Quito"]
+    texts = [f"{_words(i, 40)}\n{i}.5\n}}\n  }}\nThe capital is {city}\nThe largest city is {city}\nreturn None\n| {i} | {i + 1} |"
+             for i, city in enumerate(cities)]
+    assert _kept_lines(spark, texts) == [text.split("\n") for text in texts]
+
+
+def test_long_lines_may_be_held_to_the_same_number(spark):
+    docs = spark.createDataFrame([(i, f"{_words(i, 90)}\n{PASSAGE}") for i in range(3)], "doc_id long, text string")
+    dropped = lambda **more: sorted(r.n_dropped for r in line_templates.drop_recurring_lines(docs, **more).collect())
+    assert dropped() == [0, 1, 1] and dropped(long_words=1000) == [0, 0, 0]
+
+
+def test_lines_of_a_long_document_are_cut_in_linear_time(spark):
+    import time
+    footer = "\n".join(f"Terms of service, part {_words(1000 + i % 50, 6)}" for i in range(100_000))
+    docs = spark.createDataFrame([(i, f"{_words(i, 90)}\n{footer}") for i in range(2)] + [(9, "a\nb")], "doc_id long, text string")
+    start = time.monotonic()
+    kept = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs, places=1).collect()}
+    assert kept[9].text == "a\nb" and kept[1].n_dropped == 100_000 and time.monotonic() - start < 60
+
+
 def test_other_lines_of_a_leaf_do_not_hide_its_templates(spark):
     names = ["Ada", "Ben", "Cleo", "Dan", "Eve", "Finn"]
     lines = [f"This article was written by {name} for our readers" for name in names]
@@ -215,6 +238,16 @@ def test_packing_is_a_round_trip(docs):
     assert packing.pack(docs.limit(0), text).count() == 0
 
 
+def test_packed_ids_can_be_read_back(docs):
+    with open(_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        text = file.read()
+    whole = tokenizers.Tokenizer.from_str(text)
+    found: dict = {}
+    for r in packing.pack(docs, text, size=1024, with_ids=True).orderBy("doc_id", "start").collect():
+        found[r.doc_id] = found.get(r.doc_id, b"") + r.token_ids
+    assert found == {i: np.array([*whole.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for i, t in enumerate(TEXTS)}
+
+
 def test_repeated_passages_equal_brute_force(spark, docs):
     assert _rows(suffix_dedup.remove_repeats(docs)) == dict(enumerate(brute.repeats(TEXTS)))
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0

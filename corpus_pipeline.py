@@ -27,16 +27,22 @@ def _kept(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    keyed = _keyed(docs)
-    scores = jobs.toxicity_scores(keyed, read_table(spark, tables_dir, "labels"), key=KEY)
+    """Documents that the toxicity model does not reject; all of them if none is labelled, so
+    that there is nothing to learn from."""
+    keyed, labels = _keyed(docs), read_table(spark, tables_dir, "labels")
+    if docs.join(labels, "doc_id", "left_semi").isEmpty():
+        return docs
+    scores = jobs.toxicity_scores(keyed, labels, key=KEY)
     return _kept(keyed, scores.where(F.col("score") < jobs.TOXIC_FROM)).select(*docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the lines that recur across them."""
-    kept = line_templates.drop_recurring_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """All documents without the lines that recur across them, but for those of which
+    nothing else is left."""
+    kept = line_templates.drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,9 +62,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' pieces with their place in training sequences."""
+    """The documents' pieces with their place in training sequences and their token ids."""
     with open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
-        return packing.pack(docs, file.read(), end_id=2, size=jobs.TOKEN_LIMIT)
+        return packing.pack(docs, file.read(), end_id=2, size=jobs.TOKEN_LIMIT, with_ids=True)
 
 
 STAGES = [

@@ -364,3 +364,22 @@ def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark, small):
         assert sorted(map(str, stage(spark, docs, small).collect())) == sorted(map(str, docs.collect()))
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, small).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
+def test_pipeline_leads_from_raw_texts_to_training_ids(spark, small, tmp_path):
+    footer = "Read more stories like this one on our pages every day of the week"
+    rows = [(i, f"{_words(i, 90)}\n{footer}", "en", "s") for i in range(7)]
+    rows += [(20, rows[3][1], "en", "s"), (21, footer, "en", "s"), (22, None, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    model = tokenizers.Tokenizer.from_file(_file("word_bpe_49k.json"))
+    texts, ids = {}, {}
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        assert r.length == r.doc_tokens == len(r.token_ids) // 4
+        ids[r.doc_id] = np.frombuffer(r.token_ids, "<u4").tolist()
+        texts[r.doc_id] = model.decode(ids[r.doc_id][:-1])
+    footer_ids = model.decode(model.encode(footer, add_special_tokens=False).ids)
+    # One footer and one of two copies stay; the document with nothing but the footer goes.
+    assert set(texts) == {*range(7), 22} and [i for i, t in texts.items() if footer_ids in t] == [0]
+    assert ids[4] == [*model.encode(rows[4][1].split("\n")[0], add_special_tokens=False).ids, 2]

@@ -30,9 +30,9 @@ LEADING, FIELDS = 3, 4
 # Fingerprints of near copies differ in at most so many bits, those of unrelated texts in about 32.
 NEAR_BITS = 12
 PARTS = 1024
-# Least bytes of fixed words of a template with a variable field, and of one without.
+# Least letters, in bytes, in the fixed words of a template with a variable field, and of one without.
 FIXED_BYTES, WHOLE_BYTES = 32, 20
-WORDLESS = re.compile(rb"[^A-Za-z\x80-\xff]*")
+NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 DIGIT = re.compile(rb"[0-9]")
 VARIABLE = re.compile(rb"\S*[0-9]\S*")
 
@@ -41,35 +41,40 @@ def _hash(value: bytes) -> int:
     return xxhash.xxh3_64_intdigest(value) - 2**63
 
 
-def _fixed(words: list[bytes]) -> int:
-    """Bytes of the words that hold letters and are not variable."""
-    return sum(len(w) for w in words if w != b"<*>" and not WORDLESS.fullmatch(w))
+def _letters(text: bytes) -> int:
+    return len(text.translate(None, NO_LETTERS))
 
 
-def line_signatures(line: bytes) -> tuple[int, int, int, list[int]]:
-    """The number of words, the leaf, the usable templates and the fields of one line. Bit i
-    stands for the template whose i-th field is variable, the last one for the whole line."""
-    words = (VARIABLE.sub(b"<*>", line) if DIGIT.search(line) else line).split()
+def line_signatures(line: bytes) -> tuple[int, int, int, list[int]] | None:
+    """The number of words, the leaf, the usable templates and the fields of one line; None
+    if it says too little to recur. Bit i stands for the template whose i-th field is
+    variable, the last one for the whole line."""
+    if DIGIT.search(line):
+        line = VARIABLE.sub(b"<*>", line)
+    fixed = _letters(line)
+    if fixed < WHOLE_BYTES:
+        return None
+    words = line.split()
     rest = words[LEADING:]
     bounds = [len(rest) * i // FIELDS for i in range(FIELDS + 1)]
+    fields = [b" ".join(rest[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    usable = 0
+    if fixed >= FIXED_BYTES:
+        usable = sum(1 << i for i, field in enumerate(fields) if fixed - _letters(field) >= FIXED_BYTES)
     leaf = _hash(b"%d %b" % (len(words), b" ".join(words[:LEADING])))
-    fixed = _fixed(words)
-    usable = sum(1 << i for i in range(FIELDS) if fixed - _fixed(rest[bounds[i]:bounds[i + 1]]) >= FIXED_BYTES) if fixed >= FIXED_BYTES else 0
-    usable = usable or (fixed >= WHOLE_BYTES) << FIELDS
-    return len(words), leaf, usable, [_hash(b" ".join(rest[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
+    return len(words), leaf, usable or 1 << FIELDS, [_hash(field) for field in fields]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line that may recur: its document with its fingerprint, number and signatures."""
     names = ["doc", "doc_id", "line", "words", "leaf", "usable", "bits", *(f"f{i}" for i in range(FIELDS))]
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             at, rows = [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
-                own = [(n, *line_signatures(line)) for n, line in enumerate(text.split(b"\n")) if line.strip()]
-                bits = fingerprint(text) - 2**63
-                own = [signed for signed in own if signed[3]]
+                own = [(n, *found) for n, line in enumerate(text.split(b"\n")) if (found := line_signatures(line))]
+                bits = fingerprint(text) - 2**63 if own else 0
                 rows += [(n, words, leaf, usable, bits, *fields) for n, words, leaf, usable, fields in own]
                 at += [i] * len(own)
             table = np.array(rows, np.int64).reshape(len(rows), FIELDS + 5)
@@ -79,7 +84,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc", "doc_id", "text").mapInArrow(
-        signed, ", ".join(f"{n} {kind if n == 'doc_id' else 'long'}" for n in names))
+        signatures, ", ".join(f"{n} {kind if n == 'doc_id' else 'long'}" for n in names))
 
 
 def _unlike(prints: Column, most: int) -> Column:

@@ -7,7 +7,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalyard.operators import arrivals as arr
 from signalyard.operators import feeds, network

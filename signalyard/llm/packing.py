@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 
 from signalyard.llm.common import WordTable, document_key, row_slices, staged, whole_text
 
-UNIT = 16
+CLASSES = 128
 PART = "\x01"
 WORDS_AT_ONCE = 1024
 
@@ -121,25 +122,50 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, *,
                         + ", token_ids binary" * with_ids))
 
 
+def length_classes(counts: dict[int, int], most: int = CLASSES) -> np.ndarray:
+    """The lengths, at most ``most``, up to which pieces are rounded for the plan. They lie
+    close together where many pieces are, so that little room is lost; up to ``most``
+    different lengths, none is."""
+    lengths = sorted(counts)
+
+    def classes(loss: float) -> list[int]:
+        ends, pieces, lost = lengths[:1], 0, 0
+        for length in lengths:
+            lost += pieces * (length - ends[-1])
+            if lost > loss:
+                ends.append(length)
+                pieces = lost = 0
+            ends[-1] = length
+            pieces += counts[length]
+        return ends
+
+    low, high = -1.0, float(sum(counts.values())) * max(lengths, default=0)
+    if len(lengths) <= most:
+        return np.array(lengths, np.int64)
+    while high - low > 1:
+        middle = (low + high) / 2
+        low, high = (low, middle) if len(classes(middle)) <= most else (middle, high)
+    return np.array(classes(high), np.int64)
+
+
 def best_pattern(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of ``sizes`` that fits, by dynamic programming."""
+    """The most valuable multiset of ``sizes`` that fits, by dynamic programming: for one
+    size after the other, the best value of each room when any number of it may be added."""
     value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        value[room] = value[room - 1]
-        fit = np.searchsorted(sizes, room, side="right")
-        if fit:
-            options = value[room - sizes[:fit]] + worth[:fit]
-            best = int(np.argmax(options))
-            if options[best] > value[room]:
-                value[room], last[room] = options[best], best
+    for i in np.flatnonzero(worth > 0):
+        size = sizes[i]
+        rows = capacity // size + 1
+        table = np.full(rows * size, -np.inf)
+        table[:capacity + 1] = value[:rows * size]
+        gain = worth[i] * np.arange(rows)[:, None]
+        table = (np.maximum.accumulate(table.reshape(rows, size) - gain) + gain).ravel()[:capacity + 1]
+        better = table > value + 1e-12
+        value[better], last[better] = table[better], i
     pattern, room = np.zeros(len(sizes), np.int64), capacity
-    while room:
-        if last[room] < 0:
-            room -= 1
-        else:
-            pattern[last[room]] += 1
-            room -= sizes[last[room]]
-    return float(value[capacity]), pattern
+    while last[room] >= 0:
+        pattern[last[room]] += 1
+        room -= sizes[last[room]]
+    return float(pattern @ worth), pattern
 
 
 def fractional_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
@@ -207,9 +233,14 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, size: int = 4096,
     """
     spark = docs.sparkSession
     pieces = staged(document_pieces(docs, tokenizer, end_id, size, doc_id=doc_id, text=text, with_ids=with_ids), "pieces")
-    pieces = pieces.withColumn("class", F.ceil(F.col("length") / UNIT).cast("long"))
-    histogram = {r["class"]: r["count"] for r in pieces.groupBy("class").count().collect()}
-    plan = sequence_plan(histogram, size // UNIT)
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    ends = length_classes(counts)
+    histogram: Counter = Counter()
+    for length, count in counts.items():
+        histogram[int(ends[np.searchsorted(ends, length)])] += count
+    plan = sequence_plan(histogram, size)
+    enough = F.filter(F.lit(ends.tolist()), lambda end: end >= F.col("length")) if len(ends) else F.array()
+    pieces = pieces.withColumn("class", F.array_min(enough).cast("long"))
     shared = spark.sparkContext.broadcast(plan)
 
     # Ranks within a length are counted in parts, so that a common length isn't one task.

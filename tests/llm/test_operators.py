@@ -238,6 +238,32 @@ def test_packing_is_a_round_trip(docs):
     assert packing.pack(docs.limit(0), text).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [[50], range(30, 71), range(1, 2000, 3)])
+def test_short_pieces_fill_their_sequences(lengths):
+    counts = {n: 40_000 // len(lengths) for n in lengths}
+    ends = packing.length_classes(counts)
+    assert set(ends) <= set(lengths) and ends[-1] == lengths[-1] and len(ends) <= packing.CLASSES
+    rounded: dict = {}
+    for n, count in counts.items():
+        end = int(min(e for e in ends if e >= n))
+        rounded[end] = rounded.get(end, 0) + count
+    plan = packing.sequence_plan(rounded, 4096).tolist()
+    following = {tuple(a): b[1] if a[0] == b[0] else rounded[a[0]] for a, b in zip(plan, [*plan[1:], [0, 0, 0, 0]])}
+    used = max(row[2] + (following[tuple(row)] - row[1] - 1) // row[3] for row in plan) + 1
+    assert sum(n * count for n, count in counts.items()) >= 0.98 * 4096 * used
+
+
+def test_best_pattern_equals_a_plain_search():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        sizes = np.sort(rng.choice(np.arange(1, 40), 5, replace=False))
+        worth, best = rng.random(5) * sizes, [0.0]
+        for room in range(1, 80):
+            best.append(max([best[-1], *(best[room - s] + w for s, w in zip(sizes, worth) if s <= room)]))
+        price, pattern = packing.best_pattern(sizes, worth, 79)
+        assert price == pytest.approx(best[-1]) and pattern @ sizes <= 79
+
+
 def test_packed_ids_can_be_read_back(docs):
     with open(_file("word_bpe_49k.json"), encoding="utf-8") as file:
         text = file.read()

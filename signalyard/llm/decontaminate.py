@@ -22,19 +22,20 @@ from signalyard.llm.common import row_slices, staged, whole_text
 from signalyard.llm.words import normal_bytes, run_hashes, word_hashes
 
 SHINGLE = 3
-SLOTS = 22
+FEWEST_BITS, MOST_BITS = 16, 28
 FLUSH = 200_000
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOTS)).astype(np.int64)
+def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The slot of each hash, its leading bits, in a table of a power of two."""
+    return (hashes >> np.uint64(65 - len(table).bit_length())).astype(np.int64)
 
 
 def _shingles(words: np.ndarray, wanted: dict[int, np.ndarray]):
     """Positions and hashes of the shingles that may be wanted, by their length."""
     for length, table in wanted.items():
         hashes = run_hashes(words, length)
-        at = np.flatnonzero(table[_slots(hashes)])
+        at = np.flatnonzero(table[_slots(hashes, table)])
         yield at, hashes[at].view(np.int64)
 
 
@@ -63,14 +64,16 @@ def item_windows(items: DataFrame, width: int, *, item_id: str = "item_id", text
 
 
 def _slot_tables(shingles: DataFrame) -> dict[int, np.ndarray]:
-    """For each shingle length, which slots its hashes fall in: a table of fixed size,
-    whatever the number of shingles. ``shingles`` has ``length, shingle``."""
-    slots = (shingles.select("length", F.shiftrightunsigned("shingle", 64 - SLOTS).alias("slot"))
-             .groupBy("length").agg(F.collect_set("slot").alias("slots")).collect())
+    """For each shingle length, which slots its hashes fall in. A table has 16 to 32 slots
+    for each shingle, so that few others pass, but never over ``2 ** MOST_BITS`` bytes.
+    ``shingles`` has ``length, shingle``, each once."""
     tables = {}
-    for row in slots:
-        tables[row["length"]] = table = np.zeros(1 << SLOTS, bool)
-        table[row["slots"]] = True
+    for length, n in shingles.groupBy("length").count().collect():
+        bits = min(max(n.bit_length() + 4, FEWEST_BITS), MOST_BITS)
+        slots = (shingles.where(F.col("length") == length)
+                 .select(F.shiftrightunsigned("shingle", 64 - bits).alias("slot")).distinct().toArrow())
+        tables[length] = np.zeros(1 << bits, bool)
+        tables[length][slots.column(0).to_numpy()] = True
     return tables
 
 

@@ -73,7 +73,8 @@ def scan_secrets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     holders = (spans.groupBy("value", "owner", "repository").count().groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories")))
     name = F.element_at(F.array(*(F.lit(k) for k, *_ in KINDS)), F.col("kind") + 1)
-    judged = spans.join(holders, "value").where(base | (F.col("owners") == 1)).select(
+    # Written first, so that the join can split a value that very many documents hold.
+    judged = spans.join(staged(holders, "holders"), "value").where(base | (F.col("owners") == 1)).select(
         "row", "owners", "kind", F.struct("start", "kind", F.concat_ws(":", name, "start", "end").alias("span")).alias("span"))
     joined = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda x: x["span"]), ",")
     count = lambda test: F.count(F.when(test, 1))

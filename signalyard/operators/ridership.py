@@ -3,16 +3,18 @@ hour from the hourly curve, without the simulation's random noise."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions import transit as fx
-from signalyard.functions.times import MS_PER_HOUR, hour_of_day, utc_date
+from signalyard.functions.times import MS_PER_HOUR, hour_of_day, utc_date, weekday
 from signalyard.operators.weather import status_periods
 from signalyard.schemas import MESSAGE_ID
 
 # Seconds per simulation step.
 DEFAULT_STEP_SECONDS = 300
+# Readings of the common pattern that a station's own readings are weighed against.
+PATTERN_WEIGHT = 8
 
 
 def station_ridership(stations: DataFrame, seed: DataFrame) -> DataFrame:
@@ -107,19 +109,36 @@ def weather_effect(readings: DataFrame, weather: DataFrame) -> DataFrame:
             .withColumn("ratio", F.when(F.col("usual_entries") != 0, F.col("entries") / F.col("usual_entries"))))
 
 
+def _busyness(cells: DataFrame, stations: DataFrame, overall: Column, slot: str) -> tuple[DataFrame, DataFrame]:
+    """How busy each ``slot`` is against the mean, over all stations and at each station.
+    A station's own readings are weighed against ``PATTERN_WEIGHT`` readings that follow
+    the common pattern, so that a few of them do not make a pattern of their own."""
+    common = cells.groupBy(slot).agg(F.try_divide(F.try_divide(F.sum("total"), F.sum("n")), overall).alias(f"{slot}_common"))
+    own = (cells.groupBy("station_id", slot).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+           .join(stations, "station_id").join(common, slot)
+           .select("station_id", slot, ((F.try_divide("total", "station_mean") + PATTERN_WEIGHT * F.col(f"{slot}_common"))
+                                        / (F.col("n") + PATTERN_WEIGHT)).alias(f"{slot}_own")))
+    return common, own
+
+
 def forecast(readings: DataFrame, split_ms: int) -> DataFrame:
     """Each reading from ``split_ms`` on with the entries forecast for it from earlier
-    readings: its station's mean, scaled by how busy that hour of the day is.
+    readings: its station's mean, scaled by how busy the station is at that hour of the
+    day and on that day of the week.
 
-    An unknown station gets the overall mean, an unknown hour no scaling; without
-    earlier readings the forecast is null.
+    An unknown station gets the overall mean and the pattern of all stations, an unknown
+    hour or weekday no scaling; without earlier readings the forecast is null.
     """
-    timed = readings.withColumn("hour", hour_of_day(F.col("key_timestamp")))
+    timed = readings.withColumns({"hour": hour_of_day(F.col("key_timestamp")), "weekday": weekday(F.col("key_timestamp"))})
     past, later = timed.where(F.col("key_timestamp") < split_ms), timed.where(F.col("key_timestamp") >= split_ms)
     overall = F.lit(past.agg(F.avg("num_entries")).first()[0]).cast("double")
-    stations = past.groupBy("station_id").agg(F.avg("num_entries").alias("station_mean"))
-    hours = past.groupBy("hour").agg(F.avg("num_entries").alias("hour_mean"))
-    busy = F.when(overall == 0, F.lit(1.0)).otherwise(F.coalesce("hour_mean", overall) / overall)
-    return later.join(stations, "station_id", "left").join(hours, "hour", "left").select(
+    cells = past.groupBy("station_id", "hour", "weekday").agg(F.count("num_entries").alias("n"), F.sum("num_entries").alias("total"))
+    stations = cells.groupBy("station_id").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("station_mean"))
+    predicted, joined = F.coalesce("station_mean", overall), later.join(stations, "station_id", "left")
+    for slot in ("hour", "weekday"):
+        common, own = _busyness(cells, stations, overall, slot)
+        joined = joined.join(common, slot, "left").join(own, ["station_id", slot], "left")
+        predicted = predicted * F.coalesce(f"{slot}_own", f"{slot}_common", F.lit(1.0))
+    return joined.select(
         *MESSAGE_ID, "station_id", "key_timestamp", F.col("num_entries").cast("long").alias("observed"),
-        F.greatest(F.coalesce("station_mean", overall) * busy, F.when(overall.isNotNull(), F.lit(0.0))).alias("predicted"))
+        F.greatest(predicted, F.when(overall.isNotNull(), F.lit(0.0))).alias("predicted"))

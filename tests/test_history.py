@@ -43,6 +43,18 @@ def test_forecast_learns_from_the_past_only(spark):
     assert forecast(5, known=[]) == {1: None, 3: None}
 
 
+def test_forecast_follows_the_pattern_of_each_station(spark):
+    hour = 3_600_000
+    # Station 1 is busy at hour 0, station 2 at hour 1; Mondays (days 4, 11, ...) have twice the riders.
+    entries = lambda station, day, at: (90 if at == station - 1 else 10) * (2 if day % 7 == 4 else 1)
+    rows = [("t", 0, 4 * day + 2 * at + station, station, (24 * day + at) * hour, entries(station, day, at))
+            for day in range(98) for at in (0, 1) for station in (1, 2)]
+    table = spark.createDataFrame(rows, "topic string, partition int, offset long, station_id int, key_timestamp long, num_entries int")
+    later = rid.forecast(table, 91 * 24 * hour).collect()
+    assert len(later) == 28
+    assert all(abs(r.predicted - r.observed) < 0.5 * r.observed for r in later)
+
+
 def test_resent_calls_replace_the_earlier_message(spark, small):
     # Made-up messages: call 1 is sent twice, the second time without an address.
     start = dt.datetime(2026, 1, 1)

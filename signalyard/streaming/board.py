@@ -16,7 +16,7 @@ from signalyard.operators import stations as st
 from signalyard.operators import turnstiles as tur
 from signalyard.operators import weather as wx
 from signalyard.sources.topics import keyed_json
-from signalyard.streaming.runner import ChangelogSink, latest_state, remove_folder, start
+from signalyard.streaming.runner import ChangelogSink, current_changes, latest_state, remove_folder, start
 
 REGISTRY_KEYS = ["line", "station_id"]
 PLATFORM_KEYS = ["line", "station_id", "direction"]
@@ -95,7 +95,7 @@ def board_from_state(spark: SparkSession, registry_path: str, platforms_path: st
 def weather_from_state(spark: SparkSession, weather_path: str) -> DataFrame:
     """Current weather from its changelog (the last emitted row), or the defaults
     before any reading."""
-    return wx.latest_weather(spark.read.parquet(weather_path), order=["batch_id"])
+    return wx.latest_weather(current_changes(spark, weather_path), order=["batch_id"])
 
 
 def page_from_state(spark: SparkSession, work: str) -> DataFrame:

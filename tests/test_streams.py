@@ -425,3 +425,13 @@ def test_replay_keeps_partitions_and_order(spark, small):
         if part == 0:
             check()
     assert len(sent) == messages.count() == len({(r.topic, r.partition, r.offset) for r in sent})
+
+
+def test_state_is_readable_while_old_batches_are_removed(spark):
+    work = fresh_dir(spark, "compact-read-test")
+    sink = ChangelogSink(f"{work}/changes", ["k"], compact_every=2)
+    for batch_id in range(3):
+        sink(spark.createDataFrame([(batch_id % 2, batch_id)], "k int, v int"), batch_id)
+    state = latest_state(spark, f"{work}/changes", ["k"], ["v"])
+    sink(spark.createDataFrame([(5, 3)], "k int, v int"), 3)
+    assert spark_rows(state) == {(0, 2): 1, (1, 1): 1}

@@ -204,3 +204,8 @@ def test_surge_is_judged_against_the_four_weeks_before(spark):
     # Day 29: 9 calls after 2 + 4 + 4: (252 - 10)^2 > 9 * (28 * 36 - 100).
     found = [(r.day, r.calls, r.usual) for r in ops.surges(calls).orderBy("day").collect()]
     assert found == [(start + dt.timedelta(days=28), 4, 0.25), (start + dt.timedelta(days=29), 9, 10 / 28)]
+
+
+def test_payload_is_parsed_once(spark, small):
+    calls = ops.parse_calls(spark.read.parquet(f"{small}/call_feed.parquet"))
+    assert calls._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1

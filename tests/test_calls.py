@@ -209,3 +209,9 @@ def test_surge_is_judged_against_the_four_weeks_before(spark):
 def test_payload_is_parsed_once(spark, small):
     calls = ops.parse_calls(spark.read.parquet(f"{small}/call_feed.parquet"))
     assert calls._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_copies_count_once_among_fields(spark):
+    fields = spark.createDataFrame([("t", 0, 1, "m", [("a", "string")]), ("t", 0, 1, "m", [("a", "string")]), ("t", 0, 2, "m", [])],
+                                   "topic string, partition int, offset long, month string, fields array<struct<field: string, json_type: string>>")
+    assert {tuple(r) for r in ops.count_fields(fields).collect()} == {("m", "a", "string", 1), ("m", None, None, 2)}

@@ -82,28 +82,34 @@ def skipped_stops(arrivals: DataFrame, stations: DataFrame, bucket_ms: int = DEF
 
 
 def service_spans(arrivals: DataFrame, limit_ms: int = SERVICE_LIMIT_MS) -> DataFrame:
-    """Arrivals of each board line added up over stretches shorter than ``limit_ms``, which
-    no break in service can part. Their number depends on the time covered alone."""
-    return board_lines(arrivals).groupBy("line", F.floor(F.col("key_timestamp") / limit_ms)).agg(
+    """Arrivals of each train on each board line added up over stretches shorter than
+    ``limit_ms``, which no break in service can part."""
+    return board_lines(arrivals).groupBy("line", "train_id", F.floor(F.col("key_timestamp") / limit_ms)).agg(
         F.min("key_timestamp").alias("start_ms"), F.max("key_timestamp").alias("end_ms"),
-        F.count(F.lit(1)).alias("arrivals"), F.collect_set("train_id").alias("train_ids")).select(
-        "line", "start_ms", "end_ms", "arrivals", "train_ids")
+        F.count(F.lit(1)).alias("arrivals")).select("line", "train_id", "start_ms", "end_ms", "arrivals")
 
 
 def joined_periods(spans: DataFrame, limit_ms: int = SERVICE_LIMIT_MS) -> DataFrame:
     """Spans and periods of service joined wherever they overlap or follow each other within
-    ``limit_ms``."""
-    ordered = Window.partitionBy("line").orderBy("start_ms", "end_ms")
+    ``limit_ms``: one row per period and train, with the period's bounds and the train's
+    arrivals."""
+    stretch = F.floor(F.col("start_ms") / limit_ms).alias("stretch")
+    # Spans that begin in one stretch belong together. Only these are put in order, and their
+    # number depends on the time covered alone.
+    stretches = spans.groupBy("line", stretch).agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
+    ordered = Window.partitionBy("line").orderBy("stretch")
     reached = F.max("end_ms").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("start_ms") - reached <= limit_ms, 0).otherwise(1)
-    return (spans.withColumn("begins", begins).withColumn("period", F.sum("begins").over(ordered))
-            .groupBy("line", "period").agg(
-                F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("arrivals").alias("arrivals"),
-                F.array_distinct(F.flatten(F.collect_list("train_ids"))).alias("train_ids")).drop("period"))
+    numbered = stretches.withColumn("begins", begins).withColumn("period", F.sum("begins").over(ordered))
+    whole = Window.partitionBy("line", "period")
+    periods = numbered.select("line", "stretch", F.min("start_ms").over(whole).alias("start_ms"), F.max("end_ms").over(whole).alias("end_ms"))
+    return (spans.select("line", "train_id", stretch, "arrivals").join(periods, ["line", "stretch"])
+            .groupBy("line", "start_ms", "end_ms", "train_id").agg(F.sum("arrivals").alias("arrivals"))
+            .select("line", "train_id", "start_ms", "end_ms", "arrivals"))
 
 
 def service_periods(periods: DataFrame) -> DataFrame:
     """Periods of service with their number of trains and the gap until the next one."""
     following = F.lead("start_ms").over(Window.partitionBy("line").orderBy("start_ms"))
-    return periods.select("line", "start_ms", "end_ms", "arrivals", F.size("train_ids").cast("long").alias("trains"),
-                          (following - F.col("end_ms")).alias("gap_ms"))
+    added = periods.groupBy("line", "start_ms", "end_ms").agg(F.sum("arrivals").alias("arrivals"), F.count("train_id").alias("trains"))
+    return added.select("line", "start_ms", "end_ms", "arrivals", "trains", (following - F.col("end_ms")).alias("gap_ms"))

@@ -183,3 +183,9 @@ def test_payload_drift_shows_a_changed_type(spark, tmp_path):
     found = {(r.month.month, r.field, r.json_type): r.messages for r in calls.call_payload_drift(spark, str(tmp_path)).collect()}
     assert found == {(7, "a", "number"): 1, (7, "a", "string"): 1, (7, "b", "object"): 1, (7, "b", "absent"): 1, (7, "c", "absent"): 2,
                      (8, "a", "array"): 1, (8, "a", "absent"): 1, (8, "b", "absent"): 2, (8, "c", "boolean"): 1, (8, "c", "absent"): 1}
+
+
+def test_periods_are_stored_train_by_train(spark):
+    rows = [("t", 0, i, 10 * i, "red", train, 1, "a", None) for i, train in enumerate("ABA")]
+    periods = network.joined_periods(network.service_spans(spark.createDataFrame(rows, ARRIVAL), 105), 105)
+    assert sorted((r.train_id, r.start_ms, r.end_ms, r.arrivals) for r in periods.collect()) == [("A", 0, 20, 2), ("B", 0, 20, 1)]

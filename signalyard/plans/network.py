@@ -12,7 +12,7 @@ from signalyard.operators import arrivals as arr
 from signalyard.operators import feeds, network
 from signalyard.operators import stations as st
 from signalyard.operators import weather as wx
-from signalyard.plans.streams import STATE_PARTITIONS, feed_stream
+from signalyard.plans.streams import feed_stream
 from signalyard.plans.transit import arrivals, section_travel_times, stops, weather
 from signalyard.schemas import MESSAGE_ID
 from signalyard.session import fresh_dir
@@ -48,14 +48,15 @@ def service_periods(spark: SparkSession, tables_dir: str, limit_ms: int = networ
 
 
 def stuck_trains(spark: SparkSession, tables_dir: str, limit_ms: int = trains.STAY_LIMIT_MS,
-                 records_per_file: int = 20_000) -> DataFrame:
+                 records_per_file: int | None = None) -> DataFrame:
     """Alerts for trains that stood at one station for more than ``limit_ms``, kept by a
     stream that remembers where each train was seen."""
     work = fresh_dir(spark, "stuck-trains")
-    updates = trains.stay_updates(feed_stream(spark, tables_dir, "arrivals", work, records_per_file))
+    # The stream forgets what is settled, so stored arrivals come to it in the order of their time.
+    updates = trains.stay_updates(feed_stream(spark, tables_dir, "arrivals", work, records_per_file, span_ms=trains.KEEP_MS // 2))
     changes = ChangelogSink(f"{work}/changes", MESSAGE_ID)
     changes.create(spark, updates.schema)
-    run_available(updates, checkpoint=f"{work}/checkpoint", sink=changes, name="stuck_trains", state_partitions=STATE_PARTITIONS)
+    run_available(updates, checkpoint=f"{work}/checkpoint", sink=changes, name="stuck_trains")
     return trains.stuck_trains(spark, f"{work}/changes", limit_ms)
 
 

@@ -21,6 +21,8 @@ KEEP_MS = 45 * 86_400_000
 STAY_VALUES = ["train_id", "line", "station_id", "since_ms", "until_ms", "valid", "seen_ms"]
 _STAYS = ("topic string, partition int, offset long, train_id string, line string, station_id int, "
           "since_ms long, until_ms long, valid boolean, seen_ms long")
+_STAY_COLUMNS = [field.split()[0] for field in _STAYS.split(", ")]
+_NULLABLE = {"station_id": "Int32", "since_ms": "Int64", "until_ms": "Int64"}
 _SIGHTING = ["key_timestamp", *MESSAGE_ID, "station_id", "line"]
 _STATE = ("key_timestamp array<long>, topic array<string>, partition array<int>, offset array<long>, "
           "station_id array<int>, line array<string>")
@@ -43,8 +45,8 @@ def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     """Add a train's new sightings and report the stays that they change. The current stay
     is always reported, with the time of the newest sighting."""
     old = list(zip(*state.get)) if state.exists else []
-    new = [row for batch in batches for row in batch[_SIGHTING].astype(object).where(batch[_SIGHTING].notna(), None)
-           .itertuples(index=False, name=None)]
+    plain = lambda column: [None if pd.isna(value) else value for value in column.tolist()]
+    new = [row for batch in batches for row in zip(*(plain(batch[name]) for name in _SIGHTING))]
     sightings = sorted({s[:4]: s for s in old + new}.values(), key=lambda s: s[:4])
     before, now, newest = _stays(old) if old else {}, _stays(sightings), sightings[-1][0]
     current = list(now)[-1]
@@ -54,8 +56,9 @@ def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     settled = sum(s[0] < newest - KEEP_MS for s in sightings)
     first = max(i for i, s in enumerate(sightings[:settled + 1]) if s[1:4] in now)
     state.update(tuple(map(list, zip(*sightings[first:]))))
-    yield pd.DataFrame(rows, columns=[f.split()[0] for f in _STAYS.split(", ")]).astype(
-        {"station_id": "Int32", "since_ms": "Int64", "until_ms": "Int64"})
+    # One call for each train and batch: columns with their types are the quickest way to a frame.
+    yield pd.DataFrame({name: pd.array(values, _NULLABLE[name]) if name in _NULLABLE else list(values)
+                        for name, values in zip(_STAY_COLUMNS, zip(*rows))})
 
 
 def stay_updates(arrivals: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def stuck_trains(spark: SparkSession, changes_path: str, limit_ms: int = STAY_LI
 class PeriodTable:
     """foreachBatch target that keeps the lines' periods of service current: each batch is
     joined with the periods stored by the one before, and a late arrival may join two of
-    them. A batch that is repeated after a failure starts from the same stored periods."""
+    them. Periods are stored train by train, so that none has to fit into one row. A batch that is repeated after a failure starts from the same stored periods."""
 
     def __init__(self, path: str, limit_ms: int = SERVICE_LIMIT_MS):
         self.path, self.limit_ms = path.rstrip("/"), limit_ms

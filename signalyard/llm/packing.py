@@ -232,7 +232,10 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, size: int = 4096,
     repeated rows are packed each; other columns are ignored.
     """
     spark = docs.sparkSession
-    pieces = staged(document_pieces(docs, tokenizer, end_id, size, doc_id=doc_id, text=text, with_ids=with_ids), "pieces")
+    cut = document_pieces(docs, tokenizer, end_id, size, doc_id=doc_id, text=text, with_ids=with_ids)
+    whole = staged(cut.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    # Places are found without the ids, which are most of the data and would move with every step.
+    pieces = whole.drop("token_ids")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     ends = length_classes(counts)
     histogram: Counter = Counter()
@@ -249,7 +252,7 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, size: int = 4096,
     before = (pieces.groupBy("class", "part").count()
               .withColumn("before", F.sum("count").over(Window.partitionBy("class").orderBy("part")) - F.col("count"))
               .drop("count"))
-    within = F.row_number().over(Window.partitionBy("class", "part").orderBy("row", "start")) - 1
+    within = F.row_number().over(Window.partitionBy("class", "part").orderBy("row", "start", "piece")) - 1
     ranked = pieces.withColumn("within", within).join(before, ["class", "part"])
 
     @F.pandas_udf("long")
@@ -259,8 +262,11 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, size: int = 4096,
         found = plan[np.searchsorted(keys, size_class.to_numpy() * (1 << 48) + rank.to_numpy(), side="right") - 1]
         return pd.Series(found[:, 2] + (rank.to_numpy() - found[:, 1]) // found[:, 3])
 
-    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "row", "start")
-    return (ranked.withColumn("sequence_id", sequence("class", F.col("before") + F.col("within")))
-            .withColumn("offset", F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"))
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
-                    *(["token_ids"] * with_ids)))
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "row", "start", "piece")
+    placed = (ranked.withColumn("sequence_id", sequence("class", F.col("before") + F.col("within")))
+              .withColumn("offset", F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")))
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    if not with_ids:
+        return placed.select(*columns)
+    # The places grow with the corpus, so they are joined in parts and never pass through the driver.
+    return placed.hint("shuffle_hash").join(whole.select("piece", "token_ids"), "piece").select(*columns, "token_ids")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import textwrap
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -274,6 +276,18 @@ def test_packed_ids_can_be_read_back(docs):
     assert found == {i: np.array([*whole.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for i, t in enumerate(TEXTS)}
 
 
+def test_packing_moves_ids_once(docs, capsys):
+    with open(_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        text = file.read()
+    packed = packing.pack(docs.union(docs), text, size=1024, with_ids=True)
+    packed.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("token_ids" in columns for columns in moved) == 1
+    rows = packed.collect()
+    assert all(len(r.token_ids) == 4 * r.length and zlib.crc32(r.token_ids) == r.ids_crc32 for r in rows)
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows) == 2 * packing.pack(docs, text, size=1024).count()
+
+
 def test_repeated_passages_equal_brute_force(spark, docs):
     assert _rows(suffix_dedup.remove_repeats(docs)) == dict(enumerate(brute.repeats(TEXTS)))
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0

@@ -22,6 +22,17 @@ def test_unknown_halves_go_to_the_log(spark, small, tmp_path):
     assert written.count() == marked.count()
 
 
+def test_no_task_writes_all_known_halves(spark, small, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        transit.known_station_events(spark, small, log_path=str(tmp_path / "halves"))
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(list((tmp_path / "halves" / "outcome=known").glob("part-*.parquet"))) > 1
+
+
 def test_arrivals_are_written_under_their_station_topic(spark, small, tmp_path):
     out = str(tmp_path / "topics")
     routed = transit.arrival_topic_fanout(spark, small, topics_path=out)

@@ -16,8 +16,8 @@ from signalyard.plans import transit as transit_plans
 from signalyard.plans.avro_feeds import feed_replay
 from signalyard.schemas import ENVELOPE, MESSAGE_ID
 from signalyard.session import fresh_dir
-from signalyard.sources.topics import (kafka_messages, offline_topic_stream, publish_envelope, publish_records, record_stream,
-                                       replay)
+from signalyard.sources.topics import (kafka_messages, offline_topic_stream, publish_envelope, publish_records, publish_shares,
+                                       record_stream, replay)
 from signalyard.streaming import board
 from signalyard.streaming import calls as sc
 from signalyard.streaming.board import FeedFailure, LiveBoard, current_page
@@ -457,3 +457,29 @@ def test_feed_delivered_in_the_order_of_its_time(spark, small):
     seen = _batches(spark, stream, work, F.count(F.lit(1)), F.min("key_timestamp"), F.max("key_timestamp"))
     assert sum(n for n, *_ in seen) == spark.read.parquet(f"{small}/arrivals.parquet").distinct().count()
     assert len(seen) > 5 and all(before[2] - after[1] < span for before, after in zip(seen, seen[1:]))
+
+
+def test_shares_hold_each_message_once(spark):
+    topic = f"{fresh_dir(spark, 'shares-test')}/topic"
+    folders = publish_shares(_messages(spark, ["2025-07-01T10:00:00.000"] * 50), topic, 4, records_per_file=10)
+    files = spark.read.parquet(topic).groupBy("share", F.input_file_name().alias("file")).count().collect()
+    assert len(folders) == 4 and {r.share for r in files} == {0, 1, 2, 3}
+    assert sum(r["count"] for r in files) == 50 and max(r["count"] for r in files) <= 10
+    # With fewer messages than folders, the others are there and empty.
+    for folder in publish_shares(_messages(spark, [None]), f"{topic}-small", 4, records_per_file=10):
+        stream = offline_topic_stream(spark, folder, max_files_per_trigger=1)
+        run_available(stream, checkpoint=f"{folder}-checkpoint", sink=ChangelogSink(f"{folder}-out"))
+
+
+def _started(monkeypatch):
+    """The names of the streams that the jobs start from now on."""
+    names = []
+    start = plans.start
+    monkeypatch.setattr(plans, "start", lambda *args, **options: names.append(options["name"]) or start(*args, **options))
+    return names
+
+
+def test_console_streams_share_the_topic(spark, small, monkeypatch):
+    names = _started(monkeypatch)
+    plans.call_console_stream(spark, small)
+    assert len(set(names)) == plans.side_by_side(spark) > 1

@@ -483,3 +483,13 @@ def test_console_streams_share_the_topic(spark, small, monkeypatch):
     names = _started(monkeypatch)
     plans.call_console_stream(spark, small)
     assert len(set(names)) == plans.side_by_side(spark) > 1
+
+
+def test_call_streams_share_the_topic(spark, tmp_path):
+    # Made-up calls of a single hour, so that every stream counts a part of the same group.
+    _messages(spark, ["2025-07-01T10:00:00.000"] * 100).write.parquet(f"{tmp_path}/call_feed.parquet")
+    _codes(spark).write.parquet(f"{tmp_path}/radio_codes.parquet")
+    final, log = plans.run_call_stats(spark, str(tmp_path), cap=10)
+    assert [r["count"] for r in final.collect()] == [100]
+    assert len({b["run_id"] for b in log.batches}) == plans.side_by_side(spark) > 1
+    assert max(b["input_rows"] for b in log.batches) <= 10

@@ -493,3 +493,10 @@ def test_call_streams_share_the_topic(spark, tmp_path):
     assert [r["count"] for r in final.collect()] == [100]
     assert len({b["run_id"] for b in log.batches}) == plans.side_by_side(spark) > 1
     assert max(b["input_rows"] for b in log.batches) <= 10
+
+
+def test_rate_limited_streams_take_an_empty_topic(spark, tmp_path):
+    _messages(spark, ["2025-07-01T10:00:00.000"]).limit(0).write.parquet(f"{tmp_path}/call_feed.parquet")
+    _codes(spark).write.parquet(f"{tmp_path}/radio_codes.parquet")
+    assert plans.call_stream_rate_limited(spark, str(tmp_path)).collect() == []
+    assert plans.call_console_stream(spark, str(tmp_path)).collect() == []

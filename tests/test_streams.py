@@ -500,3 +500,10 @@ def test_rate_limited_streams_take_an_empty_topic(spark, tmp_path):
     _codes(spark).write.parquet(f"{tmp_path}/radio_codes.parquet")
     assert plans.call_stream_rate_limited(spark, str(tmp_path)).collect() == []
     assert plans.call_console_stream(spark, str(tmp_path)).collect() == []
+
+
+def test_progress_numbers_batches_over_all_streams(spark, small, monkeypatch):
+    names = _started(monkeypatch)
+    progress = plans.call_stream_progress(spark, small).collect()
+    assert len(set(names)) > 1
+    assert sorted(r.batch_id for r in progress) == list(range(len(progress)))

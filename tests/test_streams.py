@@ -22,7 +22,8 @@ from signalyard.streaming import board
 from signalyard.streaming import calls as sc
 from signalyard.streaming.board import FeedFailure, LiveBoard, current_page
 from signalyard.streaming.handler import start_handler
-from signalyard.streaming.runner import ChangelogSink, latest_state, read_changes, run_available
+from signalyard.streaming.runner import (ChangelogSink, checkpoint_settings, latest_state, read_changes, run_available,
+                                         session_settings)
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -507,3 +508,11 @@ def test_progress_numbers_batches_over_all_streams(spark, small, monkeypatch):
     progress = plans.call_stream_progress(spark, small).collect()
     assert len(set(names)) > 1
     assert sorted(r.batch_id for r in progress) == list(range(len(progress)))
+
+
+def test_local_checkpoint_settings_end_with_the_start(spark, tmp_path):
+    inside = checkpoint_settings(spark, str(tmp_path))
+    assert inside
+    with session_settings(spark, inside):
+        assert checkpoint_settings(spark, str(tmp_path)) == {}
+    assert checkpoint_settings(spark, str(tmp_path)) == inside

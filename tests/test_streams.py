@@ -23,7 +23,7 @@ from signalyard.streaming import calls as sc
 from signalyard.streaming.board import FeedFailure, LiveBoard, current_page
 from signalyard.streaming.handler import start_handler
 from signalyard.streaming.runner import (ChangelogSink, checkpoint_settings, latest_state, read_changes, run_available,
-                                         session_settings)
+                                         session_settings, start)
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -510,6 +510,24 @@ def test_progress_numbers_batches_over_all_streams(spark, small, monkeypatch):
     assert sorted(r.batch_id for r in progress) == list(range(len(progress)))
 
 
+def test_capped_micro_batches_need_no_shuffle(spark, tmp_path, monkeypatch, capsys):
+    # Made-up calls.
+    _messages(spark, ["2025-07-01T10:00:00.000"] * 40).write.parquet(f"{tmp_path}/call_feed.parquet")
+    _codes(spark).write.parquet(f"{tmp_path}/radio_codes.parquet")
+
+    def explained(stream, **settings):
+        query = start(stream, **settings)
+        query.awaitTermination()
+        query.explain()
+        return query
+
+    monkeypatch.setattr(plans, "start", explained)
+    final, _ = plans.run_call_stats(spark, str(tmp_path), cap=5)
+    assert [(r["count"], r.description) for r in final.collect()] == [(40, "Advised")]
+    shown = capsys.readouterr().out
+    assert "StateStoreSave" in shown and "Exchange" not in shown
+
+
 def test_local_checkpoint_settings_end_with_the_start(spark, tmp_path):
     inside = checkpoint_settings(spark, str(tmp_path))
     assert inside

@@ -351,6 +351,22 @@ def test_phrases_equal_brute_force(spark, monkeypatch, one_in):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_sets_meet_alike_in_any_number_of_buckets(spark):
+    # Made-up texts in pairs that differ in their last word.
+    words = [" ".join(f"w{i}x{j}" for j in range(80)) for i in range(12)]
+    texts = spark.createDataFrame([(f"{w} {end}".encode(),) for w in words for end in ("one", "two")], "text binary")
+
+    def met(total):
+        groups = {}
+        for row in jaccard.meetings(texts, total).collect():
+            groups.setdefault(row.key, []).append(row.sid)
+        return {key: sorted(sids) for key, sids in groups.items()}
+
+    few = met(0)
+    assert len({tuple(sids) for sids in few.values()}) == 12
+    assert met(500 * jaccard.ENTRIES_AT_ONCE) == few
+
+
 def test_similar_sets_share_a_key_that_one_asks_for():
     source = np.random.default_rng(6)
     for size in [*range(5, 40), 100, 390, 410, 1500]:

stuck_trains: handle each train's sightings as plain values

Symptom: the stream's stage takes most of the job's time, nearly all of it in Python, in one call for each train and micro-batch.
Evidence: each call tested every value for being missing and built ten typed columns. Stations beside a missing one also came as floats, which the stream's state stored as null, so later deliveries lost them and gave wrong alerts.
Fix: read columns as plain lists, with whole numbers restored beside missing ones, and return one block of values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1210 -> 1122 s, shuffle 1.94 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.55 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 11624 -> 7204 s, shuffle 13.04 -> 9.93 GB, spill 2.31 -> 1.16 GB, read 5.21 -> 3.98 GB, longest task 58 -> 35 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ STAY_VALUES = ["train_id", "line", "station_id", "since_ms", "until_ms", "valid"
 _STAYS = ("topic string, partition int, offset long, train_id string, line string, station_id int, "
           "since_ms long, until_ms long, valid boolean, seen_ms long")
 _STAY_COLUMNS = [field.split()[0] for field in _STAYS.split(", ")]
-_NULLABLE = {"station_id": "Int32", "since_ms": "Int64", "until_ms": "Int64"}
 _SIGHTING = ["key_timestamp", *MESSAGE_ID, "station_id", "line"]
 _STATE = ("key_timestamp array<long>, topic array<string>, partition array<int>, offset array<long>, "
           "station_id array<int>, line array<string>")
@@ -41,13 +41,20 @@ def _stays(sightings: list[tuple]) -> dict[tuple, tuple]:
     return stays
 
 
+def _values(column: pd.Series) -> list:
+    """The plain values of a column, None where one is missing. Whole numbers beside missing
+    ones come as floats."""
+    values = column.tolist()
+    return [None if value != value else int(value) for value in values] if column.dtype.kind == "f" else values
+
+
 def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add a train's new sightings and report the stays that they change. The current stay
     is always reported, with the time of the newest sighting."""
     old = list(zip(*state.get)) if state.exists else []
-    plain = lambda column: [None if pd.isna(value) else value for value in column.tolist()]
-    new = [row for batch in batches for row in zip(*(plain(batch[name]) for name in _SIGHTING))]
-    sightings = sorted({s[:4]: s for s in old + new}.values(), key=lambda s: s[:4])
+    new = [row for batch in batches for row in zip(*(_values(batch[name]) for name in _SIGHTING))]
+    by_place = {s[:4]: s for s in old + new}
+    sightings = [by_place[place] for place in sorted(by_place)]
     before, now, newest = _stays(old) if old else {}, _stays(sightings), sightings[-1][0]
     current = list(now)[-1]
     rows = [(*stay, key[0], *values, True, newest) for stay, values in now.items() if stay == current or before.get(stay) != values]
@@ -56,9 +63,8 @@ def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     settled = sum(s[0] < newest - KEEP_MS for s in sightings)
     first = max(i for i, s in enumerate(sightings[:settled + 1]) if s[1:4] in now)
     state.update(tuple(map(list, zip(*sightings[first:]))))
-    # One call for each train and batch: columns with their types are the quickest way to a frame.
-    yield pd.DataFrame({name: pd.array(values, _NULLABLE[name]) if name in _NULLABLE else list(values)
-                        for name, values in zip(_STAY_COLUMNS, zip(*rows))})
+    # One call for each train and batch: a single block of plain values is the quickest way to a frame.
+    yield pd.DataFrame(np.array(rows, dtype=object), columns=_STAY_COLUMNS, dtype=object)
 
 
 def stay_updates(arrivals: DataFrame) -> DataFrame:

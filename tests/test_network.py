@@ -108,6 +108,19 @@ def test_alerts_do_not_depend_on_delivery(spark):
         assert len(expected) > 20 and {(r.offset, r.since_ms, r.until_ms) for r in alerts} == expected and len(alerts) == len(expected)
 
 
+def test_sighting_without_a_station_leaves_the_others_known(spark):
+    """The train stays at station 2 over two deliveries, the first of which also has a sighting without a station."""
+    sightings = [(0, 1), (1_000, None), (2_000, 2), (9_000, 2), (20_000, 3)]
+    rows = [("t", 0, i, ms, "red", "RL001", station, "a", None) for i, (ms, station) in enumerate(sightings)]
+    work = fresh_dir(spark, "unplaced-test")
+    for part in (rows[:3], rows[3:]):
+        publish_records(spark.createDataFrame(part, ARRIVAL), f"{work}/arrivals", MESSAGE_ID, num_files=1)
+        updates = trains.stay_updates(record_stream(spark, f"{work}/arrivals", ARRIVAL, max_files_per_trigger=1))
+        run_available(updates, checkpoint=f"{work}/checkpoint", sink=ChangelogSink(f"{work}/changes", MESSAGE_ID), state_partitions=1)
+    alerts = trains.stuck_trains(spark, f"{work}/changes", 5_000).collect()
+    assert [(r.offset, r.station_id, r.since_ms, r.until_ms) for r in alerts] == [(2, 2, 2_000, 20_000)]
+
+
 def test_settled_sightings_leave_the_state(spark, monkeypatch):
     """A stay that began before what is kept is still named by its first sighting."""
     class State:

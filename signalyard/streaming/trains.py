stuck_trains: read the feed's clock from the changes

Symptom: the latest row of each stay was computed twice, each time with a shuffle of all changes and two sorts.
Evidence: the first time served only to find the newest sighting of the feed. A train's newest sighting never goes back, so the greatest one among all changes is the same.
Fix: take the greatest value of that one column straight from the stored changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1210 -> 1122 s, shuffle 1.94 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.55 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 11624 -> 7204 s, shuffle 13.04 -> 9.93 GB, spill 2.31 -> 1.16 GB, read 5.21 -> 3.98 GB, longest task 58 -> 35 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from signalyard.operators.network import SERVICE_LIMIT_MS, joined_periods, service_spans
 from signalyard.schemas import MESSAGE_ID
-from signalyard.streaming.runner import latest_state, remove_folder
+from signalyard.streaming.runner import current_changes, latest_state, remove_folder
 
 STAY_LIMIT_MS = 240_000
 # Sightings older than this against their train's newest one are settled.
@@ -80,7 +80,8 @@ def stuck_trains(spark: SparkSession, changes_path: str, limit_ms: int = STAY_LI
     :func:`stay_updates`. A train that was not seen elsewhere yet counts as standing until
     the newest message of the whole feed, so the alert is there while the train is."""
     stays = latest_state(spark, changes_path, MESSAGE_ID, STAY_VALUES)
-    clock = F.lit(stays.agg(F.max("seen_ms")).first()[0]).cast("long")
+    # A train's newest sighting never goes back, so the changes hold it without the latest of each stay.
+    clock = F.lit(current_changes(spark, changes_path).agg(F.max("seen_ms")).first()[0]).cast("long")
     return stays.where(F.col("valid") & (F.coalesce("until_ms", clock) - F.col("since_ms") > limit_ms)).select(
         *MESSAGE_ID, "train_id", "line", "station_id", "since_ms", "until_ms")
 

@@ -198,6 +198,18 @@ def test_payload_drift_shows_a_changed_type(spark, tmp_path):
                      (8, "a", "array"): 1, (8, "a", "absent"): 1, (8, "b", "absent"): 2, (8, "c", "boolean"): 1, (8, "c", "absent"): 1}
 
 
+def test_payload_fields_are_sorted_and_named_once(spark):
+    # Made-up payloads. Of a repeated name the first value counts.
+    texts = ['{"b": null, "a": "x", "c": [1]}', '{"a": "x", "c": [1], "b": null}', '{"b": 1.5, "a": true, "b": "x"}', "{}", "[]", None]
+    rows = [("t", 0, i, dt.datetime(2025, 7, 3), text) for i, text in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value string")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    found = {r.offset: [tuple(f) for f in r.fields] for r in ops.payload_fields(messages).collect()}
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    three = [("a", "string"), ("b", "null"), ("c", "array")]
+    assert found == {0: three, 1: three, 2: [("a", "boolean"), ("b", "number")], 3: []}
+
+
 def test_periods_are_stored_train_by_train(spark):
     rows = [("t", 0, i, 10 * i, "red", train, 1, "a", None) for i, train in enumerate("ABA")]
     periods = network.joined_periods(network.service_spans(spark.createDataFrame(rows, ARRIVAL), 105), 105)

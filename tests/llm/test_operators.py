@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from signalyard.llm import (collocations, decontaminate, jaccard, license_scan, line_templates, packing, secret_scan,
                             simhash, suffix_dedup, token_counts, top_k, toxicity, whitening)
+from signalyard.llm.common import staged
+from signalyard.streaming.runner import session_settings
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row long, doc long, n_dropped int"
@@ -367,6 +369,15 @@ def test_sets_meet_alike_in_any_number_of_buckets(spark):
     assert met(500 * jaccard.ENTRIES_AT_ONCE) == few
 
 
+def test_texts_that_meet_nothing_are_dropped_before_the_shuffle(spark):
+    texts = spark.range(40).select(F.col("id").alias("row"), F.col("id").cast("string").cast("binary").alias("text"))
+    texts, chosen = staged(texts, "texts"), staged(spark.createDataFrame([(3, 9), (5, 1)], "row long, n long"), "chosen")
+    with session_settings(spark, jaccard.EARLY_FILTER | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = jaccard.texts_of(texts, chosen)
+        assert "might_contain" in kept._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(r.row for r in kept.collect()) == [3, 5]
+
+
 def test_similar_sets_share_a_key_that_one_asks_for():
     source = np.random.default_rng(6)
     for size in [*range(5, 40), 100, 390, 410, 1500]:
